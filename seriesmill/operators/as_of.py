@@ -1,0 +1,20 @@
+"""Look up, for any number of rows, what a single series said at their time."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def join_as_of(rows: DataFrame, row_time: Column, timeline: DataFrame, step_time: Column) -> DataFrame:
+    """Add to each row the columns of the last step of `timeline` at or before its time, null if there is none.
+
+    Times are whole numbers of days or months, and the timeline is one series with at most one step for
+    each. It is spread over every tick up to its last step, which makes the lookup an equi-join. The
+    calendar bounds that table, so it can be broadcast and the rows are never shuffled.
+    """
+    steps = timeline.withColumn("step_time", step_time)
+    next_step = F.lead("step_time").over(Window.partitionBy("series_code").orderBy("step_time"))
+    in_force = steps.withColumn("last_tick", F.coalesce(next_step - 1, F.col("step_time"))).select(
+        F.explode(F.sequence("step_time", "last_tick")).alias("tick"), *timeline.drop("series_code").columns
+    )
+    tick = F.when(row_time.isNotNull(), F.least(row_time, steps.agg(F.max("step_time")).scalar()))
+    return rows.withColumn("tick", tick).join(F.broadcast(in_force), "tick", "left").drop("tick")

@@ -1,0 +1,26 @@
+"""What each query returns, stated independently as DuckDB SQL over views named after the input tables.
+
+NAME.sql belongs to the query function NAME. Relations that several statements need, such as the typed
+archive records, are defined once in `shared` and are used by their file names.
+"""
+
+import re
+from importlib.resources import files
+
+
+def statement(name: str) -> str:
+    """The complete SQL for a query, with the shared relations it uses as common table expressions."""
+    folder = files(__name__)
+    shared = {file.name.removesuffix(".sql"): file.read_text() for file in (folder / "shared").iterdir()}
+    needed: dict[str, str] = {}
+
+    def require(sql: str) -> None:
+        for relation in re.findall(r"\b(?:from|join)\s+(\w+)", sql):
+            if relation in shared and relation not in needed:
+                require(shared[relation])
+                needed[relation] = shared[relation]
+
+    body = (folder / f"{name}.sql").read_text()
+    require(body)
+    definitions = ",\n".join(f"{relation} as (\n{sql})" for relation, sql in needed.items())
+    return f"with {definitions}\nselect * from (\n{body})" if needed else body
