@@ -73,7 +73,9 @@ def busiest_series(archive: DataFrame) -> DataFrame:
     )
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_SERIES}), {round(2 / cut)})")
     return (
-        partial.agg(leaders.alias("leaders"), F.sum("n_rows").alias("n_total"))
+        # A constant key yields no row for an empty archive, where combining no sketches would fail.
+        partial.groupBy(F.lit(True))
+        .agg(leaders.alias("leaders"), F.sum("n_rows").alias("n_total"))
         .select(F.inline("leaders").alias("series_code", "n_estimate"), "n_total")
         .where(F.col("n_estimate") >= F.col("n_total") * cut)
     )

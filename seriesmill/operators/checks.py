@@ -36,6 +36,9 @@ class CheckReport:
     def passed(self) -> bool:
         return not self.failures
 
+    def __repr__(self) -> str:
+        return f"{len(self.results) - len(self.failures)} of {len(self.results)} checks passed"
+
     def require_passed(self) -> "CheckReport":
         if not self.passed:
             raise ChecksFailed(self)

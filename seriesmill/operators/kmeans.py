@@ -1,16 +1,16 @@
 """K-means that comes close to the best clustering without repeating the passes over the data.
 
-A single run easily ends in a poor local optimum. So Spark ML first condenses the points to a few dozen
-weighted centres, the many restarts happen on those, and the winner is refined on all points.
+A single run easily ends in a poor local optimum. So the points are first condensed to a few hundred
+weighted centres, as in k-means|| (Bahmani et al., 2012). The many restarts happen on those, and the
+winner is refined on all points.
 """
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-_CENTRES_PER_CLUSTER = 16
+_DRAWS_PER_CLUSTER = 32
 _RESTARTS = 100
 # Refinement stops when a pass lowers the total squared distance by less than this share.
 _MIN_GAIN = 0.001
@@ -18,49 +18,54 @@ _MIN_GAIN = 0.001
 _SAME_POINT = 1e-20
 
 
-def _cluster_weighted(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ run on a handful of weighted points."""
+def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.column_stack([((vectors - centre) ** 2).sum(axis=1) for centre in centres])
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
 
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < k and (pull := weights * distances(centres).min(axis=1)).max() > _SAME_POINT:
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-    cost = np.inf
-    while (improved := weights @ distances(centres).min(axis=1)) < cost:
-        cost, nearest = improved, distances(centres).argmin(axis=1)
-        centres = np.array([np.average(points[nearest == c], 0, weights[nearest == c]) for c in np.unique(nearest)])
-    return cost, centres
+def _assigned(points: DataFrame, centres: np.ndarray, measured_to: np.ndarray | None = None) -> DataFrame:
+    """Add the `cluster_no` of the nearest centre and the `squared_distance` to it or its row of `measured_to`."""
+    targets = centres if measured_to is None else measured_to
 
+    @F.pandas_udf("cluster_no int, squared_distance double")
+    def assign(column: pd.Series) -> pd.DataFrame:
+        vectors = np.stack(column)
+        nearest = _squared_distances(vectors, centres).argmin(axis=1)
+        return pd.DataFrame({"cluster_no": nearest, "squared_distance": ((vectors - targets[nearest]) ** 2).sum(axis=1)})
 
-def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    condenser = KMeans(k=k * _CENTRES_PER_CLUSTER, maxIter=3, seed=seed)
-    condensed = condenser.fit(points.select(array_to_vector("vector").alias("features")))
-    centres = np.array(condensed.clusterCenters())
-    weights = np.array(condensed.summary.clusterSizes[: len(centres)], float)
-    random = np.random.default_rng(seed)
-    runs = (_cluster_weighted(centres[weights > 0], weights[weights > 0], k, random) for _ in range(_RESTARTS))
-    return min(runs, key=lambda run: run[0])[1]
+    return points.withColumn("assignment", assign("vector")).select(*points.columns, "assignment.*")
 
 
-def _squared_distances(centres: np.ndarray) -> Column:
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("vector", centre, lambda x, y: (x - y) * (x - y))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _clusters(points: DataFrame, centres: np.ndarray) -> list[Row]:
+    """The `size`, `mean` and `cost` of the points nearest to each centre that has any."""
+    figures = _assigned(points, centres).groupBy("cluster_no").agg(
+        F.count("*").alias("size"),
+        F.array(*(F.avg(F.col("vector")[i]) for i in range(centres.shape[1]))).alias("mean"),
+        F.sum("squared_distance").alias("cost"),
+    )
+    return sorted(figures.collect())
 
-    return F.transform(F.lit(centres.tolist()), distance)
 
+def _draw(points: DataFrame, weight: Column, count: int, seed: int) -> list[list[float]]:
+    """Up to `count` vectors drawn in proportion to `weight`. Lots are hashes, so a retry draws the same."""
+    uniform = (F.pmod(F.xxhash64(*points.columns, F.lit(seed)), 2**52) + 1) / 2**52
+    drawn = points.where(weight > _SAME_POINT).orderBy(-F.log(uniform) / weight).limit(count)
+    return [row.vector for row in drawn.collect()]
 
-def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    return (
-        points.withColumn("distances", _squared_distances(centres))
-        .withColumn("squared_distance", F.array_min("distances"))
-        .withColumn("cluster_no", (F.array_position("distances", F.col("squared_distance")) - 1).cast("int"))
-        .drop("distances")
-    )
+
+def _draw_distant(points: DataFrame, centres: np.ndarray, count: int, seed: int) -> list[list[float]]:
+    return _draw(_assigned(points, centres), F.col("squared_distance"), count, seed)
+
+
+def _restart(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+    """The cost and centres of one k-means++ run on a few weighted vectors."""
+    centres = vectors[[random.integers(len(vectors))]]
+    while len(centres) < k and (gaps := _squared_distances(vectors, centres).min(axis=1)).max() > _SAME_POINT:
+        centres = np.vstack([centres, random.choice(vectors, p=weights * gaps / (weights @ gaps))])
+    cost = np.inf
+    while (lower := weights @ (distances := _squared_distances(vectors, centres)).min(axis=1)) < cost:
+        cost, nearest = lower, distances.argmin(axis=1)
+        centres = np.array([np.average(vectors[nearest == c], 0, weights[nearest == c]) for c in np.unique(nearest)])
+    return cost, centres
 
 
 def cluster(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -68,28 +73,23 @@ def cluster(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
     All `k` clusters are filled unless fewer points differ. The points are read several times.
     """
-    if points.isEmpty():
+    typical = _draw(points, F.lit(1.0), k * _DRAWS_PER_CLUSTER, seed)
+    if not typical:
         return _assigned(points, np.zeros((1, 1)))
-    centres = _starting_centres(points, k, seed)
+    distant = _draw_distant(points, np.array(typical), k * _DRAWS_PER_CLUSTER, seed)
+    condensed = _clusters(points, np.array(typical + distant))
+    vectors, weights = np.array([row.mean for row in condensed]), np.array([row.size for row in condensed])
+    random = np.random.default_rng(seed)
+    _, centres = min((_restart(vectors, weights, k, random) for _ in range(_RESTARTS)), key=lambda run: run[0])
+
     while True:
-        assigned = _assigned(points, centres)
-        clusters = sorted(
-            assigned.groupBy("cluster_no")
-            .agg(
-                F.count("*").alias("size"),
-                F.array(*(F.avg(F.col("vector")[i]) for i in range(centres.shape[1]))).alias("mean"),
-                F.sum("squared_distance").alias("cost"),
-                F.max(F.struct("squared_distance", "vector")).alias("farthest"),
-            )
-            .collect()
-        )
-        means = np.array([row.mean for row in clusters])
-        farthest = max(row.farthest for row in clusters)
-        gain = sum(row.size * ((centres[row.cluster_no] - row.mean) ** 2).sum() for row in clusters)
-        is_exact = farthest.squared_distance <= _SAME_POINT
-        if len(clusters) < k and not is_exact:
-            centres = np.vstack([centres[[row.cluster_no for row in clusters]], farthest.vector])
-        elif len(clusters) == len(centres) and (is_exact or gain <= _MIN_GAIN * sum(row.cost for row in clusters)):
-            return assigned.withColumn("squared_distance", F.get(_squared_distances(means), "cluster_no"))
+        clusters = _clusters(points, centres)
+        used, means = centres[[row.cluster_no for row in clusters]], np.array([row.mean for row in clusters])
+        sizes, cost = np.array([row.size for row in clusters]), sum(row.cost for row in clusters)
+        has_settled = sizes @ ((used - means) ** 2).sum(axis=1) <= _MIN_GAIN * cost + sizes.sum() * _SAME_POINT
+        if len(used) < k and (spare := _draw_distant(points, used, 1, seed)):
+            centres = np.vstack([used, spare])
+        elif has_settled and len(used) == len(centres):
+            return _assigned(points, centres, measured_to=means)
         else:
             centres = means

@@ -1,4 +1,4 @@
-"""The two end-to-end runs.
+"""The end-to-end runs.
 
 Every stage either changes its table completely or not at all, and gives the same table when repeated.
 A run that stopped anywhere is therefore simply started again; a failing stage or check raises.
@@ -16,9 +16,10 @@ from seriesmill.plans.backfill import Backfill, run_backfill
 from seriesmill.plans.daily_extraction import DailyExtraction, extract_daily, responses_of_run
 from seriesmill.plans.daily_load import load_responses
 from seriesmill.plans.mart_build import build_marts, check_models, export_marts
+from seriesmill.plans.merges import merge_daily_rows, merge_monthly
 from seriesmill.scratch import staged
 from seriesmill.sinks.table import InsertCounts
-from seriesmill.warehouse import DAILY_STORE, HISTORY, Warehouse
+from seriesmill.warehouse import DAILY_STORE, HISTORY, MONTHLY, Warehouse
 
 
 @dataclass(frozen=True)
@@ -65,3 +66,15 @@ def run_full_rebuild(landing_root: str, registry: DataFrame, warehouse: Warehous
     mart_rows = build_marts(warehouse.read(HISTORY), registry, warehouse)
     checks = check_models(registry, warehouse).require_passed()
     return FullRebuild(backfill, mart_rows, checks, export_marts(warehouse, destination))
+
+
+def run_incremental(registry: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+    """Merge the daily store into the monthly mart and the history; return the rows written to each.
+
+    The mart goes first, because it learns what is new from what the history still lacks.
+    """
+    history, daily = warehouse.table(HISTORY), warehouse.read(DAILY_STORE)
+    return {
+        MONTHLY.name: merge_monthly(warehouse.table(MONTHLY), history.read(), daily, registry).count(),
+        HISTORY.name: merge_daily_rows(history, daily, registry).count(),
+    }

@@ -1,6 +1,6 @@
 """Every job and analysis as a function of (spark, data_dir) that returns its result as a DataFrame.
 
 `data_dir` holds the input tables of `sources.tables`. A query that runs a job gives it a new folder under
-`spark.checkpoint.dir` and reads its result back from there; the inputs are never changed. The folder
-`sql` states the same results independently, for the tests.
+`spark.checkpoint.dir` and reads its result back from there; the inputs are never changed. Beside each
+module, its `_sql` twin states the same results independently in DuckDB SQL, for the tests.
 """
