@@ -5,9 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.functions.arrays import in_order
 from seriesmill.functions.calendar import month_label, month_number_of, month_start
 from seriesmill.operators.kmeans import cluster
-from seriesmill.operators.monthly import in_order, monthly_changes
+from seriesmill.operators.monthly import monthly_changes
 from seriesmill.operators.neighbours import close_groups, close_pairs
 from seriesmill.operators.rows import derive_once
 from seriesmill.scratch import materialize

@@ -1,10 +1,11 @@
 """Figures for the overview and drill-down dashboards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.arithmetic import percent_change, reported_mean, reported_percent_change
 from seriesmill.functions.calendar import month_label
+from seriesmill.operators.features import in_date_order
 from seriesmill.operators.monthly import by_series_and_month, months_earlier, summary_figures, with_month_over_month
 from seriesmill.operators.rows import newest_per_series, top_per_key
 from seriesmill.registry import registered
@@ -90,10 +91,36 @@ def compare_with_year_before(observations: DataFrame) -> DataFrame:
 def top_movers(observations: DataFrame, registry: DataFrame, count: int = 10) -> DataFrame:
     """Each month's largest rises and falls. A change from zero or below has no meaningful sign and is left out."""
     months = with_month_over_month(by_series_and_month(observations, *summary_figures()), ["series_code"], "month_no")
-    moves = registered(months, registry, "indicator_name").where((F.col("prev_mean_value") > 0) & (F.col("mom_pct") != 0))
+    moves = registered(months.where("prev_mean_value > 0 and mom_pct <> 0"), registry, "indicator_name")
     directed = moves.withColumn("direction", F.when(F.col("mom_pct") > 0, "up").otherwise("down"))
     ranked = top_per_key(
         directed, ["month_no", "direction"], [F.abs("mom_pct").desc(), F.asc("series_code")], count, "rank_no"
     )
     label = month_label(F.col("month_no")).alias("year_month")
     return ranked.select(label, "direction", "rank_no", "series_code", "indicator_name", "mom_pct")
+
+
+def deepest_drawdowns(levels: DataFrame) -> DataFrame:
+    """Each series' deepest fall from a record high, the earliest on ties, and when it regained that high.
+
+    Only highs above zero count. `recovery_date` is null while the series is still below the high.
+    """
+    so_far = in_date_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peak_date = F.max(F.when(F.col("obs_value") == F.col("peak_value"), F.col("ref_date"))).over(so_far)
+    falls = (
+        levels.withColumn("peak_value", F.max("obs_value").over(so_far))
+        .withColumn("peak_date", peak_date)
+        .groupBy("series_code", "peak_date", "peak_value")
+        .agg(F.min(F.struct("obs_value", "ref_date")).alias("trough"))
+        .select(
+            "series_code",
+            "peak_date",
+            "peak_value",
+            F.col("trough.ref_date").alias("trough_date"),
+            F.col("trough.obs_value").alias("trough_value"),
+            percent_change(F.col("trough.obs_value"), F.col("peak_value")).alias("drawdown_pct"),
+            F.lead("peak_date").over(Window.partitionBy("series_code").orderBy("peak_date")).alias("recovery_date"),
+        )
+        .where((F.col("peak_value") > 0) & (F.col("drawdown_pct") < 0))
+    )
+    return top_per_key(falls, ["series_code"], [F.asc("drawdown_pct"), F.asc("peak_date")], 1, "rank").drop("rank")

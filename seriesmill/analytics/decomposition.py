@@ -8,7 +8,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.calendar import month_label
@@ -24,14 +24,15 @@ def adjust_seasonally(observations: DataFrame) -> DataFrame:
 
     A series needs a full year on both sides of at least one January, one February and so on.
     """
-    def total(start: int, end: int):
+
+    def total(start: int, end: int) -> Column:
         return F.sum("mean_value").over(in_month_order().rangeBetween(start, end))
 
     has_trend = F.count("*").over(in_month_order().rangeBetween(-6, 6)) == 13
     off_trend = F.when(has_trend, F.col("mean_value") - (total(-6, 5) + total(-5, 6)) / 24)
     calendar_month = F.col("month_no") % 12
     series = in_month_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    averages = F.array(*(F.avg(F.when(calendar_month == month, F.col("off_trend"))).over(series) for month in range(12)))
+    averages = F.array(*(F.avg(F.when(calendar_month == n, F.col("off_trend"))).over(series) for n in range(12)))
     effect = F.get("averages", calendar_month) - sum(F.col("averages")[month] for month in range(12)) / 12
     return (
         monthly_means(observations)

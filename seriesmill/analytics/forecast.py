@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.filesystem import exists, publish_text
-from seriesmill.functions.arithmetic import array_median, clipped
+from seriesmill.functions.arithmetic import clipped
+from seriesmill.functions.arrays import array_median
 from seriesmill.functions.calendar import month_label, month_number_of
 from seriesmill.operators.monthly import in_month_order, monthly_means, months_earlier
 from seriesmill.operators.rows import derive_once
@@ -36,9 +37,10 @@ class ForecastErrors:
 def forecast_cases(observations: DataFrame) -> DataFrame:
     """One row per series and month that follows twelve months with means; `actual_value` may still be null."""
     year_so_far = F.collect_list("mean_value").over(in_month_order().rangeBetween(1 - N_LAGS, 0))
+    next_mean = months_earlier("mean_value", -1)
     cases = (
         monthly_means(observations)
-        .select("series_code", "month_no", year_so_far.alias("lags"), months_earlier("mean_value", -1).alias("actual_value"))
+        .select("series_code", "month_no", year_so_far.alias("lags"), next_mean.alias("actual_value"))
         .where(F.array_size("lags") == N_LAGS)
         .withColumns({"month_no": F.col("month_no") + 1, "naive_value": F.element_at("lags", -1)})
     )
@@ -59,7 +61,8 @@ def _predict(cases: DataFrame, model: LinearRegressionModel | None) -> DataFrame
     predicted = F.col("naive_value")
     if model:
         cases = model.transform(_with_features(cases))
-        predicted = F.when(F.col("scale") > 0, F.col("level") + F.col("scale") * F.col("prediction")).otherwise(predicted)
+        rescaled = F.col("level") + F.col("scale") * F.col("prediction")
+        predicted = F.when(F.col("scale") > 0, rescaled).otherwise(predicted)
     label = month_label(F.col("month_no")).alias("year_month")
     return cases.select("series_code", label, "actual_value", "naive_value", predicted.alias("predicted_value"))
 

@@ -13,17 +13,19 @@ every day has its own model, no model sees the future, and nothing is fitted twi
 """
 
 from datetime import date
-from itertools import combinations_with_replacement
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seriesmill.functions.arithmetic import array_median, clipped, ratio
+from seriesmill.functions.arithmetic import clipped, ratio
+from seriesmill.functions.arrays import array_median
 from seriesmill.functions.calendar import month_label, month_number, month_start
 from seriesmill.functions.parsing import EXACT
+from seriesmill.operators.joins import broadcast_if_small
 from seriesmill.operators.rows import derive_once, last_per_key
 from seriesmill.registry import EXCHANGE_RATE, OBSERVATION_KEY, POLICY_RATE, registered
 from seriesmill.scratch import materialize
@@ -35,7 +37,9 @@ COVERAGE = 0.8
 
 _OWN_FEATURES = ["drift", "reversion", "year_before"]
 _SIGNALS = ["exchange_signal", "policy_signal", "market_signal"]
-_VARIABLES = [*_OWN_FEATURES, *_SIGNALS, "outcome"]
+_FEATURES = [*_OWN_FEATURES, *_SIGNALS]
+# The columns of a case that its estimate keeps.
+_CARRIED = ["series_code", "month_no", "day", "anchor", "step", "previous_value"]
 _N_LAGS = 13
 # Changes count for at most this many typical changes, so that a spike cannot take over a model.
 _MAX_STEPS = 5.0
@@ -46,7 +50,7 @@ _PRIOR_VARIANCE = 3.0
 _PRIOR_MONTHS = 6.0
 
 
-def _as_learnt(*key: str):
+def _as_learnt(*key: str) -> WindowSpec:
     return Window.partitionBy(*key).orderBy("day")
 
 
@@ -71,7 +75,9 @@ def _with_earlier_months(means: DataFrame, n_lags: int) -> DataFrame:
     lags = range(n_lags + 1)
     month = _as_learnt("series_code", "month_no")
     return (
-        means.withColumn("lag", F.explode(F.lit(list(lags))))
+        # Shuffled once, before the lags multiply the rows.
+        means.repartition("series_code")
+        .withColumn("lag", F.explode(F.lit(list(lags))))
         .groupBy("series_code", (F.col("month_no") + F.col("lag")).alias("month_no"), "day")
         .agg(*(F.max(F.when(F.col("lag") == lag, F.col("mean"))).alias(f"lag_{lag}") for lag in lags))
         .select(
@@ -93,7 +99,11 @@ def _daily_signals(means: DataFrame, last_day: date) -> DataFrame:
     move = F.tanh(F.try_divide(this_month - month_before, F.abs(month_before) * _STRONG_MOVE))
     move_before = F.lag(move).over(_as_learnt("series_code", "month_no"))
     code = F.col("series_code")
-    members = dict(zip(_SIGNALS, [code == EXCHANGE_RATE, code == POLICY_RATE, ~code.isin(EXCHANGE_RATE, POLICY_RATE)]))
+    members = {
+        "exchange_signal": code == EXCHANGE_RATE,
+        "policy_signal": code == POLICY_RATE,
+        "market_signal": ~code.isin(EXCHANGE_RATE, POLICY_RATE),
+    }
     updates = {
         "sum": F.coalesce(move, F.lit(0.0)) - F.coalesce(move_before, F.lit(0.0)),
         "count": move.isNotNull().cast("int") - move_before.isNotNull().cast("int"),
@@ -153,38 +163,47 @@ def _cases(means: DataFrame, last_day: date, horizon_days: int) -> DataFrame:
     return featured.withColumn("day", F.explode("days")).drop("days")
 
 
-def _predictive_distribution(inputs: pd.DataFrame) -> pd.DataFrame:
-    """Mean and standard deviation of the scaled change, from each row's features and running sums."""
-    k = len(_VARIABLES) - 1
-    moments = np.zeros((len(inputs), k + 1, k + 1))
-    for i, j in combinations_with_replacement(range(k + 1), 2):
-        moments[:, i, j] = moments[:, j, i] = inputs[f"sum_{i}_{j}"].fillna(0.0)
-    features, with_outcome = inputs[_VARIABLES[:k]].to_numpy(), moments[:, :k, k]
-    solved = np.linalg.solve(moments[:, :k, :k] + _PRIOR_MONTHS * np.eye(k), np.stack([with_outcome, features], axis=2))
-    coefficients, leverage = solved[:, :, 0], (solved[:, :, 1] * features).sum(axis=1)
+def _predict_changes(cases: pa.Table) -> pa.Table:
+    """For one series, the `change` to expect on each open day and its `spread`, both in steps.
+
+    A series has one case per month to learn from and a few months open on any day.
+    """
+    is_open = cases["outcome"].is_null()
+    lessons, days = cases.filter(pc.invert(is_open)).sort_by("day"), cases.filter(is_open)
+    seen = np.column_stack([lessons[name] for name in [*_FEATURES, "outcome"]])
+    features, k = np.column_stack([days[name] for name in _FEATURES]), len(_FEATURES)
+
+    # One model for every number of lessons that some day had behind it.
+    n_lessons = np.searchsorted(lessons["day"].to_numpy(), days["day"].to_numpy(), side="right")
+    sizes, model = np.unique(n_lessons, return_inverse=True)
+    moments = np.concatenate([np.zeros((1, k + 1, k + 1)), np.einsum("ni,nj->nij", seen, seen)]).cumsum(axis=0)[sizes]
+    inverse, with_outcome = np.linalg.inv(moments[:, :k, :k] + _PRIOR_MONTHS * np.eye(k)), moments[:, :k, k]
+    coefficients = np.einsum("mij,mj->mi", inverse, with_outcome)
     unexplained = moments[:, k, k] - (coefficients * with_outcome).sum(axis=1)
-    variance = (unexplained + _PRIOR_MONTHS * _PRIOR_VARIANCE) / (inputs["n_training_months"] + _PRIOR_MONTHS)
-    return pd.DataFrame({"mean": (coefficients * features).sum(axis=1), "spread": np.sqrt(variance * (1 + leverage))})
+    variance = (unexplained + _PRIOR_MONTHS * _PRIOR_VARIANCE) / (sizes + _PRIOR_MONTHS)
+
+    leverage = np.einsum("ni,nij,nj->n", features, inverse[model], features)
+    predictions = {
+        "change": (coefficients[model] * features).sum(axis=1),
+        "spread": np.sqrt(variance[model] * (1 + leverage)),
+        "n_training_months": n_lessons,
+    }
+    return pa.table({name: days[name] for name in _CARRIED} | predictions)
 
 
 def _estimates(means: DataFrame, last_day: date, coverage: float, horizon_days: int) -> DataFrame:
+    signals = materialize(_daily_signals(means.where(F.col("frequency") == "daily"), last_day))
     cases = (
         _cases(means.where(F.col("frequency") == "monthly"), last_day, horizon_days)
-        .join(_daily_signals(means.where(F.col("frequency") == "daily"), last_day), ["month_no", "day"], "left")
+        .join(broadcast_if_small(signals), ["month_no", "day"], "left")
         .fillna(0.0, _SIGNALS)
     )
-    so_far = _as_learnt("series_code")
-    sums = {
-        f"sum_{i}_{j}": F.sum(F.when(F.isnotnull("outcome"), F.col(a) * F.col(b))).over(so_far)
-        for (i, a), (j, b) in combinations_with_replacement(enumerate(_VARIABLES), 2)
-    }
-    predict = F.pandas_udf(_predictive_distribution, "mean double, spread double")
-    estimate = F.col("anchor") + F.col("step") * F.col("change.mean")
-    margin = F.col("step") * F.col("change.spread") * NormalDist().inv_cdf((1 + coverage) / 2)
+    schema = f"{cases.select(*_CARRIED).schema.toDDL()}, change double, spread double, n_training_months bigint"
+    estimate = F.col("anchor") + F.col("step") * F.col("change")
+    margin = F.col("step") * F.col("spread") * NormalDist().inv_cdf((1 + coverage) / 2)
     return (
-        cases.withColumns({**sums, "n_training_months": F.count("outcome").over(so_far)})
-        .where(F.isnull("outcome"))
-        .withColumn("change", predict(F.struct(*_VARIABLES[:-1], *sums, "n_training_months")))
+        cases.groupBy("series_code")
+        .applyInArrow(_predict_changes, schema)
         .select(
             "series_code",
             "month_no",
@@ -220,7 +239,8 @@ def backtest(archive: DataFrame, registry: DataFrame, coverage: float = COVERAGE
     means, last_day = _replay(archive, registry)
     month = ["series_code", "month_no"]
     releases = means.groupBy(*month).agg(F.min_by("mean", "day").alias("released"))
-    final = last_per_key(_estimates(means, last_day, coverage, HORIZON_DAYS).drop("year_month"), month, ["as_of_date"])
+    estimates = _estimates(means, last_day, coverage, HORIZON_DAYS).drop("year_month")
+    final = last_per_key(estimates, month, ["as_of_date"])
     return (
         final.join(releases, month)
         .groupBy("series_code")

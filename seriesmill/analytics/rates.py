@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.arithmetic import factor_as_percent, growth_factor, ratio
 from seriesmill.functions.calendar import month_label, month_number, year_of_month
-from seriesmill.operators.as_of import join_as_of
+from seriesmill.operators.joins import join_as_of
 from seriesmill.operators.monthly import by_series_and_month, in_month_order
 from seriesmill.registry import CORE_SERIES, EXCHANGE_RATE, INFLATION, OBSERVATION_KEY, POLICY_RATE
 

@@ -1,51 +1,65 @@
-"""What was known when: the versions of each observation and snapshots free of later revisions."""
+"""What was known when: versions of observations, snapshots free of later revisions, and publication habits."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from seriesmill.functions.arithmetic import ratio
 from seriesmill.functions.calendar import month_number, month_number_of, month_start
 from seriesmill.functions.parsing import EXACT, UNROUNDED
+from seriesmill.operators.hot_keys import per_group
+from seriesmill.operators.long_series import over_long_series, over_series
 from seriesmill.operators.rows import last_per_key
 from seriesmill.registry import OBSERVATION_KEY
 from seriesmill.sources.records import FETCH_ORDER, valid_records
 
 
-def _collapse_repeats(records: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Within each group keep the records that bring a new value; they take over the `n_records` of the rest."""
-    fetched = Window.partitionBy(*group).orderBy(*FETCH_ORDER)
-    total = F.sum("n_records").over(fetched.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    so_far = F.sum("n_records").over(fetched.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    is_repeat = F.col("obs_value").eqNullSafe(F.lag("obs_value").over(fetched))
-    return (
-        records.withColumns({"n_from_here": total - so_far + F.col("n_records"), "is_repeat": is_repeat})
-        .where(~F.col("is_repeat"))
-        .withColumn("n_records", F.col("n_from_here") - F.lead("n_from_here", default=0).over(fetched))
-        .drop("n_from_here", "is_repeat")
-    )
+def _boundaries(records: WindowSpec) -> dict[str, Column]:
+    return {
+        "is_start": ~F.col("obs_value").eqNullSafe(F.lag("obs_value").over(records)),
+        "is_last": F.lead("obs_value").over(records).isNull(),
+    }
 
 
-def observation_versions(archive: DataFrame) -> DataFrame:
-    """Every version of each observation with the span in which it was the value fetched last.
+def _spans(boundaries: WindowSpec) -> dict[str, Column]:
+    """A version lasts up to the next boundary: the start of another version, or the last record of its own."""
+    end = F.col("position") + F.when(F.col("is_start"), 0).otherwise(1)
+    return {
+        "valid_to": F.lead(F.when(F.col("is_start"), F.col("fetched_at"))).over(boundaries),
+        "n_records": F.coalesce(F.lead(end).over(boundaries) - F.col("position"), F.lit(1)),
+    }
 
-    An observation may be fetched without end, so its records are first collapsed day by day. Only one
-    row per day and change of value then meets in the window that numbers the versions.
-    """
-    records = valid_records(archive, EXACT).distinct()
-    by_day = records.withColumns({"fetch_day": F.col("fetched_at").cast("date"), "n_records": F.lit(1)})
-    versions = _collapse_repeats(_collapse_repeats(by_day, [*OBSERVATION_KEY, "fetch_day"]), OBSERVATION_KEY)
-    fetched = Window.partitionBy(*OBSERVATION_KEY).orderBy(*FETCH_ORDER)
-    return versions.select(
+
+def _versions(records: DataFrame, over: Callable[..., DataFrame]) -> DataFrame:
+    marked = over(records.distinct(), OBSERVATION_KEY, FETCH_ORDER, _boundaries)
+    boundaries = marked.where(F.col("is_start") | F.col("is_last")).withColumnRenamed("seq_no", "position")
+    starts = over(boundaries, OBSERVATION_KEY, FETCH_ORDER, _spans).where("is_start")
+    return starts.select(
         *OBSERVATION_KEY,
-        F.row_number().over(fetched).alias("version_no"),
+        F.col("seq_no").cast("int").alias("version_no"),
         "obs_value",
         F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(fetched).alias("valid_to"),
+        "valid_to",
         "n_records",
     )
 
 
+def observation_versions(archive: DataFrame) -> DataFrame:
+    """Every version of each observation with the span in which it was the value fetched last.
+
+    An observation may be fetched and revised without end. The records of such a one are cut into blocks.
+    """
+    return per_group(
+        archive,
+        partial(valid_records, value_type=EXACT),
+        OBSERVATION_KEY,
+        reduce=partial(_versions, over=over_series),
+        reduce_hot=partial(_versions, over=over_long_series),
+    )
+
+
 def known_at_month_starts(archive: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """Each series' newest observation and number of dates as known when each month (yyyy-MM) began.
 
@@ -75,6 +89,53 @@ def known_at_month_starts(archive: DataFrame, first_month: str, last_month: str)
         F.max(F.struct("ref_date", "known_from", "obs_value")).over(over_time).alias("newest"),
         F.sum("n_new").over(over_time).alias("n_known"),
     )
+    cutoff_date = month_start(F.col("cutoff")).alias("cutoff_date")
     return states.withColumn("cutoff", F.explode("cutoffs")).select(
-        "series_code", month_start(F.col("cutoff")).alias("cutoff_date"), "newest.ref_date", "newest.obs_value", "n_known"
+        "series_code", cutoff_date, "newest.ref_date", "newest.obs_value", "n_known"
+    )
+
+
+def publication_lags(archive: DataFrame) -> DataFrame:
+    """Per series, how many days after its date an observation was first fetched: least, lower median and most.
+
+    Dates before a series' first fetch are left out, since nobody was watching when they appeared.
+    """
+    first_sights = (
+        valid_records(archive, UNROUNDED)
+        .groupBy(*OBSERVATION_KEY)
+        .agg(F.min("fetched_at").cast("date").alias("seen_on"))
+        .withColumn("watched_from", F.min("seen_on").over(Window.partitionBy("series_code")))
+    )
+    return (
+        first_sights.where(F.col("ref_date") >= F.col("watched_from"))
+        .withColumn("lag_days", F.datediff("seen_on", "ref_date"))
+        .groupBy("series_code")
+        .agg(
+            F.count("*").alias("n_obs"),
+            F.min("lag_days").alias("min_lag_days"),
+            F.expr("percentile_disc(0.5) within group (order by lag_days)").cast("int").alias("median_lag_days"),
+            F.max("lag_days").alias("max_lag_days"),
+        )
+    )
+
+
+def summarise_revisions(archive: DataFrame) -> DataFrame:
+    """Per series, how often and how far the value fetched last differs from the one fetched first.
+
+    This is what a store in which the first value wins gets wrong. `n_reverted` counts the observations
+    that changed in between and came back; the means are taken over the revised ones.
+    """
+    first, last = (pick("obs_value", F.struct(*FETCH_ORDER)) for pick in (F.min_by, F.max_by))
+    observations = valid_records(archive, EXACT).groupBy(*OBSERVATION_KEY).agg(
+        F.when(last != first, last - first).alias("revision"),
+        (F.min("obs_value") < F.max("obs_value")).alias("has_changed"),
+    )
+    n_revised = F.count("revision")
+    return observations.groupBy("series_code").agg(
+        F.count("*").alias("n_obs"),
+        n_revised.alias("n_revised"),
+        (F.count_if("has_changed") - n_revised).alias("n_reverted"),
+        ratio(F.sum("revision"), n_revised).alias("mean_revision"),
+        ratio(F.sum(F.abs("revision")), n_revised).alias("mean_abs_revision"),
+        F.max(F.abs("revision")).alias("max_abs_revision"),
     )

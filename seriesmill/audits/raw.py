@@ -1,17 +1,18 @@
 """Audits of what arrived: landed files, responses and archived records."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from seriesmill.functions.json_records import DATE_FIELD, VALUE_FIELD, parse_records
-from seriesmill.functions.parsing import EXACT, UNROUNDED, parse_source_date, parse_value
+from seriesmill.functions.json_records import parse_records
+from seriesmill.functions.parsing import EXACT, parse_iso_date, parse_source_date
 from seriesmill.operators.rows import derive_once, union_all
 from seriesmill.registry import OBSERVATION_KEY
-from seriesmill.sources.landing import file_records, history_path, identify_files
-from seriesmill.sources.records import is_valid, valid_records
+from seriesmill.sources.landing import history_path, identify_files
+from seriesmill.sources.record_lists import observations_in, typed
+from seriesmill.sources.records import valid_records
 from seriesmill.sources.responses import (
     DAILY_REQUEST,
     RESPONSE_ORDER,
@@ -21,43 +22,30 @@ from seriesmill.sources.responses import (
 )
 
 
+def _valid_dates(records: Column, parse_date: Callable[[Column], Column] = parse_source_date) -> Column:
+    return observations_in(typed(records, parse_date))["ref_date"]
+
+
 def audit_landing_files(files: DataFrame, registry: DataFrame) -> DataFrame:
     """The status and record counts of every file, and a 'missing' row for each absent history file."""
     is_stray = F.col("file_kind") == "stray"
-    identified = identify_files(files).withColumn("file_text", F.when(~is_stray, F.col("file_text")))
-    valid_date = F.when(is_valid(), F.col("ref_date"))
-    status = (
-        F.when(is_stray, "stray")
-        .when(~F.col("is_readable"), "unreadable")
-        .when(F.count("record_no") == 0, "empty")
-        .otherwise("ok")
-    )
-    present = (
-        file_records(identified, UNROUNDED)
-        .groupBy("file_path", "series_code", "file_kind", "is_readable")
-        .agg(
-            status.alias("file_status"),
-            F.when(F.col("is_readable"), F.count("record_no")).alias("n_records"),
-            F.when(F.col("is_readable"), F.count(valid_date)).alias("n_valid"),
-            F.min(valid_date).alias("first_date"),
-            F.max(valid_date).alias("last_date"),
-        )
-        .drop("file_kind", "is_readable")
+    parsed = derive_once(identify_files(files), records=F.when(~is_stray, parse_records(F.col("file_text"))))
+    n_records = F.array_size("records")
+    status = F.when(is_stray, "stray").when(n_records.isNull(), "unreadable").when(n_records == 0, "empty")
+    present = derive_once(parsed, dates=_valid_dates(F.col("records"), parse_iso_date)).select(
+        "file_path",
+        "series_code",
+        status.otherwise("ok").alias("file_status"),
+        n_records.cast("bigint").alias("n_records"),
+        F.array_size("dates").cast("bigint").alias("n_valid"),
+        F.array_min("dates").alias("first_date"),
+        F.array_max("dates").alias("last_date"),
     )
     expected = registry.select(history_path(F.col("series_code")).alias("file_path"), "series_code")
     missing = expected.join(files, "file_path", "left_anti").withColumn("file_status", F.lit("missing"))
     return union_all([present, missing])
 
 
-def _valid_dates(records: Column) -> Column:
-    """The dates of a response's valid records, worked out inside its row."""
-
-    def valid_date(record: Column) -> Column:
-        return F.when(parse_value(record[VALUE_FIELD], UNROUNDED).isNotNull(), parse_source_date(record[DATE_FIELD]))
-
-    return F.array_compact(F.transform(records, valid_date))
-
-
 def summarise_extractions(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """Per run date: how many registered series delivered records, answered without any, or failed."""
     n_valid = F.when(F.col("http_status") == 200, F.array_size(_valid_dates(parse_records(F.col("body_text")))))

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.functions.calendar import month_number, weekdays_between
+from seriesmill.functions.arithmetic import from_millionths, in_millionths
+from seriesmill.functions.calendar import is_weekday, month_number, weekdays_between
 from seriesmill.operators.features import in_date_order
 from seriesmill.operators.rows import union_all
 from seriesmill.registry import OBSERVATION_KEY, registered
@@ -21,6 +22,7 @@ def reconcile_stores(daily: DataFrame, history: DataFrame) -> DataFrame:
     difference = F.abs(F.col("daily_value") - F.col("history_value"))
     daily_date = F.when(in_daily, F.col("ref_date"))
     series = Window.partitionBy("series_code")
+    in_span = F.col("ref_date").between(F.min(daily_date).over(series), F.max(daily_date).over(series))
     both = union_all(
         [
             daily.select(*OBSERVATION_KEY, F.col("obs_value").alias("daily_value")),
@@ -32,7 +34,7 @@ def reconcile_stores(daily: DataFrame, history: DataFrame) -> DataFrame:
         both.repartition("series_code")
         .groupBy(*OBSERVATION_KEY)
         .agg(F.max("daily_value").alias("daily_value"), F.max("history_value").alias("history_value"))
-        .withColumn("in_span", F.col("ref_date").between(F.min(daily_date).over(series), F.max(daily_date).over(series)))
+        .withColumn("in_span", in_span)
         .groupBy("series_code")
         .agg(
             F.count_if(difference == 0).alias("n_equal"),
@@ -76,6 +78,35 @@ def gaps(observations: DataFrame, registry: DataFrame) -> DataFrame:
     return pairs.select("series_code", "prev_date", "next_date", n_missing.alias("n_missing")).dropna()
 
 
+def holidays(daily_series: DataFrame) -> DataFrame:
+    """The weekdays on which fewer than half of the series that were running have an observation.
+
+    Such a day is a holiday or an outage of the source, not a hole in any one series. Each series is
+    counted in and out once a year, and a running total per year tells how many were running.
+    """
+    spans = daily_series.groupBy("series_code").agg(F.min("ref_date").alias("first"), F.max("ref_date").alias("last"))
+    enters = F.greatest("first", F.make_date("year", F.lit(1), F.lit(1)))
+    leaves = F.least("last", F.make_date("year", F.lit(12), F.lit(31))) + 1
+    moves = (
+        spans.withColumn("year", F.explode(F.sequence(F.year("first"), F.year("last"))))
+        .select("year", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("day", "n_entered"))
+        .withColumn("n_observed", F.lit(0))
+    )
+    sightings = daily_series.select(F.year("ref_date"), "ref_date", F.lit(0), F.lit(1))
+    in_year = Window.partitionBy("year").orderBy("day")
+    n_observed = F.when(F.col("ref_date") == F.col("day"), F.col("n_observed")).otherwise(0)
+    return (
+        moves.union(sightings)
+        .groupBy("year", "day")
+        .agg(F.sum("n_entered").alias("n_entered"), F.sum("n_observed").alias("n_observed"))
+        .withColumns({"n_running": F.sum("n_entered").over(in_year), "next_day": F.lead("day").over(in_year)})
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("next_day", "day") - 1)))
+        .withColumn("ref_date", F.date_add("day", F.col("offset")))
+        .select("ref_date", "n_running", n_observed.alias("n_observed"))
+        .where(is_weekday(F.col("ref_date")) & (F.col("n_observed") * 2 < F.col("n_running")))
+    )
+
+
 def audit_frequencies(observations: DataFrame, registry: DataFrame) -> DataFrame:
     """Each registered series' declared frequency against the median spacing of its dates."""
     lower_median = F.expr("percentile_disc(0.5) within group (order by datediff(next_date, prev_date))")
@@ -98,7 +129,7 @@ def audit_frequencies(observations: DataFrame, registry: DataFrame) -> DataFrame
 
 
 def _with_lower_median(rows: DataFrame, value: str, median: str) -> DataFrame:
-    """Add the series' median of a decimal column. Spark's percentiles would pass it through a double."""
+    """Add the series' exact median of a column. Spark's percentiles would pass it through a double."""
     ascending = Window.partitionBy("series_code").orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_middle = F.row_number().over(ascending) == F.floor((F.count("*").over(whole) + 1) / 2)
@@ -107,16 +138,25 @@ def _with_lower_median(rows: DataFrame, value: str, median: str) -> DataFrame:
 
 def spikes(observations: DataFrame, n_deviations: int = 10) -> DataFrame:
     """Observations whose jump lies more than `n_deviations` median deviations from the series' median jump."""
-    change = F.col("obs_value") - F.lag("obs_value").over(in_date_order())
-    changes = observations.withColumn("value_change", change).where(F.isnotnull("value_change"))
+    change = F.col("millionths") - F.lag("millionths").over(in_date_order())
+    changes = (
+        observations.withColumn("millionths", in_millionths(F.col("obs_value")))
+        .withColumn("value_change", change)
+        .where(F.isnotnull("value_change"))
+    )
     deviations = _with_lower_median(changes, "value_change", "median_change").withColumn(
         "deviation", F.abs(F.col("value_change") - F.col("median_change"))
     )
-    figures = ("value_change", "median_change", "median_deviation")
+    # A limit that overflows is null, and rightly lets nothing through.
+    limit = F.try_multiply("median_deviation", F.lit(n_deviations))
+    figures = (
+        from_millionths(F.col(name)).cast("decimal(20,6)").alias(name)
+        for name in ("value_change", "median_change", "median_deviation")
+    )
     return (
         _with_lower_median(deviations, "deviation", "median_deviation")
-        .where((F.col("median_deviation") > 0) & (F.col("deviation") > F.col("median_deviation") * n_deviations))
-        .select(*OBSERVATION_KEY, "obs_value", *(F.col(name).cast("decimal(20,6)") for name in figures))
+        .where((F.col("median_deviation") > 0) & (F.col("deviation") > limit))
+        .select(*OBSERVATION_KEY, "obs_value", *figures)
     )
 
 

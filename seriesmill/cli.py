@@ -9,11 +9,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesmill.analytics import forecast
+from seriesmill.catalog import QUERIES, register_views, stored_tables
 from seriesmill.models.marts import absent_from, stack_stores
 from seriesmill.models.suite import CHECKS_BY_LAYER
 from seriesmill.operators.checks import ChecksFailed
-from seriesmill.plans import backfill, compaction, daily_extraction, daily_load, history_extraction, mart_build, merges, runs
-from seriesmill.queries import extraction, loading, marts, quality, reports, statistics, streams
+from seriesmill.plans import (
+    backfill,
+    compaction,
+    daily_extraction,
+    daily_load,
+    history_extraction,
+    mart_build,
+    merges,
+    runs,
+)
+from seriesmill.registry import registered_as
 from seriesmill.session import build_session
 from seriesmill.sinks.constraints import ConstraintViolation
 from seriesmill.sources.landing_folder import stream_landing
@@ -21,13 +32,6 @@ from seriesmill.sources.tables import read_table, stream_table
 from seriesmill.streaming import observations, source_health
 from seriesmill.warehouse import DAILY_PAYLOADS, DAILY_STORE, HISTORY, MARTS, Warehouse
 
-QUERIES = {
-    name: function
-    for module in (extraction, loading, marts, quality, reports, statistics, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 @dataclass(frozen=True)
 class Call:
@@ -50,6 +54,18 @@ class Call:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse)
 
+    def deliver(self, result: DataFrame) -> None:
+        """Write the whole result to a new folder if one is named, or else print its first rows."""
+        if self.args.output:
+            result.write.parquet(self.args.output)
+        else:
+            result.show()
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
 
 # Each streaming job with the inputs that it takes before the warehouse.
 _STREAMS = {
@@ -68,19 +84,23 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder with the input tables"},
     "--landing": {"required": True, "help": "folder that holds raw/"},
     "--warehouse": {"required": True, "help": "folder with the stored tables"},
-    "--destination": {"required": True, "help": "folder to export into"},
+    "--destination": {"required": True, "help": "folder, catalog namespace, database schema or dataset"},
     "--today": {"type": date.fromisoformat, "help": "last day to request (default: today)"},
     "--run-date": {"type": date.fromisoformat, "help": "one run date (default: all)"},
     "--since": {"type": date.fromisoformat, "required": True, "help": "first day of fetches to merge"},
     "--with-daily": {"action": "store_true", "help": "add the daily rows that the history lacks"},
     "--layer": {"choices": list(CHECKS_BY_LAYER), "default": "all"},
     "--tables": {"nargs": "+", "choices": list(MARTS), "default": list(MARTS)},
-    "--format": {"default": "parquet", "help": "any file format that Spark can write"},
+    "--format": {"default": "parquet", "help": "a file format, 'catalog', 'jdbc' or the name of a connector"},
+    "--set": {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
+    "--model": {"required": True, "help": "folder of the trained model"},
+    "--from-month": {"required": True, "metavar": "YYYY-MM", "help": "first month to forecast"},
     "--interval": {"help": "keep running with this pause, such as '5 minutes' (default: catch up and stop)"},
     "--files-per-batch": {"type": int, "help": "upper limit for one micro-batch"},
     "--output": {"help": "new Parquet folder for the whole result (default: print its first rows)"},
     "stream": {"choices": list(_STREAMS)},
-    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "see the command 'queries'"},
+    "statement": {"help": "Spark SQL"},
 }
 _COMMANDS: list[tuple[Callable[[Call], object], Sequence[str]]] = []
 
@@ -107,6 +127,12 @@ def extract_daily(call: Call) -> object:
     return daily_extraction.extract_daily(call.registry, responses, call.args.landing, call.args.run_date)
 
 
+@_command("--data", "--warehouse")
+def import_daily(call: Call) -> object:
+    """Start the daily store from the rows of an existing one."""
+    return {DAILY_STORE.name: daily_load.import_daily_store(call.table("daily_store"), call.warehouse)}
+
+
 @_command("--landing", "--warehouse")
 def load_daily(call: Call) -> object:
     """Load the payloads that the daily extraction handed on."""
@@ -155,10 +181,11 @@ def check(call: Call) -> object:
     return mart_build.check_models(call.registry, call.warehouse, call.args.layer).require_passed()
 
 
-@_command("--warehouse", "--destination", "--tables", "--format")
+@_command("--warehouse", "--destination", "--tables", "--format", "--set")
 def export(call: Call) -> object:
-    """Replace the exported copies of the marts."""
-    return mart_build.export_marts(call.warehouse, call.args.destination, call.args.tables, call.args.format)
+    """Replace the exported copies of the marts; parameters go to Spark's writer."""
+    args = call.args
+    return mart_build.export_marts(call.warehouse, args.destination, args.tables, args.format, dict(args.set))
 
 
 @_command("--data", "--landing", "--warehouse", "--run-date")
@@ -188,18 +215,69 @@ def stream(call: Call) -> None:
     start(*inputs(call), call.warehouse, call.args.interval).awaitTermination()
 
 
-@_command("query", "--data", "--output")
+@_command("--warehouse")
+def compact_tables(call: Call) -> object:
+    """Merge the small loads that daily jobs and streams have added to the stored tables."""
+    return {table.spec.name: table.compact() for table in stored_tables(call.warehouse)}
+
+
+@_command("--warehouse")
+def unused_folders(call: Call) -> object:
+    """List the data folders that no current table uses; the library itself never removes them."""
+    return "\n".join(folder for table in stored_tables(call.warehouse) for folder in table.unused_folders())
+
+
+def _monthly_rates(call: Call) -> DataFrame:
+    return registered_as(call.warehouse.read(HISTORY), call.registry, frequency="monthly", unit_kind="percent")
+
+
+@_command("--data", "--warehouse", "--model", "--from-month")
+def train_forecast(call: Call) -> object:
+    """Train the model for monthly rates on the months before the given one, test it on the rest and save it."""
+    _, errors = forecast.train_and_test(_monthly_rates(call), call.args.from_month, call.args.model)
+    return errors
+
+
+@_command("--data", "--warehouse", "--model", "--from-month", "--output")
+def score_forecast(call: Call) -> None:
+    """Forecast the monthly rates, up to each one's next month, with a saved model."""
+    call.deliver(forecast.score(_monthly_rates(call), call.args.from_month, call.args.model))
+
+
+@_command("statement", "--warehouse", "--output")
+def sql(call: Call) -> None:
+    """Query the stored tables and the staging views by name."""
+    register_views(call.warehouse)
+    call.deliver(call.spark.sql(call.args.statement))
+
+
+def _parameters(name: str) -> dict[str, object]:
+    """A query's optional parameters with their defaults, which are dates or texts."""
+    parameters = inspect.signature(QUERIES[name]).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
+@_command("query", "--data", "--set", "--output")
 def query(call: Call) -> None:
     """Compute a report or analysis from the input tables."""
-    result = QUERIES[call.args.query](call.spark, call.args.data)
-    if call.args.output:
-        result.write.parquet(call.args.output)
-    else:
-        result.show()
+    defaults = _parameters(call.args.query)
+    chosen = {}
+    for name, text in call.args.set:
+        if name not in defaults:
+            raise SystemExit(f"{call.args.query} has no parameter {name}; it takes {', '.join(defaults) or 'none'}")
+        chosen[name] = date.fromisoformat(text) if isinstance(defaults[name], date) else text
+    call.deliver(QUERIES[call.args.query](call.spark, call.args.data, **chosen))
+
+
+def _describe_queries() -> None:
+    for name, function in QUERIES.items():
+        print(name, *(f"{parameter}={default}" for parameter, default in _parameters(name).items()))
+        print(f"    {inspect.getdoc(function)}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seriesmill", description=__doc__)
+    parser.add_argument("--master", help="such as local[*] (default: what spark-submit was given)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in _COMMANDS:
         name, summary = function.__name__.replace("_", "-"), function.__doc__
@@ -207,16 +285,20 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=function)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("queries", help="List the queries with their parameters.").set_defaults(run=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    if not args.run:
+        _describe_queries()
+        return 0
     logging.basicConfig(format="%(message)s")
     log = logging.getLogger("seriesmill")
     log.setLevel(logging.INFO)
     try:
-        report = args.run(Call(SparkSession.getActiveSession() or build_session(), args))
+        report = args.run(Call(SparkSession.getActiveSession() or build_session(args.master), args))
     except (ChecksFailed, ConstraintViolation) as failure:
         log.error(failure)
         return 1

@@ -1,5 +1,7 @@
 """Percent changes, exactly rounded means and compounding."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,21 +23,35 @@ def reported(value: Column) -> Column:
     return value.cast(REPORTED)
 
 
+def exact_mean(total: Column, count: Column) -> Column:
+    """The mean of decimals from their sum, to 16 places. `avg` rounds at ten, which can move a later half."""
+    total = total.cast("decimal(28,6)")
+    # Dividing decimals is slow, and a monthly series has one value a month.
+    return F.when(count == 1, total).otherwise(F.try_divide(total, count))
+
+
 def reported_mean(total: Column, count: Column) -> Column:
-    """The mean of decimals from their sum. `avg` would round at ten places first, which can move a half."""
-    return reported(F.try_divide(total.cast("decimal(28,6)"), count))
+    return reported(exact_mean(total, count))
 
 
 def reported_percent_change(value: Column, previous: Column) -> Column:
     """The change between two `reported` values in percent, exactly rounded to two places.
 
-    Decimal division rounds its last digit, so the quotient is first cut to whole thousandths of a
-    percent by taking the remainder off. The third place then decides the rounding alone.
+    Such values stay within 10^12, so a quotient that is no half misses one by at least 5e-21. Dividing
+    in the narrowest type that holds them keeps 21 places, enough to tell the two apart.
     """
-    previous = F.when(previous != 0, previous)
-    scaled = (value - previous) * 100_000
-    thousandths = ((scaled - scaled % previous) / previous).cast("decimal(25,0)")
-    return (thousandths / 1000).cast("decimal(24,2)")
+    narrow = "decimal(17,4)"
+    share = F.try_divide((value - previous).cast(narrow), previous.cast(narrow))
+    return (share.cast("decimal(22,4)") * 100).cast("decimal(24,2)")
+
+
+def in_millionths(value: Column) -> Column:
+    """A stored value as a whole number: as exact as the decimal and much cheaper to sort and subtract."""
+    return (value * 1_000_000).cast("bigint")
+
+
+def from_millionths(number: Column) -> Column:
+    return number * F.lit(Decimal("0.000001"))
 
 
 def growth_factor(rate_pct: Column) -> Column:
@@ -50,9 +66,3 @@ def factor_as_percent(factor: Column) -> Column:
 def clipped(value: Column, limit: Column | float) -> Column:
     """The value held between -`limit` and `limit`."""
     return F.greatest(F.least(value, F.lit(limit)), -F.lit(limit))
-
-
-def array_median(values: Column) -> Column:
-    """The median of a short array without nulls."""
-    ordered, last = F.sort_array(values), F.array_size(values) - 1
-    return (F.get(ordered, F.floor(last / 2).cast("int")) + F.get(ordered, F.ceil(last / 2).cast("int"))) / 2

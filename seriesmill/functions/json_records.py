@@ -5,11 +5,11 @@ whatever follows the first value, recovers from some syntax errors and passes ba
 double. It is also too strict, since one element that is no object costs it the whole array.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seriesmill.functions.arrays import bind
+
 # Field names of a record in the source's wire format.
 DATE_FIELD = "data"
 VALUE_FIELD = "valor"
@@ -21,16 +21,11 @@ _BARE_VALUE = rf'"{VALUE_FIELD}"[ \t\r\n]*:[ \t\r\n]*(-?(?:0|[1-9]\d*+)(?:\.\d++
 _ANY_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` mentions it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _arrays_of_objects(framed: Column) -> Column:
     """The usual case, in one pass; null on a syntax error or an element that is no object."""
     document = F.concat(F.lit('{"arrays":'), framed, F.lit("}"))
     parsed = F.from_json(document, f"arrays array<array<{RECORD_SCHEMA}>>, damaged string", _OPTIONS)
-    return _bind(parsed, lambda outcome: F.when(outcome["damaged"].isNull(), outcome["arrays"]))
+    return bind(parsed, lambda outcome: F.when(outcome["damaged"].isNull(), outcome["arrays"]))
 
 
 def _arrays_of_anything(framed: Column) -> Column:
@@ -59,4 +54,4 @@ def parse_records(text: Column) -> Column:
         mark = F.get(F.get(arrays, 1), 0)[DATE_FIELD]
         return F.when((F.array_size(arrays) == 2) & (mark == _END_MARK), F.get(arrays, 0))
 
-    return _bind(F.coalesce(_arrays_of_objects(framed), _arrays_of_anything(framed)), unframe)
+    return bind(F.coalesce(_arrays_of_objects(framed), _arrays_of_anything(framed)), unframe)

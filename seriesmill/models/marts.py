@@ -1,23 +1,22 @@
 """From observations to the star schema: unified layer, date dimension, fact and monthly mart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.calendar import day_of_week, year_month
-from seriesmill.operators.monthly import summary_figures, with_month_over_month
+from seriesmill.functions.calendar import day_of_week, month_label, year_month, year_of_month
+from seriesmill.operators.increments import in_months_of
+from seriesmill.operators.joins import broadcast_if_small
+from seriesmill.operators.monthly import by_series_and_month, summary_figures, with_month_over_month
 from seriesmill.operators.rows import union_all
 from seriesmill.registry import OBSERVATION_KEY, registered
 
 LABELS = ["indicator_name", "frequency"]
+_DATE_PARTS = ["ref_year", "ref_month", "ref_quarter", "month_name", "year_month", "day_of_week"]
 
 
 def absent_from(history: DataFrame, daily: DataFrame) -> DataFrame:
-    """The daily observations whose series and date the history lacks.
-
-    The daily dates are a table that the calendar bounds. Broadcasting them keeps all other days of the
-    history out of the shuffle.
-    """
-    overlap = history.join(F.broadcast(daily.select("ref_date").distinct()), "ref_date", "left_semi")
+    """The daily observations whose series and date the history lacks. Only its overlapping months are shuffled."""
+    overlap = in_months_of(history, daily)
     return daily.select(*OBSERVATION_KEY, "obs_value").join(overlap, OBSERVATION_KEY, "left_anti")
 
 
@@ -34,34 +33,34 @@ def unified(observations: DataFrame, registry: DataFrame) -> DataFrame:
     return registered(observations, registry, *LABELS).withColumn("ref_year", F.year("ref_date"))
 
 
-def date_dimension(indicators: DataFrame) -> DataFrame:
-    """The calendar parts of every date on which something was observed."""
+def _date_attributes() -> dict[str, Column]:
     day = F.col("ref_date")
-    return (
-        indicators.select(day)
-        .distinct()
-        .select(
-            day,
-            F.year(day).alias("ref_year"),
-            F.month(day).alias("ref_month"),
-            F.quarter(day).alias("ref_quarter"),
-            day_of_week(day).alias("day_of_week"),
-            F.date_format(day, "MMMM").alias("month_name"),
-            year_month(day).alias("year_month"),
-        )
-    )
+    return {
+        "ref_month": F.month(day),
+        "ref_quarter": F.quarter(day),
+        "day_of_week": day_of_week(day),
+        "month_name": F.date_format(day, "MMMM"),
+        "year_month": year_month(day),
+    }
 
 
-def fact(indicators: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Every unified row with its date's attributes. One row a day bounds the dimension, so it is broadcast."""
-    attributes = ["ref_month", "ref_quarter", "month_name", "year_month", "day_of_week"]
-    rows = indicators.select("ref_date", *LABELS, "obs_value", "ref_year")
-    return rows.join(F.broadcast(dim_date.select("ref_date", *attributes)), "ref_date", "left")
+def date_dimension(indicators: DataFrame) -> DataFrame:
+    """The calendar parts of every date on which something was observed."""
+    days = indicators.select("ref_date").distinct()
+    return days.withColumns({"ref_year": F.year("ref_date"), **_date_attributes()})
 
 
-def monthly_summary(facts: DataFrame) -> DataFrame:
-    """Mean, extremes and count per indicator and month."""
-    return facts.groupBy("indicator_name", "year_month", "frequency", "ref_year").agg(*summary_figures())
+def fact(indicators: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:
+    """Every unified row with its date's attributes.
+
+    They come from the stored dimension if there is one. Otherwise each row derives them, which gives the
+    same values without a second pass over the observations.
+    """
+    if dim_date is None:
+        rows = indicators.withColumns(_date_attributes())
+    else:
+        rows = indicators.join(broadcast_if_small(dim_date.drop("ref_year")), "ref_date", "left")
+    return rows.select("ref_date", *LABELS, "obs_value", *_DATE_PARTS)
 
 
 def with_monthly_change(summary: DataFrame) -> DataFrame:
@@ -69,12 +68,29 @@ def with_monthly_change(summary: DataFrame) -> DataFrame:
 
 
 def monthly_mart(facts: DataFrame) -> DataFrame:
-    """The monthly summary with the change of its mean against the indicator's previous month with facts."""
-    return with_monthly_change(monthly_summary(facts))
+    """Mean, extremes and count per indicator and month, and the change against its previous month with facts."""
+    months = facts.groupBy("indicator_name", "year_month", "frequency", "ref_year")
+    return with_monthly_change(months.agg(*summary_figures()))
+
+
+def _labelled(months: DataFrame, registry: DataFrame) -> DataFrame:
+    month, figures = F.col("month_no"), months.drop("series_code", "month_no").columns
+    label, year = month_label(month).alias("year_month"), year_of_month(month).alias("ref_year")
+    return registered(months, registry, *LABELS).select("indicator_name", label, "frequency", year, *figures)
+
+
+def monthly_summary_of(observations: DataFrame, registry: DataFrame) -> DataFrame:
+    """The monthly mart's own figures of each month, without the comparison to the month before."""
+    return _labelled(by_series_and_month(observations, *summary_figures()), registry)
+
+
+def monthly_mart_of(observations: DataFrame, registry: DataFrame) -> DataFrame:
+    """The monthly mart where no fact is stored. Labels are added last, so only numbers are shuffled."""
+    months = by_series_and_month(observations, *summary_figures())
+    return _labelled(with_month_over_month(months, ["series_code"], "month_no"), registry)
 
 
 def mart_models(indicators: DataFrame) -> dict[str, DataFrame]:
     """The three marts by name, as frames that nothing has stored."""
-    dim_date = date_dimension(indicators)
-    facts = fact(indicators, dim_date)
-    return {"dim_date": dim_date, "fact": facts, "monthly": monthly_mart(facts)}
+    facts = fact(indicators)
+    return {"dim_date": date_dimension(indicators), "fact": facts, "monthly": monthly_mart(facts)}

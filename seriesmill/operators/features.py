@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmill.functions.arithmetic import percent_change
-from seriesmill.operators.rows import newest_per_series, union_all
+from seriesmill.operators.increments import around_changes
 from seriesmill.registry import OBSERVATION_KEY, registered
 
 ROLLING_ROWS = 30
@@ -54,16 +54,16 @@ def history_rows(observations: DataFrame, registry: DataFrame) -> DataFrame:
 def refreshed_rows(stored: DataFrame, changes: DataFrame, registry: DataFrame) -> DataFrame:
     """The history rows that new or revised observations bring (`is_new`) or put out of date.
 
-    A change may fall anywhere in a series and reaches the 29 rows after it. Of all that lies before a
-    series' first change only 29 rows are shuffled, and series without changes are not shuffled at all.
+    A change may fall anywhere in a series and reaches the 29 rows after it. Only the years around the
+    changes are shuffled, not the whole of `stored`.
     """
-    stored, changes = _with_both_values(stored), _with_both_values(changes)
-    first_changes = changes.groupBy("series_code").agg(F.min("ref_date").alias("first_change"))
-    touched = stored.join(first_changes, "series_code").withColumn("is_new", F.lit(False))
-    is_earlier = F.col("ref_date") < F.col("first_change")
-    lead_in = newest_per_series(touched.where(is_earlier), ROLLING_ROWS - 1)
-    later = touched.where(~is_earlier).join(changes, OBSERVATION_KEY, "left_anti")
-    rows = union_all([lead_in, later, changes.withColumn("is_new", F.lit(True))]).drop("first_change", "recency")
+    dated = changes.withColumn("ref_year", F.year("ref_date"))
+    context = _with_both_values(around_changes(stored, dated, "series_code", ROLLING_ROWS - 1))
+    changes = _with_both_values(changes)
+    both = context.withColumn("is_new", F.lit(False)).unionByName(changes.withColumn("is_new", F.lit(True)))
+    # A revised row sorts right after the stored one that it displaces.
+    next_date = F.lead("ref_date").over(Window.partitionBy("series_code").orderBy("ref_date", "is_new"))
+    rows = both.withColumn("is_kept", ~next_date.eqNullSafe(F.col("ref_date"))).where("is_kept").drop("is_kept")
     return (
         _as_history_rows(registered(rows, registry, "frequency"))
         .withColumn("is_reached", F.max("is_new").over(trailing(in_date_order())))

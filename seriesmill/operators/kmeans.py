@@ -30,7 +30,8 @@ def _assigned(points: DataFrame, centres: np.ndarray, measured_to: np.ndarray |
     def assign(column: pd.Series) -> pd.DataFrame:
         vectors = np.stack(column)
         nearest = _squared_distances(vectors, centres).argmin(axis=1)
-        return pd.DataFrame({"cluster_no": nearest, "squared_distance": ((vectors - targets[nearest]) ** 2).sum(axis=1)})
+        distances = ((vectors - targets[nearest]) ** 2).sum(axis=1)
+        return pd.DataFrame({"cluster_no": nearest, "squared_distance": distances})
 
     return points.withColumn("assignment", assign("vector")).select(*points.columns, "assignment.*")
 

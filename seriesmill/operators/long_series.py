@@ -1,8 +1,8 @@
-"""Row numbers and trailing windows for series that are too long for one task."""
+"""Row numbers and windows for series that are too long for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmill.functions.arithmetic import percent_change
@@ -11,6 +11,9 @@ from seriesmill.scratch import materialize
 
 BLOCK_ROWS = 10_000
 
+# Given the window over a series, the columns to add by name.
+type Figures = Callable[[WindowSpec], dict[str, Column]]
+
 
 def number_rows(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `seq_no`, the position of each row in its series from 1. The `series` columns must not be null.
@@ -37,29 +40,48 @@ def number_rows(rows: DataFrame, series: Sequence[str], order: Sequence[str]) ->
     return numbered.select(*rows.columns, (F.col("serial") + F.col("offset")).alias("seq_no"))
 
 
-def with_long_series_features(
-    rows: DataFrame, series: Sequence[str], order: Sequence[str], value: str, block_rows: int = BLOCK_ROWS
+def over_series(rows: DataFrame, series: Sequence[str], order: Sequence[str], figures: Figures) -> DataFrame:
+    """Add `seq_no` and the `figures` of one window per series, for series that fit a task."""
+    whole = Window.partitionBy(*series).orderBy(*order)
+    return rows.withColumns({"seq_no": F.row_number().over(whole).cast("bigint"), **figures(whole)})
+
+
+def over_long_series(
+    rows: DataFrame,
+    series: Sequence[str],
+    order: Sequence[str],
+    figures: Figures,
+    reach: int = 1,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add `seq_no`, `prev_value`, `pct_change` and `rolling_mean_30`, equal to those of one window per series.
+    """The result of `over_series` for series of any length, if no figure looks more than `reach` rows away.
 
-    Each block of `block_rows` rows is a window of its own and borrows the 29 rows before it.
+    Each block of `block_rows` rows is a window of its own and borrows that many rows from its neighbours.
     """
-    borrowed = ROLLING_ROWS - 1
-    position = F.col("seq_no") - 1
-    own_block = F.floor(position / block_rows)
-    blocks = F.sequence(own_block, F.floor((position + borrowed) / block_rows))
-    in_block = Window.partitionBy(*series, "block").orderBy("seq_no")
-    previous = F.lag(value).over(in_block)
+
+    def block_at(offset: int) -> Column:
+        return F.floor((F.col("seq_no") + offset) / block_rows)
+
     return (
         number_rows(rows, series, order)
-        .withColumn("block", F.explode(blocks))
-        .withColumns(
-            {
-                "prev_value": previous,
-                "pct_change": percent_change(F.col(value), previous),
-                "rolling_mean_30": F.avg(value).over(trailing(in_block)),
-            }
-        )
-        .where(F.col("block") == own_block)
+        .withColumn("block", F.explode(F.sequence(block_at(-reach), block_at(reach))))
+        .withColumns(figures(Window.partitionBy(*series, "block").orderBy("seq_no")))
+        .where(F.col("block") == block_at(0))
         .drop("block")
     )
+
+
+def with_long_series_features(
+    rows: DataFrame, series: Sequence[str], order: Sequence[str], value: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Add `seq_no`, `prev_value`, `pct_change` and `rolling_mean_30`, equal to those of one window per series."""
+
+    def features(window: WindowSpec) -> dict[str, Column]:
+        previous = F.lag(value).over(window)
+        return {
+            "prev_value": previous,
+            "pct_change": percent_change(F.col(value), previous),
+            "rolling_mean_30": F.avg(value).over(trailing(window)),
+        }
+
+    return over_long_series(rows, series, order, features, ROLLING_ROWS - 1, block_rows)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seriesmill.functions.arithmetic import reported, reported_mean, reported_percent_change
+from seriesmill.functions.arithmetic import exact_mean, reported, reported_mean, reported_percent_change
 from seriesmill.functions.calendar import month_number
 
 # Every possible number of days in a month divides this, so a mean scaled by it is an exact decimal.
@@ -60,7 +60,7 @@ def monthly_means(observations: DataFrame) -> DataFrame:
     return totals.select(
         "series_code",
         "month_no",
-        (F.col("total") / F.col("n_obs")).cast("double").alias("mean_value"),
+        exact_mean(F.col("total"), F.col("n_obs")).cast("double").alias("mean_value"),
         (F.col("total") * weight).alias("scaled_mean"),
     )
 
@@ -75,8 +75,3 @@ def monthly_changes(observations: DataFrame) -> DataFrame:
         .where(F.col("scaled_change").isNotNull())
         .withColumn("change", unscaled(F.col("scaled_change")))
     )
-
-
-def in_order(order: str, value: str) -> Column:
-    """An aggregate: the group's values as an array sorted by `order`. For groups that the calendar bounds."""
-    return F.sort_array(F.collect_list(F.struct(F.col(order).alias("rank"), F.col(value).alias("value"))))["value"]

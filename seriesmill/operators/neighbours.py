@@ -157,7 +157,9 @@ def _links_between_groups(members: DataFrame, min_cosine: float, tile_rows: int)
         .groupBy("cell")
         .agg(F.sum("count").alias("n_members"), F.max(F.struct("count", "group")).alias("largest"))
         .where(F.col("n_members") > tile_rows)
-        .selectExpr("cell", "n_members - largest.count as n_open", "largest.count as n_settled", "largest.group as main")
+        .selectExpr(
+            "cell", "n_members - largest.count as n_open", "largest.count as n_settled", "largest.group as main"
+        )
     )
 
     def links_of(tile: pd.DataFrame) -> pd.DataFrame:

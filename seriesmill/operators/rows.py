@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins against it disappear."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    nulls = (f"cast(null as {field.dataType.simpleString()}) as {field.name}" for field in StructType.fromDDL(schema))
+    return spark.sql(f"select {', '.join(nulls)} limit 0")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmill.concurrency import side_by_side
 from seriesmill.functions.parsing import EXACT, UNROUNDED
 from seriesmill.operators.features import history_rows
 from seriesmill.registry import OBSERVATION_KEY
@@ -13,7 +14,7 @@ from seriesmill.sinks.constraints import ConstraintViolation
 from seriesmill.sinks.datasets import replace_dataset, with_year
 from seriesmill.sinks.quarantine import drop_valid_texts, file_problems
 from seriesmill.sinks.table import Table
-from seriesmill.sources.landing import HISTORY_FOLDER, file_records, first_in_file, history_files, landed_history
+from seriesmill.sources.landing import HISTORY_FOLDER, file_records, history_files, landed_history
 from seriesmill.sources.landing_folder import read_landing
 from seriesmill.sources.records import is_valid
 from seriesmill.warehouse import HISTORY, HISTORY_FILE_QUARANTINE, Warehouse
@@ -27,22 +28,34 @@ class Backfill:
     n_quarantined: int
 
 
+def _in_date_order_once(records: DataFrame) -> DataFrame:
+    """Per series and date, the first valid record. A series is one file, and the features reuse this sort."""
+    date_before = F.lag("ref_date").over(Window.partitionBy("series_code").orderBy("ref_date", "record_no"))
+    is_first = ~F.col("ref_date").eqNullSafe(date_before)
+    return records.where(is_valid()).withColumn("is_first", is_first).where("is_first")
+
+
 def run_backfill(landing_root: str, registry: DataFrame, warehouse: Warehouse) -> Backfill:
     """Reload the history table, with features, from raw/history and copy it to a plain dataset by year.
 
     Unreadable files and invalid records are quarantined. The table checks its not-null and key
     constraints before the new rows become visible, and the dataset is only written after that.
     """
+
+    def reload(records: DataFrame) -> int:
+        history = warehouse.table(HISTORY)
+        history.replace(history_rows(_in_date_order_once(records), registry))
+        return replace_dataset(history.read(), warehouse.path(HISTORY_DATASET), partition_by=["ref_year"])
+
     files = history_files(read_landing(warehouse.spark, landing_root, [HISTORY_FOLDER]))
     unrounded = F.when(is_valid(), F.col("value_text").try_cast(UNROUNDED))
-    history = warehouse.table(HISTORY)
     with staged(drop_valid_texts(file_records(files, EXACT).withColumn("unrounded_value", unrounded))) as records:
-        quarantined = warehouse.table(HISTORY_FILE_QUARANTINE).replace(file_problems(records))
-        # A series is one file, so one shuffle by series can serve the deduplication and the windows.
-        observations = first_in_file(records.repartition("series_code"), "obs_value", "unrounded_value")
-        loaded = history.replace(history_rows(observations, registry))
-    replace_dataset(history.read(), warehouse.path(HISTORY_DATASET), partition_by=["ref_year"])
-    return Backfill(loaded.n_rows, quarantined.n_rows)
+        counts = side_by_side(
+            warehouse.spark,
+            n_rows=lambda: reload(records),
+            n_quarantined=lambda: warehouse.table(HISTORY_FILE_QUARANTINE).replace(file_problems(records)).n_rows,
+        )
+    return Backfill(**counts)
 
 
 def attempt_reload(table: Table, observations: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from seriesmill.concurrency import side_by_side
 from seriesmill.functions.parsing import UNROUNDED
 from seriesmill.scratch import staged
 from seriesmill.sinks.quarantine import drop_valid_texts, file_problems
@@ -33,6 +34,9 @@ def compact_daily_files(landing_root: str, warehouse: Warehouse, run_dates: Sequ
     compacted = warehouse.table(DAILY_LANDING)
     with staged(drop_valid_texts(file_records(files, UNROUNDED))) as records:
         found = sorted(compacted.partitions_of(records))
-        written = compacted.replace(records.where(F.col("record_no").isNotNull()), found)
-        problems = warehouse.table(DAILY_FILE_QUARANTINE).replace(file_problems(records), found)
-    return Compaction(found, written.n_rows, problems.n_rows)
+        counts = side_by_side(
+            spark,
+            n_records=lambda: compacted.replace(records.where(F.isnotnull("record_no")), found).n_rows,
+            n_problems=lambda: warehouse.table(DAILY_FILE_QUARANTINE).replace(file_problems(records), found).n_rows,
+        )
+    return Compaction(found, **counts)

@@ -7,14 +7,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.parsing import UNROUNDED
+from seriesmill.concurrency import side_by_side
+from seriesmill.operators.rows import derive_once
 from seriesmill.registry import registered
-from seriesmill.scratch import staged
-from seriesmill.sinks.landing import landed_records, render_files, write_files
-from seriesmill.sinks.quarantine import drop_valid_texts, invalid_records
+from seriesmill.sinks.landing import landed, landed_records
+from seriesmill.sinks.quarantine import invalid_records
+from seriesmill.sinks.table import TableSpec
 from seriesmill.sources.landing import daily_path
-from seriesmill.sources.records import explode_records, type_records
-from seriesmill.sources.responses import DAILY_REQUEST, last_good_responses, latest_responses
+from seriesmill.sources.record_lists import invalid_in, observations_in, typed
+from seriesmill.sources.responses import DAILY_REQUEST, RESPONSE_ORDER, last_good_responses, latest_responses
 from seriesmill.warehouse import DAILY_PAYLOADS, DAILY_RESPONSE_QUARANTINE, Warehouse
 
 # A day's payload is cut into batches by ranges of this many codes, which bounds the size of one batch.
@@ -37,12 +38,24 @@ def responses_of_run(responses: DataFrame, run_date: date | None) -> DataFrame:
     return latest_responses(responses)
 
 
-def _payloads(records: DataFrame, registry: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+def _audit_copies(daily: DataFrame, registry: DataFrame) -> DataFrame:
+    """A file for each answer that counts, along with its valid `records` and its `invalid` ones."""
+    answers = registered(last_good_responses(daily, DAILY_REQUEST), registry)
+    # Writing takes time per file, so these tiny rows are spread by number where Spark would merge them by size.
+    spread = answers.repartition(daily.sparkSession.sparkContext.defaultParallelism, *DAILY_REQUEST)
+    copies = derive_once(spread, typed=typed(F.col("records"))).select(
+        *DAILY_REQUEST,
+        *RESPONSE_ORDER,
+        landed_records(observations_in(F.col("typed"))).alias("records"),
+        invalid_in(F.col("typed")).alias("invalid"),
+        daily_path(F.col("run_date"), F.col("series_code")).alias("file_path"),
+    )
+    return copies.withColumn("file_text", F.to_json("records"))
+
+
+def _payloads(delivered: DataFrame, registry: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Batches that name every registered series on every run date; a failed series has an empty list."""
     expected = registry.select("series_code", F.explode(F.lit(list(run_dates)).cast("array<date>")).alias("run_date"))
-    delivered = records.groupBy(*DAILY_REQUEST).agg(
-        landed_records("record_no").alias("records"), F.max("fetched_at").alias("fetched_at")
-    )
     entry = F.struct(
         F.col("series_code").cast("string").alias("series_key"), F.coalesce("records", F.array()).alias("records")
     )
@@ -63,18 +76,21 @@ def extract_daily(
 ) -> DailyExtraction:
     """Land raw/RUN_DATE/CODE.json from each series' last good response of one run date, or of all.
 
-    With `hand_on`, the payloads for `load_batches` are stored beside the raw folder, as are the invalid
-    records. A rerun touches nothing that belongs to another run date.
+    The invalid records are stored beside the raw folder and, with `hand_on`, so are the payloads for
+    `load_batches`. A rerun touches nothing that belongs to another run date.
     """
     reports = Warehouse(registry.sparkSession, landing_root)
     daily = responses_of_run(responses, run_date)
     run_dates = [run_date] if run_date else sorted(row[0] for row in daily.select("run_date").distinct().collect())
-    answers = registered(last_good_responses(daily, DAILY_REQUEST), registry)
-    with staged(drop_valid_texts(type_records(explode_records(answers), UNROUNDED))) as records:
-        files = render_files(records, DAILY_REQUEST, daily_path(F.col("run_date"), F.col("series_code")), "record_no")
-        n_files = write_files(files, landing_root)
-        n_invalid = reports.table(DAILY_RESPONSE_QUARANTINE).replace(invalid_records(records), run_dates).n_rows
-        n_batches = 0
-        if hand_on:
-            n_batches = reports.table(DAILY_PAYLOADS).replace(_payloads(records, registry, run_dates), run_dates).n_rows
-    return DailyExtraction(run_dates, n_files, n_invalid, n_batches)
+
+    def store(spec: TableSpec, rows: DataFrame) -> int:
+        return reports.table(spec).replace(rows, run_dates).n_rows
+
+    with landed(_audit_copies(daily, registry), landing_root) as delivered:
+        counts = side_by_side(
+            reports.spark,
+            n_landed_files=delivered.count,
+            n_invalid_records=lambda: store(DAILY_RESPONSE_QUARANTINE, invalid_records(delivered)),
+            n_batches=lambda: store(DAILY_PAYLOADS, _payloads(delivered, registry, run_dates)) if hand_on else 0,
+        )
+    return DailyExtraction(run_dates, **counts)

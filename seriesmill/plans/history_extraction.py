@@ -6,15 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.parsing import UNROUNDED
-from seriesmill.operators.rows import first_per_key
-from seriesmill.registry import OBSERVATION_KEY
-from seriesmill.scratch import staged
-from seriesmill.sinks.landing import render_files, write_files
-from seriesmill.sinks.quarantine import drop_valid_texts, invalid_records
+from seriesmill.concurrency import side_by_side
+from seriesmill.functions.arrays import in_order
+from seriesmill.operators.rows import derive_once
+from seriesmill.sinks.landing import landed, landed_records
+from seriesmill.sinks.quarantine import invalid_records
 from seriesmill.sources.fetch_windows import WINDOW_KEY, plan_windows
 from seriesmill.sources.landing import history_path
-from seriesmill.sources.records import explode_records, is_valid, type_records
+from seriesmill.sources.record_lists import first_per_date, invalid_in, observations_in, typed
 from seriesmill.sources.responses import last_good_responses, range_responses
 from seriesmill.warehouse import HISTORY_RESPONSE_QUARANTINE, SKIPPED_SERIES, Warehouse
 
@@ -26,24 +25,27 @@ class HistoryExtraction:
     n_invalid_records: int
 
 
-def _window_records(registry: DataFrame, responses: DataFrame, today: date) -> DataFrame:
-    """The typed records of each planned window. An unanswered window keeps a row without `response_id`."""
-    windows = plan_windows(registry, today).select(*WINDOW_KEY, "window_no")
-    answers = last_good_responses(range_responses(responses), WINDOW_KEY).drop("fetched_at")
-    return drop_valid_texts(type_records(explode_records(windows.join(answers, WINDOW_KEY, "left")), UNROUNDED))
+def _answered_windows(registry: DataFrame, responses: DataFrame, today: date) -> DataFrame:
+    """Each planned window with its `observations` and `invalid` records; an unanswered one has no `response_id`."""
+    answers = last_good_responses(range_responses(responses), WINDOW_KEY)
+    windows = plan_windows(registry, today).join(answers, WINDOW_KEY, "left")
+    return derive_once(windows, typed=typed(F.col("records"))).withColumns(
+        {"observations": observations_in(F.col("typed")), "invalid": invalid_in(F.col("typed"))}
+    )
 
 
-def _series_files(records: DataFrame) -> DataFrame:
-    """One file per series, in date order. Of a repeated date the record that was received first stays."""
-    candidates = records.select(
-        "series_code",
-        F.when(is_valid(), F.col("ref_date")).alias("ref_date"),
-        "obs_value",
-        (F.shiftleft(F.col("window_no").cast("bigint"), 32) + F.col("record_no")).alias("received"),
+def _series_files(windows: DataFrame) -> DataFrame:
+    """One row per series, which gathers one window per decade. Only a complete series has a `file_text`."""
+    unanswered_start = F.when(F.isnull("response_id"), F.col("window_start"))
+    series = windows.groupBy("series_code").agg(
+        F.flatten(in_order("window_no", "observations")).alias("observations"),
+        F.collect_list(F.struct("response_id", "invalid")).alias("responses"),
+        F.count(unanswered_start).alias("n_unanswered_windows"),
+        F.min(unanswered_start).alias("first_unanswered_start"),
     )
-    # A series has one response per decade here, so one shuffle by series can serve both steps.
-    observations = first_per_key(candidates.repartition("series_code"), OBSERVATION_KEY, ["received"])
-    return render_files(observations, ["series_code"], history_path(F.col("series_code")), "ref_date")
+    text = F.when(F.col("n_unanswered_windows") == 0, F.to_json(landed_records(first_per_date(F.col("observations")))))
+    files = series.withColumns({"file_path": history_path(F.col("series_code")), "file_text": text})
+    return files.drop("observations")
 
 
 def extract_history(registry: DataFrame, responses: DataFrame, today: date, landing_root: str) -> HistoryExtraction:
@@ -54,14 +56,13 @@ def extract_history(registry: DataFrame, responses: DataFrame, today: date, land
     beside the raw folder.
     """
     reports = Warehouse(registry.sparkSession, landing_root)
-    with staged(_window_records(registry, responses, today)) as records:
-        unanswered = records.where(F.col("response_id").isNull())
-        skipped = unanswered.groupBy("series_code").agg(
-            F.count("*").alias("n_unanswered_windows"), F.min("window_start").alias("first_unanswered_start")
-        )
-        complete = records.join(unanswered, "series_code", "left_anti")
-        return HistoryExtraction(
-            n_landed_series=write_files(_series_files(complete), landing_root),
-            n_skipped_series=reports.table(SKIPPED_SERIES).replace(skipped).n_rows,
-            n_invalid_records=reports.table(HISTORY_RESPONSE_QUARANTINE).replace(invalid_records(records)).n_rows,
+    with landed(_series_files(_answered_windows(registry, responses, today)), landing_root) as series:
+        is_complete = F.col("n_unanswered_windows") == 0
+        invalid = invalid_records(series.select("series_code", F.inline("responses")))
+        counts = side_by_side(
+            reports.spark,
+            n_landed_series=series.where(is_complete).count,
+            n_skipped_series=lambda: reports.table(SKIPPED_SERIES).replace(series.where(~is_complete)).n_rows,
+            n_invalid_records=lambda: reports.table(HISTORY_RESPONSE_QUARANTINE).replace(invalid).n_rows,
         )
+    return HistoryExtraction(**counts)

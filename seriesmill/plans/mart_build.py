@@ -1,15 +1,17 @@
 """Build, check and export the three mart tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from seriesmill.concurrency import side_by_side
 from seriesmill.filesystem import qualified
 from seriesmill.models.marts import date_dimension, fact, monthly_mart, unified
 from seriesmill.models.staging import register_staging_views, staging_models
 from seriesmill.models.suite import CHECKS_BY_LAYER, accepted_indicators
 from seriesmill.operators.checks import CheckReport, run_checks
-from seriesmill.sinks.datasets import replace_dataset
+from seriesmill.sinks.exports import FILE_FORMATS, replace_copy
 from seriesmill.warehouse import DIM_DATE, FACT, HISTORY, MARTS, MONTHLY, Warehouse
 
 
@@ -39,10 +41,18 @@ def check_models(registry: DataFrame, warehouse: Warehouse, layer: str = "all")
 
 
 def export_marts(
-    warehouse: Warehouse, destination: str, names: Sequence[str] = tuple(MARTS), data_format: str = "parquet"
+    warehouse: Warehouse,
+    destination: str,
+    names: Sequence[str] = tuple(MARTS),
+    data_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
-    """Copy the named marts to DESTINATION/NAME, fully replacing earlier copies, and return their row counts."""
-    if qualified(warehouse.spark, destination) == qualified(warehouse.spark, warehouse.root):
+    """Replace the copies of the named marts at a destination of `replace_copy` and return their row counts."""
+    spark = warehouse.spark
+    if data_format in FILE_FORMATS and qualified(spark, destination) == qualified(spark, warehouse.root):
         raise ValueError("An export into the warehouse itself would overwrite the tables that it reads.")
-    tables = {name: warehouse.read(MARTS[name]) for name in names}
-    return {name: replace_dataset(rows, f"{destination}/{name}", data_format) for name, rows in tables.items()}
+    copies = {
+        name: partial(replace_copy, warehouse.read(MARTS[name]), destination, name, data_format, options or {})
+        for name in names
+    }
+    return side_by_side(spark, **copies)

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.functions.calendar import year_month
 from seriesmill.functions.parsing import EXACT
-from seriesmill.models.marts import absent_from, monthly_summary, stack_stores, unified, with_monthly_change
+from seriesmill.models.marts import absent_from, monthly_summary_of, stack_stores, with_monthly_change
 from seriesmill.operators.features import refreshed_rows
+from seriesmill.operators.increments import around_changes, in_months_of
+from seriesmill.operators.rows import first_per_key
 from seriesmill.registry import OBSERVATION_KEY
 from seriesmill.scratch import materialize, staged
 from seriesmill.sinks.datasets import with_year
@@ -27,7 +28,8 @@ def merge_features(history: Table, changes: DataFrame, registry: DataFrame) -> D
 
 def merge_daily_rows(history: Table, daily: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the daily rows that the history table lacks, late ones included; return the rows written."""
-    return merge_features(history, absent_from(history.read(history.partitions_of(with_year(daily))), daily), registry)
+    same_years = history.read(history.partitions_of(with_year(daily)))
+    return merge_features(history, absent_from(same_years, daily), registry)
 
 
 def find_revisions(stored: DataFrame, archive: DataFrame, since: date) -> DataFrame:
@@ -47,32 +49,38 @@ def merge_revisions(observations: Table, archive: DataFrame, since: date) -> Dat
     return revisions
 
 
-def changed_months(stored: DataFrame, history: DataFrame, additions: DataFrame, registry: DataFrame) -> DataFrame:
-    """The rows of the monthly mart that observations added to `history` insert or update.
+def _refreshed_months(history: DataFrame, daily: DataFrame, registry: DataFrame) -> DataFrame:
+    """Fresh summaries of the months with daily rows. Where both stores have a date, the history's value counts."""
+    both = stack_stores(in_months_of(history, daily), daily)
+    ranked = both.withColumn("is_daily", F.col("origin") == "daily").drop("origin")
+    # Picking the values and adding them up share one shuffle.
+    observations = first_per_key(ranked.repartition("series_code"), OBSERVATION_KEY, ["is_daily"])
+    return monthly_summary_of(observations, registry)
 
-    Only the months that received rows are summarised again. The stored summaries of their indicators
-    supply the neighbours, since a changed mean also changes the next month's comparison.
-    """
-    month = year_month(F.col("ref_date"))
-    touched = additions.select("series_code", month.alias("year_month")).distinct()
-    companions = history.withColumn("year_month", month).join(touched, touched.columns, "left_semi")
-    facts = unified(stack_stores(companions, additions), registry).withColumn("year_month", month)
-    fresh = monthly_summary(facts)
 
+def changed_months(stored: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The rows of the monthly mart that fresh summaries of some months insert or update.
+
+    The stored months around them supply the neighbours, since a changed mean also changes the next
+    month's comparison.
+    """
     key = list(MONTHLY.key)
-    old = stored.join(unified(additions, registry), "indicator_name", "left_semi")
-    paired = old.select(*key, F.struct(*stored.columns).alias("old")).join(fresh, key, "full")
-    summaries = paired.withColumns({name: F.coalesce(name, f"old.{name}") for name in fresh.drop(*key).columns})
+    old = around_changes(stored, summaries, "indicator_name", 1).select(*key, F.struct(*stored.columns).alias("old"))
+    months = (
+        old.join(summaries.withColumn("is_fresh", F.lit(True)), key, "full")
+        .withColumns({name: F.coalesce(name, f"old.{name}") for name in summaries.drop(*key).columns})
+        .withColumn("is_reached", F.max("is_fresh").over(Window.partitionBy("indicator_name").orderBy("year_month")))
+    )
     return (
-        with_monthly_change(summaries)
-        .where(~F.struct(*stored.columns).eqNullSafe(F.col("old")))
+        with_monthly_change(months)
+        .where(F.col("is_reached") & ~F.struct(*stored.columns).eqNullSafe(F.col("old")))
         .select(*stored.columns, F.when(F.isnull("old"), "inserted").otherwise("updated").alias("change_kind"))
     )
 
 
 def merge_monthly(monthly: Table, history: DataFrame, daily: DataFrame, registry: DataFrame) -> DataFrame:
     """Upsert the months that the daily rows absent from `history` change, and return them."""
-    with staged(absent_from(history, daily)) as additions:
-        changes = materialize(changed_months(monthly.read(), history, additions, registry))
+    with staged(_refreshed_months(history, daily, registry)) as summaries:
+        changes = materialize(changed_months(monthly.read(), summaries))
     monthly.upsert(changes)
     return changes

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from seriesmill.concurrency import side_by_side
 from seriesmill.models.marts import absent_from, stack_stores
 from seriesmill.operators.checks import CheckReport
 from seriesmill.plans.backfill import Backfill, run_backfill
@@ -69,12 +70,11 @@ def run_full_rebuild(landing_root: str, registry: DataFrame, warehouse: Warehous
 
 
 def run_incremental(registry: DataFrame, warehouse: Warehouse) -> dict[str, int]:
-    """Merge the daily store into the monthly mart and the history; return the rows written to each.
-
-    The mart goes first, because it learns what is new from what the history still lacks.
-    """
-    history, daily = warehouse.table(HISTORY), warehouse.read(DAILY_STORE)
-    return {
-        MONTHLY.name: merge_monthly(warehouse.table(MONTHLY), history.read(), daily, registry).count(),
-        HISTORY.name: merge_daily_rows(history, daily, registry).count(),
-    }
+    """Merge the daily store into the monthly mart and the history; return the rows written to each."""
+    history, monthly, daily = warehouse.table(HISTORY), warehouse.table(MONTHLY), warehouse.read(DAILY_STORE)
+    before = history.read()
+    return side_by_side(
+        warehouse.spark,
+        monthly=lambda: merge_monthly(monthly, before, daily, registry).count(),
+        history=lambda: merge_daily_rows(history, daily, registry).count(),
+    )

@@ -1,5 +1,7 @@
 """Planning requests, extracting responses and typing what was fetched."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,20 +19,20 @@ from seriesmill.sources.tables import read_table, read_tables
 from seriesmill.warehouse import ARCHIVE_QUARANTINE, DAILY_LANDING
 
 
-def plan_fetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_fetch_windows(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each series' history cut into request windows of at most ten years."""
-    return plan_windows(read_table(spark, data_dir, "series_registry"), TODAY)
+    return plan_windows(read_table(spark, data_dir, "series_registry"), today)
 
 
-def pending_fetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_fetch_windows(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The windows that an interrupted history extraction still has to request."""
-    return pending_windows(*read_tables(spark, data_dir, "series_registry", "api_responses"), TODAY)
+    return pending_windows(*read_tables(spark, data_dir, "series_registry", "api_responses"), today)
 
 
-def history_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_extract(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Land the history of every completely answered series and read the files back."""
     root = new_landing_root(spark)
-    log.info(extract_history(*read_tables(spark, data_dir, "series_registry", "api_responses"), TODAY, root))
+    log.info(extract_history(*read_tables(spark, data_dir, "series_registry", "api_responses"), today, root))
     records = file_records(history_files(read_landing(spark, root)), UNROUNDED)
     return records.where(is_valid()).select("series_code", "ref_date", "obs_value")
 

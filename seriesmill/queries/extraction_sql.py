@@ -31,7 +31,8 @@ HISTORY_EXTRACT = f"""
 with answers as (
     select series_code, window_start, last(response_id order by fetched_at, response_id) as response_id
     from {WINDOWS}
-    left join (select * from {GOOD_RESPONSES} where request_kind = 'range') using (series_code, window_start, window_end)
+    left join (select * from {GOOD_RESPONSES} where request_kind = 'range')
+        using (series_code, window_start, window_end)
     group by 1, 2)
 select series_code, ref_date, first(unrounded_value order by window_start, record_no) as obs_value
 from {RESPONSE_RECORDS} semi join answers using (response_id)

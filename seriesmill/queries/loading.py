@@ -76,11 +76,13 @@ def reload_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_reload(*read_tables(spark, data_dir, "history_store", "landing_files"))
 
 
-def history_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_range_scan(
+    spark: SparkSession, data_dir: str, start: date = date(2019, 3, 15), end: date = date(2025, 10, 1)
+) -> DataFrame:
     """Store the history by year and read one interval back, touching only its years."""
     history, path = read_table(spark, data_dir, "history_store"), scratch_folder(spark, "history").path
     replace_by_year(history, path)
-    return read_interval(spark, path, date(2019, 3, 15), date(2025, 10, 1), schema=with_year(history).schema)
+    return read_interval(spark, path, start, end, schema=with_year(history).schema)
 
 
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +94,9 @@ def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*OBSERVATION_KEY, "obs_value", "pct_change", "rolling_mean_30", "is_new")
 
 
-def revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_upsert(spark: SparkSession, data_dir: str, since: date = FIRST_DAY_AFTER_RELOAD) -> DataFrame:
     """The history after merging the values fetched since its reload, each row marked with what happened to it."""
     table = _copy_of_history(spark, data_dir)
-    revisions = merge_revisions(table, read_table(spark, data_dir, "api_records"), FIRST_DAY_AFTER_RELOAD)
+    revisions = merge_revisions(table, read_table(spark, data_dir, "api_records"), since)
     marks = revisions.select(*OBSERVATION_KEY, "old_value", "change_kind")
     return table.read().drop("ref_year").join(marks, OBSERVATION_KEY, "left").fillna({"change_kind": "unchanged"})

@@ -56,7 +56,8 @@ select 2, count(*), 0, 0, true, count(*), coalesce(sum(obs_value), 0) from clean
 
 RELOAD_CHANGE_SET = f"""
 select series_code, ref_date,
-    case when o.obs_value is null then 'added' when n.obs_value is null then 'removed' else 'revised' end as change_kind,
+    case when o.obs_value is null then 'added' when n.obs_value is null then 'removed'
+        else 'revised' end as change_kind,
     o.obs_value as old_value, n.obs_value as new_value
 from history_store o full join {LANDED_HISTORY} n using (series_code, ref_date)
 where o.obs_value is distinct from n.obs_value"""

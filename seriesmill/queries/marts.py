@@ -26,8 +26,8 @@ from seriesmill.sources.tables import read_table, read_tables
 from seriesmill.warehouse import MARTS, MONTHLY
 
 
-def _history_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return marts.mart_models(marts.unified(*read_tables(spark, data_dir, "history_store", "series_registry")))
+def _indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.unified(*read_tables(spark, data_dir, "history_store", "series_registry"))
 
 
 def _exported(spark: SparkSession, destination: str, name: str) -> DataFrame:
@@ -51,17 +51,17 @@ def unified_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar parts of every date on which an indicator was observed."""
-    return _history_models(spark, data_dir)["dim_date"]
+    return marts.date_dimension(_indicators(spark, data_dir))
 
 
 def daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with its indicator's labels and its date's attributes."""
-    return _history_models(spark, data_dir)["fact"]
+    return marts.fact(_indicators(spark, data_dir))
 
 
 def monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mart straight from the history, as one plan that stores nothing."""
-    return _history_models(spark, data_dir)["monthly"].drop("ref_year")
+    return marts.monthly_mart_of(*read_tables(spark, data_dir, "history_store", "series_registry")).drop("ref_year")
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +73,10 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_mart_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that merging the daily store inserts into, or updates in, the stored monthly mart."""
+    history, daily, registry = read_tables(spark, data_dir, "history_store", "daily_store", "series_registry")
     table = new_warehouse(spark).table(MONTHLY)
-    table.replace(_history_models(spark, data_dir)["monthly"])
-    inputs = read_tables(spark, data_dir, "history_store", "daily_store", "series_registry")
-    return merge_monthly(table, *inputs).drop("ref_year")
+    table.replace(marts.monthly_mart_of(history, registry))
+    return merge_monthly(table, history, daily, registry).drop("ref_year")
 
 
 def model_checks(spark: SparkSession, data_dir: str, layer: str = "all") -> DataFrame:
@@ -104,7 +104,8 @@ def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, value in values.items()
     )
-    return arrived.groupBy("table_name", "ref_year").agg(F.count("*").alias("n_rows"), F.sum("value").alias("value_sum"))
+    years = arrived.groupBy("table_name", "ref_year")
+    return years.agg(F.count("*").alias("n_rows"), F.sum("value").alias("value_sum"))
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

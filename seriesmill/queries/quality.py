@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill.audits import raw, series
 from seriesmill.operators.rows import union_all
+from seriesmill.queries.workspace import history_of
 from seriesmill.sources.tables import read_table, read_tables
 
 # The day after the daily store was taken.
@@ -52,10 +53,10 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.reconcile_stores(*read_tables(spark, data_dir, "daily_store", "history_store"))
 
 
-def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_freshness(spark: SparkSession, data_dir: str, check_date: date = FRESHNESS_CHECK_DATE) -> DataFrame:
     """How current each registered series is and from which day to fetch."""
     observations = union_all(read_tables(spark, data_dir, "history_store", "daily_store"))
-    return series.freshness(observations, read_table(spark, data_dir, "series_registry"), FRESHNESS_CHECK_DATE)
+    return series.freshness(observations, read_table(spark, data_dir, "series_registry"), check_date)
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,11 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.gaps(*read_tables(spark, data_dir, "history_store", "series_registry"))
 
 
+def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekdays on which most daily series are silent, so that nobody chases them as gaps."""
+    return series.holidays(history_of(spark, data_dir, frequency="daily"))
+
+
 def frequency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared against observed frequency; a wrong label turns the 30-day average into 30 months."""
     return series.audit_frequencies(*read_tables(spark, data_dir, "history_store", "series_registry"))

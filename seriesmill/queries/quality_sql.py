@@ -158,3 +158,14 @@ from (
     from {_STEPS})
 group by series_code, obs_value, island
 having count(*) >= 5"""
+
+HOLIDAY_CALENDAR = """
+with daily as (
+    select series_code, ref_date from history_store join series_registry using (series_code) where frequency = 'daily'),
+running as (
+    select series_code, unnest(generate_series(min(ref_date), max(ref_date), interval 1 day))::date as ref_date
+    from daily group by 1)
+select ref_date, count(*) as n_running, count(daily.series_code) as n_observed
+from running left join daily using (series_code, ref_date)
+where isodow(ref_date) <= 5
+group by 1 having 2 * n_observed < n_running"""

@@ -7,6 +7,7 @@ from seriesmill.analytics import dashboard, rates, smoothing, vintages
 from seriesmill.operators.features import history_rows
 from seriesmill.operators.long_series import with_long_series_features
 from seriesmill.queries.workspace import history_of, new_warehouse
+from seriesmill.registry import registered
 from seriesmill.sources.tables import read_table, read_tables
 from seriesmill.warehouse import VERSIONS
 
@@ -21,7 +22,9 @@ def long_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "events").withColumnRenamed("value", "obs_value")
     usable = events.dropna(subset=["event_type", "ts"]).where(F.abs("obs_value") < float("inf"))
     featured = with_long_series_features(usable, ["event_type"], ["ts", "event_id", "obs_value"], "obs_value")
-    return featured.select("event_type", "seq_no", "event_id", "obs_value", "prev_value", "pct_change", "rolling_mean_30")
+    return featured.select(
+        "event_type", "seq_no", "event_id", "obs_value", "prev_value", "pct_change", "rolling_mean_30"
+    )
 
 
 def calendar_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +67,13 @@ def monthly_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_movers(*read_tables(spark, data_dir, "history_store", "series_registry"))
 
 
+def deepest_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deepest fall of each money or index series from a record high, and when it recovered."""
+    history, registry = read_tables(spark, data_dir, "history_store", "series_registry")
+    levels = registered(history, registry.where(F.col("unit_kind").isin("currency", "index")))
+    return dashboard.deepest_drawdowns(levels)
+
+
 def rate_versus_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exchange rate, policy rate, inflation and the real interest rate side by side per month."""
     return rates.real_interest(history_of(spark, data_dir))
@@ -91,6 +101,18 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def point_in_time_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_values(
+    spark: SparkSession, data_dir: str, first_month: str = "2024-02", last_month: str = "2026-07"
+) -> DataFrame:
     """Each series' newest observation as it was known at the start of each month."""
-    return vintages.known_at_month_starts(read_table(spark, data_dir, "api_records"), "2024-02", "2026-07")
+    return vintages.known_at_month_starts(read_table(spark, data_dir, "api_records"), first_month, last_month)
+
+
+def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each series takes to publish a value, which tells when it is really overdue."""
+    return vintages.publication_lags(read_table(spark, data_dir, "api_records"))
+
+
+def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each series is revised, which tells how much its first values can be trusted."""
+    return vintages.summarise_revisions(read_table(spark, data_dir, "api_records"))

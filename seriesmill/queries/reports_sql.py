@@ -149,3 +149,39 @@ select series_code, cutoff::date as cutoff_date, max(ref_date) as ref_date,
 from {VALID_ARCHIVE}
 join generate_series(date '2024-02-01', date '2026-07-01', interval 1 month) cutoffs(cutoff) on fetched_at < cutoff
 group by 1, 2"""
+
+PUBLICATION_LAG = f"""
+select series_code, count(*) as n_obs, min(lag_days) as min_lag_days,
+    list_sort(list(lag_days))[(count(*) + 1) // 2] as median_lag_days, max(lag_days) as max_lag_days
+from (
+    select series_code, (min(fetched_at)::date - ref_date)::int as lag_days
+    from {VALID_ARCHIVE} group by series_code, ref_date
+    qualify ref_date >= min(min(fetched_at)::date) over (partition by series_code))
+group by 1"""
+
+REVISION_SUMMARY = f"""
+select series_code, count(*) as n_obs, count(revision) as n_revised,
+    count(*) filter (revision is null and n_values > 1) as n_reverted, avg(revision) as mean_revision,
+    avg(abs(revision)) as mean_abs_revision, max(abs(revision))::decimal(19, 6) as max_abs_revision
+from (
+    select series_code, count(distinct exact_value) as n_values,
+        nullif(first(exact_value::decimal(20, 6) order by {NEWEST_FETCH_FIRST})
+            - last(exact_value order by {NEWEST_FETCH_FIRST}), 0) as revision
+    from {VALID_ARCHIVE} group by series_code, ref_date)
+group by 1"""
+
+DEEPEST_DRAWDOWNS = """
+with levels as (
+    select series_code, ref_date, obs_value from history_store join series_registry using (series_code)
+    where unit_kind in ('currency', 'index')),
+peaks as (
+    select * from levels qualify obs_value = max(obs_value) over (partition by series_code order by ref_date))
+select l.series_code, p.ref_date as peak_date, p.obs_value as peak_value, l.ref_date as trough_date,
+    l.obs_value as trough_value,
+    (l.obs_value::decimal(20, 6) - p.obs_value)::double / p.obs_value::double * 100 as drawdown_pct,
+    r.ref_date as recovery_date
+from levels l
+asof join peaks p on l.series_code = p.series_code and l.ref_date >= p.ref_date
+asof left join peaks r on l.series_code = r.series_code and l.ref_date < r.ref_date
+where p.obs_value > 0 and l.obs_value < p.obs_value
+qualify row_number() over (partition by l.series_code order by drawdown_pct, l.ref_date) = 1"""

@@ -51,7 +51,8 @@ REPORTED_MEAN = f"({rounded_quotient('sum(obs_value) * 1000000', 'count(*) * 100
 
 
 def reported_change(value: str, previous: str) -> str:
-    hundredths = rounded_quotient(f"({value}::decimal(28, 4) - {previous}) * 100000000", f"{previous}::decimal(28, 4) * 10000")
+    difference = f"({value}::decimal(28, 4) - {previous})"
+    hundredths = rounded_quotient(f"{difference} * 100000000", f"{previous}::decimal(28, 4) * 10000")
     return f"({hundredths} * 0.01)::decimal(24, 2)"
 
 
@@ -72,7 +73,8 @@ def with_features(observations: str) -> str:
     """The observations of registered series with `pct_change` and `rolling_mean_30`."""
     return f"""(
     select o.*,
-        100 * (obs_value::double - lag(obs_value::double) over w) / nullif(lag(obs_value::double) over w, 0) as pct_change,
+        100 * (obs_value::double - lag(obs_value::double) over w)
+            / nullif(lag(obs_value::double) over w, 0) as pct_change,
         case when frequency = 'daily' then avg(obs_value) over (w rows 29 preceding) end as rolling_mean_30
     from {observations} o join series_registry using (series_code)
     window w as (partition by series_code order by ref_date))"""
@@ -135,7 +137,8 @@ UNCLEANED_HISTORY = f"(select series_code, ref_date, exact_value as obs_value fr
 
 PAYLOAD_ENTRIES = f"""(
     select batch_id, run_at, entry_no, entry.records as records,
-        case when regexp_full_match(entry.series_key, '{CODE}') then try_cast(entry.series_key as bigint) end as series_code
+        case when regexp_full_match(entry.series_key, '{CODE}')
+            then try_cast(entry.series_key as bigint) end as series_code
     from (
         select batch_id, run_at, unnest(payload) as entry, (generate_subscripts(payload, 1) - 1)::int as entry_no
         from (select distinct on (batch_id) * from daily_batches)))"""

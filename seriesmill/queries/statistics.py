@@ -8,7 +8,8 @@ from seriesmill.scratch import scratch_folder
 from seriesmill.sources.tables import read_table, read_tables
 
 # Movements are compared over the last two complete years, which takes the December before them too.
-PROFILE_MONTHS = ("2023-12", "2025-12")
+FIRST_PROFILE_MONTH = "2023-12"
+LAST_PROFILE_MONTH = "2025-12"
 FIRST_TEST_MONTH = "2025-01"
 
 
@@ -57,19 +58,25 @@ def core_series_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.regress_on_core_series(history_of(spark, data_dir))
 
 
-def similar_series_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_series_pairs(
+    spark: SparkSession, data_dir: str, first_month: str = FIRST_PROFILE_MONTH, last_month: str = LAST_PROFILE_MONTH
+) -> DataFrame:
     """Pairs of series that move almost identically."""
-    return comovement.similar_pairs(history_of(spark, data_dir), *PROFILE_MONTHS)
+    return comovement.similar_pairs(history_of(spark, data_dir), first_month, last_month)
 
 
-def similar_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_series_groups(
+    spark: SparkSession, data_dir: str, first_month: str = FIRST_PROFILE_MONTH, last_month: str = LAST_PROFILE_MONTH
+) -> DataFrame:
     """Groups of series linked by almost identical movement, so that reports count each indicator once."""
-    return comovement.similar_groups(history_of(spark, data_dir), *PROFILE_MONTHS)
+    return comovement.similar_groups(history_of(spark, data_dir), first_month, last_month)
 
 
-def common_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_factors(
+    spark: SparkSession, data_dir: str, first_month: str = FIRST_PROFILE_MONTH, last_month: str = LAST_PROFILE_MONTH
+) -> DataFrame:
     """The three monthly movements that explain most of the variation across all series."""
-    return comovement.principal_movements(history_of(spark, data_dir), *PROFILE_MONTHS)
+    return comovement.principal_movements(history_of(spark, data_dir), first_month, last_month)
 
 
 def seasonal_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

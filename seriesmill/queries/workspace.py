@@ -4,10 +4,9 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seriesmill.plans.daily_load import import_daily_store
-from seriesmill.registry import OBSERVATION_KEY, registered
+from seriesmill.registry import OBSERVATION_KEY, registered_as
 from seriesmill.scratch import scratch_folder
 from seriesmill.sinks.landing import write_files
 from seriesmill.sources.tables import read_table
@@ -22,12 +21,7 @@ log = logging.getLogger("seriesmill")
 def history_of(spark: SparkSession, data_dir: str, **labels: str) -> DataFrame:
     """The stored history: of all series or, given labels such as frequency="daily", of those registered so."""
     history = read_table(spark, data_dir, "history_store")
-    if not labels:
-        return history
-    registry = read_table(spark, data_dir, "series_registry")
-    for column, label in labels.items():
-        registry = registry.where(F.col(column) == label)
-    return registered(history, registry)
+    return registered_as(history, read_table(spark, data_dir, "series_registry"), **labels) if labels else history
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

@@ -5,6 +5,7 @@ measured size allows and shuffles it otherwise.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Codes that the source gives to its three headline series.
 EXCHANGE_RATE = 1
@@ -18,3 +19,10 @@ OBSERVATION_KEY = ["series_code", "ref_date"]
 def registered(rows: DataFrame, registry: DataFrame, *labels: str) -> DataFrame:
     """Keep the rows of registered series and add the named registry columns to them."""
     return rows.join(registry.select("series_code", *labels), "series_code", "inner" if labels else "left_semi")
+
+
+def registered_as(rows: DataFrame, registry: DataFrame, **labels: str) -> DataFrame:
+    """Keep the rows of the series that are registered with the given labels, such as frequency="daily"."""
+    for column, label in labels.items():
+        registry = registry.where(F.col(column) == label)
+    return registered(rows, registry)

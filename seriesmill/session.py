@@ -1,5 +1,6 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses. The library itself works in any session."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,14 +12,27 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A century of year folders is listed faster directly than by a listing job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Landed files are a few kilobytes each; the default of 4 MB would leave tasks nearly empty.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
+    # A run or a micro-batch has more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The jobs add no jars, so streams can share compiled code with the session that starts them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+ONE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+    # On a local disk, a century of year folders is listed faster directly than by a listing job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without `master`, spark-submit or the cluster's defaults decide where it runs."""
-    builder = SparkSession.builder.appName("seriesmill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("seriesmill").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=ONE_MACHINE_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seriesmill.filesystem import list_names
 from seriesmill.registry import OBSERVATION_KEY
 
 
@@ -19,10 +20,18 @@ def clustered(rows: DataFrame, partition_by: str, order: Sequence[str]) -> DataF
     return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *order)
 
 
-def replace_dataset(rows: DataFrame, path: str, data_format: str = "parquet", partition_by: Sequence[str] = ()) -> int:
-    """Write the rows in place of the dataset at `path`, of which no partition is left; return their number."""
+def replace_dataset(
+    rows: DataFrame, path: str, data_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
+) -> int:
+    """Write the rows in place of the dataset at `path`, of which no partition is left; return their number.
+
+    A mistyped path must not cost anything else, so it is refused if it holds more than a dataset's parts.
+    """
+    parts = ("part-", *(f"{column}=" for column in partition_by))
+    if foreign := [name for name in list_names(rows.sparkSession, path) if not name.startswith(parts)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, so it is no dataset that may be replaced")
     counter = Observation()
-    writer = rows.observe(counter, F.count(F.lit(1)).alias("n_rows")).write.format(data_format)
+    writer = rows.observe(counter, F.count(F.lit(1)).alias("n_rows")).write.format(data_format).options(**options)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(path)
     return counter.get["n_rows"]
 

@@ -6,7 +6,9 @@ write these files directly.
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
+from functools import cache
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -15,46 +17,54 @@ from pyspark.sql import functions as F
 
 from seriesmill.filesystem import task_uri
 from seriesmill.functions.json_records import DATE_FIELD, VALUE_FIELD
-from seriesmill.sources.records import is_valid
+from seriesmill.scratch import staged
 
 
-def landed_records(order: str) -> Column:
-    """An aggregate over the typed records of one file: the valid ones by `order`, with ISO dates."""
-    record = F.struct(F.col("ref_date").cast("string").alias(DATE_FIELD), F.col("obs_value").alias(VALUE_FIELD))
-    ranked = F.when(is_valid(), F.struct(F.col(order).alias("rank"), record.alias("record")))
-    return F.sort_array(F.collect_list(ranked))["record"]
+def landed_records(observations: Column) -> Column:
+    """A list of observations as files and payloads hold it: under the source's field names, with ISO dates."""
 
+    def record(observation: Column) -> Column:
+        iso_date = observation["ref_date"].cast("string")
+        return F.struct(iso_date.alias(DATE_FIELD), observation["obs_value"].alias(VALUE_FIELD))
 
-def render_files(records: DataFrame, file_key: Sequence[str], file_path: Column, order: str) -> DataFrame:
-    """The `file_path` and JSON `file_text` of one file per `file_key`; '[]' if none of its records is valid."""
-    files = records.groupBy(*file_key).agg(F.to_json(landed_records(order)).alias("file_text"))
-    return files.select(file_path.alias("file_path"), "file_text")
+    return F.transform(observations, record)
 
 
-def write_files(files: DataFrame, root: str) -> int:
-    """Store each `file_text` at its `file_path` below `root` and return the number of files.
-
-    A file is written under a hidden name and then renamed. Readers never see half of one, a repeated
-    task does no harm, and files that are not named stay as they are.
-    """
+def _writing(files: DataFrame, root: str) -> DataFrame:
+    """The rows without their `file_text`; computing them writes the files."""
     uri = task_uri(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(uri)
-        known_folders = set()
+        ensure_folder = cache(filesystem.create_dir)
         for batch in batches:
             for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
                 if ".." in path.split("/"):
                     raise ValueError(f"{path} would leave the landing zone")
-                folder = posixpath.dirname(f"{base}/{path}")
-                if folder not in known_folders:
-                    filesystem.create_dir(folder)
-                    known_folders.add(folder)
-                draft = f"{folder}/.{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(draft, compression=None) as stream:
-                    stream.write(text.as_buffer())
-                filesystem.move(draft, f"{base}/{path}")
-            yield pa.record_batch({"n_files": [batch.num_rows]})
-
-    written = files.select("file_path", "file_text").mapInArrow(write, "n_files bigint")
-    return written.agg(F.sum("n_files")).first()[0] or 0
+                if text.is_valid:
+                    folder = posixpath.dirname(f"{base}/{path}")
+                    ensure_folder(folder)
+                    draft = f"{folder}/.{uuid.uuid4().hex}"
+                    with filesystem.open_output_stream(draft, compression=None) as stream:
+                        stream.write(text.as_buffer())
+                    filesystem.move(draft, f"{base}/{path}")
+            yield batch.drop_columns(["file_text"])
+
+    return files.mapInArrow(write, files.drop("file_text").schema)
+
+
+def write_files(files: DataFrame, root: str) -> int:
+    """Store each `file_text` at its `file_path` below `root` and return the number of files.
+
+    A file is written under a hidden name and then renamed. Readers never see half of one, a repeated
+    task does no harm, and files that are not named stay as they are.
+    """
+    return _writing(files.select("file_path", "file_text").dropna(), root).count()
+
+
+def landed(files: DataFrame, root: str) -> AbstractContextManager[DataFrame]:
+    """Like `write_files`, but keep the rows' other columns for the block; a null text writes no file.
+
+    A job can thus land its files and note what it has to report in a single pass over the responses.
+    """
+    return staged(_writing(files, root))

@@ -1,6 +1,6 @@
 """Malformed input is set aside with its original text and a reason. It never fails a job."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.sources.records import is_valid, rejection_reason
@@ -14,18 +14,15 @@ def drop_valid_texts(typed: DataFrame) -> DataFrame:
     return typed.withColumns({name: F.when(~is_valid(), F.col(name)) for name in ("date_text", "value_text")})
 
 
-def _is_invalid_record() -> Column:
-    return F.col("record_no").isNotNull() & ~is_valid()
-
-
-def invalid_records(typed: DataFrame) -> DataFrame:
-    """The typed records that are not valid, with a `reason`."""
-    return typed.where(_is_invalid_record()).withColumn("reason", rejection_reason())
+def invalid_records(responses: DataFrame) -> DataFrame:
+    """One row, with a `reason`, per typed record in the list `invalid` of each response."""
+    return responses.select("*", F.inline("invalid")).withColumn("reason", rejection_reason())
 
 
 def file_problems(file_records: DataFrame) -> DataFrame:
     """One row per unreadable file and per invalid record of a readable one, with a `reason`."""
-    return file_records.where(~F.col("is_readable") | _is_invalid_record()).withColumns(
+    is_invalid_record = F.col("record_no").isNotNull() & ~is_valid()
+    return file_records.where(~F.col("is_readable") | is_invalid_record).withColumns(
         {
             "record_no": F.coalesce("record_no", F.lit(WHOLE_FILE)),
             "reason": F.when(F.col("is_readable"), rejection_reason()).otherwise("unreadable_file"),

@@ -10,6 +10,8 @@ file appears readers see the old rows, whatever happens to the job.
 """
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesmill.filesystem import NewFolder, list_names, publish_text, read_text
+from seriesmill.filesystem import NewFolder, exists, list_names, publish_text, read_text
 from seriesmill.operators.rows import first_per_key, no_rows
 from seriesmill.sinks.constraints import Audit, ConstraintViolation, count_repeated_keys, null_counters
 from seriesmill.sinks.datasets import clustered
@@ -48,6 +50,15 @@ class _Version(NamedTuple):
     folders: list[str]
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _partition_of(folder: str) -> str:
+    """What follows the load in a data folder's name; nothing in a table without partitions."""
+    return folder.partition("/")[2]
+
+
 class Table:
     """A stored table. It takes one writer at a time: a writer that was overtaken fails and changes nothing."""
 
@@ -60,8 +71,21 @@ class Table:
         self._versions = f"{path}/versions"
 
     def version(self) -> int:
-        """The number of changes published so far; 0 if the table does not exist."""
-        return self._current().number
+        """The number of changes published so far; 0 if the table does not exist.
+
+        A stream publishes one per micro-batch, so the last is found by bisection and not by listing them.
+        """
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, f"{self._versions}/{_version_file(number)}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def is_empty(self) -> bool:
+        return not self._current().folders
 
     def create(self) -> "Table":
         """Create the table, empty and with its fixed schema, unless it exists."""
@@ -88,7 +112,10 @@ class Table:
 
         Raises `ConstraintViolation` and keeps the old rows if the new ones break a constraint.
         """
-        return self._replace(self._current(), rows, partitions)
+        current = self._current()
+        written, audit = self._write(rows, self.spec.enforce_key)
+        self._swap(current, self._within(current.folders, partitions), written)
+        return audit
 
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys the caller knows to be new, and return their number."""
@@ -107,20 +134,34 @@ class Table:
         n_inserted = self._append(current, absent) if sizes else 0
         return InsertCounts(n_inserted, sum(sizes.values()) - n_inserted)
 
-    def upsert(self, rows: DataFrame, obsolete: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, obsolete: DataFrame | None = None) -> int:
         """Insert the rows or put them in place of those with their key, and drop the `obsolete` rows.
 
-        Only the partitions concerned are rewritten. The rows are read three times, so stage them if they
-        are costly to compute.
+        The rows are computed once, as they are written, and their number is returned. Only the
+        partitions that they or the obsolete rows belong to are rewritten.
         """
         current = self._current()
-        rows = self._conform(rows)
-        displaced = rows if obsolete is None else rows.union(self._conform(obsolete))
-        partitions = self.partitions_of(displaced)
-        if partitions != []:
-            stored = self._scan(self._within(current.folders, partitions))
-            others = stored.join(displaced, list(self.spec.key), "left_anti")
-            self._replace(current, others.unionByName(rows), partitions)
+        written, audit = self._write(rows, self.spec.enforce_key)
+        displaced, partitions = self._scan(written), set(map(_partition_of, written))
+        if obsolete is not None and current.folders:
+            displaced = displaced.union(self._conform(obsolete))
+            partitions |= set(map(_partition_of, self._within(current.folders, self.partitions_of(obsolete))))
+        stale = [folder for folder in current.folders if _partition_of(folder) in partitions]
+        if stale:
+            written += self._write(self._scan(stale).join(displaced, list(self.spec.key), "left_anti"))[0]
+        self._swap(current, stale, written)
+        return audit.n_rows
+
+    def compact(self) -> int:
+        """Rewrite each partition that several loads have added to as one, and return the rows moved."""
+        current = self._current()
+        n_loads = Counter(map(_partition_of, current.folders))
+        scattered = [folder for folder in current.folders if n_loads[_partition_of(folder)] > 1]
+        if not scattered:
+            return 0
+        written, audit = self._write(self._scan(scattered))
+        self._swap(current, scattered, written)
+        return audit.n_rows
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to clear."""
@@ -129,23 +170,27 @@ class Table:
         return [f"{self._data}/{folder}" for folder in stored if folder not in used]
 
     def _current(self) -> _Version:
-        names = list_names(self.spark, self._versions)
-        if not names:
+        number = self.version()
+        if not number:
             return _Version(0, [])
-        content = json.loads(read_text(self.spark, f"{self._versions}/{names[-1]}"))
+        content = json.loads(read_text(self.spark, f"{self._versions}/{_version_file(number)}"))
         if content["schema"] != self.schema.simpleString():
             raise ValueError(f"{self.path} holds {content['schema']}, not {self.schema.simpleString()}")
-        return _Version(int(names[-1].removesuffix(".json")), content["folders"])
+        return _Version(number, content["folders"])
 
     def _publish(self, based_on: _Version, folders: list[str]) -> None:
         content = json.dumps({"schema": self.schema.simpleString(), "folders": folders}, indent=1)
-        publish_text(self.spark, self._versions, f"{based_on.number + 1:010d}.json", content)
+        publish_text(self.spark, self._versions, _version_file(based_on.number + 1), content)
+
+    def _swap(self, based_on: _Version, old: Collection[str], new: list[str]) -> None:
+        if old or new:
+            self._publish(based_on, sorted(set(based_on.folders).difference(old).union(new)))
 
     def _within(self, folders: list[str], partitions: Collection | None) -> list[str]:
         if partitions is None:
             return folders
-        endings = tuple(f"/{self.spec.partition_by}={value}" for value in partitions)
-        return [folder for folder in folders if folder.endswith(endings)]
+        wanted = {f"{self.spec.partition_by}={value}" for value in partitions}
+        return [folder for folder in folders if _partition_of(folder) in wanted]
 
     def _folders_of(self, load: str) -> list[str]:
         if not self.spec.partition_by:
@@ -161,19 +206,12 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self.schema))
 
-    def _replace(self, current: _Version, rows: DataFrame, partitions: Collection | None) -> Audit:
-        replaced = set(self._within(current.folders, partitions))
-        written, audit = self._write(rows)
-        self._publish(current, [folder for folder in current.folders if folder not in replaced] + written)
-        return audit
-
     def _append(self, current: _Version, rows: DataFrame) -> int:
-        written, audit = self._write(rows)
-        if written:
-            self._publish(current, current.folders + written)
+        written, audit = self._write(rows, self.spec.enforce_key)
+        self._swap(current, [], written)
         return audit.n_rows
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], Audit]:
+    def _write(self, rows: DataFrame, check_key: bool = False) -> tuple[list[str], Audit]:
         """Write and audit the rows in a folder that no reader knows yet."""
         rows = self._conform(rows)
         partition_by = [self.spec.partition_by] if self.spec.partition_by else []
@@ -185,7 +223,7 @@ class Table:
         try:
             rows.observe(counters, *null_counters(required)).write.partitionBy(*partition_by).parquet(load.path)
             written = self._folders_of(load.name)
-            repeated = count_repeated_keys(self._scan(written), self.spec.key) if self.spec.enforce_key else 0
+            repeated = count_repeated_keys(self._scan(written), self.spec.key) if check_key else 0
             audit = Audit.of(counters.get, repeated)
             if not audit.passed:
                 raise ConstraintViolation(self.spec.name, self.spec.key, audit)

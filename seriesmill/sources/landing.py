@@ -57,15 +57,11 @@ def file_records(files: DataFrame, value_type: str) -> DataFrame:
     return type_records(records, value_type, parse_iso_date)
 
 
-def first_in_file(records: DataFrame, *value_columns: str) -> DataFrame:
-    """Reduce the records of history files to observations: per series and date, the first valid one."""
-    valid = records.where(is_valid()).select(*OBSERVATION_KEY, "record_no", *value_columns)
-    return first_per_key(valid, OBSERVATION_KEY, ["record_no"]).drop("record_no")
-
-
 def landed_history(files: DataFrame) -> DataFrame:
-    """The observations in all readable history files."""
-    return first_in_file(file_records(history_files(files), EXACT), "obs_value")
+    """The observations in all readable history files: per series and date, the first valid record."""
+    valid = file_records(history_files(files), EXACT).where(is_valid())
+    firsts = first_per_key(valid.select(*OBSERVATION_KEY, "record_no", "obs_value"), OBSERVATION_KEY, ["record_no"])
+    return firsts.drop("record_no")
 
 
 def uncleaned_history(files: DataFrame) -> DataFrame:

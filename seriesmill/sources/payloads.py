@@ -23,9 +23,8 @@ def flatten_payloads(batches: DataFrame, value_type: str) -> DataFrame:
     null `entry_no` as well.
     """
     entries = batches.select("batch_id", "run_at", F.posexplode_outer("payload").alias("entry_no", "entry"))
-    records = derive_once(entries, series_code=parse_code(F.col("entry.series_key"))).select(
-        "batch_id", "run_at", "entry_no", "series_code", F.posexplode_outer("entry.records").alias("record_no", "record")
-    )
+    coded = derive_once(entries, series_code=parse_code(F.col("entry.series_key")))
+    records = coded.select("*", F.posexplode_outer("entry.records").alias("record_no", "record")).drop("entry")
     return derive_once(
         records,
         ref_date=parse_iso_date(F.col("record")[DATE_FIELD]),

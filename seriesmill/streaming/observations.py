@@ -1,5 +1,6 @@
 """Streams of observations: the daily store, features, latest values, monthly figures and revision alerts."""
 
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from functools import partial
 
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seriesmill.concurrency import side_by_side
 from seriesmill.functions.arithmetic import percent_change
-from seriesmill.functions.calendar import year_month
+from seriesmill.functions.calendar import month_label, month_number
 from seriesmill.functions.parsing import EXACT, UNROUNDED
 from seriesmill.operators.features import refreshed_rows
 from seriesmill.operators.monthly import summary_figures
@@ -18,7 +20,7 @@ from seriesmill.registry import OBSERVATION_KEY
 from seriesmill.scratch import staged
 from seriesmill.sinks.datasets import with_year
 from seriesmill.sinks.quarantine import drop_valid_texts, file_problems
-from seriesmill.sinks.table import TableSpec
+from seriesmill.sinks.table import Table, TableSpec
 from seriesmill.sources.landing import daily_files, file_records
 from seriesmill.sources.payloads import PAYLOAD_ORDER, flatten_payloads, is_loadable
 from seriesmill.sources.records import FETCH_ORDER, is_valid, valid_records
@@ -59,9 +61,12 @@ REVISION_ALERTS = TableSpec(
 
 def _merge_file_records(batch: DataFrame, warehouse: Warehouse) -> None:
     with staged(batch) as records:
-        warehouse.table(DAILY_FILE_QUARANTINE).insert_absent(file_problems(records), ["written_at"])
-        offers = as_store_rows(records.where(is_valid()), "written_at")
-        warehouse.table(DAILY_STORE).insert_absent(offers, ["written_at", "file_path", "record_no"])
+        offers, problems = as_store_rows(records.where(is_valid()), "written_at"), file_problems(records)
+        side_by_side(
+            warehouse.spark,
+            store=lambda: warehouse.table(DAILY_STORE).insert_absent(offers, ["written_at", "file_path", "record_no"]),
+            quarantine=lambda: warehouse.table(DAILY_FILE_QUARANTINE).insert_absent(problems, ["written_at"]),
+        )
 
 
 def ingest_landed_files(files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -72,11 +77,8 @@ def ingest_landed_files(files: DataFrame, warehouse: Warehouse, interval: str |
 
 def _merge_loaded_rows(batch: DataFrame, warehouse: Warehouse, registry: DataFrame) -> None:
     features = warehouse.table(LIVE_FEATURES)
-    with (
-        staged(first_per_key(batch, OBSERVATION_KEY, ["loaded_at"])) as arrivals,
-        staged(refreshed_rows(features.read(), arrivals, registry)) as refreshed,
-    ):
-        features.upsert(refreshed)
+    with staged(first_per_key(batch, OBSERVATION_KEY, ["loaded_at"])) as arrivals:
+        features.upsert(refreshed_rows(features.read(), arrivals, registry))
 
 
 def maintain_features(
@@ -109,8 +111,7 @@ def _merge_payload_records(batch: DataFrame, warehouse: Warehouse) -> None:
             }
         )
     )
-    with staged(changed) as rows:
-        table.upsert(rows)
+    table.upsert(changed)
 
 
 def maintain_latest_values(batches: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -119,21 +120,29 @@ def maintain_latest_values(batches: DataFrame, warehouse: Warehouse, interval: s
     return start_merging(records, _merge_payload_records, warehouse, "latest_values", interval)
 
 
+def _first_fetches(arrivals: DataFrame, fetches: Table) -> AbstractContextManager[DataFrame]:
+    """The first fetch of every date in the months that have arrivals; `is_new` if it is one of the arrivals."""
+    month = month_number("ref_date")
+    offers = arrivals.withColumns({"month_no": month, "is_new": F.lit(True)})
+    if fetches.is_empty():
+        return nullcontext(offers)
+    months = offers.select("series_code", "month_no").distinct()
+    known = fetches.read(fetches.partitions_of(offers)).withColumns({"month_no": month, "is_new": F.lit(False)})
+    contenders = offers.unionByName(known.join(months, months.columns, "left_semi"))
+    return staged(first_per_key(contenders, OBSERVATION_KEY, [*FETCH_ORDER, "is_new"]))
+
+
 def _merge_fetched_records(batch: DataFrame, warehouse: Warehouse) -> None:
     """The months are written before the fetches: until those are stored, a repeat finds the same news."""
     fetches, monthly = warehouse.table(FIRST_FETCHES), warehouse.table(LIVE_MONTHLY)
-    month = year_month(F.col("ref_date"))
-    with staged(with_year(first_per_key(batch, OBSERVATION_KEY, FETCH_ORDER))) as arrivals:
-        offers = arrivals.withColumns({"year_month": month, "is_new": F.lit(True)})
-        known = (
-            fetches.read(fetches.partitions_of(offers))
-            .withColumns({"year_month": month, "is_new": F.lit(False)})
-            .join(offers.select(*LIVE_MONTHLY.key).distinct(), LIVE_MONTHLY.key, "left_semi")
-        )
-        with staged(first_per_key(offers.unionByName(known), OBSERVATION_KEY, [*FETCH_ORDER, "is_new"])) as firsts:
-            months = firsts.groupBy(*LIVE_MONTHLY.key, "ref_year")
-            monthly.upsert(months.agg(*summary_figures(), F.bool_or("is_new").alias("is_changed")).where("is_changed"))
-            fetches.append(firsts.where("is_new"))
+    with (
+        staged(with_year(first_per_key(batch, OBSERVATION_KEY, FETCH_ORDER))) as arrivals,
+        _first_fetches(arrivals, fetches) as firsts,
+    ):
+        months = firsts.groupBy("series_code", "month_no", "ref_year")
+        changed = months.agg(*summary_figures(), F.bool_or("is_new").alias("is_changed")).where("is_changed")
+        monthly.upsert(changed.withColumn("year_month", month_label(F.col("month_no"))))
+        fetches.append(firsts.where("is_new"))
 
 
 def maintain_monthly_figures(archive: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -148,8 +157,8 @@ def _merge_contradictions(batch: DataFrame, warehouse: Warehouse, history: DataF
         .where(F.col("fetched_value") != F.col("stored_value"))
         .withColumn("difference", F.col("fetched_value") - F.col("stored_value"))
     )
-    with staged(contradictions) as alerts:
-        warehouse.table(REVISION_ALERTS).insert_absent(alerts, ["stored_value"])
+    alerts = warehouse.table(REVISION_ALERTS)
+    alerts.append(contradictions.join(alerts.read(), list(REVISION_ALERTS.key), "left_anti"))
 
 
 def raise_revision_alerts(

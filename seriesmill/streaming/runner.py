@@ -9,7 +9,11 @@ from seriesmill.warehouse import Warehouse
 
 
 def start_merging(
-    stream: DataFrame, merge: Callable[[DataFrame, Warehouse], None], warehouse: Warehouse, name: str, interval: str | None
+    stream: DataFrame,
+    merge: Callable[[DataFrame, Warehouse], None],
+    warehouse: Warehouse,
+    name: str,
+    interval: str | None,
 ) -> StreamingQuery:
     """Merge whatever has arrived and stop or, given an `interval` such as '5 minutes', keep running.
 

@@ -13,11 +13,12 @@ from tests.support import Interrupted, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }

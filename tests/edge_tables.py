@@ -86,7 +86,8 @@ def _archive() -> list[tuple]:
     dates = ["1/2/2020", " 01/02/2020 ", "31/02/2020", "29/02/2023", "29/02/2024", "01/01/0000", "01/01/0001", "1/1/20"]
     dates += ["2020-02-01", "01/02/2020\n", "\t01/02/2020", "001/02/2020", "٠١/٠٢/٢٠٢٠", "10/10/1582", "", "  ", None]
     values = ["5.75", "5.7500", ".5", "5.", "+1e2", "-1E-3", "0.0000005", "-0.0000005", " 7 ", "-0", LARGEST, "1e12"]
-    values += ["999999999999.9999995", "5,75", "nan", "-inf", "1e999", "1d", "1_0", "0x10", ".", "e5", "5\n", "−1", " ", None]
+    values += ["999999999999.9999995", "5,75", "nan", "-inf", "1e999", "1d", "1_0", "0x10", ".", "e5"]
+    values += ["5\n", "−1", " ", None]
     first = datetime(2024, 1, 31, 23, 59, 59, 999999)
     revisions = [(0, "1"), (0, "1.0"), (1, "2"), (1, "1"), (2, "1"), (3 * 10**6, "1"), (68 * 10**6, "3"), (10**8, "4")]
     rows = [
@@ -148,7 +149,9 @@ def _files() -> list[tuple]:
     one = body(("2026-06-01", 1))
     files = {
         "raw/history/1.json": body(("2025-12-01", None), *reversed(long_file), ("2025-12-02", 99), ("2026-02-30", 1)),
-        "raw/history/11.json": body((" 2021-01-01 ", " 0 "), ("2021-01-02", math.nan), ("2021-1-3", 1), ("2021-01-04", 5)),
+        "raw/history/11.json": body(
+            (" 2021-01-01 ", " 0 "), ("2021-01-02", math.nan), ("2021-1-3", 1), ("2021-01-04", 5)
+        ),
         "raw/history/433.json": '[{"valor": 1.0000005, "x": [{}], "data": "2020-01-01"}, 7, {"Data": "2020-02-01"}]',
         "raw/history/2.json": "[]",
         "raw/history/3.json": "",
@@ -163,14 +166,16 @@ def _files() -> list[tuple]:
         "raw/2026-06-03/433.json": "[]",
     }
     strays = ["raw/history/01.json", f"raw/history/{LONG_CODE}9.json", "raw/history/5.json\n", "raw/history/../5.json"]
-    strays += ["raw/history/5.JSON", "raw/history/5xjson", "/raw/history/5.json", "raw/2026-02-30/1.json", "raw/1.json", ""]
+    strays += ["raw/history/5.JSON", "raw/history/5xjson", "/raw/history/5.json"]
+    strays += ["raw/2026-02-30/1.json", "raw/1.json", ""]
     every_file = files | dict.fromkeys(strays, one)
-    return [(path, datetime(2026, 6, 3) - timedelta(hours=n % 2), text) for n, (path, text) in enumerate(every_file.items())]
+    midnight = datetime(2026, 6, 3)
+    return [(path, midnight - timedelta(hours=n % 2), text) for n, (path, text) in enumerate(every_file.items())]
 
 
 def _batches() -> list[tuple]:
     before, after = datetime(2026, 6, 11, 23), datetime(2026, 6, 12)
-    good = entry("1", ("2026-06-20", 1.0))
+    good, bad_values = entry("1", ("2026-06-20", 1.0)), [None, math.nan, -math.inf, 1e12]
     rows = [
         (9, before, [entry("1", ("2026-06-10", 1.0000005), ("2026-06-10", 2.0), ("2026-03-01", 3.0)), entry("x")]),
         (3, after, [entry("1", ("2026-06-10", 4.0), (" 2026-06-11 ", 0.0)), entry("88", ("1999-01-01", -5e-7))]),
@@ -181,7 +186,7 @@ def _batches() -> list[tuple]:
         (11, after, [good, entry(None, ("2026-06-10", 1.0))]),
         (12, after, [good, entry("11", ("2026-06-31", 1.0), ("2026-06-09", 2.0))]),
         (13, after, [good, {"series_key": "11", "records": [None]}]),
-        *((20 + n, after, [entry("433", ("2026-06-01", bad))]) for n, bad in enumerate([None, math.nan, -math.inf, 1e12])),
+        *((20 + n, after, [entry("433", ("2026-06-01", bad))]) for n, bad in enumerate(bad_values)),
     ]
     return rows + rows[:3]
 
@@ -189,7 +194,8 @@ def _batches() -> list[tuple]:
 def _events() -> list[tuple]:
     start = datetime(2024, 3, 10, 1)
     rows = [(n % 40, start + timedelta(minutes=n % 25 * 5), "view", float(n % 7)) for n in range(200)]
-    rows += [(1, start, "View", 1.0), (2, start, "", 0.0), (3, start, "", 2.0), (4, None, "view", 1.0), (5, start, None, 1.0)]
+    rows += [(1, start, "View", 1.0), (2, start, "", 0.0), (3, start, "", 2.0)]
+    rows += [(4, None, "view", 1.0), (5, start, None, 1.0)]
     rows += [(6, start, "view", bad) for bad in (None, math.nan, math.inf, -math.inf)]
     return rows + rows[:10]
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import date, timedelta
 from decimal import Decimal
+from importlib import import_module
 from io import StringIO
 from pathlib import Path
 
@@ -16,8 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from seriesmill.catalog import QUERIES
 from seriesmill.sources.tables import SCHEMAS
 
+# The DuckDB statement of each query, or None.
+STATEMENTS = {
+    name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()
+}
+
 
 class Interrupted(Exception):
     """Stands for a job that was killed."""
@@ -66,7 +73,8 @@ def nth_month(first_year: int, n: int) -> date:
 
 def monthly_series(series_code: int, first_year: int, values: Sequence) -> list[tuple]:
     """One row per month from January on; None leaves the month out."""
-    return [(series_code, nth_month(first_year, n), exact(value)) for n, value in enumerate(values) if value is not None]
+    present = ((n, value) for n, value in enumerate(values) if value is not None)
+    return [(series_code, nth_month(first_year, n), exact(value)) for n, value in present]
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

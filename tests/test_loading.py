@@ -35,7 +35,9 @@ def stores(spark, edge_dir):
 
 
 @pytest.mark.parametrize("stops_at", [DAILY_STORE, LOAD_LOG], ids=lambda spec: spec.name)
-def test_an_interrupted_load_ends_like_an_uninterrupted_one(spark, edge_dir, warehouse, stop_before_publishing, stops_at):
+def test_an_interrupted_load_ends_like_an_uninterrupted_one(
+    spark, edge_dir, warehouse, stop_before_publishing, stops_at
+):
     store, batches = read_tables(spark, edge_dir, "daily_store", "daily_batches")
     import_daily_store(store, warehouse)
     stop_before_publishing(stops_at)
@@ -50,7 +52,8 @@ def test_an_interrupted_load_ends_like_an_uninterrupted_one(spark, edge_dir, war
 
 def test_a_backfill_quarantines_bad_input_and_replaces_all_earlier_output(spark, stores, landing, warehouse):
     forty_days = [((date(2019, 12, 1) + timedelta(days=n)).isoformat(), n) for n in range(40)]
-    put_files(landing / "raw/history", {"1.json": body(*forty_days, ("x", 1)), "11.json": "", "433.json": body(*forty_days)})
+    files = {"1.json": body(*forty_days, ("x", 1)), "11.json": "", "433.json": body(*forty_days)}
+    put_files(landing / "raw/history", files)
     assert run_backfill(str(landing), stores[2], warehouse) == Backfill(n_rows=80, n_quarantined=2)
     last_day = warehouse.read(HISTORY).where("obs_value = 39")
     assert tuples(last_day, "series_code", "rolling_mean_30") == [(1, 24.5), (433, None)]
@@ -80,7 +83,8 @@ def test_merged_features_equal_a_full_recomputation(stores, warehouse):
     untouched = table.read([1582, 9999]).inputFiles()
 
     merge_daily_rows(table, daily, registry)
-    assert_same_rows(table.read(), history_rows(stack_stores(history, absent_from(history, daily)), registry).to(table.read().schema))
+    recomputed = history_rows(stack_stores(history, absent_from(history, daily)), registry)
+    assert_same_rows(table.read(), recomputed.to(table.read().schema))
     assert table.read([1582, 9999]).inputFiles() == untouched
     version = table.version()
     assert merge_daily_rows(table, daily, registry).isEmpty()
@@ -104,7 +108,7 @@ def test_revisions_merge_once_and_correct_the_features(spark, sample_dir, wareho
     plain.replace(with_year(history))
     featured.replace(history_rows(history, registry))
 
-    assert tuples(merge_revisions(plain, archive, SINCE).select("change_kind").distinct()) == [("inserted",), ("updated",)]
+    assert set(tuples(merge_revisions(plain, archive, SINCE), "change_kind")) == {("inserted",), ("updated",)}
     assert merge_revisions(plain, archive, SINCE).isEmpty()
     merge_features(featured, find_revisions(featured.read(), archive, SINCE), registry)
     assert_same_rows(featured.read(), history_rows(plain.read(), registry).to(featured.read().schema))

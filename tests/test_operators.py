@@ -95,7 +95,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, small_shuffle_
 def test_every_close_pair_is_found_once(spark, crowded_vectors, tile_rows):
     found = tuples(close_pairs(points(spark, crowded_vectors), 24, MIN_COSINE, tile_rows))
     assert [pair[:2] for pair in found] == brute_force_pairs(crowded_vectors)
-    assert [cosine for *_, cosine in found] == pytest.approx([crowded_vectors[a] @ crowded_vectors[b] for a, b, _ in found])
+    cosines = [crowded_vectors[a] @ crowded_vectors[b] for a, b, _ in found]
+    assert [cosine for *_, cosine in found] == pytest.approx(cosines)
 
 
 @pytest.mark.parametrize("tile_rows", [40, 1024])

@@ -1,13 +1,10 @@
 """Every query against its SQL statement: on sample data, on awkward rows and on empty tables."""
 
-from importlib import import_module
-
 import pytest
 
-from seriesmill.cli import QUERIES
-from tests.support import assert_same_rows, run_sql
+from seriesmill.catalog import QUERIES
+from tests.support import STATEMENTS, assert_same_rows, run_sql
 
-STATEMENTS = {name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()}
 WITH_SQL = sorted(name for name, sql in STATEMENTS.items() if sql)
 
 

@@ -1,16 +1,19 @@
 """Checks, exports and the end-to-end runs, mostly through the command line."""
 
+import shlex
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from seriesmill.catalog import QUERIES
 from seriesmill.cli import main
 from seriesmill.models.suite import CHECKS_BY_LAYER
 from seriesmill.operators.checks import ACCEPTED_VALUES, NOT_NULL, UNIQUE, ChecksFailed, declare, run_checks
+from seriesmill.operators.features import history_rows
 from seriesmill.plans import mart_build
-from seriesmill.sources.tables import read_table
+from seriesmill.sources.tables import read_table, read_tables
 from seriesmill.warehouse import DAILY_LANDING, DAILY_STORE, DIM_DATE, FACT, HISTORY, MARTS, MONTHLY
 from tests.support import Interrupted, assert_same_rows, body, daily_series, frame, tuples, write_tables
 
@@ -38,19 +41,21 @@ def data_dir(spark, tmp_path):
 @pytest.fixture
 def run(data_dir, landing, warehouse, tmp_path):
     """Run a command line in which every folder option stands without its value; the history is landed."""
-    folders = {"--data": data_dir, "--landing": landing, "--warehouse": warehouse.root, "--destination": tmp_path / "out"}
+    folders = {"--data": data_dir, "--landing": landing, "--warehouse": warehouse.root}
+    folders |= {"--destination": tmp_path / "out", "--output": tmp_path / "result"}
 
     def run_command(line: str) -> int:
-        return main([f"{word}={folders[word]}" if word in folders else word for word in line.split()])
+        return main([f"{word}={folders[word]}" if word in folders else word for word in shlex.split(line)])
 
     assert run_command("extract-history --data --landing --today 2026-06-30") == 0
     return run_command
 
 
 @pytest.fixture
-def broken_fact(monkeypatch):
+def broken_fact(spark, monkeypatch):
     build_fact = mart_build.fact
-    monkeypatch.setattr(mart_build, "fact", lambda *models: build_fact(*models).withColumn("indicator_name", F.lit("?")))
+    unknown_name = {"indicator_name": F.lit("?")}
+    monkeypatch.setattr(mart_build, "fact", lambda *models: build_fact(*models).withColumns(unknown_name))
 
 
 def months(rows):
@@ -132,7 +137,8 @@ def test_the_single_steps_and_merges_arrive_at_the_same_mart(run, warehouse):
 def test_an_export_keeps_types_and_leaves_nothing_of_the_one_before(spark, data_dir, warehouse, tmp_path):
     registry, destination = read_table(spark, data_dir, "series_registry"), str(tmp_path / "out")
     for n_days in (400, 2):
-        mart_build.build_marts(frame(spark, "history_store", daily_series(1, START, range(n_days))), registry, warehouse)
+        history = frame(spark, "history_store", daily_series(1, START, range(n_days)))
+        mart_build.build_marts(history, registry, warehouse)
         exported = mart_build.export_marts(warehouse, destination)
     assert exported == {"fact": 2, "dim_date": 2, "monthly": 1}
     for name, spec in MARTS.items():
@@ -144,6 +150,39 @@ def test_an_export_keeps_types_and_leaves_nothing_of_the_one_before(spark, data_
         mart_build.export_marts(warehouse, f"{warehouse.root}/")
 
 
-def test_a_query_writes_its_whole_result(spark, data_dir, tmp_path):
-    assert main(["query", "plan_fetch_windows", "--data", data_dir, "--output", str(tmp_path / "result")]) == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "result")), "series_code", "window_end") == [(1, TODAY), (11, TODAY)]
+def test_a_query_takes_parameters_and_writes_its_whole_result(spark, run, tmp_path):
+    assert run("query plan_fetch_windows --data --output --set today=2026-02-03") == 0
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert tuples(result, "series_code", "end_text") == [(1, "03/02/2026"), (11, "03/02/2026")]
+    with pytest.raises(SystemExit, match="it takes today"):
+        run("query plan_fetch_windows --data --set tomorrow=2026-02-04")
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["queries"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines[::2]] == list(QUERIES)
+    assert all(purpose.endswith(".") for purpose in lines[1::2])
+
+
+def test_stored_tables_and_staging_views_answer_sql(spark, run, tmp_path, capsys):
+    for _ in range(2):
+        run("backfill-history --data --landing --warehouse")
+    run("build-marts --data --warehouse")
+    assert run("compact-tables --warehouse") == 0
+    statement = "select month_name, max(exchange_rate) as top from stg_1 join dim_date using (ref_date) group by 1"
+    assert run(f"sql '{statement}' --warehouse --output") == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [("April", 3), ("May", 3)]
+
+    capsys.readouterr()
+    run("unused-folders --warehouse")
+    (first_backfill,) = capsys.readouterr().out.split()
+    assert "/history/data/" in first_backfill
+
+
+def test_a_forecast_is_trained_once_and_scored_later(spark, sample_dir, warehouse, tmp_path):
+    warehouse.table(HISTORY).replace(history_rows(*read_tables(spark, sample_dir, "history_store", "series_registry")))
+    shared = ["--data", sample_dir, "--warehouse", warehouse.root, "--model", str(tmp_path / "model")]
+    assert main(["train-forecast", *shared, "--from-month", "2025-01"]) == 0
+    assert main(["score-forecast", *shared, "--from-month", "2026-01", "--output", str(tmp_path / "result")]) == 0
+    assert not spark.read.parquet(str(tmp_path / "result")).where("actual_value is null").isEmpty()

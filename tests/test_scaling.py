@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from seriesmill.cli import QUERIES
+from seriesmill.catalog import QUERIES
 from seriesmill.scratch import materialize, staged
 from tests.support import physical_plan
 

@@ -131,7 +131,9 @@ def test_the_regression_matches_least_squares(spark, data_dir):
     assert_rows(statistics.core_series_regression(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("policy", [lambda n, x, y: 0.1 * n, lambda n, x, y: 2 * x - 3 * y + n], ids=["steady", "collinear"])
+@pytest.mark.parametrize(
+    "policy", [lambda n, x, y: 0.1 * n, lambda n, x, y: 2 * x - 3 * y + n], ids=["steady", "collinear"]
+)
 def test_the_regression_needs_a_unique_solution(spark, policy):
     exchange, inflation, other = np.random.default_rng(0).integers(0, 1000, (3, 40)) / 100
     paths = {1: exchange, 11: policy(np.arange(40), exchange, inflation), 433: inflation, 5: other}
@@ -144,8 +146,9 @@ def test_factors_are_the_leading_singular_vectors(spark, data_dir):
     paths = [[changes.get(month) for month in months] for changes in exact_changes(data_dir).values()]
     profiles = np.array([unit_profile(path) for path in paths if None not in path and len(set(path)) > 1])
     _, strengths, directions = np.linalg.svd(profiles)
+    shares = strengths**2 / len(profiles)
     expected = [
-        (number + 1, label(month), entry * np.sign(max(directions[number], key=abs)), strengths[number] ** 2 / len(profiles))
+        (number + 1, label(month), entry * np.sign(max(directions[number], key=abs)), shares[number])
         for number in range(3)
         for month, entry in zip(months, directions[number])
     ]
@@ -179,7 +182,8 @@ def test_quantile_estimates_have_nearly_the_right_rank(spark, request, tables):
     sql = f"""select frequency, year(ref_date) as ref_year, list(pct_change) as changes
         from {shared_sql.with_features("history_store")} join series_registry using (series_code)
         where pct_change is not null group by 1, 2"""
-    groups = {(row["frequency"], row["ref_year"]): np.array(row["changes"]) for row in run_sql(data_dir, sql).to_pylist()}
+    rows = run_sql(data_dir, sql).to_pylist()
+    groups = {(row["frequency"], row["ref_year"]): np.array(row["changes"]) for row in rows}
     estimates = tuples(statistics.approx_change_quantiles(spark, data_dir))
     assert len(estimates) == 7 * len(groups)
     for frequency, year, percentile, n_changes, estimate in estimates:
@@ -277,7 +281,8 @@ def test_the_nowcast_learns_from_a_daily_series_and_follows_revisions(spark):
     (accuracy,) = nowcast.backtest(archive, registry).collect()
     assert accuracy.nowcast_error < 0.7 * accuracy.naive_error
     assert accuracy.n_inside_band >= 0.75 * accuracy.n_months
-    december = {row.as_of_date.day: row for row in nowcast.nowcast(archive, registry).where("year_month = '2019-12'").collect()}
+    estimates = nowcast.nowcast(archive, registry).where("year_month = '2019-12'").collect()
+    december = {row.as_of_date.day: row for row in estimates}
     assert sorted(december) == list(range(11, 26))
     assert december[19].estimate == december[18].estimate
     assert december[20].estimate - december[19].estimate == pytest.approx(1, abs=0.3)

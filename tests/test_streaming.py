@@ -61,7 +61,9 @@ def deliveries(data_dir: str, name: str) -> list[pa.Table]:
 
 @pytest.mark.parametrize("tables", ["sample_dir", "edge_dir"])
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.start.__name__)
-def test_cuts_repeats_and_a_crash_change_nothing(spark, request, tmp_path, warehouse, stop_before_publishing, job, tables):
+def test_cuts_repeats_and_a_crash_change_nothing(
+    spark, request, tmp_path, warehouse, stop_before_publishing, job, tables
+):
     data_dir, (streamed, *fixed) = request.getfixturevalue(tables), job.inputs
     if job.result == DAILY_STORE:
         import_daily_store(read_table(spark, data_dir, "daily_store"), warehouse)

@@ -110,3 +110,22 @@ def test_upsert_can_empty_a_partition(table, rows):
 
 def test_filters_prune_partitions(table):
     assert "PartitionFilters: [isnotnull(year" in physical_plan(table.read().where("year = 2020"))
+
+
+def test_an_upsert_with_a_repeated_key_changes_nothing(table, rows):
+    with pytest.raises(ConstraintViolation, match=r"unique\(id\)"):
+        table.upsert(rows((1, 11, 2020), (1, 12, 2020)))
+    assert tuples(table.read()) == START
+
+
+def test_compaction_merges_the_loads_of_a_partition_and_leaves_tidy_ones_alone(table, rows):
+    added = [(number, 0, 2020) for number in range(3, 10)]
+    for number, row in enumerate(added, table.version() + 1):
+        table.append(rows(row))
+        assert table.version() == number
+    tidy = table.read([2021]).inputFiles()
+
+    assert (table.compact(), table.compact()) == (8, 0)
+    assert tuples(table.read()) == START + added
+    assert len(table.read([2020]).inputFiles()) == 1
+    assert table.read([2021]).inputFiles() == tidy
