@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.arrays import in_order
 from seriesmill.functions.calendar import month_label, month_number_of, month_start
+from seriesmill.operators.joins import stored_lookup
 from seriesmill.operators.kmeans import cluster
 from seriesmill.operators.monthly import monthly_changes
 from seriesmill.operators.neighbours import close_groups, close_pairs
@@ -65,7 +66,7 @@ def similar_groups(
     """Each series with the lowest code and the size of the group that chains of similar pairs put it in."""
     profiles = movement_profiles(observations, first_month, last_month)
     members = materialize(close_groups(profiles, _n_changes(first_month, last_month), min_correlation))
-    sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
+    sizes = stored_lookup(members.groupBy("group").agg(F.count("*").alias("group_size")))
     return members.join(sizes, "group").selectExpr("id as series_code", "group as group_code", "group_size")
 
 

@@ -25,8 +25,8 @@ from seriesmill.functions.arithmetic import clipped, ratio
 from seriesmill.functions.arrays import array_median
 from seriesmill.functions.calendar import month_label, month_number, month_start
 from seriesmill.functions.parsing import EXACT
-from seriesmill.operators.joins import broadcast_if_small
-from seriesmill.operators.rows import derive_once, last_per_key
+from seriesmill.operators.joins import stored_lookup
+from seriesmill.operators.rows import derive_once, last_per_key, spread
 from seriesmill.registry import EXCHANGE_RATE, OBSERVATION_KEY, POLICY_RATE, registered
 from seriesmill.scratch import materialize
 from seriesmill.sources.records import FETCH_ORDER, valid_records
@@ -76,7 +76,7 @@ def _with_earlier_months(means: DataFrame, n_lags: int) -> DataFrame:
     month = _as_learnt("series_code", "month_no")
     return (
         # Shuffled once, before the lags multiply the rows.
-        means.repartition("series_code")
+        spread(means, "series_code")
         .withColumn("lag", F.explode(F.lit(list(lags))))
         .groupBy("series_code", (F.col("month_no") + F.col("lag")).alias("month_no"), "day")
         .agg(*(F.max(F.when(F.col("lag") == lag, F.col("mean"))).alias(f"lag_{lag}") for lag in lags))
@@ -192,10 +192,10 @@ def _predict_changes(cases: pa.Table) -> pa.Table:
 
 
 def _estimates(means: DataFrame, last_day: date, coverage: float, horizon_days: int) -> DataFrame:
-    signals = materialize(_daily_signals(means.where(F.col("frequency") == "daily"), last_day))
+    signals = stored_lookup(_daily_signals(means.where(F.col("frequency") == "daily"), last_day))
     cases = (
         _cases(means.where(F.col("frequency") == "monthly"), last_day, horizon_days)
-        .join(broadcast_if_small(signals), ["month_no", "day"], "left")
+        .join(signals, ["month_no", "day"], "left")
         .fillna(0.0, _SIGNALS)
     )
     schema = f"{cases.select(*_CARRIED).schema.toDDL()}, change double, spread double, n_training_months bigint"

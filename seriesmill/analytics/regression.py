@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.calendar import month_label
-from seriesmill.operators.joins import broadcast_if_small
+from seriesmill.operators.joins import stored_lookup
 from seriesmill.operators.monthly import monthly_changes, monthly_means, months_earlier
 from seriesmill.registry import CORE_SERIES, EXCHANGE_RATE, INFLATION, POLICY_RATE
-from seriesmill.scratch import materialize
 
 MIN_CASES = 24
 _REGRESSORS = {"exchange": EXCHANGE_RATE, "policy": POLICY_RATE, "inflation": INFLATION}
@@ -21,7 +20,7 @@ _COLLINEAR = 1e-13
 def correlate_at_lags(observations: DataFrame, other: int = INFLATION, max_lag: int = 12) -> DataFrame:
     """Each series' monthly mean against that of `other` `lag_months` later; a positive lag means it leads."""
     other_means = monthly_means(observations.where(F.col("series_code") == other))
-    other_means = materialize(other_means.selectExpr("month_no as other_month", "mean_value as other_value"))
+    other_means = stored_lookup(other_means.selectExpr("month_no as other_month", "mean_value as other_value"))
     spread = F.stddev_pop("mean_value") * F.stddev_pop("other_value")
     return (
         # Shuffled before the lags multiply the rows.
@@ -29,7 +28,7 @@ def correlate_at_lags(observations: DataFrame, other: int = INFLATION, max_lag:
         .repartition("series_code")
         .withColumn("lag_months", F.explode(F.lit(list(range(-max_lag, max_lag + 1)))))
         .withColumn("other_month", F.col("month_no") + F.col("lag_months"))
-        .join(broadcast_if_small(other_means), "other_month")
+        .join(other_means, "other_month")
         .groupBy("series_code", "lag_months")
         .agg(
             F.count("*").alias("n_pairs"),
@@ -80,11 +79,11 @@ def regress_on_core_series(observations: DataFrame) -> DataFrame:
         F.max(F.when(F.col("series_code") == code, F.col("change"))).alias(name) for name, code in _REGRESSORS.items()
     )
     core_months = monthly_changes(observations.where(is_core)).groupBy("month_no")
-    core_changes = materialize(core_months.agg(*regressors).dropna())
+    core_changes = stored_lookup(core_months.agg(*regressors).dropna())
     variables = sorted([*_REGRESSORS, "change"])
     moments = (
         monthly_changes(observations.where(~is_core))
-        .join(broadcast_if_small(core_changes), "month_no")
+        .join(core_changes, "month_no")
         .groupBy("series_code")
         .agg(
             F.count("*").alias("n_months"),

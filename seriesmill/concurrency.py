@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
 
-def side_by_side[T](spark: SparkSession, **steps: Callable[[], T]) -> dict[str, T]:
+
+def side_by_side(spark: SparkSession, **steps: Callable[[], Result]) -> dict[str, Result]:
     """Run the steps at once and return their results by name. A failure is raised after all have ended."""
     with ThreadPoolExecutor() as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.operators.joins import stored_lookup
 from seriesmill.scratch import materialize
 
 
@@ -11,8 +12,8 @@ def _lowest_parents(edges: DataFrame, node_name: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours over to its lowest one."""
-    moved = edges.join(_lowest_parents(edges, "parent"), "parent", "left")
+    """Hand each node's larger neighbours over to its lowest one. A hub is a hot key in this join."""
+    moved = edges.join(stored_lookup(_lowest_parents(edges, "parent")), "parent", "left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 

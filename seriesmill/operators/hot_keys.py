@@ -17,7 +17,7 @@ HOT_ROWS = 100_000
 # Sizes are estimated from a probe in which a group of that size has this many rows.
 _PROBED_ROWS = 100
 
-type Step = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def per_group(source: DataFrame, prepare: Step, key: Sequence[str], reduce: Step, reduce_hot: Step) -> DataFrame:

@@ -1,6 +1,9 @@
 """Joins against small tables that leave the large side where it is."""
 
+from collections.abc import Sequence
+from datetime import date
 from itertools import accumulate
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,24 +15,36 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Count a narrow table and mark it for broadcast if it is small; a larger one is joined by a shuffle.
+    """Count a narrow table and mark it for broadcast if it is small; a larger one is joined by a shuffle."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
+def stored_lookup(lookup: DataFrame) -> DataFrame:
+    """Compute a narrow table once and `broadcast_if_small` it.
 
-    Counting runs its plan, so store a table that is costly to compute first.
+    If it is large, being stored still lets Spark split a hot key on the other side of the join, which
+    it does not do for a join that sits right on an aggregation.
     """
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+    return broadcast_if_small(materialize(lookup))
+
+
+def _is_among(column: str, periods: Sequence[int | date]) -> Column:
+    """`isin` for a long list, which is passed to Spark as one text and not value by value."""
+    literals = ", ".join(f"date'{period}'" if isinstance(period, date) else str(period) for period in periods)
+    return F.expr(f"{column} in ({literals})" if periods else "false")
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, period: str) -> DataFrame:
     """Cut a large table down to roughly the rows that match `wanted`, without shuffling it. No match is lost.
 
-    `wanted` has distinct pairs of a series and a `period`, which is a year or a month. Updates concern
-    nearly every series in recent periods and a few in old ones. So the periods that few series want are
-    filtered by a broadcast of counted size, the popular ones are kept whole and the rest is skipped.
+    One of the few columns of `wanted` is the `period`: a year, a month or a day. Updates concern nearly
+    every series in recent periods and a few in old ones. So the periods that few rows want are filtered
+    by a broadcast of counted size, the popular ones are kept whole and the rest is skipped.
     """
-    demand = sorted((n_series, value) for value, n_series in wanted.groupBy(period).count().collect())
-    n_rare = sum(total <= MAX_BROADCAST_ROWS for total in accumulate(n_series for n_series, _ in demand))
-    periods = [value for _, value in demand]
-    is_rare, is_popular = F.col(period).isin(periods[:n_rare]), F.col(period).isin(periods[n_rare:])
+    demand = sorted(wanted.dropna().groupBy(period).count().collect(), key=itemgetter("count"))
+    n_rare = sum(total <= MAX_BROADCAST_ROWS for total in accumulate(row["count"] for row in demand))
+    periods = [row[period] for row in demand]
+    is_rare, is_popular = _is_among(period, periods[:n_rare]), _is_among(period, periods[n_rare:])
     of_rare = rows.where(is_rare).join(F.broadcast(wanted.where(is_rare)), wanted.columns, "left_semi")
     return rows.where(is_popular).unionByName(of_rare)
 

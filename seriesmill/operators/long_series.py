@@ -12,7 +12,7 @@ from seriesmill.scratch import materialize
 BLOCK_ROWS = 10_000
 
 # Given the window over a series, the columns to add by name.
-type Figures = Callable[[WindowSpec], dict[str, Column]]
+Figures = Callable[[WindowSpec], dict[str, Column]]
 
 
 def number_rows(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> DataFrame:

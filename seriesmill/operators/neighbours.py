@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from seriesmill.operators.components import merge_labels
+from seriesmill.operators.joins import stored_lookup
 from seriesmill.scratch import materialize
 
 TILE_ROWS = 1024
@@ -91,7 +92,7 @@ def _tiles(members: DataFrame, crowded: DataFrame, is_settled: Column, tile_rows
     part = F.when(is_settled, open_parts + F.pmod(lot, settled_parts)).otherwise(F.pmod(lot, open_parts))
     n_partners = F.when(is_settled, open_parts).otherwise(open_parts + settled_parts)
     return (
-        members.join(crowded, "cell", "left")
+        members.join(stored_lookup(crowded), "cell", "left")
         .where(open_parts > 0)
         .select(*members.columns, part.alias("part"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"))
         .withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
@@ -138,15 +139,15 @@ def close_pairs(points: DataFrame, n_dimensions: int, min_cosine: float, tile_ro
     return tiles.applyInPandas(pairs_of, "a bigint, b bigint, cosine double")
 
 
-def _links_to_leaders(members: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
-    """In each crowded cell, link one member drawn by lot to all that are close to it."""
-    leader = F.min_by(F.struct("id", "vector"), F.xxhash64("id", "cell"))
+def _around_leaders(placed: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+    """In each crowded cell, draw one member by lot and unite the `group` of all that are close to it."""
+    members, leader = _members(placed), F.min_by(F.struct("id", "vector"), F.xxhash64("id", "cell"))
     cells = members.groupBy("cell").agg(F.count("*").alias("n_members"), leader.alias("leader"))
-    return (
-        members.join(cells.where(F.col("n_members") > tile_rows), "cell")
-        .where(_cosine("vector", "leader.vector") >= min_cosine)
-        .select(F.col("id").alias("a"), F.col("leader.id").alias("b"))
-    )
+    crowded = materialize(cells.where(F.col("n_members") > tile_rows))
+    if crowded.isEmpty():
+        return placed
+    followers = members.join(crowded, "cell").where(_cosine("vector", "leader.vector") >= min_cosine)
+    return merge_labels(placed, "group", followers.select(F.col("id").alias("a"), F.col("leader.id").alias("b")))
 
 
 def _links_between_groups(members: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
@@ -182,7 +183,6 @@ def close_groups(points: DataFrame, n_dimensions: int, min_cosine: float, tile_r
     points = materialize(points)
     grid = Grid.for_points(points.count(), n_dimensions, tile_rows // 2)
     placed = _placed(points.groupBy("vector").agg(F.min("id").alias("id")), grid, min_cosine)
-    grouped = placed.withColumn("group", F.col("id"))
-    for find_links in (_links_to_leaders, _links_between_groups):
-        grouped = merge_labels(grouped, "group", find_links(_members(grouped), min_cosine, tile_rows))
+    grouped = _around_leaders(placed.withColumn("group", F.col("id")), min_cosine, tile_rows)
+    grouped = merge_labels(grouped, "group", _links_between_groups(_members(grouped), min_cosine, tile_rows))
     return points.join(grouped.select("vector", "group"), "vector").select("id", "group")

@@ -1,4 +1,4 @@
-"""General row operations: stacking, picking one row per key and deriving costly columns."""
+"""General row operations: stacking, spreading, picking one row per key and deriving costly columns."""
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
@@ -19,6 +19,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by key over all cores, for rows that are small but costly: by size, Spark would merge them."""
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_tasks, *key)
+
+
 def derive_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute and will be filtered on.
 

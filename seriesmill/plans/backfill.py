@@ -14,8 +14,8 @@ from seriesmill.sinks.constraints import ConstraintViolation
 from seriesmill.sinks.datasets import replace_dataset, with_year
 from seriesmill.sinks.quarantine import drop_valid_texts, file_problems
 from seriesmill.sinks.table import Table
-from seriesmill.sources.landing import HISTORY_FOLDER, file_records, history_files, landed_history
-from seriesmill.sources.landing_folder import read_landing
+from seriesmill.sources.landing import file_records, history_files, landed_history
+from seriesmill.sources.landing_folder import read_history
 from seriesmill.sources.records import is_valid
 from seriesmill.warehouse import HISTORY, HISTORY_FILE_QUARANTINE, Warehouse
 
@@ -47,7 +47,7 @@ def run_backfill(landing_root: str, registry: DataFrame, warehouse: Warehouse) -
         history.replace(history_rows(_in_date_order_once(records), registry))
         return replace_dataset(history.read(), warehouse.path(HISTORY_DATASET), partition_by=["ref_year"])
 
-    files = history_files(read_landing(warehouse.spark, landing_root, [HISTORY_FOLDER]))
+    files = history_files(read_history(registry, landing_root))
     unrounded = F.when(is_valid(), F.col("value_text").try_cast(UNROUNDED))
     with staged(drop_valid_texts(file_records(files, EXACT).withColumn("unrounded_value", unrounded))) as records:
         counts = side_by_side(

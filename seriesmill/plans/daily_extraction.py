@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.concurrency import side_by_side
-from seriesmill.operators.rows import derive_once
+from seriesmill.operators.rows import derive_once, spread
 from seriesmill.registry import registered
 from seriesmill.sinks.landing import landed, landed_records
 from seriesmill.sinks.quarantine import invalid_records
@@ -40,10 +40,8 @@ def responses_of_run(responses: DataFrame, run_date: date | None) -> DataFrame:
 
 def _audit_copies(daily: DataFrame, registry: DataFrame) -> DataFrame:
     """A file for each answer that counts, along with its valid `records` and its `invalid` ones."""
-    answers = registered(last_good_responses(daily, DAILY_REQUEST), registry)
-    # Writing takes time per file, so these tiny rows are spread by number where Spark would merge them by size.
-    spread = answers.repartition(daily.sparkSession.sparkContext.defaultParallelism, *DAILY_REQUEST)
-    copies = derive_once(spread, typed=typed(F.col("records"))).select(
+    answers = spread(registered(last_good_responses(daily, DAILY_REQUEST), registry), "series_code")
+    copies = derive_once(answers, typed=typed(F.col("records"))).select(
         *DAILY_REQUEST,
         *RESPONSE_ORDER,
         landed_records(observations_in(F.col("typed"))).alias("records"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmill.filesystem import NewFolder, exists, list_names, publish_text, read_text
+from seriesmill.operators.joins import narrowed
 from seriesmill.operators.rows import first_per_key, no_rows
 from seriesmill.sinks.constraints import Audit, ConstraintViolation, count_repeated_keys, null_counters
 from seriesmill.sinks.datasets import clustered
@@ -31,6 +32,7 @@ class TableSpec:
     """What a table holds. Columns declared `not null` are enforced on every write.
 
     With `enforce_key` the key of the written rows is checked too, at the price of one more shuffle.
+    `dated_by` names a date column that follows from the key; inserts then look only at their own days.
     """
 
     name: str
@@ -38,6 +40,7 @@ class TableSpec:
     key: Sequence[str]
     partition_by: str | None = None
     enforce_key: bool = False
+    dated_by: str | None = None
 
 
 class InsertCounts(NamedTuple):
@@ -124,13 +127,16 @@ class Table:
     def insert_absent(self, offers: DataFrame, order: Sequence[str]) -> InsertCounts:
         """Add, for each key that the table lacks, its first offer by `order`. Stored rows never change.
 
-        The offers are read twice, so stage them if they are costly to compute.
+        The offers are read several times, so stage them if they are costly to compute.
         """
-        current = self._current()
+        current, key, day = self._current(), list(self.spec.key), self.spec.dated_by
         sizes = dict(offers.groupBy(self.spec.partition_by or F.lit(None)).count().collect())
-        stored = self._scan(self._within(current.folders, sizes if self.spec.partition_by else None))
-        firsts = first_per_key(offers.select(*dict.fromkeys([*self.schema.names, *order])), self.spec.key, order)
-        absent = firsts.join(stored, list(self.spec.key), "left_anti")
+        absent = first_per_key(offers.select(*dict.fromkeys([*self.schema.names, *order])), key, order)
+        if folders := self._within(current.folders, sizes if self.spec.partition_by else None):
+            stored = self._scan(folders)
+            if day:
+                stored = narrowed(stored, offers.select(*dict.fromkeys([*key, day])), day)
+            absent = absent.join(stored, key, "left_anti")
         n_inserted = self._append(current, absent) if sizes else 0
         return InsertCounts(n_inserted, sum(sizes.values()) - n_inserted)
 

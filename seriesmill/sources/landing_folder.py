@@ -1,6 +1,7 @@
 """Read the landing zone from storage as one row per file: `file_path`, `written_at` and `file_text`."""
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -8,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.filesystem import exists, list_names, qualified, task_uri
-from seriesmill.operators.rows import no_rows
-from seriesmill.sources.landing import HISTORY_FOLDER, RAW_FOLDER
+from seriesmill.operators.rows import no_rows, spread
+from seriesmill.sources.landing import HISTORY_FOLDER, RAW_FOLDER, history_path
 from seriesmill.sources.tables import SCHEMAS
 
+MAX_LISTED_FILES = 1_000_000
+
+# Opening a small file is mostly waiting, so a task opens several at a time.
+_OPEN_FILES_PER_TASK = 16
+_FILES_PER_BATCH = 128
 _LISTING_SCHEMA = "path string, modificationTime timestamp"
 _FILE_SCHEMA = f"{_LISTING_SCHEMA}, length bigint, content binary"
 
@@ -66,6 +72,42 @@ def read_landing(spark: SparkSession, root: str, folders: Sequence[str] | None =
     return _as_landing_files(files.unionByName(_zero_length_files(spark, root, present)), root)
 
 
+def _read_by_name(paths: DataFrame, root: str) -> DataFrame:
+    """The files at each `file_path` below `root` that exist, opened by the tasks themselves."""
+    uri = task_uri(paths.sparkSession, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = FileSystem.from_uri(uri)
+
+        def text_of(path: str) -> bytes | None:
+            try:
+                with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                    return stream.read()
+            except FileNotFoundError:
+                return None
+
+        with ThreadPoolExecutor(_OPEN_FILES_PER_TASK) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _FILES_PER_BATCH):
+                    some = batch.slice(start, _FILES_PER_BATCH)
+                    texts = list(pool.map(text_of, some["file_path"].to_pylist()))
+                    yield some.append_column("content", pa.array(texts, pa.binary()))
+
+    files = spread(paths, "file_path").mapInArrow(read, "file_path string, content binary").dropna()
+    return files.select("file_path", F.col("content").cast("string").alias("file_text"))
+
+
+def read_history(registry: DataFrame, root: str) -> DataFrame:
+    """The `file_path` and `file_text` of at least the registered series' history files.
+
+    Spark keeps the listing of a folder in one process. For more series than that can take, the names
+    are derived from the registry and nothing is listed.
+    """
+    if registry.count() <= MAX_LISTED_FILES:
+        return read_landing(registry.sparkSession, root, [HISTORY_FOLDER]).drop("written_at")
+    return _read_by_name(registry.select(history_path(F.col("series_code")).alias("file_path")), root)
+
+
 def stream_landing(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the dated folders of the zone as a stream, oldest file first."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)

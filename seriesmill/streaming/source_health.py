@@ -73,23 +73,26 @@ def _outage_gap() -> Column:
     return F.make_dt_interval(mins=F.lit(OUTAGE_GAP_MINUTES))
 
 
-def outage_episodes(failures: DataFrame) -> DataFrame:
-    """Chain each series' failures into episodes.
+def _slots(failures: DataFrame) -> DataFrame:
+    """Each series' failures added up in slots as long as the gap, inside which they always belong together.
 
-    Failures inside one slot as long as the gap always belong together, so they are aggregated first.
-    The window that chains the slots then sees at most 48 rows a day, however often a series is polled.
+    Whatever follows sees at most 48 rows per series and day, however often a series is polled.
     """
+    slot = F.floor(clock_seconds(F.col("fetched_at")) / (OUTAGE_GAP_MINUTES * 60)).alias("slot")
+    return failures.groupBy("series_code", F.col("fetch_day").alias("end_day"), slot).agg(
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("ended_at"),
+        F.count("*").alias("n_failures"),
+        _count_of("timeout").alias("n_timeouts"),
+    )
+
+
+def _episodes(slots: DataFrame) -> DataFrame:
+    """Chain each series' slots wherever no more than the gap lies between their failures."""
     in_time_order = Window.partitionBy("series_code").orderBy("started_at")
     opens_episode = F.col("started_at") > F.lag("ended_at").over(in_time_order) + _outage_gap()
     return (
-        failures.groupBy("series_code", F.floor(clock_seconds(F.col("fetched_at")) / (OUTAGE_GAP_MINUTES * 60)))
-        .agg(
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            F.count("*").alias("n_failures"),
-            _count_of("timeout").alias("n_timeouts"),
-        )
-        .withColumn("opens_episode", opens_episode)
+        slots.withColumn("opens_episode", opens_episode)
         .withColumn("episode_no", F.count_if("opens_episode").over(in_time_order))
         .groupBy("series_code", "episode_no")
         .agg(
@@ -97,17 +100,16 @@ def outage_episodes(failures: DataFrame) -> DataFrame:
             F.max("ended_at").alias("ended_at"),
             F.sum("n_failures").alias("n_failures"),
             F.sum("n_timeouts").alias("n_timeouts"),
+            F.max("end_day").alias("end_day"),
         )
-        .withColumn("end_day", F.col("ended_at").cast("date"))
-        .drop("episode_no")
     )
 
 
-def _since(rows: DataFrame, moment: str, day: str, bounds: DataFrame) -> DataFrame:
-    """The rows at or after their series' `bound`. The earliest bound also prunes the partitions by `day`."""
-    first_day = bounds.agg(F.min("bound").cast("date")).scalar()
-    recent = rows.where(F.col(day) >= first_day).join(bounds, "series_code")
-    return recent.where(F.col(moment) >= F.col("bound")).drop("bound")
+def _ending_from(spans: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The slots or episodes that end at or after their series' `bound`. The earliest bound prunes whole days."""
+    first_day = bounds.agg(F.min("bound").cast("date")).first()[0]
+    recent = spans.where(F.col("end_day") >= F.lit(first_day)).join(bounds, "series_code")
+    return recent.where(F.col("ended_at") >= F.col("bound")).drop("bound")
 
 
 def _merge_failures(batch: DataFrame, warehouse: Warehouse) -> None:
@@ -116,11 +118,10 @@ def _merge_failures(batch: DataFrame, warehouse: Warehouse) -> None:
     with staged(batch) as failures:
         ledger.insert_absent(failures, ["fetched_at"])
         reach = failures.groupBy("series_code").agg((F.min("fetched_at") - _outage_gap()).alias("bound"))
-        reopened = _since(outages.read(), "ended_at", "end_day", reach)
+        reopened = _ending_from(outages.read(), reach)
         starts = reopened.select("series_code", "started_at").union(failures.select("series_code", "fetched_at"))
         restart = starts.groupBy("series_code").agg(F.min("started_at").alias("bound"))
-        with staged(outage_episodes(_since(ledger.read(), "fetched_at", "fetch_day", restart))) as episodes:
-            outages.upsert(episodes, obsolete=reopened)
+        outages.upsert(_episodes(_ending_from(_slots(ledger.read()), restart)), obsolete=reopened)
 
 
 def track_outages(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

@@ -17,6 +17,7 @@ DAILY_STORE = TableSpec(
     f"{_OBSERVATION}, loaded_at timestamp_ntz not null, batch_id bigint, ref_year int",
     OBSERVATION_KEY,
     partition_by="ref_year",
+    dated_by="ref_date",
 )
 DAILY_PAYLOADS = TableSpec(
     "daily_payloads", f"{SCHEMAS['daily_batches']}, run_date date not null", ["batch_id"], partition_by="run_date"

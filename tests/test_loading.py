@@ -12,6 +12,7 @@ from seriesmill.plans.merges import find_revisions, merge_daily_rows, merge_feat
 from seriesmill.queries import loading_sql
 from seriesmill.queries.workspace import stored_daily_rows
 from seriesmill.sinks.datasets import read_interval, replace_by_year, with_year
+from seriesmill.sources import landing_folder
 from seriesmill.sources.tables import read_tables
 from seriesmill.warehouse import DAILY_STORE, HISTORY, HISTORY_FILE_QUARANTINE, LOAD_LOG, MONTHLY, OBSERVATIONS
 from tests.support import (
@@ -50,7 +51,11 @@ def test_an_interrupted_load_ends_like_an_uninterrupted_one(
     assert_same_rows(warehouse.read(LOAD_LOG).drop("run_at"), run_sql(edge_dir, loading_sql.DAILY_LOAD_RESTART))
 
 
-def test_a_backfill_quarantines_bad_input_and_replaces_all_earlier_output(spark, stores, landing, warehouse):
+@pytest.mark.parametrize("max_listed", [1000, 0], ids=["listed", "opened by name"])
+def test_a_backfill_quarantines_bad_input_and_replaces_all_earlier_output(
+    spark, stores, landing, warehouse, monkeypatch, max_listed
+):
+    monkeypatch.setattr(landing_folder, "MAX_LISTED_FILES", max_listed)
     forty_days = [((date(2019, 12, 1) + timedelta(days=n)).isoformat(), n) for n in range(40)]
     files = {"1.json": body(*forty_days, ("x", 1)), "11.json": "", "433.json": body(*forty_days)}
     put_files(landing / "raw/history", files)
