@@ -4,12 +4,13 @@ The archive is replayed as a timeline of knowledge, revisions included. A month
 from its start, or from the publication of the month before, until it is published itself. The estimate
 is the previous month's value plus a change predicted by a Bayesian ridge regression per series from
 
-- the series' own past: its usual drift, its distance from its recent level and the change a year before;
+- the series' own past: its usual change in that month of the year and its distance from its recent level;
 - the daily series: how the month so far compares with the month before in the exchange rate, the policy
   rate and, on average, all other daily series.
 
-The regression learns from first releases. Its sums are running totals over the days of publication, so
-every day has its own model, no model sees the future, and nothing is fitted twice.
+Changes are measured in steps, a step being the series' median move of the past year. The regression learns
+from first releases. Its sums are running totals over the days of publication, so every day has its own
+model, no model sees the future, and nothing is fitted twice.
 """
 
 from datetime import date
@@ -35,9 +36,7 @@ from seriesmill.sources.records import FETCH_ORDER, valid_records
 HORIZON_DAYS = 120
 COVERAGE = 0.8
 
-_OWN_FEATURES = ["drift", "reversion", "year_before"]
 _SIGNALS = ["exchange_signal", "policy_signal", "market_signal"]
-_FEATURES = [*_OWN_FEATURES, *_SIGNALS]
 # The columns of a case that its estimate keeps.
 _CARRIED = ["series_code", "month_no", "day", "anchor", "step", "previous_value"]
 _N_LAGS = 13
@@ -75,9 +74,7 @@ def _with_earlier_months(means: DataFrame, n_lags: int) -> DataFrame:
     lags = range(n_lags + 1)
     month = _as_learnt("series_code", "month_no")
     return (
-        # Shuffled once, before the lags multiply the rows.
-        spread(means, "series_code")
-        .withColumn("lag", F.explode(F.lit(list(lags))))
+        means.withColumn("lag", F.explode(F.lit(list(lags))))
         .groupBy("series_code", (F.col("month_no") + F.col("lag")).alias("month_no"), "day")
         .agg(*(F.max(F.when(F.col("lag") == lag, F.col("mean"))).alias(f"lag_{lag}") for lag in lags))
         .select(
@@ -132,16 +129,16 @@ def _cases(means: DataFrame, last_day: date, horizon_days: int) -> DataFrame:
         F.lag(published).over(month).isNull(), F.array("day")
     )
     past = F.slice("known", 2, _N_LAGS)
-    changes = F.array_compact(F.zip_with(past, F.slice("known", 3, _N_LAGS), lambda later, earlier: later - earlier))
+    moves = F.zip_with(past, F.slice("known", 3, _N_LAGS), lambda later, earlier: F.abs(later - earlier))
     states = (
-        _with_earlier_months(means, _N_LAGS)
+        # Shuffled once, before the lags multiply the rows; the model later finds each series in one place.
+        _with_earlier_months(spread(means, "series_code"), _N_LAGS)
         .where(F.forall(F.slice("known", 2, 4), F.isnotnull))
         .withColumn("days", days)
         .where(F.isnotnull("days"))
     )
-    states = derive_once(states, changes=changes, recent=array_median(F.slice("known", 2, 3)))
-    sizes = F.filter(F.transform("changes", lambda change: F.abs(change)), lambda size: size > 0)
-    states = derive_once(states, step=F.coalesce(array_median(sizes), F.lit(0.0)))
+    step = F.coalesce(array_median(F.filter(moves, lambda size: size > 0)), F.lit(0.0))
+    states = derive_once(states, step=step, recent=array_median(F.slice("known", 2, 3)))
 
     def in_steps(difference: Column) -> Column:
         return clipped(F.coalesce(F.try_divide(difference, "step"), F.lit(0.0)), _MAX_STEPS)
@@ -155,28 +152,40 @@ def _cases(means: DataFrame, last_day: date, horizon_days: int) -> DataFrame:
         "step",
         anchor.alias("anchor"),
         F.col("known")[1].alias("previous_value"),
-        in_steps(array_median(F.col("changes"))).alias("drift"),
         in_steps(array_median(F.array_compact(past)) - anchor).alias("reversion"),
-        in_steps(F.col("known")[12] - F.col("known")[13]).alias("year_before"),
         F.when(published.isNotNull(), in_steps(published - anchor)).alias("outcome"),
     )
     return featured.withColumn("day", F.explode("days")).drop("days")
 
 
+def _totals_so_far(terms: np.ndarray) -> np.ndarray:
+    """Entry n is the sum of the first n terms."""
+    return np.concatenate([np.zeros((1, *terms.shape[1:])), terms]).cumsum(axis=0)
+
+
+def _features(cases: pa.Table, lessons: pa.Table, n_lessons: np.ndarray) -> np.ndarray:
+    """The features of each case. Its season is the mean change of its calendar month in the first `n_lessons`."""
+    in_month = np.eye(12)[lessons["month_no"].to_numpy() % 12]
+    seasons = _totals_so_far(in_month * lessons["outcome"].to_numpy()[:, None]) / (_totals_so_far(in_month) + 1)
+    season = seasons[n_lessons, cases["month_no"].to_numpy() % 12]
+    return np.column_stack([season, *(cases[name] for name in ["reversion", *_SIGNALS])])
+
+
 def _predict_changes(cases: pa.Table) -> pa.Table:
     """For one series, the `change` to expect on each open day and its `spread`, both in steps.
 
-    A series has one case per month to learn from and a few months open on any day.
+    A series has one lesson per published month and a few months open on any day.
     """
     is_open = cases["outcome"].is_null()
-    lessons, days = cases.filter(pc.invert(is_open)).sort_by("day"), cases.filter(is_open)
-    seen = np.column_stack([lessons[name] for name in [*_FEATURES, "outcome"]])
-    features, k = np.column_stack([days[name] for name in _FEATURES]), len(_FEATURES)
+    days = cases.filter(is_open)
+    lessons = cases.filter(pc.invert(is_open)).sort_by([("day", "ascending"), ("month_no", "ascending")])
+    n_lessons = np.searchsorted(lessons["day"].to_numpy(), days["day"].to_numpy(), side="right")
+    seen = np.column_stack([_features(lessons, lessons, np.arange(len(lessons))), lessons["outcome"]])
+    features = _features(days, lessons, n_lessons)
 
     # One model for every number of lessons that some day had behind it.
-    n_lessons = np.searchsorted(lessons["day"].to_numpy(), days["day"].to_numpy(), side="right")
     sizes, model = np.unique(n_lessons, return_inverse=True)
-    moments = np.concatenate([np.zeros((1, k + 1, k + 1)), np.einsum("ni,nj->nij", seen, seen)]).cumsum(axis=0)[sizes]
+    moments, k = _totals_so_far(np.einsum("ni,nj->nij", seen, seen))[sizes], features.shape[1]
     inverse, with_outcome = np.linalg.inv(moments[:, :k, :k] + _PRIOR_MONTHS * np.eye(k)), moments[:, :k, k]
     coefficients = np.einsum("mij,mj->mi", inverse, with_outcome)
     unexplained = moments[:, k, k] - (coefficients * with_outcome).sum(axis=1)

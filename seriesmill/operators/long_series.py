@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.arithmetic import percent_change
 from seriesmill.operators.features import ROLLING_ROWS, trailing
+from seriesmill.operators.joins import stored_lookup
 from seriesmill.scratch import materialize
 
 BLOCK_ROWS = 10_000
@@ -36,7 +37,7 @@ def number_rows(rows: DataFrame, series: Sequence[str], order: Sequence[str]) ->
         .agg(F.count("*").alias("n_rows"), F.max("serial").alias("last_serial"))
         .select(*series, "slice", (rows_so_far - F.col("last_serial")).alias("offset"))
     )
-    numbered = sliced.join(offsets, [*series, "slice"])
+    numbered = sliced.join(stored_lookup(offsets), [*series, "slice"])
     return numbered.select(*rows.columns, (F.col("serial") + F.col("offset")).alias("seq_no"))
 
 

@@ -78,9 +78,18 @@ def load_batches(batches: DataFrame, warehouse: Warehouse) -> LoadReport:
 
 
 def load_responses(responses: DataFrame, registry: DataFrame, warehouse: Warehouse) -> InsertCounts:
-    """Load the valid records of all good responses for registered series; the value fetched first wins."""
-    order = [*RESPONSE_ORDER, "record_no"]
-    answers = registered(good_responses(responses), registry)
-    records = valid_records(explode_records(answers), EXACT).select(*OBSERVATION_KEY, "obs_value", *order)
-    with staged(records) as offers:
-        return warehouse.table(DAILY_STORE).insert_absent(as_store_rows(offers, "fetched_at"), order)
+    """Load the valid records of all good responses for registered series; the value fetched first wins.
+
+    A series may be polled all day, so its records are reduced to one per date before they meet the registry.
+    """
+    first = F.min_by(F.struct("obs_value", "fetched_at"), F.struct(*RESPONSE_ORDER, "record_no"))
+    observations = (
+        valid_records(explode_records(good_responses(responses)), EXACT)
+        .groupBy(*OBSERVATION_KEY)
+        .agg(first.alias("first"), F.count("*").alias("n_records"))
+        .select(*OBSERVATION_KEY, "first.*", "n_records")
+    )
+    with staged(registered(observations, registry)) as offers:
+        n_inserted, _ = warehouse.table(DAILY_STORE).insert_absent(as_store_rows(offers, "fetched_at"), ["fetched_at"])
+        n_records = offers.agg(F.sum("n_records")).first()[0] or 0
+    return InsertCounts(n_inserted, n_records - n_inserted)

@@ -1,6 +1,7 @@
 """The Spark session that the command line uses. The library itself works in any session."""
 
 import os
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -22,11 +23,18 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    _JVM_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+
 ONE_MACHINE_SETTINGS = {
+    "spark.driver.extraJavaOptions": _JVM_OPTIONS,
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # On a local disk, a century of year folders is listed faster directly than by a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Without its native library Hadoop starts a process for each file it creates, so checksum files are left out.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 
