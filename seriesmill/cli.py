@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -24,7 +25,8 @@ from seriesmill.plans import (
     merges,
     runs,
 )
-from seriesmill.registry import registered_as
+from seriesmill.registry import core_registry, registered_as
+from seriesmill.scratch import scratch_scope
 from seriesmill.session import build_session
 from seriesmill.sinks.constraints import ConstraintViolation
 from seriesmill.sources.landing_folder import stream_landing
@@ -40,15 +42,19 @@ class Call:
     spark: SparkSession
     args: argparse.Namespace
 
+    @property
+    def data_dir(self) -> str:
+        return self.args.data or sys.exit("This command needs --data.")
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.args.data, name)
+        return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self.args.data, name, self.args.files_per_batch)
+        return stream_table(self.spark, self.data_dir, name, self.args.files_per_batch)
 
     @property
     def registry(self) -> DataFrame:
-        return self.table("series_registry")
+        return self.table("series_registry") if self.args.data else core_registry(self.spark)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -80,8 +86,9 @@ _STREAMS = {
     "outages": (source_health.track_outages, lambda call: [call.stream("api_responses")]),
 }
 
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _OPTIONS = {
-    "--data": {"required": True, "help": "folder with the input tables"},
+    "--data": {"help": "folder with the input tables; without it, the registry is that of the three headline series"},
     "--landing": {"required": True, "help": "folder that holds raw/"},
     "--warehouse": {"required": True, "help": "folder with the stored tables"},
     "--destination": {"required": True, "help": "folder, catalog namespace, database schema or dataset"},
@@ -92,7 +99,7 @@ _OPTIONS = {
     "--layer": {"choices": list(CHECKS_BY_LAYER), "default": "all"},
     "--tables": {"nargs": "+", "choices": list(MARTS), "default": list(MARTS)},
     "--format": {"default": "parquet", "help": "a file format, 'catalog', 'jdbc' or the name of a connector"},
-    "--set": {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
+    "--set": {**_ASSIGNMENTS, "help": "a parameter"},
     "--model": {"required": True, "help": "folder of the trained model"},
     "--from-month": {"required": True, "metavar": "YYYY-MM", "help": "first month to forecast"},
     "--interval": {"help": "keep running with this pause, such as '5 minutes' (default: catch up and stop)"},
@@ -133,10 +140,13 @@ def import_daily(call: Call) -> object:
     return {DAILY_STORE.name: daily_load.import_daily_store(call.table("daily_store"), call.warehouse)}
 
 
-@_command("--landing", "--warehouse")
+@_command("--landing", "--warehouse", "--run-date")
 def load_daily(call: Call) -> object:
     """Load the payloads that the daily extraction handed on."""
-    return daily_load.load_batches(Warehouse(call.spark, call.args.landing).read(DAILY_PAYLOADS), call.warehouse)
+    payloads = Warehouse(call.spark, call.args.landing).read(DAILY_PAYLOADS)
+    if call.args.run_date:
+        payloads = payloads.where(payloads["run_date"] == call.args.run_date)
+    return daily_load.load_batches(payloads, call.warehouse)
 
 
 @_command("--landing", "--warehouse", "--run-date")
@@ -154,13 +164,13 @@ def backfill_history(call: Call) -> object:
 
 @_command("--data", "--warehouse")
 def merge_daily(call: Call) -> object:
-    """Merge the daily store into the history and the monthly mart."""
+    """Merge the daily store into the history and the marts without rebuilding them."""
     return runs.run_incremental(call.registry, call.warehouse)
 
 
 @_command("--data", "--warehouse", "--since")
 def merge_revisions(call: Call) -> object:
-    """Merge recently fetched values into the history and correct its features."""
+    """Merge recently fetched values into the history and its features; build the marts afterwards."""
     history = call.warehouse.table(HISTORY)
     revisions = merges.find_revisions(history.read(), call.table("api_records"), call.args.since)
     return {HISTORY.name: merges.merge_features(history, revisions, call.registry).count()}
@@ -264,20 +274,20 @@ def query(call: Call) -> None:
     chosen = {}
     for name, text in call.args.set:
         if name not in defaults:
-            raise SystemExit(f"{call.args.query} has no parameter {name}; it takes {', '.join(defaults) or 'none'}")
+            sys.exit(f"{call.args.query} has no parameter {name}; it takes {', '.join(defaults) or 'none'}")
         chosen[name] = date.fromisoformat(text) if isinstance(defaults[name], date) else text
-    call.deliver(QUERIES[call.args.query](call.spark, call.args.data, **chosen))
+    call.deliver(QUERIES[call.args.query](call.spark, call.data_dir, **chosen))
 
 
-def _describe_queries() -> None:
-    for name, function in QUERIES.items():
-        print(name, *(f"{parameter}={default}" for parameter, default in _parameters(name).items()))
-        print(f"    {inspect.getdoc(function)}")
+def _description(name: str) -> str:
+    call = " ".join([name, *(f"{parameter}={default}" for parameter, default in _parameters(name).items())])
+    return f"{call}\n    {inspect.getdoc(QUERIES[name])}"
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seriesmill", description=__doc__)
     parser.add_argument("--master", help="such as local[*] (default: what spark-submit was given)")
+    parser.add_argument("--conf", **_ASSIGNMENTS, help="a Spark setting that overrides those of the library")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in _COMMANDS:
         name, summary = function.__name__.replace("_", "-"), function.__doc__
@@ -292,13 +302,15 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if not args.run:
-        _describe_queries()
+        print("\n".join(map(_description, QUERIES)))
         return 0
     logging.basicConfig(format="%(message)s")
     log = logging.getLogger("seriesmill")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     try:
-        report = args.run(Call(SparkSession.getActiveSession() or build_session(args.master), args))
+        with scratch_scope():
+            report = args.run(Call(spark, args))
     except (ChecksFailed, ConstraintViolation) as failure:
         log.error(failure)
         return 1

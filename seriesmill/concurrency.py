@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,8 @@ Result = TypeVar("Result")
 def side_by_side(spark: SparkSession, **steps: Callable[[], Result]) -> dict[str, Result]:
     """Run the steps at once and return their results by name. A failure is raised after all have ended."""
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
+        }
     return {name: step.result() for name, step in running.items()}

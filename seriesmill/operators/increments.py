@@ -5,6 +5,15 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.calendar import month_number
 from seriesmill.operators.joins import narrowed
+from seriesmill.registry import OBSERVATION_KEY
+from seriesmill.scratch import materialize
+
+
+def at_keys_of(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """At least the stored rows that share their series and date with one of the arrivals."""
+    year = F.year("ref_date").alias("ref_year")
+    by_year = stored if "ref_year" in stored.columns else stored.select("*", year)
+    return narrowed(by_year, arrivals.select(*OBSERVATION_KEY, year), "ref_year").select(*stored.columns)
 
 
 def in_months_of(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -31,4 +40,4 @@ def around_changes(stored: DataFrame, changes: DataFrame, series: str, lead_in:
         .where("is_wanted")
         .select(series, "ref_year")
     )
-    return narrowed(stored, wanted, "ref_year")
+    return narrowed(stored, materialize(wanted), "ref_year")

@@ -37,23 +37,26 @@ def derive_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable, at_extreme: Callable
+) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     groups = rows.groupBy(*key)
     if len(order) == 1:
         # Without structs the aggregation can hash instead of sort.
-        return groups.agg(*(pick(name, order[0]).alias(name) for name in others))
-    return groups.agg(pick(F.struct(*others), F.struct(*order)).alias("picked")).select(*key, "picked.*")
+        return groups.agg(*(at_extreme(name, order[0]).alias(name) for name in others))
+    picked = groups.agg(extreme(F.struct(*dict.fromkeys([*order, *others]))).alias("picked"))
+    return picked.select(*key, *(f"picked.{name}" for name in others))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key. Every task reduces its rows before the shuffle, so a hot key is cheap."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return _one_per_key(rows, key, order, F.min, F.min_by)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key; the counterpart of `first_per_key`."""
-    return _one_per_key(rows, key, order, F.max_by)
+    return _one_per_key(rows, key, order, F.max, F.max_by)
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:

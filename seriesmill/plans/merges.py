@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.parsing import EXACT
-from seriesmill.models.marts import absent_from, monthly_summary_of, stack_stores, with_monthly_change
+from seriesmill.models.marts import (
+    absent_from,
+    date_dimension,
+    fact,
+    monthly_summary_of,
+    stack_stores,
+    unified,
+    with_monthly_change,
+)
 from seriesmill.operators.features import refreshed_rows
-from seriesmill.operators.increments import around_changes, in_months_of
+from seriesmill.operators.increments import around_changes, at_keys_of, in_months_of
 from seriesmill.operators.rows import first_per_key
 from seriesmill.registry import OBSERVATION_KEY
 from seriesmill.scratch import materialize, staged
@@ -34,9 +42,10 @@ def merge_daily_rows(history: Table, daily: DataFrame, registry: DataFrame) -> D
 
 def find_revisions(stored: DataFrame, archive: DataFrame, since: date) -> DataFrame:
     """The values last fetched on or after `since` that `stored` lacks ('inserted') or contradicts ('updated')."""
-    offers = last_fetched(archive.where(F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz")), EXACT)
+    offers = materialize(last_fetched(archive.where(F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz")), EXACT))
+    old = at_keys_of(stored, offers).select(*OBSERVATION_KEY, F.col("obs_value").alias("old_value"))
     return (
-        offers.join(stored.select(*OBSERVATION_KEY, F.col("obs_value").alias("old_value")), OBSERVATION_KEY, "left")
+        offers.join(old, OBSERVATION_KEY, "left")
         .where(~F.col("obs_value").eqNullSafe(F.col("old_value")))
         .withColumn("change_kind", F.when(F.isnull("old_value"), "inserted").otherwise("updated"))
     )
@@ -49,6 +58,13 @@ def merge_revisions(observations: Table, archive: DataFrame, since: date) -> Dat
     return revisions
 
 
+def merge_facts(facts: Table, dim_date: Table, daily: DataFrame, registry: DataFrame) -> int:
+    """Append the daily rows that the fact lacks, and their dates to the dimension; return their number."""
+    indicators = unified(daily, registry)
+    dim_date.append(date_dimension(indicators).join(dim_date.read(), "ref_date", "left_anti"))
+    return facts.insert_absent(fact(indicators, dim_date.read()), ["obs_value"]).n_inserted
+
+
 def _refreshed_months(history: DataFrame, daily: DataFrame, registry: DataFrame) -> DataFrame:
     """Fresh summaries of the months with daily rows. Where both stores have a date, the history's value counts."""
     both = stack_stores(in_months_of(history, daily), daily)

@@ -17,10 +17,10 @@ from seriesmill.plans.backfill import Backfill, run_backfill
 from seriesmill.plans.daily_extraction import DailyExtraction, extract_daily, responses_of_run
 from seriesmill.plans.daily_load import load_responses
 from seriesmill.plans.mart_build import build_marts, check_models, export_marts
-from seriesmill.plans.merges import merge_daily_rows, merge_monthly
+from seriesmill.plans.merges import merge_daily_rows, merge_facts, merge_monthly
 from seriesmill.scratch import staged
 from seriesmill.sinks.table import InsertCounts
-from seriesmill.warehouse import DAILY_STORE, HISTORY, MONTHLY, Warehouse
+from seriesmill.warehouse import DAILY_STORE, DIM_DATE, FACT, HISTORY, MONTHLY, Warehouse
 
 
 @dataclass(frozen=True)
@@ -70,11 +70,14 @@ def run_full_rebuild(landing_root: str, registry: DataFrame, warehouse: Warehous
 
 
 def run_incremental(registry: DataFrame, warehouse: Warehouse) -> dict[str, int]:
-    """Merge the daily store into the monthly mart and the history; return the rows written to each."""
-    history, monthly, daily = warehouse.table(HISTORY), warehouse.table(MONTHLY), warehouse.read(DAILY_STORE)
-    before = history.read()
+    """Merge the daily store into the history and the marts; return the rows written to each.
+
+    The marts end up as `run_daily` would rebuild them, but no table is rewritten or shuffled whole.
+    """
+    history, daily = warehouse.read(HISTORY), warehouse.read(DAILY_STORE)
     return side_by_side(
         warehouse.spark,
-        monthly=lambda: merge_monthly(monthly, before, daily, registry).count(),
-        history=lambda: merge_daily_rows(history, daily, registry).count(),
+        history=lambda: merge_daily_rows(warehouse.table(HISTORY), daily, registry).count(),
+        fact=lambda: merge_facts(warehouse.table(FACT), warehouse.table(DIM_DATE), daily, registry),
+        monthly=lambda: merge_monthly(warehouse.table(MONTHLY), history, daily, registry).count(),
     )

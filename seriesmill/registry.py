@@ -4,18 +4,33 @@ The registry grows with the data, so it is never broadcast by hint. Spark broadc
 measured size allows and shuffles it otherwise.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmill.sources.tables import SCHEMAS
+
 # Codes that the source gives to its three headline series.
 EXCHANGE_RATE = 1
 POLICY_RATE = 11
 INFLATION = 433
 CORE_SERIES = (EXCHANGE_RATE, POLICY_RATE, INFLATION)
+# Their labels in the marts, frequencies, kinds of unit and first days.
+_CORE_ENTRIES = [
+    (EXCHANGE_RATE, "Dolar", "daily", "currency", date(1984, 1, 1)),
+    (POLICY_RATE, "Selic", "daily", "percent", date(1986, 1, 1)),
+    (INFLATION, "IPCA", "monthly", "percent", date(1980, 1, 1)),
+]
 
 OBSERVATION_KEY = ["series_code", "ref_date"]
 
 
+def core_registry(spark: SparkSession) -> DataFrame:
+    """A registry of just the headline series, for those who keep none of their own."""
+    return spark.createDataFrame(_CORE_ENTRIES, SCHEMAS["series_registry"])
+
+
 def registered(rows: DataFrame, registry: DataFrame, *labels: str) -> DataFrame:
     """Keep the rows of registered series and add the named registry columns to them."""
     return rows.join(registry.select("series_code", *labels), "series_code", "inner" if labels else "left_semi")

@@ -2,12 +2,15 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill.filesystem import NewFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -20,9 +23,20 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends; frames that read them end with it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
-    """A folder under `spark.checkpoint.dir` that nothing else uses."""
-    return NewFolder(spark, f"{_shared_root(spark)}/seriesmill", f"{purpose}-")
+    """A folder under `spark.checkpoint.dir` that nothing else uses. Outside a `scratch_scope` it stays."""
+    folder = NewFolder(spark, f"{_shared_root(spark)}/seriesmill", f"{purpose}-")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
 
 
 def _write_through(rows: DataFrame, folder: NewFolder) -> DataFrame:

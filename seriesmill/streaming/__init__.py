@@ -2,7 +2,8 @@
 
 The source delivers records weeks late and none may be lost, so no watermark could ever expire state.
 What a job has to remember is therefore kept in stored tables and not in executor state. Each
-micro-batch is reduced before it is shuffled and then merged into those tables.
+micro-batch is reduced before it is shuffled and then merged into those tables; a stateful deduplication
+or join would instead send all copies of a hot key to one task.
 
 Spark repeats a micro-batch that was interrupted. Every merge gives the same tables when repeated, from
 whichever of its writes it had reached, so each input row takes effect exactly once.

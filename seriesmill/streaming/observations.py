@@ -13,6 +13,7 @@ from seriesmill.functions.arithmetic import percent_change
 from seriesmill.functions.calendar import month_label, month_number
 from seriesmill.functions.parsing import EXACT, UNROUNDED
 from seriesmill.operators.features import refreshed_rows
+from seriesmill.operators.increments import at_keys_of
 from seriesmill.operators.monthly import summary_figures
 from seriesmill.operators.rows import first_per_key, newest_per_series
 from seriesmill.plans.daily_load import as_store_rows
@@ -151,14 +152,15 @@ def maintain_monthly_figures(archive: DataFrame, warehouse: Warehouse, interval:
 
 
 def _merge_contradictions(batch: DataFrame, warehouse: Warehouse, history: DataFrame) -> None:
-    contradictions = (
-        batch.distinct()
-        .join(history.select(*OBSERVATION_KEY, F.col("obs_value").alias("stored_value")), OBSERVATION_KEY)
-        .where(F.col("fetched_value") != F.col("stored_value"))
-        .withColumn("difference", F.col("fetched_value") - F.col("stored_value"))
-    )
     alerts = warehouse.table(REVISION_ALERTS)
-    alerts.append(contradictions.join(alerts.read(), list(REVISION_ALERTS.key), "left_anti"))
+    with staged(batch.distinct()) as fetched:
+        stored = at_keys_of(history, fetched).select(*OBSERVATION_KEY, F.col("obs_value").alias("stored_value"))
+        alerts.append(
+            fetched.join(stored, OBSERVATION_KEY)
+            .where(F.col("fetched_value") != F.col("stored_value"))
+            .join(at_keys_of(alerts.read(), fetched), list(REVISION_ALERTS.key), "left_anti")
+            .withColumn("difference", F.col("fetched_value") - F.col("stored_value"))
+        )
 
 
 def raise_revision_alerts(

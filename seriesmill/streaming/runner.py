@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from seriesmill.scratch import scratch_scope
 from seriesmill.warehouse import Warehouse
 
 
@@ -19,6 +20,11 @@ def start_merging(
 
     Progress is saved under `name` beside the tables, so starting again resumes where the job stopped.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: merge(batch, warehouse))
+
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            merge(batch, warehouse)
+
+    writer = stream.writeStream.foreachBatch(merge_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", warehouse.path(f"stream_progress/{name}")).start()

@@ -8,13 +8,15 @@ from seriesmill.models.marts import absent_from, mart_models, stack_stores, unif
 from seriesmill.operators.features import history_rows
 from seriesmill.plans.backfill import HISTORY_DATASET, Backfill, run_backfill
 from seriesmill.plans.daily_load import LoadReport, import_daily_store, load_batches
+from seriesmill.plans.mart_build import build_marts
 from seriesmill.plans.merges import find_revisions, merge_daily_rows, merge_features, merge_monthly, merge_revisions
+from seriesmill.plans.runs import run_incremental
 from seriesmill.queries import loading_sql
 from seriesmill.queries.workspace import stored_daily_rows
 from seriesmill.sinks.datasets import read_interval, replace_by_year, with_year
 from seriesmill.sources import landing_folder
 from seriesmill.sources.tables import read_tables
-from seriesmill.warehouse import DAILY_STORE, HISTORY, HISTORY_FILE_QUARANTINE, LOAD_LOG, MONTHLY, OBSERVATIONS
+from seriesmill.warehouse import DAILY_STORE, HISTORY, HISTORY_FILE_QUARANTINE, LOAD_LOG, MARTS, MONTHLY, OBSERVATIONS
 from tests.support import (
     Interrupted,
     assert_same_rows,
@@ -107,6 +109,19 @@ def test_merged_months_equal_a_full_rebuild(stores, warehouse):
     assert merge_monthly(table, history, daily, registry).isEmpty()
 
 
+def test_an_incremental_run_leaves_all_marts_as_a_rebuild_would(stores, warehouse):
+    history, daily, registry = stores
+    warehouse.table(HISTORY).replace(history_rows(history, registry))
+    build_marts(history, registry, warehouse)
+    import_daily_store(daily, warehouse)
+
+    assert all(run_incremental(registry, warehouse).values())
+    rebuilt = mart_models(unified(stack_stores(history, absent_from(history, daily)), registry))
+    for name, spec in MARTS.items():
+        assert_same_rows(warehouse.read(spec), rebuilt[name].to(warehouse.read(spec).schema))
+    assert not any(run_incremental(registry, warehouse).values())
+
+
 def test_revisions_merge_once_and_correct_the_features(spark, sample_dir, warehouse):
     history, archive, registry = read_tables(spark, sample_dir, "history_store", "api_records", "series_registry")
     plain, featured = warehouse.table(OBSERVATIONS), warehouse.table(HISTORY)

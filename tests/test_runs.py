@@ -97,6 +97,13 @@ def test_a_full_rebuild_can_be_started_again(spark, run, tmp_path, stop_before_p
     assert months(spark.read.parquet(str(tmp_path / "out/monthly"))) == HISTORY_MONTHS
 
 
+def test_without_a_data_folder_the_headline_series_are_modelled(run, warehouse):
+    assert run("full-rebuild --landing --warehouse --destination") == 0
+    assert months(warehouse.read(MONTHLY)) == [("Dolar", *figures) for _, *figures in HISTORY_MONTHS]
+    with pytest.raises(SystemExit, match="needs --data"):
+        run("extract-daily --landing")
+
+
 def test_a_failed_check_fails_both_runs_and_prevents_the_export(run, tmp_path, broken_fact):
     assert run("full-rebuild --data --landing --warehouse --destination") == 1
     assert not (tmp_path / "out").exists()

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from seriesmill.catalog import QUERIES
-from seriesmill.scratch import materialize, staged
+from seriesmill.concurrency import side_by_side
+from seriesmill.scratch import materialize, scratch_scope, staged
 from tests.support import physical_plan
 
 
@@ -83,3 +84,14 @@ def test_intermediate_rows_lie_in_the_shared_folder_and_staged_ones_go_afterward
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(file.is_relative_to(shared.removeprefix("file:")) and not file.exists() for file in files)
     assert kept.count() == 3
+
+
+def test_a_scope_removes_what_was_made_in_it_by_any_thread_and_nothing_else(spark):
+    def on_disk(rows) -> bool:
+        return any(Path(file.removeprefix("file://")).exists() for file in rows.inputFiles())
+
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        inside = side_by_side(spark, rows=lambda: materialize(spark.range(3)))["rows"]
+        assert on_disk(inside)
+    assert [on_disk(rows) for rows in (before, inside, materialize(spark.range(3)))] == [True, False, True]
