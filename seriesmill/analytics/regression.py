@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.calendar import month_label
 from seriesmill.operators.joins import stored_lookup
-from seriesmill.operators.monthly import monthly_changes, monthly_means, months_earlier
+from seriesmill.operators.monthly import monthly_changes, monthly_deviations, months_earlier
 from seriesmill.registry import CORE_SERIES, EXCHANGE_RATE, INFLATION, POLICY_RATE
 
 MIN_CASES = 24
@@ -19,20 +19,19 @@ _COLLINEAR = 1e-13
 
 def correlate_at_lags(observations: DataFrame, other: int = INFLATION, max_lag: int = 12) -> DataFrame:
     """Each series' monthly mean against that of `other` `lag_months` later; a positive lag means it leads."""
-    other_means = monthly_means(observations.where(F.col("series_code") == other))
-    other_means = stored_lookup(other_means.selectExpr("month_no as other_month", "mean_value as other_value"))
-    spread = F.stddev_pop("mean_value") * F.stddev_pop("other_value")
+    other_months = monthly_deviations(observations.where(F.col("series_code") == other))
+    other_months = stored_lookup(other_months.selectExpr("month_no as other_month", "deviation as other_deviation"))
+    spread = F.stddev_pop("deviation") * F.stddev_pop("other_deviation")
     return (
-        # Shuffled before the lags multiply the rows.
-        monthly_means(observations)
-        .repartition("series_code")
+        # The deviations leave each series in one task, so the rows that the lags add are not shuffled.
+        monthly_deviations(observations)
         .withColumn("lag_months", F.explode(F.lit(list(range(-max_lag, max_lag + 1)))))
         .withColumn("other_month", F.col("month_no") + F.col("lag_months"))
-        .join(other_means, "other_month")
+        .join(other_months, "other_month")
         .groupBy("series_code", "lag_months")
         .agg(
             F.count("*").alias("n_pairs"),
-            F.try_divide(F.covar_pop("mean_value", "other_value"), spread).alias("correlation"),
+            F.try_divide(F.covar_pop("deviation", "other_deviation"), spread).alias("correlation"),
         )
         .where(F.col("n_pairs") >= MIN_CASES)
     )
@@ -41,29 +40,28 @@ def correlate_at_lags(observations: DataFrame, other: int = INFLATION, max_lag:
 def forecast_autoregressive(observations: DataFrame, n_months: int = 12) -> DataFrame:
     """Fit each series' monthly mean on the previous month's and run that line forward from its last month."""
     models = (
-        monthly_means(observations)
-        .withColumn("previous", months_earlier("mean_value", 1))
-        .groupBy("series_code")
+        monthly_deviations(observations)
+        .withColumn("previous", months_earlier("deviation", 1))
+        .groupBy("series_code", "level")
         .agg(
             F.count("previous").alias("n_pairs"),
-            F.regr_intercept("mean_value", "previous").alias("intercept"),
-            F.regr_slope("mean_value", "previous").alias("slope"),
+            F.regr_intercept("deviation", "previous").alias("offset"),
+            F.regr_slope("deviation", "previous").alias("slope"),
             F.max("month_no").alias("last_month"),
-            F.max_by("mean_value", "month_no").alias("last_mean"),
+            F.max_by("deviation", "month_no").alias("last_deviation"),
         )
         .where((F.col("n_pairs") >= MIN_CASES) & F.isnotnull("slope"))
     )
-    forecast = F.aggregate(
-        F.sequence(F.lit(1), "horizon"), F.col("last_mean"), lambda mean, _: F.col("intercept") + F.col("slope") * mean
-    )
+    level, offset, slope = F.col("level"), F.col("offset"), F.col("slope")
+    deviation = F.aggregate(F.sequence(F.lit(1), "horizon"), "last_deviation", lambda last, _: offset + slope * last)
     return models.withColumn("horizon", F.explode(F.lit(list(range(1, n_months + 1))))).select(
         "series_code",
         "horizon",
         month_label(F.col("last_month") + F.col("horizon")).alias("year_month"),
         "n_pairs",
-        "intercept",
-        "slope",
-        forecast.alias("forecast_value"),
+        (offset + level * (1 - slope)).alias("intercept"),
+        slope,
+        (level + deviation).alias("forecast_value"),
     )
 
 

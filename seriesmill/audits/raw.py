@@ -69,17 +69,18 @@ def summarise_extractions(responses: DataFrame, registry: DataFrame) -> DataFram
     )
 
 
+def _with_bounds(windows: DataFrame) -> DataFrame:
+    """Two rows per window: the `day` before it with `sign` -1, and its last day with `sign` 1."""
+    bounds = F.stack(F.lit(2), F.col("window_start") - 1, F.lit(-1), "window_end", F.lit(1))
+    return windows.select("*", bounds.alias("day", "sign"))
+
+
 def _rows_up_to(history: DataFrame, days: DataFrame) -> DataFrame:
-    """For each series and `day`, the number of its history rows on or before it (`n_rows`) and on it."""
-    marks = days.select("series_code", "day", F.lit(0).alias("is_stored"), F.lit(True).alias("is_asked")).distinct()
-    stored = history.select("series_code", "ref_date", F.lit(1), F.lit(False))
-    in_order = Window.partitionBy("series_code").orderBy("day")
-    return (
-        marks.union(stored)
-        .withColumn("n_rows", F.sum("is_stored").over(in_order.rangeBetween(Window.unboundedPreceding, 0)))
-        .withColumn("n_on_day", F.sum("is_stored").over(in_order.rangeBetween(0, 0)))
-        .where("is_asked")
-    )
+    """For each series and `day`, the number of its history rows on or before it."""
+    asked = days.select("series_code", "day", F.lit(False).alias("is_stored")).distinct()
+    n_rows = F.count_if("is_stored").over(Window.partitionBy("series_code").orderBy("day"))
+    both = asked.union(history.select(*OBSERVATION_KEY, F.lit(True)))
+    return both.withColumn("n_rows", n_rows).where(~F.col("is_stored"))
 
 
 def range_coverage(responses: DataFrame, history: DataFrame) -> DataFrame:
@@ -103,13 +104,11 @@ def range_coverage(responses: DataFrame, history: DataFrame) -> DataFrame:
             F.count_if(is_inside & F.col("is_stored")).alias("n_confirmed"),
         )
     )
-    counts = _rows_up_to(history, asked.withColumn("day", F.explode(F.array("window_start", "window_end"))))
-    before = counts.selectExpr("series_code", "day as window_start", "n_rows - n_on_day as n_before")
-    through = counts.selectExpr("series_code", "day as window_end", "n_rows as n_through")
     return (
-        returned.join(before, ["series_code", "window_start"])
-        .join(through, ["series_code", "window_end"])
-        .withColumn("n_stored", F.greatest(F.col("n_through") - F.col("n_before"), F.lit(0)))
+        _with_bounds(returned)
+        .join(_rows_up_to(history, _with_bounds(asked)), ["series_code", "day"])
+        .groupBy(*returned.columns)
+        .agg(F.greatest(F.sum(F.col("sign") * F.col("n_rows")), F.lit(0)).alias("n_stored"))
         .withColumn("n_lost", F.col("n_stored") - F.col("n_confirmed"))
         .select("response_id", "series_code", "n_returned", "n_outside", "n_stored", "n_lost")
     )

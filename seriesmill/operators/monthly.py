@@ -65,6 +65,18 @@ def monthly_means(observations: DataFrame) -> DataFrame:
     )
 
 
+def monthly_deviations(observations: DataFrame) -> DataFrame:
+    """Each monthly mean as its series' `level` plus a `deviation` that was subtracted while still exact.
+
+    Small moves of a large series keep their digits that way. The level is the mean nearest to zero, so
+    no other series loses any.
+    """
+    level = F.min_by("scaled_mean", F.abs("scaled_mean")).over(Window.partitionBy("series_code"))
+    levelled = monthly_means(observations).withColumn("level", level)
+    deviation = unscaled(F.col("scaled_mean") - F.col("level")).alias("deviation")
+    return levelled.select("series_code", "month_no", unscaled(F.col("level")).alias("level"), deviation)
+
+
 def monthly_changes(observations: DataFrame) -> DataFrame:
     """Each mean minus that of the calendar month before, where both exist: `change` and exact `scaled_change`."""
     follows_directly = F.lag("month_no").over(in_month_order()) == F.col("month_no") - 1

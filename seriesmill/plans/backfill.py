@@ -1,5 +1,6 @@
 """Rebuild the history from the landed files, and preview or rehearse such a reload."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -63,6 +64,7 @@ def attempt_reload(table: Table, observations: DataFrame) -> DataFrame:
     try:
         audit = table.replace(with_year(observations))
     except ConstraintViolation as violation:
+        logging.getLogger(__name__).info(violation)
         audit = violation.audit
     return table.read().agg(
         F.lit(audit.n_rows).cast("bigint").alias("offered_rows"),

@@ -49,6 +49,7 @@ def run_daily(
 ) -> DailyRun:
     """Extract and load the responses of one run date, or of all, then rebuild the marts and check them.
 
+    The audit copy keeps a day's last answer, but the load takes all of them, as if it had run after each.
     The marts show the history, by default the warehouse's own, plus the daily rows that it lacks.
     """
     extraction = extract_daily(registry, responses, landing_root, run_date, hand_on=False)

@@ -11,7 +11,7 @@ from seriesmill.plans.daily_extraction import extract_daily
 from seriesmill.plans.history_extraction import extract_history
 from seriesmill.queries.workspace import TODAY, log, new_landing_root, new_warehouse, restore_landing
 from seriesmill.sources.fetch_windows import pending_windows, plan_windows
-from seriesmill.sources.landing import daily_files, file_records, history_files
+from seriesmill.sources.landing import daily_files, file_records, identify_files
 from seriesmill.sources.landing_folder import read_landing
 from seriesmill.sources.payloads import distinct_batches, flatten_payloads
 from seriesmill.sources.records import first_seen, is_valid, latest_observations, malformed_records, valid_records
@@ -19,6 +19,12 @@ from seriesmill.sources.tables import read_table, read_tables
 from seriesmill.warehouse import ARCHIVE_QUARANTINE, DAILY_LANDING
 
 
+def _landed_records(spark: SparkSession, root: str) -> DataFrame:
+    """All that an extraction wrote into an empty zone. No file there is stray, whatever code the registry gave it."""
+    files = identify_files(read_landing(spark, root), code_pattern=r"-?\d+")
+    return file_records(files, UNROUNDED).where(is_valid())
+
+
 def plan_fetch_windows(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each series' history cut into request windows of at most ten years."""
     return plan_windows(read_table(spark, data_dir, "series_registry"), today)
@@ -33,16 +39,14 @@ def history_extract(spark: SparkSession, data_dir: str, today: date = TODAY) ->
     """Land the history of every completely answered series and read the files back."""
     root = new_landing_root(spark)
     log.info(extract_history(*read_tables(spark, data_dir, "series_registry", "api_responses"), today, root))
-    records = file_records(history_files(read_landing(spark, root)), UNROUNDED)
-    return records.where(is_valid()).select("series_code", "ref_date", "obs_value")
+    return _landed_records(spark, root).select("series_code", "ref_date", "obs_value")
 
 
 def daily_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every day's audit copy and read the files back."""
     root = new_landing_root(spark)
     log.info(extract_daily(*read_tables(spark, data_dir, "series_registry", "api_responses"), root))
-    records = file_records(daily_files(read_landing(spark, root)), UNROUNDED)
-    return records.where(is_valid()).select("run_date", "series_code", "record_no", "ref_date", "obs_value")
+    return _landed_records(spark, root).select("run_date", "series_code", "record_no", "ref_date", "obs_value")
 
 
 def compact_daily_landing(spark: SparkSession, data_dir: str) -> DataFrame:

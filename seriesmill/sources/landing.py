@@ -19,9 +19,6 @@ from seriesmill.sources.records import explode_records, is_valid, type_records
 RAW_FOLDER = "raw"
 HISTORY_FOLDER = f"{RAW_FOLDER}/history"
 
-_HISTORY_FILE = rf"\A{HISTORY_FOLDER}/{CODE_PATTERN}\.json\z"
-_DAILY_FILE = rf"\A{RAW_FOLDER}/({ISO_DATE_PATTERN})/{CODE_PATTERN}\.json\z"
-
 
 def history_path(series_code: Column) -> Column:
     return F.concat(F.lit(f"{HISTORY_FOLDER}/"), series_code.cast("string"), F.lit(".json"))
@@ -32,12 +29,14 @@ def daily_path(run_date: Column, series_code: Column) -> Column:
     return F.concat_ws("/", F.lit(RAW_FOLDER), run_date.cast("string"), name)
 
 
-def identify_files(files: DataFrame) -> DataFrame:
+def identify_files(files: DataFrame, code_pattern: str = CODE_PATTERN) -> DataFrame:
     """Add what the path tells: `file_kind` ('history', 'daily' or 'stray'), `run_date` and `series_code`."""
-    path = F.col("file_path")
-    run_date = F.nullif(F.regexp_extract(path, _DAILY_FILE, 1), F.lit("")).try_cast("date")
-    kind = F.when(path.rlike(_HISTORY_FILE), "history").when(run_date.isNotNull(), "daily").otherwise("stray")
-    code = F.when(kind != "stray", F.regexp_extract(path, r"(\d+)\.json\z", 1).try_cast("bigint"))
+    path, name = F.col("file_path"), rf"/({code_pattern})\.json\z"
+    folder_date = F.regexp_extract(path, rf"\A{RAW_FOLDER}/({ISO_DATE_PATTERN}){name}", 1)
+    run_date = F.nullif(folder_date, F.lit("")).try_cast("date")
+    is_history = path.rlike(rf"\A{HISTORY_FOLDER}{name}")
+    kind = F.when(is_history, "history").when(run_date.isNotNull(), "daily").otherwise("stray")
+    code = F.when(kind != "stray", F.regexp_extract(path, name, 1).try_cast("bigint"))
     return derive_once(files, file_kind=kind, run_date=run_date, series_code=code)
 
 

@@ -24,6 +24,7 @@ def _registry() -> list[tuple]:
         (7, "Extremes", "monthly", "index", date(2016, 6, 29)),
         (8, "Ancient", "daily", "currency", date(1, 1, 1)),
         (9, "Distant", "monthly", "currency", date(9999, 12, 31)),
+        (-5, "Negative code", "daily", "index", date(2020, 1, 1)),
         (LONG_CODE, "Long code", "daily", "percent", date(2026, 1, 1)),
         *((code, f"Walk {code}", "monthly", "percent", date(2026, 1, 1)) for code in range(20, 28)),
     ]
@@ -121,6 +122,7 @@ def _responses() -> list[tuple]:
         (7, (TODAY, TODAY), 404, None),
         (1, (date(2022, 1, 1), date(2021, 1, 1)), 200, body(("01/06/2021", "1"))),
         (1, (None, TODAY), 200, body(("01/06/2021", "1"))),
+        (-5, whole, 200, body(("01/06/2021", "1"))),
         (88, whole, 200, body(("01/06/2021", "1"))),
     ]
     latest = [
@@ -130,6 +132,7 @@ def _responses() -> list[tuple]:
         (1, noon + timedelta(hours=1), 200, "[] trailing"),
         (11, noon, 200, body(("", ""))),
         (433, noon, 200, " [ ] "),
+        (-5, noon, 200, body(("30/06/2026", "1"))),
         (88, noon - timedelta(days=3), 200, body(("01/06/2026", "1"))),
         *((2, spring_forward + timedelta(seconds=s), None, None) for s in (-1800, 0, 0, 1800, 3600.000001, 3700, 9000)),
         *((3, datetime(2026, 6, 28, 23, 40) + timedelta(minutes=m), 503, "<html>") for m in (0, 50, 25, 200)),

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from seriesmill.analytics import forecast, nowcast
 from seriesmill.analytics.decomposition import best_segments
-from seriesmill.analytics.regression import regress_on_core_series
+from seriesmill.analytics.regression import correlate_at_lags, forecast_autoregressive, regress_on_core_series
 from seriesmill.analytics.sketches import busiest_series
 from seriesmill.queries import shared_sql, statistics
 from seriesmill.queries.workspace import history_of
 from seriesmill.sources.tables import read_tables
-from tests.support import arrow_table, assert_same_rows, frame, monthly_series, nth_month, run_sql, tuples
+from tests.support import arrow_table, assert_same_rows, exact, frame, monthly_series, nth_month, run_sql, tuples
 
 
 @pytest.fixture(params=["sample_dir", "edge_dir"])
@@ -141,6 +141,17 @@ def test_the_regression_needs_a_unique_solution(spark, policy):
     assert regress_on_core_series(frame(spark, "history_store", rows)).isEmpty()
 
 
+def test_small_moves_of_a_huge_series_fit_like_the_same_moves_near_zero(spark):
+    moves, inflation = np.random.default_rng(0).normal(size=(2, 60))
+    paths = {5: moves, 6: [str(10**11 + exact(move)) for move in moves], 433: inflation}
+    history = frame(spark, "history_store", [row for code in paths for row in monthly_series(code, 2020, paths[code])])
+    for result, figures in (
+        (correlate_at_lags(history), ["lag_months", "correlation"]),
+        (forecast_autoregressive(history), ["horizon", "slope"]),
+    ):
+        assert_same_rows(*(result.where(F.col("series_code") == code).select(*figures) for code in (5, 6)), 1e-12)
+
+
 def test_factors_are_the_leading_singular_vectors(spark, data_dir):
     months = range(2024 * 12, 2026 * 12)
     paths = [[changes.get(month) for month in months] for changes in exact_changes(data_dir).values()]
