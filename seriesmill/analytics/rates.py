@@ -1,11 +1,12 @@
-"""Interest, inflation and exchange rates: compounding them and restating money series with them."""
+"""Interest, inflation and exchange rates: compounding, restating money series and the effect of decisions."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.arithmetic import factor_as_percent, growth_factor, ratio
 from seriesmill.functions.calendar import month_label, month_number, year_of_month
-from seriesmill.operators.joins import join_as_of
+from seriesmill.operators.features import in_date_order
+from seriesmill.operators.joins import join_as_of, stored_lookup
 from seriesmill.operators.monthly import by_series_and_month, in_month_order
 from seriesmill.registry import CORE_SERIES, EXCHANGE_RATE, INFLATION, OBSERVATION_KEY, POLICY_RATE
 
@@ -74,3 +75,31 @@ def deflate(money: DataFrame, history: DataFrame, price_series: int = INFLATION)
     factor = F.coalesce("price_factor", F.lit(1.0))
     real_value = F.col("obs_value").cast("double") * factor
     return priced.select(*OBSERVATION_KEY, "obs_value", factor.alias("price_factor"), real_value.alias("real_value"))
+
+
+def moves_after_decisions(
+    observations: DataFrame, history: DataFrame, rate_series: int = POLICY_RATE, n_rows: int = 5
+) -> DataFrame:
+    """An event study: how each series moved over `n_rows` rows from the days on which a rate was quoted.
+
+    A day's `decision` is a 'hike', a 'cut' or a 'hold' against the quote before; the holds show what is
+    usual. A move starts from the series' value before that day.
+    """
+    is_rate = F.col("series_code") == rate_series
+    before = F.lag("obs_value").over(in_date_order())
+    step = F.col("obs_value") - before
+    decision = F.when(step > 0, "hike").when(step < 0, "cut").when(step == 0, "hold")
+    decisions = stored_lookup(history.where(is_rate).select("ref_date", decision.alias("decision")).dropna())
+    move = ratio(F.lead("obs_value", n_rows - 1).over(in_date_order()) - before, F.abs(before)) * 100
+    return (
+        observations.where(~is_rate)
+        .select(*OBSERVATION_KEY, move.alias("move_pct"))
+        .dropna()
+        .join(decisions, "ref_date")
+        .groupBy("series_code", "decision")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(F.col("move_pct") > 0).alias("n_rises"),
+            F.avg("move_pct").alias("mean_move_pct"),
+        )
+    )

@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.arithmetic import from_millionths, in_millionths
-from seriesmill.functions.calendar import is_weekday, month_number, weekdays_between
+from seriesmill.functions.calendar import is_weekday, month_number, month_start, weekdays_between
 from seriesmill.operators.features import in_date_order
+from seriesmill.operators.joins import stored_lookup
 from seriesmill.operators.rows import union_all
-from seriesmill.registry import OBSERVATION_KEY, registered
+from seriesmill.registry import OBSERVATION_KEY, registered, registered_as
 
 # A series is stale once its newest observation is older than this many days.
 DAILY_STALE_AFTER = 7
@@ -107,6 +108,38 @@ def holidays(daily_series: DataFrame) -> DataFrame:
     )
 
 
+def _days_due() -> Column:
+    """The dates between two consecutive ones on which a series of its `frequency` should have had a value."""
+    earlier, later = F.col("prev_date"), F.col("next_date")
+    days = F.transform(F.sequence(F.unix_date(earlier) + 1, F.unix_date(later) - 1), F.date_from_unix_date)
+    first_month, last_month = month_number(earlier) + 1, month_number(later) - 1
+    months = F.transform(F.sequence(first_month, last_month), month_start)
+    lacks_days = (F.col("frequency") == "daily") & (weekdays_between(earlier, later) > 0)
+    lacks_months = (F.col("frequency") == "monthly") & (first_month <= last_month)
+    return F.when(lacks_days, F.filter(days, is_weekday)).when(lacks_months, months)
+
+
+def windows_to_repair(observations: DataFrame, registry: DataFrame) -> DataFrame:
+    """The requests that would fill the holes inside each series. Unlike `gaps`, this knows the `holidays`.
+
+    A hole is cut where a decade begins, so that the source can answer every window at once.
+    """
+    daily_series = registered_as(observations, registry, frequency="daily")
+    closed = stored_lookup(holidays(daily_series).select("ref_date", F.lit("daily").alias("frequency")))
+    return (
+        registered(_consecutive_dates(observations), registry, "frequency")
+        .withColumn("ref_date", F.explode(_days_due()))
+        .join(closed, closed.columns, "left_anti")
+        .groupBy("series_code", "prev_date", F.floor(F.year("ref_date") / 10).alias("decade"))
+        .agg(
+            F.min("ref_date").alias("window_start"),
+            F.max("ref_date").alias("window_end"),
+            F.count("*").alias("n_missing"),
+        )
+        .drop("prev_date", "decade")
+    )
+
+
 def audit_frequencies(observations: DataFrame, registry: DataFrame) -> DataFrame:
     """Each registered series' declared frequency against the median spacing of its dates."""
     lower_median = F.expr("percentile_disc(0.5) within group (order by datediff(next_date, prev_date))")

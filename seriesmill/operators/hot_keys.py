@@ -9,8 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.operators.joins import broadcast_if_small
-from seriesmill.scratch import materialize
+from seriesmill.operators.joins import stored_lookup
 
 # A group counts as hot from about this many rows on.
 HOT_ROWS = 100_000
@@ -24,13 +23,16 @@ def per_group(source: DataFrame, prepare: Step, key: Sequence[str], reduce: Step
     """Reduce the rows that `prepare` makes of `source`: hot groups by `reduce_hot`, all others by `reduce`.
 
     The two must give the same result. Every row goes through exactly one of them, so the estimate of
-    the group sizes only decides a row's route. `prepare` has to work row by row.
+    the group sizes only decides a row's route. `prepare` has to work row by row and leave key columns as they are.
     """
     probe = prepare(source.sample(min(1.0, _PROBED_ROWS / HOT_ROWS), seed=0))
     hot_keys = probe.groupBy(*key).count().where(F.col("count") >= _PROBED_ROWS).drop("count")
     rows = prepare(source)
     if hot_keys.isEmpty():
         return reduce(rows.repartition(*key))
-    hot_keys = broadcast_if_small(materialize(hot_keys))
-    ordinary, hot = (rows.join(hot_keys, list(key), how) for how in ("left_anti", "left_semi"))
+    hot_keys = stored_lookup(hot_keys)
+    ordinary = rows.join(hot_keys, list(key), "left_anti")
+    # The part of the key that the source already has spares most rows from being prepared a second time.
+    known = [name for name in key if name in source.columns]
+    hot = prepare(source.join(hot_keys, known, "left_semi") if known else source).join(hot_keys, list(key), "left_semi")
     return reduce(ordinary.repartition(*key)).unionByName(reduce_hot(hot))

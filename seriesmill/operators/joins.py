@@ -14,9 +14,13 @@ from seriesmill.scratch import materialize
 MAX_BROADCAST_ROWS = 500_000
 
 
+def is_small(n_rows: int) -> bool:
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Count a narrow table and mark it for broadcast if it is small; a larger one is joined by a shuffle."""
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if is_small(lookup.count()) else lookup
 
 
 def stored_lookup(lookup: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame, period: str) -> DataFrame:
     by a broadcast of counted size, the popular ones are kept whole and the rest is skipped.
     """
     demand = sorted(wanted.dropna().groupBy(period).count().collect(), key=itemgetter("count"))
-    n_rare = sum(total <= MAX_BROADCAST_ROWS for total in accumulate(row["count"] for row in demand))
+    n_rare = sum(map(is_small, accumulate(row["count"] for row in demand)))
     periods = [row[period] for row in demand]
     is_rare, is_popular = _is_among(period, periods[:n_rare]), _is_among(period, periods[n_rare:])
     of_rare = rows.where(is_rare).join(F.broadcast(wanted.where(is_rare)), wanted.columns, "left_semi")

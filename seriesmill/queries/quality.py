@@ -69,6 +69,11 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.holidays(history_of(spark, data_dir, frequency="daily"))
 
 
+def repair_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date windows to request again because a series lacks values in them that no holiday explains."""
+    return series.windows_to_repair(*read_tables(spark, data_dir, "history_store", "series_registry"))
+
+
 def frequency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared against observed frequency; a wrong label turns the 30-day average into 30 months."""
     return series.audit_frequencies(*read_tables(spark, data_dir, "history_store", "series_registry"))

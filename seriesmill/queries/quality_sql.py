@@ -169,3 +169,16 @@ select ref_date, count(*) as n_running, count(daily.series_code) as n_observed
 from running left join daily using (series_code, ref_date)
 where isodow(ref_date) <= 5
 group by 1 having 2 * n_observed < n_running"""
+
+REPAIR_WINDOWS = f"""
+with between_rows as (
+    select series_code, frequency, prev_date, ref_date as next_date,
+        unnest(generate_series(prev_date + 1, ref_date - 1, interval 1 day))::date as day
+    from (
+        select *, lag(ref_date) over (partition by series_code order by ref_date) as prev_date
+        from history_store join series_registry using (series_code)))
+select series_code, min(day) as window_start, max(day) as window_end, count(*) as n_missing
+from between_rows
+where frequency = 'daily' and isodow(day) <= 5 and day not in (select ref_date from ({HOLIDAY_CALENDAR}))
+    or frequency = 'monthly' and dayofmonth(day) = 1 and last_day(day) < next_date
+group by series_code, prev_date, year(day) // 10"""

@@ -79,6 +79,11 @@ def rate_versus_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.real_interest(history_of(spark, data_dir))
 
 
+def rate_decision_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each daily series moved in the week after the policy rate was raised, cut or held."""
+    return rates.moves_after_decisions(history_of(spark, data_dir, frequency="daily"), history_of(spark, data_dir))
+
+
 def compounded_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates accumulated over the month, the year to date and the last twelve months."""
     return rates.compound(history_of(spark, data_dir, unit_kind="percent"))

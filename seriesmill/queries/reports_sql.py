@@ -185,3 +185,17 @@ asof join peaks p on l.series_code = p.series_code and l.ref_date >= p.ref_date
 asof left join peaks r on l.series_code = r.series_code and l.ref_date < r.ref_date
 where p.obs_value > 0 and l.obs_value < p.obs_value
 qualify row_number() over (partition by l.series_code order by drawdown_pct, l.ref_date) = 1"""
+
+RATE_DECISION_RESPONSE = """
+with steps as (
+    select series_code, ref_date, obs_value, lag(obs_value) over w as before, lead(obs_value, 4) over w as later
+    from history_store window w as (partition by series_code order by ref_date))
+select s.series_code,
+    case when p.obs_value > p.before then 'hike' when p.obs_value < p.before then 'cut' else 'hold' end as decision,
+    count(*) as n_days, count(*) filter (s.later > s.before) as n_rises,
+    avg(100 * (s.later::double - s.before::double) / abs(s.before::double)) as mean_move_pct
+from steps s
+join series_registry using (series_code)
+join steps p on p.series_code = 11 and p.ref_date = s.ref_date and p.before is not null
+where s.series_code <> 11 and frequency = 'daily' and s.before <> 0 and s.later is not null
+group by 1, 2"""

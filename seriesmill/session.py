@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself works in any session."""
+"""The Spark session that the command line uses. No result depends on these settings."""
 
 import os
 import sys

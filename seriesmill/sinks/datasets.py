@@ -15,9 +15,9 @@ def with_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ref_year", F.year("ref_date"))
 
 
-def clustered(rows: DataFrame, partition_by: str, order: Sequence[str]) -> DataFrame:
+def clustered(rows: DataFrame, partition_by: str, order: Sequence[str], rebalance: bool = True) -> DataFrame:
     """Arrange rows for well-sized, sorted files: small partitions share a task and a large one is split."""
-    return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *order)
+    return (rows.hint("rebalance", partition_by) if rebalance else rows).sortWithinPartitions(partition_by, *order)
 
 
 def replace_dataset(

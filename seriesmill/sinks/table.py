@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmill.filesystem import NewFolder, exists, list_names, publish_text, read_text
-from seriesmill.operators.joins import narrowed
+from seriesmill.operators.joins import broadcast_if_small, is_small, narrowed
 from seriesmill.operators.rows import first_per_key, no_rows
 from seriesmill.sinks.constraints import Audit, ConstraintViolation, count_repeated_keys, null_counters
 from seriesmill.sinks.datasets import clustered
@@ -154,7 +154,10 @@ class Table:
             partitions |= set(map(_partition_of, self._within(current.folders, self.partitions_of(obsolete))))
         stale = [folder for folder in current.folders if _partition_of(folder) in partitions]
         if stale:
-            written += self._write(self._scan(stale).join(displaced, list(self.spec.key), "left_anti"))[0]
+            keys = displaced.select(*self.spec.key)
+            others = self._scan(stale).join(broadcast_if_small(keys), keys.columns, "left_anti")
+            # Behind a broadcast the other rows are still in their files' arrangement and need no shuffle.
+            written += self._write(others, rebalance=not is_small(audit.n_rows))[0]
         self._swap(current, stale, written)
         return audit.n_rows
 
@@ -217,12 +220,12 @@ class Table:
         self._swap(current, [], written)
         return audit.n_rows
 
-    def _write(self, rows: DataFrame, check_key: bool = False) -> tuple[list[str], Audit]:
+    def _write(self, rows: DataFrame, check_key: bool = False, rebalance: bool = True) -> tuple[list[str], Audit]:
         """Write and audit the rows in a folder that no reader knows yet."""
         rows = self._conform(rows)
         partition_by = [self.spec.partition_by] if self.spec.partition_by else []
         if partition_by:
-            rows = clustered(rows, self.spec.partition_by, self.spec.key)
+            rows = clustered(rows, self.spec.partition_by, self.spec.key, rebalance)
         required = [field.name for field in self.schema if not field.nullable]
         counters = Observation()
         load = NewFolder(self.spark, self._data, "load=")

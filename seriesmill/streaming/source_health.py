@@ -39,8 +39,8 @@ OUTAGES = TableSpec(
 
 
 def _ledger_rows(responses: DataFrame) -> DataFrame:
-    judged, fetch_day = derive_once(responses, outcome=outcome()), F.col("fetched_at").cast("date").alias("fetch_day")
-    return judged.select("response_id", "series_code", "request_kind", "fetched_at", "attempt_no", "outcome", fetch_day)
+    rows, fetch_day = derive_once(responses, outcome=outcome()), F.col("fetched_at").cast("date").alias("fetch_day")
+    return rows.select("response_id", "series_code", "request_kind", "fetched_at", "attempt_no", "outcome", fetch_day)
 
 
 def _count_of(kind: str) -> Column:
