@@ -33,6 +33,7 @@ class TableSpec:
 
     With `enforce_key` the key of the written rows is checked too, at the price of one more shuffle.
     `dated_by` names a date column that follows from the key; inserts then look only at their own days.
+    The rows of a table that `is_sparse` are rare finds in a large input and are gathered into few files.
     """
 
     name: str
@@ -41,6 +42,7 @@ class TableSpec:
     partition_by: str | None = None
     enforce_key: bool = False
     dated_by: str | None = None
+    is_sparse: bool = False
 
 
 class InsertCounts(NamedTuple):
@@ -226,6 +228,8 @@ class Table:
         partition_by = [self.spec.partition_by] if self.spec.partition_by else []
         if partition_by:
             rows = clustered(rows, self.spec.partition_by, self.spec.key, rebalance)
+        elif self.spec.is_sparse:
+            rows = rows.hint("rebalance")
         required = [field.name for field in self.schema if not field.nullable]
         counters = Observation()
         load = NewFolder(self.spark, self._data, "load=")

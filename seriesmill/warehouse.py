@@ -82,9 +82,13 @@ SKIPPED_SERIES = TableSpec(
     "quarantine/skipped_series",
     "series_code bigint not null, n_unanswered_windows bigint not null, first_unanswered_start date not null",
     ["series_code"],
+    is_sparse=True,
 )
 HISTORY_RESPONSE_QUARANTINE = TableSpec(
-    "quarantine/history_responses", f"response_id bigint not null, {_PROBLEM}", ["response_id", "record_no"]
+    "quarantine/history_responses",
+    f"response_id bigint not null, {_PROBLEM}",
+    ["response_id", "record_no"],
+    is_sparse=True,
 )
 DAILY_RESPONSE_QUARANTINE = TableSpec(
     "quarantine/daily_responses",
@@ -93,7 +97,7 @@ DAILY_RESPONSE_QUARANTINE = TableSpec(
     partition_by="run_date",
 )
 HISTORY_FILE_QUARANTINE = TableSpec(
-    "quarantine/history_files", f"file_path string not null, {_PROBLEM}", ["file_path", "record_no"]
+    "quarantine/history_files", f"file_path string not null, {_PROBLEM}", ["file_path", "record_no"], is_sparse=True
 )
 DAILY_FILE_QUARANTINE = TableSpec(
     "quarantine/daily_files",
@@ -101,7 +105,9 @@ DAILY_FILE_QUARANTINE = TableSpec(
     ["file_path", "record_no"],
     partition_by="run_date",
 )
-ARCHIVE_QUARANTINE = TableSpec("quarantine/archive", f"fetch_id bigint not null, {_PROBLEM}", ["fetch_id", "record_no"])
+ARCHIVE_QUARANTINE = TableSpec(
+    "quarantine/archive", f"fetch_id bigint not null, {_PROBLEM}", ["fetch_id", "record_no"], is_sparse=True
+)
 
 
 @dataclass(frozen=True)

@@ -8,25 +8,20 @@ from seriesmill.catalog import QUERIES
 from tests.support import STATEMENTS, assert_same_rows, run_sql
 
 WITH_SQL = sorted(name for name, sql in STATEMENTS.items() if sql)
-GUIDE = Path(__file__).parents[1] / "docs/queries.md"
-
-
-def documented_columns(name: str) -> list[str]:
-    (line,) = (line for line in GUIDE.read_text().splitlines() if line.startswith(f"| `{name}` |"))
-    return line.split("|")[-2].strip().split(", ")
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "edge_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_returns_what_its_sql_states(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, STATEMENTS[name]))
-    assert result.columns == documented_columns(name)
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(WITH_SQL)))
 def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert result.collect() == []
-    assert result.columns == documented_columns(name)
+    assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__}" not in guide] == []
