@@ -193,3 +193,9 @@ def test_a_forecast_is_trained_once_and_scored_later(spark, sample_dir, warehous
     assert main(["train-forecast", *shared, "--from-month", "2025-01"]) == 0
     assert main(["score-forecast", *shared, "--from-month", "2026-01", "--output", str(tmp_path / "result")]) == 0
     assert not spark.read.parquet(str(tmp_path / "result")).where("actual_value is null").isEmpty()
+
+
+def test_an_existing_daily_store_is_imported_unchanged(spark, edge_dir, warehouse):
+    assert main(["import-daily", "--data", edge_dir, "--warehouse", warehouse.root]) == 0
+    original = read_table(spark, edge_dir, "daily_store")
+    assert_same_rows(warehouse.read(DAILY_STORE).select(*original.columns), original)

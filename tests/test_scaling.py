@@ -95,3 +95,11 @@ def test_a_scope_removes_what_was_made_in_it_by_any_thread_and_nothing_else(spar
         inside = side_by_side(spark, rows=lambda: materialize(spark.range(3)))["rows"]
         assert on_disk(inside)
     assert [on_disk(rows) for rows in (before, inside, materialize(spark.range(3)))] == [True, False, True]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        materialize(spark.range(1))

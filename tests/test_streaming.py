@@ -45,7 +45,8 @@ JOBS = [
 def deliver(inbox: Path, name: str, rows: pa.Table) -> None:
     folder = inbox / f"{name}.parquet"
     folder.mkdir(exist_ok=True)
-    pq.write_table(rows, folder / f"{len(os.listdir(folder))}.parquet")
+    pq.write_table(rows, inbox / "draft")
+    (inbox / "draft").rename(folder / f"{len(os.listdir(folder))}.parquet")
 
 
 def deliveries(data_dir: str, name: str) -> list[pa.Table]:
@@ -115,3 +116,19 @@ def test_files_are_ingested_from_the_landing_folder_oldest_first(spark, landing,
     ]
     problems = tuples(warehouse.read(DAILY_FILE_QUARANTINE), "series_code", "reason")
     assert problems == [(1, "missing_value"), (2, "unreadable_file")]
+
+
+def test_a_stream_with_an_interval_keeps_taking_files(spark, tmp_path, warehouse):
+    def timeout(number: int) -> pa.Table:
+        return arrow_table("api_responses", [(number, 1, "latest", None, None, datetime(2026, 6, 1), 1, None, None)])
+
+    deliver(tmp_path, "api_responses", timeout(1))
+    running = health.monitor_fetch_health(stream_table(spark, str(tmp_path), "api_responses"), warehouse, "1 second")
+    try:
+        running.processAllAvailable()
+        deliver(tmp_path, "api_responses", timeout(2))
+        running.processAllAvailable()
+        assert running.isActive
+    finally:
+        running.stop()
+    assert tuples(warehouse.read(health.HOURLY_HEALTH), "n_timeouts") == [(2,)]
