@@ -132,7 +132,7 @@ def _cases(means: DataFrame, last_day: date, horizon_days: int) -> DataFrame:
     moves = F.zip_with(past, F.slice("known", 3, _N_LAGS), lambda later, earlier: F.abs(later - earlier))
     states = (
         # Shuffled once, before the lags multiply the rows; the model later finds each series in one place.
-        _with_earlier_months(spread(means, "series_code"), _N_LAGS)
+        _with_earlier_months(spread(means, "series_code", means.count()), _N_LAGS)
         .where(F.forall(F.slice("known", 2, 4), F.isnotnull))
         .withColumn("days", days)
         .where(F.isnotnull("days"))

@@ -41,17 +41,25 @@ def _arrays_of_anything(framed: Column) -> Column:
     return F.zip_with(elements(framed), outlines, lambda array, outline: F.zip_with(array, outline, record))
 
 
-def parse_records(text: Column) -> Column:
-    """The records of a text that is exactly one JSON array, with both fields as text; otherwise null.
-
-    Bare NaN and Infinity are allowed. An element that is no object becomes a record without fields.
-    """
-    all_digits_kept = F.regexp_replace(text, _BARE_VALUE, f'"{VALUE_FIELD}":"$1"')
+def _only_array(text: Column) -> Column:
     # The mark is parsed as the second array only if the text holds one array and nothing after it.
-    framed = F.concat(F.lit("["), all_digits_kept, F.lit(f',[{{"{DATE_FIELD}":"{_END_MARK}"}}]]'))
+    framed = F.concat(F.lit("["), text, F.lit(f',[{{"{DATE_FIELD}":"{_END_MARK}"}}]]'))
 
     def unframe(arrays: Column) -> Column:
         mark = F.get(F.get(arrays, 1), 0)[DATE_FIELD]
         return F.when((F.array_size(arrays) == 2) & (mark == _END_MARK), F.get(arrays, 0))
 
     return bind(F.coalesce(_arrays_of_objects(framed), _arrays_of_anything(framed)), unframe)
+
+
+def is_readable(text: Column) -> Column:
+    """True if the text is exactly one JSON array. Bare NaN and Infinity are allowed."""
+    return _only_array(text).isNotNull()
+
+
+def parse_records(text: Column) -> Column:
+    """The records of a text that `is_readable`, with both fields as text and all their digits; otherwise null.
+
+    An element that is no object becomes a record without fields.
+    """
+    return _only_array(F.regexp_replace(text, _BARE_VALUE, f'"{VALUE_FIELD}":"$1"'))

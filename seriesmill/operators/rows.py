@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_COSTLY_ROWS_PER_TASK = 10_000
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins against it disappear."""
@@ -19,11 +21,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle by key over all cores, for rows that are small but costly: by size, Spark would merge them."""
+def spread(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Shuffle about `n_rows` small but costly rows by key over all cores; by their size, Spark would merge them."""
     spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, *key)
+    n_tasks = min(n_rows // _COSTLY_ROWS_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), key)
 
 
 def derive_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -38,9 +38,8 @@ def responses_of_run(responses: DataFrame, run_date: date | None) -> DataFrame:
     return latest_responses(responses)
 
 
-def _audit_copies(daily: DataFrame, registry: DataFrame) -> DataFrame:
-    """A file for each answer that counts, along with its valid `records` and its `invalid` ones."""
-    answers = spread(registered(last_good_responses(daily, DAILY_REQUEST), registry), "series_code")
+def _audit_copies(answers: DataFrame) -> DataFrame:
+    """A file for each answer, along with its valid `records` and its `invalid` ones."""
     copies = derive_once(answers, typed=typed(F.col("records"))).select(
         *DAILY_REQUEST,
         *RESPONSE_ORDER,
@@ -79,12 +78,15 @@ def extract_daily(
     """
     reports = Warehouse(registry.sparkSession, landing_root)
     daily = responses_of_run(responses, run_date)
-    run_dates = [run_date] if run_date else sorted(row[0] for row in daily.select("run_date").distinct().collect())
+    n_responses = dict(daily.groupBy("run_date").count().collect())
+    run_dates = [run_date] if run_date else sorted(n_responses)
+    answers = registered(last_good_responses(daily, DAILY_REQUEST), registry)
+    copies = _audit_copies(spread(answers, "series_code", sum(n_responses.values())))
 
     def store(spec: TableSpec, rows: DataFrame) -> int:
         return reports.table(spec).replace(rows, run_dates).n_rows
 
-    with landed(_audit_copies(daily, registry), landing_root) as delivered:
+    with landed(copies, landing_root) as delivered:
         counts = side_by_side(
             reports.spark,
             n_landed_files=delivered.count,

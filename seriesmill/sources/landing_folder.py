@@ -93,7 +93,7 @@ def _read_by_name(paths: DataFrame, root: str) -> DataFrame:
                     texts = list(pool.map(text_of, some["file_path"].to_pylist()))
                     yield some.append_column("content", pa.array(texts, pa.binary()))
 
-    files = spread(paths, "file_path").mapInArrow(read, "file_path string, content binary").dropna()
+    files = paths.mapInArrow(read, "file_path string, content binary").dropna()
     return files.select("file_path", F.col("content").cast("string").alias("file_text"))
 
 
@@ -103,9 +103,11 @@ def read_history(registry: DataFrame, root: str) -> DataFrame:
     Spark keeps the listing of a folder in one process. For more series than that can take, the names
     are derived from the registry and nothing is listed.
     """
-    if registry.count() <= MAX_LISTED_FILES:
+    n_series = registry.count()
+    if n_series <= MAX_LISTED_FILES:
         return read_landing(registry.sparkSession, root, [HISTORY_FOLDER]).drop("written_at")
-    return _read_by_name(registry.select(history_path(F.col("series_code")).alias("file_path")), root)
+    paths = registry.select(history_path(F.col("series_code")).alias("file_path"))
+    return _read_by_name(spread(paths, "file_path", n_series), root)
 
 
 def stream_landing(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:

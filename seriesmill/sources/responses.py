@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.json_records import parse_records
+from seriesmill.functions.json_records import is_readable, parse_records
 from seriesmill.operators.rows import derive_once, last_per_key
 
 RESPONSE_ORDER = ["fetched_at", "response_id"]
@@ -27,7 +27,7 @@ def outcome() -> Column:
     return (
         F.when(F.col("http_status").isNull(), "timeout")
         .when(F.col("http_status") != 200, "error")
-        .when(parse_records(F.col("body_text")).isNull(), "unreadable")
+        .when(~is_readable(F.col("body_text")), "unreadable")
         .otherwise("good")
     )
 

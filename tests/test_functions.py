@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.arithmetic import reported_mean, reported_percent_change
 from seriesmill.functions.calendar import add_years, day_of_week, weekdays_between
-from seriesmill.functions.json_records import parse_records
+from seriesmill.functions.json_records import is_readable, parse_records
 from seriesmill.functions.parsing import EXACT, UNROUNDED, parse_code, parse_iso_date, parse_source_date, parse_value
 from tests.support import body, frame
 
@@ -76,6 +76,7 @@ def python_records(text: str) -> list[dict] | None:
 
 
 def assert_parsed_like_python(spark, texts):
+    assert parsed(spark, is_readable, texts) == {text: python_records(text) is not None for text in texts}
     for text, actual in parsed(spark, parse_records, texts).items():
         expected = python_records(text)
         assert (actual is None) == (expected is None), text
