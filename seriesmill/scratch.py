@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -49,6 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_through(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the intermediate results that it stored on the way."""
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope():
+        return _write_through(compute(), folder)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are only needed inside the block; their files go afterwards."""
