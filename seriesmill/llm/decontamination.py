@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.llm.frames import document_key, keyed, store, store_numbered
+from seriesmill.llm.frames import document_key, keyed, store, store_numbered, store_result
 from seriesmill.llm.templates import SLOTS, template, with_words
 from seriesmill.operators.rows import derive_once
 
@@ -130,7 +130,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     )
     leaks = passages.where(is_enough & (F.col("consistency") >= rule.min_consistency))
     best = leaks.groupBy("doc", "item_id").agg(F.max(leak).alias("leak"))
-    return store(best.groupBy("doc").agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
+    return best.groupBy("doc").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -144,12 +144,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = L
     rows get the same result, and repeated items count once. Null ids are reported as they are. An empty
     corpus gives no rows and an empty benchmark no leaks. Other columns are ignored.
     """
-    found = docs.select(document_key()).join(_leaks(docs, benchmark, rule), "doc", "left")
-    leaks = F.col("leaks")
-    return found.select("doc.doc_id", leaks.isNotNull().alias("contaminated"), F.coalesce(leaks, F.array()).alias("leaks"))
+    leaks = store_result(docs.sparkSession, lambda: _leaks(docs, benchmark, rule))
+    found = docs.select(document_key()).join(leaks, "doc", "left")
+    contaminated = F.isnotnull("leaks").alias("contaminated")
+    return found.select("doc.doc_id", contaminated, F.coalesce("leaks", F.array()).alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` finds nothing."""
-    leaking = store(_leaks(docs, benchmark, rule).select("doc"))
+    leaking = store_result(docs.sparkSession, lambda: _leaks(docs, benchmark, rule).select("doc"))
     return keyed(docs).join(leaking, "doc", "left_anti").select("row.*")

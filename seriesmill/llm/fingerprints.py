@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm import batches
 from seriesmill.llm.frames import let, store
+from seriesmill.scratch import scratch_scope
 
 # The share of the lexicon in each subset: all of it, and then three subsets of each size from 1/2 to 1/512.
 SUBSET_SHARES = (1.0, *(0.5**halvings for halvings in range(1, 10) for _ in range(3)))
@@ -77,6 +78,7 @@ class Lexicon:
         return batches.map_texts(text, sign, "string")
 
 
+@scratch_scope()
 def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 9.0, max_terms: int = 25_000_000) -> Lexicon:
     """The terms of two or more rows whose inverse document frequency, ln(rows / rows with it), is within the band.
 

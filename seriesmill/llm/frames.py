@@ -1,11 +1,12 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.scratch import materialize
+from seriesmill.scratch import materialize_result
 
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -14,21 +15,31 @@ _STORE_SETTINGS = {
 }
 
 
+@contextmanager
+def _store_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _STORE_SETTINGS}
+    try:
+        for name, value in _STORE_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`store` what `compute` returns, and remove whatever it stored on the way."""
+    with _store_settings(spark):
+        return materialize_result(spark, compute)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder and read them back.
 
     They then outlive any executor. Spark also knows their size, so in a join it broadcasts them only if
     they are small, and otherwise is free to split a hot key.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STORE_SETTINGS}
-    try:
-        for name, value in _STORE_SETTINGS.items():
-            settings.set(name, value)
-        return materialize(rows)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
+    return store_result(rows.sparkSession, lambda: rows)
 
 
 def store_numbered(rows: DataFrame, name: str) -> DataFrame:

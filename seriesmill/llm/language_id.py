@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seriesmill.llm.batches import map_texts, whole_text
 from seriesmill.llm.frames import in_fold, store
 from seriesmill.llm.kneser_ney import count_grams, cross_entropies, estimate
+from seriesmill.scratch import scratch_scope
 
 # The ISO 639 code for an undetermined language.
 UNDETERMINED = "und"
@@ -94,6 +95,7 @@ class LanguageIdentifier:
         )
 
 
+@scratch_scope()
 def fit_language_identifier(
     labelled: DataFrame, order: int = 4, max_grams: int = 4_000_000, false_rejections: float = 0.01
 ) -> LanguageIdentifier:

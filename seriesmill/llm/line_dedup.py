@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm.edit_distance import bounded_edit_distance
-from seriesmill.llm.frames import document_key, largest_where, store, store_numbered
+from seriesmill.llm.frames import document_key, largest_where, store, store_numbered, store_result
 from seriesmill.llm.segment_join import SegmentJoin
 from seriesmill.operators.components import connected_components
 from seriesmill.operators.rows import union_all
@@ -12,14 +12,11 @@ from seriesmill.operators.rows import union_all
 
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines that are not blank, each with its `digest` and its `place` in the corpus."""
-    lines = docs.select(document_key(), "text").select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.trim(F.col("line")).rlike(r"\S")).select(
-        F.struct("doc", "line_no").alias("place"),
-        F.struct(F.xxhash64("line").alias("hash"), F.crc32("line").alias("crc"), F.length("line").alias("length")).alias(
-            "digest"
-        ),
-        "line",
-    )
+    texts = docs.select(document_key(), "text")
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    digest = F.struct(F.xxhash64("line").alias("hash"), F.crc32("line").alias("crc"), F.length("line").alias("length"))
+    filled = lines.where(F.col("line").rlike(r"\S"))
+    return filled.select(F.struct("doc", "line_no").alias("place"), digest.alias("digest"), "line")
 
 
 def _distinct_lines(docs: DataFrame, join: SegmentJoin, min_length: int) -> DataFrame:
@@ -58,8 +55,8 @@ def _links(docs: DataFrame, distinct: DataFrame, join: SegmentJoin) -> DataFrame
     return both.where(distance <= join.max_edits).select("a", "b")
 
 
-def _repeats(docs: DataFrame, join: SegmentJoin, min_length: int) -> DataFrame:
-    """The `place` of each line that is not the first of its class, and the place of the one that is `kept`."""
+def _removals(docs: DataFrame, join: SegmentJoin, min_length: int) -> DataFrame:
+    """For each `doc` with lines that are not the first of their class, the sorted list of those to be `removed`."""
     distinct = _distinct_lines(docs, join, min_length)
     components = connected_components(_links(docs, distinct, join))
     roots = components.select(F.col("component").alias("node"), "component").distinct()
@@ -69,7 +66,11 @@ def _repeats(docs: DataFrame, join: SegmentJoin, min_length: int) -> DataFrame:
     members = store(members.select(digest, "first", F.coalesce("component", "id").alias("class")))
     firsts = store(members.groupBy("class").agg(F.min("first").alias("kept")))
     classes = store(members.join(firsts, "class").select("digest", "kept"))
-    return _lines(docs).drop("line").join(classes, "digest").where(F.col("place") != F.col("kept"))
+    repeats = _lines(docs).drop("line").join(classes, "digest").where(F.col("place") != F.col("kept"))
+    removal = F.struct(
+        "place.line_no", F.col("kept.doc.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no")
+    )
+    return repeats.groupBy("place.doc").agg(F.sort_array(F.collect_set(removal)).alias("removed"))
 
 
 def _without(lines: Column, removed: Column) -> Column:
@@ -97,11 +98,7 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20,
     """
     if min_length <= 2 * max_edits:
         raise ValueError("min_length must be more than twice max_edits.")
-    removal = F.struct(
-        "place.line_no", F.col("kept.doc.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no")
-    )
-    repeats = _repeats(docs, SegmentJoin(max_edits, crowd), min_length)
-    removals = store(repeats.groupBy("place.doc").agg(F.sort_array(F.collect_set(removal)).alias("removed")))
+    removals = store_result(docs.sparkSession, lambda: _removals(docs, SegmentJoin(max_edits, crowd), min_length))
     lines, removed = F.split("text", "\n"), F.col("removed")
     remaining = F.when(removed.isNull(), F.col("text")).otherwise(F.array_join(_without(lines, removed), "\n"))
     return (

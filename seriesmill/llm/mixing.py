@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.llm.frames import document_key, keyed, store
+from seriesmill.llm.frames import document_key, keyed, store, store_result
 
 # Running totals over a source's blocks are taken within 2 ** _SHELF_BITS shelves first.
 _SHELF_BITS = 10
@@ -115,7 +115,9 @@ def _draws(docs: DataFrame, mixture: Mixture, n_tokens: Column | None) -> DataFr
     visits = units.join(_block_visits(units, mixture.seed), ["pool", "block"])
     lot = F.xxhash64(F.lit(mixture.seed), "epoch", "doc")
     middle = F.col("spent") + _tokens_before("tokens", ["pool", "block", "epoch"], lot, "doc") + F.col("tokens") / 2
-    return visits.withColumn("position", middle / F.col("budget")).where(F.col("position") < 1)
+    draws = visits.withColumn("position", middle / F.col("budget")).where(F.col("position") < 1)
+    row_tokens = (F.col("tokens") / F.col("n_rows")).cast("long").alias("n_tokens")
+    return draws.select("doc", "pool", row_tokens, "weight", "epoch", "position")
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture = Mixture(), n_tokens: Column | None = None) -> DataFrame:
@@ -130,13 +132,12 @@ def draw_mixture(docs: DataFrame, mixture: Mixture = Mixture(), n_tokens: Column
     Rows equal in id, text and source are drawn together. An empty table gives no rows. Other columns are
     ignored. Texts are not shuffled.
     """
-    draws = _draws(docs, mixture, n_tokens)
-    rows = docs.select(document_key(), F.struct("source").alias("pool")).join(store(draws), ["doc", "pool"])
-    size = (F.col("tokens") / F.col("n_rows")).cast("long").alias("n_tokens")
-    return rows.select("doc.doc_id", "pool.source", size, "weight", "epoch", "position")
+    draws = store_result(docs.sparkSession, lambda: _draws(docs, mixture, n_tokens))
+    rows = docs.select(document_key(), F.struct("source").alias("pool")).join(draws, ["doc", "pool"])
+    return rows.select("doc.doc_id", "pool.source", "n_tokens", "weight", "epoch", "position")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), n_tokens: Column | None = None) -> DataFrame:
     """The rows with all their columns, each as often as `draw_mixture` draws it."""
-    draws = store(_draws(docs, mixture, n_tokens).select("doc", "pool"))
+    draws = store_result(docs.sparkSession, lambda: _draws(docs, mixture, n_tokens).select("doc", "pool"))
     return keyed(docs).withColumn("pool", F.struct("row.source")).join(draws, ["doc", "pool"]).select("row.*")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm import hyperminhash
-from seriesmill.llm.frames import document_key, keyed, store, store_numbered
+from seriesmill.llm.frames import document_key, keyed, store, store_numbered, store_result
 from seriesmill.llm.prefix_filter import can_link, pairs_across_labels
 from seriesmill.operators.components import merge_labels
 
@@ -122,7 +122,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     columns are ignored.
     """
     doc_id, component_id = F.col("doc.doc_id"), F.col("first.doc_id")
-    return _grouped(docs, likeness).select(
+    return store_result(docs.sparkSession, lambda: _grouped(docs, likeness)).select(
         doc_id,
         F.col("size").alias("n_shingles"),
         component_id.alias("component_id"),
@@ -132,5 +132,5 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row, with all its columns, of each group that `find_near_duplicates` forms."""
-    firsts = store(_grouped(docs, likeness).where(F.col("doc") == F.col("first")).select("doc").distinct())
+    firsts = store_result(docs.sparkSession, lambda: _grouped(docs, likeness).select("first").toDF("doc").distinct())
     return keyed(docs).join(firsts, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")

@@ -24,6 +24,7 @@ from seriesmill.llm.batches import binary_rows, joined_rows, pieces, row_ranges
 from seriesmill.llm.frames import store_numbered
 from seriesmill.llm.token_coding import DOCUMENT, read_blocks, write_block
 from seriesmill.llm.tokenizing import TextEncoder
+from seriesmill.scratch import scratch_scope
 
 INDEX = "index.json"
 _BLOCK_TOKENS = 1 << 19
@@ -78,6 +79,7 @@ def _write_shards(ordered: DataFrame, folder: str, rank_of_id: np.ndarray, dtype
     return shards.toArrow().sort_by("file").to_pylist()
 
 
+@scratch_scope()
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 25
 ) -> None:
@@ -102,7 +104,8 @@ def write_token_files(
     id_of_rank = np.argsort(-counts, kind="stable")
 
     n_tokens = int(counts.sum())
-    n_shards = 1 + max(n_tokens // shard_tokens, min(n_tokens // _BLOCK_TOKENS, spark.sparkContext.defaultParallelism - 1))
+    n_busy_cores = min(n_tokens // _BLOCK_TOKENS, spark.sparkContext.defaultParallelism)
+    n_shards = max(1 + n_tokens // shard_tokens, n_busy_cores)
     order = [F.asc_nulls_last("doc_id"), F.asc("checksum"), F.asc("row_no")]
     ordered = encoded.withColumn("checksum", F.xxhash64("ids")).repartitionByRange(n_shards, *order)
     ordered = ordered.sortWithinPartitions(*order).select("doc_id", "ids")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from seriesmill.llm import batches
 from seriesmill.llm.frames import in_fold, store
 from seriesmill.llm.segments import maximal_segments
+from seriesmill.scratch import scratch_scope
 
 # A token without a score of its own takes that of its first characters, which covers inflected forms.
 _STEM_LENGTH = 5
@@ -152,16 +153,35 @@ def _estimate(counts: DataFrame, prior: float, max_features: int) -> ToxicityMod
     return ToxicityModel(counts.sparkSession.sparkContext.broadcast((features, scores)), harmless)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float = 1.0, max_features: int = 5_000_000) -> ToxicityModel:
-    """Learn from the whole text of every document to which `labels` (`doc_id`, `toxic`) gives a 0 or a 1.
+def _verdicts(labels: DataFrame, max_examples: int) -> DataFrame:
+    """One label for each of at most `max_examples` ids, which are drawn by their hash if there are more."""
+    labelled = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
+    verdicts = store(labelled.agg(F.max("toxic").cast("long").alias("toxic")))
+    share = 1.0
+    while (n_verdicts := verdicts.count()) > max_examples:
+        share *= 0.99 * max_examples / n_verdicts
+        verdicts = verdicts.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 1) < share * 2**63)
+    return verdicts
+
+
+@scratch_scope()
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    prior: float = 1.0,
+    max_examples: int = 5_000_000,
+    max_features: int = 5_000_000,
+) -> ToxicityModel:
+    """Learn from the whole texts of up to `max_examples` ids to which `labels` (`doc_id`, `toxic`) gives a 0 or a 1.
 
     Null labels and ids are skipped, and of conflicting labels toxic counts. Repeated documents count again.
     Without toxic examples no token is toxic. The curve is fitted on a quarter of the texts, under scores
-    learned from the others; the final scores are learned from all. Only the scores are broadcast, after
-    they are counted; more than `max_features` are refused.
+    learned from the others; the final scores are learned from all.
+
+    The bound lets the labels be broadcast, so no text is shuffled. The scores are counted before they are
+    broadcast, and more than `max_features` are refused.
     """
-    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
-    examples = docs.select("doc_id", "text").join(store(verdicts), "doc_id")
+    examples = docs.select("doc_id", "text").join(F.broadcast(_verdicts(labels, max_examples)), "doc_id")
     calibrates = in_fold(F.col("text"), _CALIBRATION_FOLDS).alias("calibrates")
     examples = examples.select(batches.whole_text().alias("text"), "toxic", calibrates)
     counts = _count_features(examples)

@@ -9,11 +9,11 @@ from tests.support import physical_plan
 @pytest.fixture
 def without_python(monkeypatch):
     """Fail if an intermediate result, or a frame passed to the fixture, needs Python in its tasks."""
-    materialize = frames.materialize
+    materialize = frames.materialize_result
 
     def checked(rows):
         assert not re.search(r"^\(\d+\) \w*(Python|Pandas|Arrow)", physical_plan(rows), re.MULTILINE)
         return rows
 
-    monkeypatch.setattr(frames, "materialize", lambda rows: materialize(checked(rows)))
+    monkeypatch.setattr(frames, "materialize_result", lambda spark, rows: materialize(spark, lambda: checked(rows())))
     return checked
