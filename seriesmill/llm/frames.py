@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.scratch import materialize_result
 
+_MAX_BITMAP_WORDS = 1 << 23
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once rows are stored, nothing reads the shuffles that made them, so executors get their disk back.
@@ -57,6 +58,20 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Join stored rows that name some of the documents by `doc` to their `text`.
+
+    A bitmap of bounded size turns most other documents away before the shuffle. The fuller it is, the more
+    of them it lets through to the exact join.
+    """
+    lot = F.xxhash64("doc")
+    word = F.pmod(F.shiftright(lot, 6), F.lit(min(wanted.count() // 2 + 1, _MAX_BITMAP_WORDS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), lot.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return docs.select(document_key(), "text").join(bitmap, is_set, "left_semi").join(wanted, "doc")
+
+
 def in_fold(text: Column, n_folds: int) -> Column:
     """True for one text in `n_folds`. Copies of a text fall on the same side."""
     return F.pmod(F.xxhash64(text), F.lit(n_folds)) == 0

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm.edit_distance import bounded_edit_distance
-from seriesmill.llm.frames import document_key, largest_where, store, store_numbered, store_result
+from seriesmill.llm.frames import document_key, largest_where, store, store_numbered, store_result, with_texts
 from seriesmill.llm.segment_join import SegmentJoin
 from seriesmill.operators.components import connected_components
 from seriesmill.operators.rows import union_all
@@ -34,7 +34,7 @@ def _texts(docs: DataFrame, distinct: DataFrame, ids: DataFrame) -> DataFrame:
     """Fetch the wanted lines from the documents in which they first occur."""
     wanted = distinct.join(ids.distinct(), "id", "left_semi").groupBy("first.doc")
     wanted = store(wanted.agg(F.collect_list(F.struct("id", "first.line_no")).alias("wanted")))
-    sources = docs.select(document_key(), "text").join(wanted, "doc")
+    sources = with_texts(wanted, docs)
     lines = sources.select("wanted", F.split("text", "\n").alias("lines")).select("lines", F.inline("wanted"))
     return store(lines.select("id", F.get("lines", "line_no").alias("text")).distinct())
 
