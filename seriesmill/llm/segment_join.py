@@ -63,7 +63,7 @@ class SegmentJoin:
 
     def buckets(self, text: Column, length: Column) -> Column:
         """The bucket of each probe of a string that is longer than twice `max_edits`."""
-        return F.transform(F.lit(list(range(len(self.probes)))), lambda number: self._bucket(text, length, number))
+        return F.array(*(self._bucket(text, length, F.lit(number)) for number in range(len(self.probes))))
 
     def entries(self, strings: DataFrame) -> DataFrame:
         """One row for each probe of strings with an `id` and their `buckets`; its own segments are `indexed`."""
