@@ -7,7 +7,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seriesmill.llm.frames import largest_where, let
+from seriesmill.functions.arrays import bind
+from seriesmill.llm.frames import largest_where
 
 # The band and the carry of one addition must fit a signed 64-bit integer.
 MAX_EDITS = 30
@@ -15,7 +16,7 @@ MAX_EDITS = 30
 
 def shared_length(a: Column, b: Column, end: Callable[[Column, Column], Column], limit: Column) -> Column:
     """How many characters, `limit` at most, two strings share at the `end` that `F.left` or `F.right` cuts."""
-    return let(limit, lambda most: largest_where(most, lambda n: end(a, n) == end(b, n)))
+    return bind(limit, lambda most: largest_where(most, lambda n: end(a, n) == end(b, n)))
 
 
 def _any_of(*masks: Column) -> Column:
@@ -56,7 +57,7 @@ def _banded_distance(a: Column, b: Column, max_edits: int) -> Column:
 
         bits = range(2 * max_edits + 1)
         equal = (F.when(F.get(a, j + (k - max_edits)) == F.get(b, j), 1 << k).otherwise(0) for k in bits)
-        swept = let(let(reduce(add, equal), free_diagonals), next_column)
+        swept = bind(bind(reduce(add, equal), free_diagonals), next_column)
         return F.when(state["edits"] > max_edits, state).otherwise(swept)
 
     first = column(F.lit(band - above_matrix), F.lit(above_matrix), F.abs(surplus))
@@ -79,11 +80,11 @@ def bounded_edit_distance(a: Column, b: Column, max_edits: int) -> Column:
 
     def between(head: Column, tail: Column) -> Column:
         cores = F.array(*(F.substring(text, head + 1, F.length(text) - head - tail) for text in (a, b)))
-        return let(F.transform(cores, _characters), lambda both: _banded_distance(both[0], both[1], max_edits))
+        return bind(F.transform(cores, _characters), lambda both: _banded_distance(both[0], both[1], max_edits))
 
     def after(head: Column) -> Column:
-        return let(shared_length(a, b, F.right, shorter - head), lambda tail: between(head, tail))
+        return bind(shared_length(a, b, F.right, shorter - head), lambda tail: between(head, tail))
 
     surplus = F.abs(F.length(a) - F.length(b))
-    distance = let(shared_length(a, b, F.left, shorter), after)
+    distance = bind(shared_length(a, b, F.left, shorter), after)
     return F.when(surplus > max_edits, max_edits + 1).when(surplus <= max_edits, distance)

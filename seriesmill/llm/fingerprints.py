@@ -18,8 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.functions.arrays import bind
 from seriesmill.llm import batches
-from seriesmill.llm.frames import let, store
+from seriesmill.llm.frames import store
 from seriesmill.scratch import scratch_scope
 
 # The share of the lexicon in each subset: all of it, and then three subsets of each size from 1/2 to 1/512.
@@ -109,5 +110,5 @@ def fingerprint_likeness(a: Column, b: Column) -> Column:
     agreement = F.zip_with(
         F.split(a, _SEPARATOR), F.split(b, _SEPARATOR), lambda x, y: F.when((x != "") | (y != ""), x == y)
     )
-    share = let(F.array_compact(agreement), lambda votes: F.try_divide(F.size(F.array_remove(votes, False)), F.size(votes)))
+    share = bind(F.array_compact(agreement), lambda votes: F.try_divide(F.size(F.array_remove(votes, False)), F.size(votes)))
     return F.when(a == b, 1.0).otherwise(share)

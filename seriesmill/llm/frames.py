@@ -77,11 +77,6 @@ def in_fold(text: Column, n_folds: int) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(n_folds)) == 0
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it. Inside a lambda Spark would repeat the work."""
-    return F.transform(F.array(value), body)[0]
-
-
 def powers_of_two(limit: Column) -> Column:
     """The powers of two up to `limit`, largest first; 1 is always among them."""
     exponents = F.sequence(F.length(F.bin(limit)) - 1, F.lit(0))

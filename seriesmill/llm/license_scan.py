@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.llm.frames import let, store, store_numbered
+from seriesmill.functions.arrays import bind
+from seriesmill.llm.frames import store, store_numbered
 from seriesmill.llm.license_templates import common_templates
 from seriesmill.operators.joins import stored_lookup
 
@@ -34,9 +35,9 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 
     def among(sentences: Column) -> Column:
         cues = F.array_compact(F.transform(sentences, lambda sentence, place: F.when(sentence.rlike(_CUE), place)))
-        return let(cues, lambda places: around(sentences, places))
+        return bind(cues, lambda places: around(sentences, places))
 
-    notices = F.when(text.rlike(_CUE), let(F.split(text, _SENTENCE_END), among)).otherwise(F.array())
+    notices = F.when(text.rlike(_CUE), bind(F.split(text, _SENTENCE_END), among)).otherwise(F.array())
     return F.array_distinct(F.array_compact(F.array_append(notices, F.when(is_license_file, text))))
 
 
@@ -48,7 +49,7 @@ def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
         pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    terms = let(F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(\.\d+)?"), 0), with_pairs)
+    terms = bind(F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(\.\d+)?"), 0), with_pairs)
     counts = texts.select(key, F.explode(terms).alias("term")).groupBy(key, "term").count()
     return counts.select(key, "term", (1 + F.log("count")).alias("tf"))
 

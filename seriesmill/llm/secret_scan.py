@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.llm.frames import document_key, let, powers_of_two, store
+from seriesmill.functions.arrays import bind
+from seriesmill.llm.frames import document_key, powers_of_two, store
 from seriesmill.llm.trigram_index import ANYTHING, build_index, search, trigram_query
 
 
@@ -61,7 +62,7 @@ def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
         found = F.struct(*(value.alias(name) for name, value in fields.items()))
         return F.when(F.length(secret) >= rule.min_length, found)
 
-    return F.array_compact(F.zip_with(secrets, let(steps, _running_totals), span))
+    return F.array_compact(F.zip_with(secrets, bind(steps, _running_totals), span))
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:
