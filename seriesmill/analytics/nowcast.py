@@ -1,8 +1,9 @@
 """Estimate monthly indicators before they are published, using only what had been fetched on each day.
 
 The archive is replayed as a timeline of knowledge, revisions included. A month is estimated on every day
-from its start, or from the publication of the month before, until it is published itself. The estimate
-is the previous month's value plus a change predicted by a Bayesian ridge regression per series from
+from its start until it is published, however late that is, or until the archive ends. The estimate is
+the last value known from the 13 months before it plus a change. A Bayesian ridge regression per series
+predicts that change from
 
 - the series' own past: its usual change in that month of the year and its distance from its recent level;
 - the daily series: how the month so far compares with the month before in the exchange rate, the policy
@@ -32,14 +33,16 @@ from seriesmill.registry import EXCHANGE_RATE, OBSERVATION_KEY, POLICY_RATE, reg
 from seriesmill.scratch import materialize
 from seriesmill.sources.records import FETCH_ORDER, valid_records
 
-# A month still unpublished this many days after its start counts as discontinued.
-HORIZON_DAYS = 120
+# Estimates are flagged as overdue from this many days after their month began.
+OVERDUE_AFTER_DAYS = 120
 COVERAGE = 0.8
 
 _SIGNALS = ["exchange_signal", "policy_signal", "market_signal"]
 # The columns of a case that its estimate keeps.
-_CARRIED = ["series_code", "month_no", "day", "anchor", "step", "previous_value"]
+_CARRIED = ["series_code", "month_no", "day", "anchor", "step", "previous_value", "months_ahead", "has_enough_past"]
 _N_LAGS = 13
+# The model learns only from months of which this many predecessors in a row were known.
+_ENOUGH_PAST = 4
 # Changes count for at most this many typical changes, so that a spike cannot take over a model.
 _MAX_STEPS = 5.0
 # A daily series that moved by this share against the month before gives a signal of tanh(1).
@@ -120,11 +123,11 @@ def _daily_signals(means: DataFrame, last_day: date) -> DataFrame:
     )
 
 
-def _cases(means: DataFrame, last_day: date, horizon_days: int) -> DataFrame:
+def _cases(means: DataFrame, last_day: date) -> DataFrame:
     """A row with an `outcome` on the day of each first release, and one without for each day to estimate."""
     month = _as_learnt("series_code", "month_no")
     published, start = F.col("known")[0], month_start(F.col("month_no"))
-    open_until = F.least(F.lead("day").over(month) - 1, start + horizon_days, F.lit(last_day))
+    open_until = F.least(F.lead("day").over(month) - 1, F.lit(last_day))
     days = F.when(published.isNull(), _days(F.greatest("day", start), open_until)).when(
         F.lag(published).over(month).isNull(), F.array("day")
     )
@@ -133,25 +136,32 @@ def _cases(means: DataFrame, last_day: date, horizon_days: int) -> DataFrame:
     states = (
         # Shuffled once, before the lags multiply the rows; the model later finds each series in one place.
         _with_earlier_months(spread(means, "series_code", means.count()), _N_LAGS)
-        .where(F.forall(F.slice("known", 2, 4), F.isnotnull))
-        .withColumn("days", days)
-        .where(F.isnotnull("days"))
+        .withColumns({"days": days, "has_enough_past": F.forall(F.slice("known", 2, _ENOUGH_PAST), F.isnotnull)})
+        .where(F.isnotnull("days") & (published.isNull() | F.col("has_enough_past")))
     )
     step = F.coalesce(array_median(F.filter(moves, lambda size: size > 0)), F.lit(0.0))
-    states = derive_once(states, step=step, recent=array_median(F.slice("known", 2, 3)))
+    states = derive_once(
+        states,
+        step=step,
+        recent=array_median(F.slice(F.array_compact(past), 1, 3)),
+        previous_value=F.get(F.array_compact(past), 0),
+        months_ahead=F.array_position(F.transform(past, F.isnotnull), True).cast("int"),
+    )
 
     def in_steps(difference: Column) -> Column:
         return clipped(F.coalesce(F.try_divide(difference, "step"), F.lit(0.0)), _MAX_STEPS)
 
     # The previous value is the starting point, unless it is a spike.
-    anchor = F.col("recent") + clipped(F.col("known")[1] - F.col("recent"), F.col("step") * _MAX_STEPS)
+    anchor = F.col("recent") + clipped(F.col("previous_value") - F.col("recent"), F.col("step") * _MAX_STEPS)
     featured = states.select(
         "series_code",
         "month_no",
         "days",
         "step",
         anchor.alias("anchor"),
-        F.col("known")[1].alias("previous_value"),
+        "previous_value",
+        "months_ahead",
+        "has_enough_past",
         in_steps(array_median(F.array_compact(past)) - anchor).alias("reversion"),
         F.when(published.isNotNull(), in_steps(published - anchor)).alias("outcome"),
     )
@@ -174,7 +184,7 @@ def _features(cases: pa.Table, lessons: pa.Table, n_lessons: np.ndarray) -> np.n
 def _predict_changes(cases: pa.Table) -> pa.Table:
     """For one series, the `change` to expect on each open day and its `spread`, both in steps.
 
-    A series has one lesson per published month and a few months open on any day.
+    A series has one lesson per published month and at most one case per month and day.
     """
     is_open = cases["outcome"].is_null()
     days = cases.filter(is_open)
@@ -200,16 +210,17 @@ def _predict_changes(cases: pa.Table) -> pa.Table:
     return pa.table({name: days[name] for name in _CARRIED} | predictions)
 
 
-def _estimates(means: DataFrame, last_day: date, coverage: float, horizon_days: int) -> DataFrame:
+def _estimates(means: DataFrame, last_day: date, coverage: float) -> DataFrame:
     signals = stored_lookup(_daily_signals(means.where(F.col("frequency") == "daily"), last_day))
     cases = (
-        _cases(means.where(F.col("frequency") == "monthly"), last_day, horizon_days)
+        _cases(means.where(F.col("frequency") == "monthly"), last_day)
         .join(signals, ["month_no", "day"], "left")
         .fillna(0.0, _SIGNALS)
     )
     schema = f"{cases.select(*_CARRIED).schema.toDDL()}, change double, spread double, n_training_months bigint"
     estimate = F.col("anchor") + F.col("step") * F.col("change")
-    margin = F.col("step") * F.col("spread") * NormalDist().inv_cdf((1 + coverage) / 2)
+    scale = F.nullif("step", F.lit(0.0)) * F.sqrt("months_ahead")
+    margin = scale * F.col("spread") * NormalDist().inv_cdf((1 + coverage) / 2)
     return (
         cases.groupBy("series_code")
         .applyInArrow(_predict_changes, schema)
@@ -222,7 +233,10 @@ def _estimates(means: DataFrame, last_day: date, coverage: float, horizon_days:
             (estimate - margin).alias("lower_bound"),
             (estimate + margin).alias("upper_bound"),
             "previous_value",
+            "months_ahead",
             "n_training_months",
+            "has_enough_past",
+            (F.col("day") > month_start(F.col("month_no")) + OVERDUE_AFTER_DAYS).alias("is_overdue"),
         )
     )
 
@@ -233,30 +247,42 @@ def _replay(archive: DataFrame, registry: DataFrame) -> tuple[DataFrame, date]:
     return materialize(registered(known_monthly_means(archive), registry, "frequency")), last_day or date(1970, 1, 1)
 
 
-def nowcast(
-    archive: DataFrame, registry: DataFrame, coverage: float = COVERAGE, horizon_days: int = HORIZON_DAYS
-) -> DataFrame:
+def nowcast(archive: DataFrame, registry: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Per monthly series, unpublished month and day: an estimate and a band meant to hold it with `coverage`.
 
-    A month is estimated once the four months before it are known.
+    `previous_value` lies `months_ahead` back, and the band widens with that distance. It is null for a series
+    that has not moved within a year. `has_enough_past` tells whether the four months before were all known.
     """
-    return _estimates(*_replay(archive, registry), coverage, horizon_days).drop("month_no")
+    return _estimates(*_replay(archive, registry), coverage).drop("month_no")
 
 
 def backtest(archive: DataFrame, registry: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """Per series, how the last nowcast of each month fared against its first release and against no change."""
+    """Per series, how all nowcasts fared against their month's first release and against no change.
+
+    The `final_` figures are those of each month's last nowcast alone.
+    """
     means, last_day = _replay(archive, registry)
     month = ["series_code", "month_no"]
-    releases = means.groupBy(*month).agg(F.min_by("mean", "day").alias("released"))
-    estimates = _estimates(means, last_day, coverage, HORIZON_DAYS).drop("year_month")
-    final = last_per_key(estimates, month, ["as_of_date"])
+    releases = means.groupBy(*month).agg(F.min_by("mean", "day").alias("released"), F.min("day").alias("released_on"))
+    is_inside = F.col("released").between(F.col("lower_bound"), F.col("upper_bound"))
+
+    def figures(prefix: str, counts: Column) -> list[Column]:
+        return [
+            F.avg(F.when(counts, F.abs(F.col("estimate") - F.col("released")))).alias(f"{prefix}nowcast_error"),
+            F.avg(F.when(counts, F.abs(F.col("previous_value") - F.col("released")))).alias(f"{prefix}naive_error"),
+            F.count_if(counts & is_inside.isNotNull()).alias(f"{prefix}n_bands"),
+            F.count_if(counts & is_inside).alias(f"{prefix}n_inside_band"),
+        ]
+
+    is_final = F.col("as_of_date") == F.col("released_on") - 1
     return (
-        final.join(releases, month)
+        _estimates(means, last_day, coverage)
+        .join(releases, month)
         .groupBy("series_code")
         .agg(
-            F.count("*").alias("n_months"),
-            F.avg(F.abs(F.col("estimate") - F.col("released"))).alias("nowcast_error"),
-            F.avg(F.abs(F.col("previous_value") - F.col("released"))).alias("naive_error"),
-            F.count_if(F.col("released").between(F.col("lower_bound"), F.col("upper_bound"))).alias("n_inside_band"),
+            F.count_if(is_final).alias("n_months"),
+            F.count("*").alias("n_nowcasts"),
+            *figures("", F.lit(True)),
+            *figures("final_", is_final),
         )
     )

@@ -53,7 +53,7 @@ def autoregressive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.forecast_autoregressive(history_of(spark, data_dir))
 
 
-def core_series_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every series responds to moves in the exchange rate, the policy rate and inflation."""
     return regression.regress_on_core_series(history_of(spark, data_dir))
 

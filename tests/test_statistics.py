@@ -128,7 +128,7 @@ def test_the_regression_matches_least_squares(spark, data_dir):
             fit, (residual,), *_ = np.linalg.lstsq(design, outcome)
             r_squared = 1 - residual / (outcome.var() * len(months)) if len(set(outcome)) > 1 else None
             expected.append((code, len(months), *fit, r_squared))
-    assert_rows(statistics.core_series_regression(spark, data_dir), expected)
+    assert_rows(statistics.core_driver_regression(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
@@ -290,11 +290,35 @@ def test_the_nowcast_learns_from_a_daily_series_and_follows_revisions(spark):
     registry = frame(spark, "series_registry", series)
 
     (accuracy,) = nowcast.backtest(archive, registry).collect()
-    assert accuracy.nowcast_error < 0.7 * accuracy.naive_error
-    assert accuracy.n_inside_band >= 0.75 * accuracy.n_months
+    assert accuracy.final_nowcast_error < 0.7 * accuracy.final_naive_error
+    assert accuracy.final_n_inside_band >= 0.75 * accuracy.n_months
+    assert accuracy.nowcast_error < accuracy.naive_error
+    assert accuracy.n_inside_band >= 0.75 * accuracy.n_bands
     estimates = nowcast.nowcast(archive, registry).where("year_month = '2019-12'").collect()
     december = {row.as_of_date.day: row for row in estimates}
-    assert sorted(december) == list(range(11, 26))
+    assert sorted(december) == list(range(1, 26))
+    assert sorted(day for day, row in december.items() if row.has_enough_past) == list(range(11, 26))
     assert december[19].estimate == december[18].estimate
     assert december[20].estimate - december[19].estimate == pytest.approx(1, abs=0.3)
     assert december[25].lower_bound < indicator[119] + 1 < december[25].upper_bound
+
+
+def test_a_month_published_very_late_is_estimated_and_scored_on_every_open_day(spark):
+    june, late = datetime(2020, 6, 1), datetime(2020, 6, 1) + timedelta(days=200)
+    paths = {7: [1, 3, 2, 4, 3, 5], 8: [2] * 6}
+    fetches = [
+        (code, n, code, late if n == 5 else june, f"1/{n + 1}/2020", str(value))
+        for code, values in paths.items()
+        for n, value in enumerate(values)
+    ]
+    archive = frame(spark, "api_records", fetches)
+    registry = frame(spark, "series_registry", [(code, str(code), "monthly", "index", june.date()) for code in paths])
+    estimates = nowcast.nowcast(archive, registry)
+    moving, flat = (estimates.where(f"series_code = {code} and year_month = '2020-06'").collect() for code in paths)
+    assert (len(moving), sum(row.is_overdue for row in moving)) == (200, 79)
+    assert all(row.lower_bound < row.estimate < row.upper_bound for row in moving)
+    assert {(row.estimate, row.lower_bound, row.upper_bound) for row in flat} == {(2, None, None)}
+    august = estimates.where("year_month = '2020-08' and as_of_date = '2020-08-01'")
+    assert tuples(august, "months_ahead", "has_enough_past") == [(3, False)] * 2
+    scored = nowcast.backtest(archive, registry)
+    assert tuples(scored, "series_code", "n_months", "n_nowcasts", "n_bands") == [(7, 1, 200, 200), (8, 1, 200, 0)]
