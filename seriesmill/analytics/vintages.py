@@ -96,22 +96,25 @@ def known_at_month_starts(archive: DataFrame, first_month: str, last_month: str)
 
 
 def publication_lags(archive: DataFrame) -> DataFrame:
-    """Per series, how many days after its date an observation was first fetched: least, lower median and most.
+    """Per series, the days between a date and its publication: the least, lower median and most of its releases.
 
-    Dates before a series' first fetch are left out, since nobody was watching when they appeared.
+    A release is a fetch day that brought a newer date than any before it, and its lag is the age of that date.
+    Older dates of the same fetch would only tell how rarely the series is fetched. The lag is too high by less
+    than the spacing of the series' dates or of its fetches, whichever is shorter. The first fetch day is no
+    release, since nobody was watching before it, and dates that lie after their fetch are left out.
     """
-    first_sights = (
-        valid_records(archive, UNROUNDED)
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.min("fetched_at").cast("date").alias("seen_on"))
-        .withColumn("watched_from", F.min("seen_on").over(Window.partitionBy("series_code")))
-    )
+    records = valid_records(archive, UNROUNDED).withColumn("seen_on", F.col("fetched_at").cast("date"))
+    earlier_days = Window.partitionBy("series_code").orderBy("seen_on").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        first_sights.where(F.col("ref_date") >= F.col("watched_from"))
-        .withColumn("lag_days", F.datediff("seen_on", "ref_date"))
+        records.where(F.col("ref_date") <= F.col("seen_on"))
+        .groupBy("series_code", "seen_on")
+        .agg(F.max("ref_date").alias("newest"))
+        .withColumn("is_release", F.col("newest") > F.max("newest").over(earlier_days))
+        .where("is_release")
+        .withColumn("lag_days", F.datediff("seen_on", "newest"))
         .groupBy("series_code")
         .agg(
-            F.count("*").alias("n_obs"),
+            F.count("*").alias("n_releases"),
             F.min("lag_days").alias("min_lag_days"),
             F.expr("percentile_disc(0.5) within group (order by lag_days)").cast("int").alias("median_lag_days"),
             F.max("lag_days").alias("max_lag_days"),

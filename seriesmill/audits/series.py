@@ -10,11 +10,13 @@ from seriesmill.functions.calendar import is_weekday, month_number, month_start,
 from seriesmill.operators.features import in_date_order
 from seriesmill.operators.joins import stored_lookup
 from seriesmill.operators.rows import union_all
-from seriesmill.registry import OBSERVATION_KEY, registered, registered_as
+from seriesmill.registry import OBSERVATION_KEY, registered
 
 # A series is stale once its newest observation is older than this many days.
 DAILY_STALE_AFTER = 7
 OTHER_STALE_AFTER = 100
+# A series that is silent for more weekdays in a row has paused, and says nothing about holidays.
+MAX_CLOSED_WEEKDAYS = 4
 
 
 def reconcile_stores(daily: DataFrame, history: DataFrame) -> DataFrame:
@@ -79,32 +81,31 @@ def gaps(observations: DataFrame, registry: DataFrame) -> DataFrame:
     return pairs.select("series_code", "prev_date", "next_date", n_missing.alias("n_missing")).dropna()
 
 
-def holidays(daily_series: DataFrame) -> DataFrame:
-    """The weekdays on which fewer than half of the series that were running have an observation.
+def _frequency_of(median_gap_days: Column) -> Column:
+    return F.when(median_gap_days <= 4, "daily").when(median_gap_days.between(28, 31), "monthly")
 
-    Such a day is a holiday or an outage of the source, not a hole in any one series. Each series is
-    counted in and out once a year, and a running total per year tells how many were running.
+
+def _spaced_dates(observations: DataFrame) -> DataFrame:
+    """`_consecutive_dates` with the frequency that each series is `observed` to have, whatever its label says."""
+    gap = "percentile_disc(0.5) within group (order by datediff(next_date, prev_date)) over (partition by series_code)"
+    return _consecutive_dates(observations).withColumn("observed", _frequency_of(F.expr(gap)))
+
+
+def holidays(observations: DataFrame) -> DataFrame:
+    """The weekdays that more than half of the running daily series skip, and at least two of them.
+
+    Such a day is a holiday or an outage of the source, not a hole in any one series. A series votes if its
+    dates are spaced daily, and not while it has paused. One series alone never explains its own hole.
     """
-    spans = daily_series.groupBy("series_code").agg(F.min("ref_date").alias("first"), F.max("ref_date").alias("last"))
-    enters = F.greatest("first", F.make_date("year", F.lit(1), F.lit(1)))
-    leaves = F.least("last", F.make_date("year", F.lit(12), F.lit(31))) + 1
-    moves = (
-        spans.withColumn("year", F.explode(F.sequence(F.year("first"), F.year("last"))))
-        .select("year", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("day", "n_entered"))
-        .withColumn("n_observed", F.lit(0))
-    )
-    sightings = daily_series.select(F.year("ref_date"), "ref_date", F.lit(0), F.lit(1))
-    in_year = Window.partitionBy("year").orderBy("day")
-    n_observed = F.when(F.col("ref_date") == F.col("day"), F.col("n_observed")).otherwise(0)
+    daily = _spaced_dates(observations).withColumnRenamed("observed", "frequency").where(F.col("frequency") == "daily")
+    is_running = weekdays_between(F.col("prev_date"), F.col("next_date")) <= MAX_CLOSED_WEEKDAYS
+    skipped = F.coalesce(F.when(is_running, _days_due()), F.array())
+    n_silent = F.col("n_running") - F.col("n_observed")
     return (
-        moves.union(sightings)
-        .groupBy("year", "day")
-        .agg(F.sum("n_entered").alias("n_entered"), F.sum("n_observed").alias("n_observed"))
-        .withColumns({"n_running": F.sum("n_entered").over(in_year), "next_day": F.lead("day").over(in_year)})
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("next_day", "day") - 1)))
-        .withColumn("ref_date", F.date_add("day", F.col("offset")))
-        .select("ref_date", "n_running", n_observed.alias("n_observed"))
-        .where(is_weekday(F.col("ref_date")) & (F.col("n_observed") * 2 < F.col("n_running")))
+        daily.withColumn("ref_date", F.explode(F.array_append(skipped, F.col("next_date"))))
+        .groupBy("ref_date")
+        .agg(F.count("*").alias("n_running"), F.count_if(F.col("ref_date") == F.col("next_date")).alias("n_observed"))
+        .where((n_silent >= 2) & (n_silent > F.col("n_observed")))
     )
 
 
@@ -122,12 +123,13 @@ def _days_due() -> Column:
 def windows_to_repair(observations: DataFrame, registry: DataFrame) -> DataFrame:
     """The requests that would fill the holes inside each series. Unlike `gaps`, this knows the `holidays`.
 
-    A hole is cut where a decade begins, so that the source can answer every window at once.
+    A hole is cut where a decade begins, so that the source can answer every window at once. Where the spacing
+    of a series' dates contradicts its label, the spacing decides which dates are due.
     """
-    daily_series = registered_as(observations, registry, frequency="daily")
-    closed = stored_lookup(holidays(daily_series).select("ref_date", F.lit("daily").alias("frequency")))
+    closed = stored_lookup(holidays(observations).select("ref_date", F.lit("daily").alias("frequency")))
     return (
-        registered(_consecutive_dates(observations), registry, "frequency")
+        registered(_spaced_dates(observations), registry, "frequency")
+        .withColumn("frequency", F.coalesce("observed", "frequency"))
         .withColumn("ref_date", F.explode(_days_due()))
         .join(closed, closed.columns, "left_anti")
         .groupBy("series_code", "prev_date", F.floor(F.year("ref_date") / 10).alias("decade"))
@@ -149,9 +151,7 @@ def audit_frequencies(observations: DataFrame, registry: DataFrame) -> DataFrame
         .agg(F.count("*").alias("n_obs"), lower_median.cast("int").alias("median_gap_days"))
     )
     gap = F.col("median_gap_days")
-    observed = (
-        F.when(gap.isNull(), "unknown").when(gap <= 4, "daily").when(gap.between(28, 31), "monthly").otherwise("other")
-    )
+    observed = F.when(gap.isNull(), "unknown").otherwise(F.coalesce(_frequency_of(gap), F.lit("other")))
     return registry.join(spacing, "series_code", "left").select(
         "series_code",
         F.coalesce("n_obs", F.lit(0)).alias("n_obs"),

@@ -66,7 +66,7 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekdays on which most daily series are silent, so that nobody chases them as gaps."""
-    return series.holidays(history_of(spark, data_dir, frequency="daily"))
+    return series.holidays(history_of(spark, data_dir))
 
 
 def repair_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,24 +159,28 @@ from (
 group by series_code, obs_value, island
 having count(*) >= 5"""
 
-HOLIDAY_CALENDAR = """
+_SPACED_DATES = """(
+select *, case when gap <= 4 then 'daily' when gap between 28 and 31 then 'monthly' end as observed
+from (
+    select *, quantile_disc(ref_date - prev_date, 0.5) over (partition by series_code) as gap
+    from (select *, lag(ref_date) over (partition by series_code order by ref_date) as prev_date from history_store)))"""
+
+HOLIDAY_CALENDAR = f"""
 with daily as (
-    select series_code, ref_date from history_store join series_registry using (series_code) where frequency = 'daily'),
-running as (
-    select series_code, unnest(generate_series(min(ref_date), max(ref_date), interval 1 day))::date as ref_date
-    from daily group by 1)
-select ref_date, count(*) as n_running, count(daily.series_code) as n_observed
-from running left join daily using (series_code, ref_date)
-where isodow(ref_date) <= 5
-group by 1 having 2 * n_observed < n_running"""
+    select ref_date,
+        [day::date for day in generate_series(prev_date + 1, ref_date - 1, interval 1 day) if isodow(day) <= 5] as skipped
+    from {_SPACED_DATES} where observed = 'daily')
+select ref_date, count(*) as n_running, count(*) filter (is_observed) as n_observed
+from (
+    select ref_date, true as is_observed from daily
+    union all select unnest(skipped), false from daily where len(skipped) < 5)
+group by 1 having 2 * n_observed < n_running and n_running - n_observed > 1"""
 
 REPAIR_WINDOWS = f"""
 with between_rows as (
-    select series_code, frequency, prev_date, ref_date as next_date,
+    select series_code, coalesce(observed, frequency) as frequency, prev_date, ref_date as next_date,
         unnest(generate_series(prev_date + 1, ref_date - 1, interval 1 day))::date as day
-    from (
-        select *, lag(ref_date) over (partition by series_code order by ref_date) as prev_date
-        from history_store join series_registry using (series_code)))
+    from {_SPACED_DATES} join series_registry using (series_code))
 select series_code, min(day) as window_start, max(day) as window_end, count(*) as n_missing
 from between_rows
 where frequency = 'daily' and isodow(day) <= 5 and day not in (select ref_date from ({HOLIDAY_CALENDAR}))

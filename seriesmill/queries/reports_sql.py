@@ -151,12 +151,13 @@ join generate_series(date '2024-02-01', date '2026-07-01', interval 1 month) cut
 group by 1, 2"""
 
 PUBLICATION_LAG = f"""
-select series_code, count(*) as n_obs, min(lag_days) as min_lag_days,
+with fetch_days as (
+    select series_code, fetched_at::date as day, max(ref_date) as newest, (day - newest)::int as lag_days
+    from {VALID_ARCHIVE} where ref_date <= fetched_at::date group by 1, 2)
+select series_code, count(*) as n_releases, min(lag_days) as min_lag_days,
     list_sort(list(lag_days))[(count(*) + 1) // 2] as median_lag_days, max(lag_days) as max_lag_days
-from (
-    select series_code, (min(fetched_at)::date - ref_date)::int as lag_days
-    from {VALID_ARCHIVE} group by series_code, ref_date
-    qualify ref_date >= min(min(fetched_at)::date) over (partition by series_code))
+from fetch_days later
+where newest > (select max(newest) from fetch_days where series_code = later.series_code and day < later.day)
 group by 1"""
 
 REVISION_SUMMARY = f"""

@@ -1,6 +1,6 @@
 """Small cases worked out by hand, which show what the less obvious reports mean."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -8,7 +8,8 @@ from seriesmill.analytics.dashboard import deepest_drawdowns
 from seriesmill.analytics.rates import moves_after_decisions
 from seriesmill.analytics.vintages import observation_versions, publication_lags, summarise_revisions
 from seriesmill.audits.series import holidays, windows_to_repair
-from tests.support import daily_series, exact, frame, monthly_series, tuples
+from seriesmill.catalog import QUERIES
+from tests.support import body, daily_series, exact, frame, monthly_series, tuples, write_tables
 
 
 def june(day: int) -> date:
@@ -58,8 +59,69 @@ def test_dates_from_before_the_first_fetch_have_no_publication_lag(spark):
     assert tuples(publication_lags(records)) == [(1, 2, 1, 1, 8)]
 
 
+def test_rare_fetches_do_not_make_a_prompt_series_look_slow(spark):
+    days = [datetime(2025, 1, 1) + timedelta(days=60 * n) for n in range(5)]
+    rows = [(n, age, 1, day, f"{day - timedelta(days=age):%d/%m/%Y}", "1") for n, day in enumerate(days) for age in range(1, 90)]
+    assert tuples(publication_lags(frame(spark, "api_records", rows))) == [(1, 4, 1, 1, 1)]
+
+
+def test_mislabelled_paused_and_lone_series_make_no_holidays(spark):
+    weekdays = [june(day) for day in range(1, 31) if june(day).weekday() < 5]
+    rows = [(1, day, exact(1)) for day in weekdays if day.day not in (10, 11)]
+    rows += [(code, day, exact(1)) for code in (2, 3) for day in weekdays if not 4 <= day.day <= 24]
+    rows += [row for code in (4, 5, 6) for row in monthly_series(code, 2026, [1] * 9)]
+    history = frame(spark, "history_store", rows)
+    registry = frame(spark, "series_registry", [(code, str(code), "daily", "index", june(1)) for code in range(1, 7)])
+    assert holidays(history).collect() == []
+    assert tuples(windows_to_repair(history, registry)) == [
+        (1, june(10), june(11), 2),
+        (2, june(4), june(24), 15),
+        (3, june(4), june(24), 15),
+    ]
+
+
 def test_a_value_that_comes_back_is_a_new_version_but_no_lasting_revision(spark):
     records = archive(spark, (5, 1, "1"), (6, 1, "2"), (7, 1, "1"), (8, 1, "1.0"), (5, 2, "3"), (6, 2, "2.5"))
     versions = observation_versions(records).where("ref_date = '2026-06-01'")
     assert tuples(versions, "version_no", "obs_value", "n_records") == [(1, 1, 1), (2, 2, 1), (3, 1, 2)]
     assert tuples(summarise_revisions(records)) == [(1, 2, 1, 1, pytest.approx(-0.5), pytest.approx(0.5), 0.5)]
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run a query on the given tables, with series 1 registered as a currency and 433 as a monthly rate."""
+    registry = [(1, "A", "daily", "currency", june(1)), (433, "B", "monthly", "percent", june(1))]
+    return lambda query, **tables: QUERIES[query](spark, write_tables(tmp_path, tables | {"series_registry": registry}))
+
+
+def test_rates_compound_within_the_year_and_over_twelve_months(answer):
+    rates = answer("compounded_rates", history_store=monthly_series(433, 2025, [10, 10, *[0] * 10, -50]))
+    figures = {row.year_month: (row.month_pct, row.ytd_pct, row.twelve_month_pct) for row in rates.collect()}
+    assert figures["2025-02"] == pytest.approx((10, 21, None))
+    assert figures["2025-12"] == pytest.approx((0, 21, 21))
+    assert figures["2026-01"] == pytest.approx((-50, -50, -45))
+
+
+def test_a_value_is_raised_by_the_inflation_of_later_months_only(answer):
+    history = monthly_series(1, 2026, [100, 100, 100]) + monthly_series(433, 2026, [900, 10, 50])
+    real = tuples(answer("inflation_adjusted_values", history_store=history), "ref_date", "real_value")
+    assert [value for _, value in real] == pytest.approx([165, 150, 100])
+
+
+def test_a_response_is_held_against_the_stored_dates_of_its_window(answer):
+    text = body(*((f"{day}/6/2026", "1") for day in (2, 2, 4, 9)), ("3/6/2026", "n/a"))
+    response = (7, 1, "range", june(2), june(5), datetime(2026, 6, 30), 1, 200, text)
+    coverage = answer("range_response_coverage", api_responses=[response], history_store=daily_series(1, june(1), [1] * 9))
+    assert tuples(coverage, "n_returned", "n_outside", "n_stored", "n_lost") == [(3, 1, 4, 2)]
+
+
+def test_a_revision_at_midnight_is_unknown_to_that_days_cutoff(answer):
+    records = [(1, 0, 1, datetime(2026, 4, 30, 23), "1/4/2026", "1"), (2, 0, 1, datetime(2026, 6, 1), "1/4/2026", "2")]
+    known = tuples(answer("point_in_time_values", api_records=records), "cutoff_date", "obs_value", "n_known")
+    assert known == [(date(2026, 5, 1), 1, 1), (june(1), 1, 1), (date(2026, 7, 1), 2, 1)]
+
+
+def test_a_yearly_peak_is_spread_evenly_over_the_trend(answer):
+    history = monthly_series(1, 2020, [n + 12 * (n % 12 == 11) for n in range(36)])
+    adjusted = tuples(answer("seasonal_adjustment", history_store=history), "year_month", "adjusted_value")
+    assert [value for _, value in adjusted] == pytest.approx(list(range(1, 37)))
