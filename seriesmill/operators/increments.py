@@ -1,43 +1,74 @@
 """Find the small part of a stored table that an update has to look at."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterable, Sequence
+from functools import partial
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.calendar import month_number
-from seriesmill.operators.joins import narrowed
+from seriesmill.operators.joins import broadcast_if_small, narrowed
 from seriesmill.registry import OBSERVATION_KEY
 from seriesmill.scratch import materialize
 
 
+def _in_months(stored: DataFrame, months: Iterable[int]) -> Column:
+    """The months as plain ranges of `ref_date`, which skip row groups, and as years, which skip partitions."""
+    months = sorted(months)
+    if not months:
+        return F.lit(False)
+    runs = ([month for _, month in run] for _, run in groupby(enumerate(months), lambda each: each[1] - each[0]))
+
+    def first_day(month: int) -> str:
+        return f"make_date({month // 12}, {month % 12 + 1}, 1)"
+
+    ranges = (f"ref_date >= {first_day(run[0])} and ref_date < {first_day(run[-1] + 1)}" for run in runs)
+    in_ranges = F.expr(" or ".join(ranges))
+    years = sorted({month // 12 for month in months})
+    return in_ranges & F.col("ref_year").isin(years) if "ref_year" in stored.columns else in_ranges
+
+
+def _by_month(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
+    month = month_number("ref_date").alias("month_no")
+    wanted = arrivals.select(*key, month).distinct()
+    return narrowed(stored.select("*", month), wanted, "month_no", partial(_in_months, stored)).select(*stored.columns)
+
+
 def at_keys_of(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """At least the stored rows that share their series and date with one of the arrivals."""
-    year = F.year("ref_date").alias("ref_year")
-    by_year = stored if "ref_year" in stored.columns else stored.select("*", year)
-    return narrowed(by_year, arrivals.select(*OBSERVATION_KEY, year), "ref_year").select(*stored.columns)
+    return _by_month(stored, arrivals, OBSERVATION_KEY)
 
 
 def in_months_of(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """At least the stored observations that share their series and month with one of the arrivals."""
-    month = month_number("ref_date").alias("month_no")
-    wanted = arrivals.select("series_code", month).distinct()
-    return narrowed(stored.select("*", month), wanted, "month_no").drop("month_no")
+    return _by_month(stored, arrivals, ["series_code"])
 
 
 def around_changes(stored: DataFrame, changes: DataFrame, series: str, lead_in: int) -> DataFrame:
     """At least the stored rows of each changed series from its first change on, and `lead_in` rows before it.
 
     Both tables have a `ref_year`. Counting a series' rows per year reads one column and tells how many
-    years back its lead-in starts; earlier years are then left alone.
+    years back its lead-in starts. The count begins with the years that a monthly series would need, and
+    goes further back only for the series that these leave short.
     """
     first_changes = changes.groupBy(series).agg(F.min("ref_year").alias("changed_year"))
+    earliest = changes.agg(F.min("ref_year")).first()[0]
+    if earliest is None or (stored.where(F.col("ref_year") >= earliest - 1).isEmpty() and stored.isEmpty()):
+        return stored.limit(0)
+
+    def yearly_counts(years: Column, of_series: DataFrame) -> DataFrame:
+        rows = stored.where(years).join(broadcast_if_small(of_series), series)
+        return materialize(rows.groupBy(series, "changed_year", "ref_year").count())
+
+    is_recent = F.col("ref_year") >= earliest - math.ceil(lead_in / 12)
+    n_before = F.sum(F.when(F.col("ref_year") < F.col("changed_year"), F.col("count")))
+    counts = yearly_counts(is_recent, first_changes)
+    supplied = counts.groupBy(series).agg(n_before.alias("n")).where(F.col("n") >= lead_in)
+    short = first_changes.join(supplied, series, "left_anti")
+    if not short.isEmpty():
+        counts = counts.union(yearly_counts(~is_recent, short))
     later_years = Window.partitionBy(series).orderBy(F.desc("ref_year")).rowsBetween(Window.unboundedPreceding, -1)
-    lead_in_so_far = F.sum(F.when(F.col("ref_year") < F.col("changed_year"), F.col("count"))).over(later_years)
-    wanted = (
-        stored.groupBy(series, "ref_year")
-        .count()
-        .join(first_changes, series)
-        .withColumn("is_wanted", F.coalesce(lead_in_so_far, F.lit(0)) < lead_in)
-        .where("is_wanted")
-        .select(series, "ref_year")
-    )
-    return narrowed(stored, materialize(wanted), "ref_year")
+    wanted = counts.withColumn("is_wanted", F.coalesce(n_before.over(later_years), F.lit(0)) < lead_in)
+    return narrowed(stored, wanted.where("is_wanted").select(series, "ref_year"), "ref_year")

@@ -1,7 +1,8 @@
 """Joins against small tables that leave the large side where it is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from itertools import accumulate
 from operator import itemgetter
 
@@ -38,19 +39,24 @@ def _is_among(column: str, periods: Sequence[int | date]) -> Column:
     return F.expr(f"{column} in ({literals})" if periods else "false")
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, period: str) -> DataFrame:
+def narrowed(
+    rows: DataFrame, wanted: DataFrame, period: str, within: Callable[[Sequence], Column] | None = None
+) -> DataFrame:
     """Cut a large table down to roughly the rows that match `wanted`, without shuffling it. No match is lost.
 
     One of the few columns of `wanted` is the `period`: a year, a month or a day. Updates concern nearly
     every series in recent periods and a few in old ones. So the periods that few rows want are filtered
     by a broadcast of counted size, the popular ones are kept whole and the rest is skipped.
+
+    A filter on a computed period cannot reach the scan; `within` then states it on the stored columns.
     """
     demand = sorted(wanted.dropna().groupBy(period).count().collect(), key=itemgetter("count"))
     n_rare = sum(map(is_small, accumulate(row["count"] for row in demand)))
     periods = [row[period] for row in demand]
-    is_rare, is_popular = _is_among(period, periods[:n_rare]), _is_among(period, periods[n_rare:])
-    of_rare = rows.where(is_rare).join(F.broadcast(wanted.where(is_rare)), wanted.columns, "left_semi")
-    return rows.where(is_popular).unionByName(of_rare)
+    rare, popular, within = periods[:n_rare], periods[n_rare:], within or partial(_is_among, period)
+    rarely_wanted = F.broadcast(wanted.where(_is_among(period, rare)))
+    of_rare = rows.where(within(rare)).join(rarely_wanted, wanted.columns, "left_semi")
+    return rows.where(within(popular)).unionByName(of_rare)
 
 
 def join_as_of(rows: DataFrame, row_time: Column, timeline: DataFrame, step_time: Column) -> DataFrame:

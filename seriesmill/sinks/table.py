@@ -2,8 +2,8 @@
 
 Spark's own overwrite removes the old files before the new ones exist, and cannot read the table it is
 replacing. So every change here follows write, audit, publish: rows go to a new folder, the constraints
-are checked, and only then a small numbered file names the folders that make up the table. Until that
-file appears readers see the old rows, whatever happens to the job.
+are checked, and only then a small numbered file names the folders that make up the table, or the files
+that remain of a folder. Until it appears readers see the old rows, whatever happens to the job.
 
     TABLE/versions/0000000007.json
     TABLE/data/load=.../ref_year=2026/part-....parquet
@@ -59,9 +59,14 @@ def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _partition_of(folder: str) -> str:
+def _folder_of(part: str) -> str:
+    """A version's data folder itself, or the one in which its single file lies."""
+    return part.partition("/part-")[0]
+
+
+def _partition_of(part: str) -> str:
     """What follows the load in a data folder's name; nothing in a table without partitions."""
-    return folder.partition("/")[2]
+    return _folder_of(part).partition("/")[2]
 
 
 class Table:
@@ -145,8 +150,8 @@ class Table:
     def upsert(self, rows: DataFrame, obsolete: DataFrame | None = None) -> int:
         """Insert the rows or put them in place of those with their key, and drop the `obsolete` rows.
 
-        The rows are computed once, as they are written, and their number is returned. Only the
-        partitions that they or the obsolete rows belong to are rewritten.
+        The rows are computed once, as they are written, and their number is returned. The keys of their
+        partitions are searched, and only the files that hold a displaced one are rewritten.
         """
         current = self._current()
         written, audit = self._write(rows, self.spec.enforce_key)
@@ -154,19 +159,16 @@ class Table:
         if obsolete is not None and current.folders:
             displaced = displaced.union(self._conform(obsolete))
             partitions |= set(map(_partition_of, self._within(current.folders, self.partitions_of(obsolete))))
-        stale = [folder for folder in current.folders if _partition_of(folder) in partitions]
-        if stale:
-            keys = displaced.select(*self.spec.key)
-            others = self._scan(stale).join(broadcast_if_small(keys), keys.columns, "left_anti")
-            # Behind a broadcast the other rows are still in their files' arrangement and need no shuffle.
-            written += self._write(others, rebalance=not is_small(audit.n_rows))[0]
-        self._swap(current, stale, written)
+        candidates = [folder for folder in current.folders if _partition_of(folder) in partitions]
+        keys = displaced.select(*self.spec.key)
+        remaining = self._without_keys(candidates, keys, rebalance=not is_small(audit.n_rows)) if candidates else []
+        self._swap(current, candidates, written + remaining)
         return audit.n_rows
 
     def compact(self) -> int:
         """Rewrite each partition that several loads have added to as one, and return the rows moved."""
         current = self._current()
-        n_loads = Counter(map(_partition_of, current.folders))
+        n_loads = Counter(map(_partition_of, set(map(_folder_of, current.folders))))
         scattered = [folder for folder in current.folders if n_loads[_partition_of(folder)] > 1]
         if not scattered:
             return 0
@@ -176,7 +178,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to clear."""
-        used = set(self._current().folders)
+        used = set(map(_folder_of, self._current().folders))
         stored = (folder for load in list_names(self.spark, self._data) for folder in self._folders_of(load))
         return [f"{self._data}/{folder}" for folder in stored if folder not in used]
 
@@ -214,6 +216,20 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self._data)
         return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).select(*self.schema.names)
 
+    def _without_keys(self, parts: list[str], keys: DataFrame, rebalance: bool) -> list[str]:
+        """Parts that hold the same rows less those with the keys. Files without such a row stay where they are."""
+        keys = broadcast_if_small(keys)
+        file = F.regexp_extract("_metadata.file_path", ".*/(load=.*)", 1).alias("file")
+        holders = self._scan(parts).select(*self.spec.key, file).join(keys, keys.columns, "left_semi")
+        stale = {row.file for row in holders.select("file").distinct().collect()}
+        if not stale:
+            return parts
+        opened = set(map(_folder_of, stale)).intersection(parts)
+        files = {f"{folder}/{name}" for folder in opened for name in list_names(self.spark, f"{self._data}/{folder}")}
+        # Behind a broadcast the other rows are still in their files' arrangement and need no shuffle.
+        others, _ = self._write(self._scan(sorted(stale)).join(keys, keys.columns, "left_anti"), rebalance=rebalance)
+        return [*(files.union(parts) - opened - stale), *others]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self.schema))
 

@@ -13,7 +13,8 @@ from seriesmill.functions.arithmetic import percent_change
 from seriesmill.functions.calendar import month_label, month_number
 from seriesmill.functions.parsing import EXACT, UNROUNDED
 from seriesmill.operators.features import refreshed_rows
-from seriesmill.operators.increments import at_keys_of
+from seriesmill.operators.increments import at_keys_of, in_months_of
+from seriesmill.operators.joins import broadcast_if_small
 from seriesmill.operators.monthly import summary_figures
 from seriesmill.operators.rows import first_per_key, newest_per_series
 from seriesmill.plans.daily_load import as_store_rows
@@ -90,15 +91,15 @@ def maintain_features(
     return start_merging(rows, partial(_merge_loaded_rows, registry=registry), warehouse, "features", interval)
 
 
-def _merge_payload_records(batch: DataFrame, warehouse: Warehouse) -> None:
+def _changed_latest_values(batch: DataFrame, latest_values: DataFrame) -> DataFrame:
     """A date that has dropped out of a series' newest two cannot return, so those two are all the state."""
-    table = warehouse.table(LATEST_VALUES)
-    stored = table.read().select("series_code", F.inline("newest_records"))
+    arrived = broadcast_if_small(batch.select("series_code").distinct())
+    stored = latest_values.join(arrived, "series_code", "left_semi").select("series_code", F.inline("newest_records"))
     contenders = batch.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
     newest = newest_per_series(first_per_key(contenders, OBSERVATION_KEY, [*PAYLOAD_ORDER, "is_new"]), 2)
     records = F.sort_array(F.collect_list(F.struct("ref_date", "obs_value", *PAYLOAD_ORDER)), asc=False)
     latest, previous = F.get("newest_records", 0), F.get("newest_records", 1)
-    changed = (
+    return (
         newest.groupBy("series_code")
         .agg(records.alias("newest_records"), F.bool_or("is_new").alias("is_changed"))
         .where("is_changed")
@@ -112,7 +113,12 @@ def _merge_payload_records(batch: DataFrame, warehouse: Warehouse) -> None:
             }
         )
     )
-    table.upsert(changed)
+
+
+def _merge_payload_records(batch: DataFrame, warehouse: Warehouse) -> None:
+    table = warehouse.table(LATEST_VALUES)
+    with staged(batch) as records:
+        table.upsert(_changed_latest_values(records, table.read()))
 
 
 def maintain_latest_values(batches: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -128,7 +134,7 @@ def _first_fetches(arrivals: DataFrame, fetches: Table) -> AbstractContextManage
     if fetches.is_empty():
         return nullcontext(offers)
     months = offers.select("series_code", "month_no").distinct()
-    known = fetches.read(fetches.partitions_of(offers)).withColumns({"month_no": month, "is_new": F.lit(False)})
+    known = in_months_of(fetches.read(), arrivals).withColumns({"month_no": month, "is_new": F.lit(False)})
     contenders = offers.unionByName(known.join(months, months.columns, "left_semi"))
     return staged(first_per_key(contenders, OBSERVATION_KEY, [*FETCH_ORDER, "is_new"]))
 
