@@ -5,6 +5,7 @@ solve whole batches of these short arrays at a time.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -58,22 +59,28 @@ def _monthly_paths(observations: DataFrame) -> DataFrame:
     )
 
 
-def cycle_of(means: np.ndarray, smoothing: float) -> np.ndarray:
-    """The Hodrick-Prescott cycle D'(I/smoothing + DD')^-1 D y, with D taking second differences.
+def cycles_of(paths: Sequence[np.ndarray], smoothing: float) -> list[np.ndarray]:
+    """The Hodrick-Prescott cycle D'(I/smoothing + DD')^-1 D y of each path, with D taking second differences.
 
-    DD' has the five diagonals 1, -4, 6, -4, 1, so an LDL' sweep down and back up solves it in linear time.
+    DD' has the five diagonals 1, -4, 6, -4, 1, so an LDL' sweep down and back up solves it in linear time. The
+    factors of a short path are the first of a long one's, so all paths are swept at once, as columns.
     """
-    pivots, links, forward = [math.inf, math.inf], [0.0, 0.0], [0.0, 0.0]
-    for curvature in np.diff(means, 2).tolist():
-        link = (-4 - links[-1]) / pivots[-1]
-        forward.append(curvature - link * forward[-1] - forward[-2] / pivots[-2])
-        pivots.append(6 + 1 / smoothing - link * (-4 - links[-1]) - 1 / pivots[-2])
-        links.append(link)
-    solution, link_below = [0.0, 0.0], 0.0
-    for pivot, link, value in zip(pivots[:1:-1], links[:1:-1], forward[:1:-1]):
-        solution.append((value - solution[-2]) / pivot - link_below * solution[-1])
-        link_below = link
-    return np.convolve(solution[:1:-1], [1, -2, 1])
+    lengths = np.array([len(path) for path in paths])
+    is_present = np.arange(lengths.max()) < lengths[:, None]
+    padded = np.zeros(is_present.shape)
+    padded[is_present] = np.concatenate(paths)
+    # Two rows of zeros at either end spare the sweeps any special case.
+    rows = np.pad(np.diff(padded, 2).T, [(2, 2), (0, 0)])
+    inner = range(2, len(rows) - 2)
+    pivots, links = np.full(len(rows), math.inf), np.zeros(len(rows))
+    for n in inner:
+        links[n] = (-4 - links[n - 1]) / pivots[n - 1]
+        pivots[n] = 6 + 1 / smoothing - links[n] * (-4 - links[n - 1]) - 1 / pivots[n - 2]
+        rows[n] -= links[n] * rows[n - 1] + rows[n - 2] / pivots[n - 2]
+    rows[:-2] *= is_present.T
+    for n in reversed(inner):
+        rows[n] = (rows[n] - rows[n + 2]) / pivots[n] - links[n + 1] * rows[n + 1]
+    return np.split(np.diff(rows.T, 2)[is_present], np.cumsum(lengths)[:-1])
 
 
 def split_trend_and_cycle(observations: DataFrame, smoothing: float = MONTHLY_SMOOTHING) -> DataFrame:
@@ -81,7 +88,7 @@ def split_trend_and_cycle(observations: DataFrame, smoothing: float = MONTHLY_SM
 
     @F.pandas_udf("array<double>")
     def cycles(paths: pd.Series) -> pd.Series:
-        return paths.map(lambda means: cycle_of(means, smoothing))
+        return pd.Series(cycles_of(paths.tolist(), smoothing))
 
     return (
         _monthly_paths(observations)

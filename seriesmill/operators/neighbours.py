@@ -2,7 +2,8 @@
 
 Space is cut into cells, and each point joins every cell within half the search radius. Two points
 within the radius therefore always meet in the cell that holds their midpoint: none is missed. The grid
-gets finer as the points get more, and a cell that is crowded anyway is split into tiles of bounded size.
+follows the spread of the points and gets finer as they get more. A cell that is crowded anyway is split
+into tiles of bounded size.
 
 Points are rows of `id` and `vector`.
 """
@@ -10,7 +11,6 @@ Points are rows of `id` and `vector`.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -18,29 +18,53 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from seriesmill.operators.components import merge_labels
-from seriesmill.operators.joins import stored_lookup
+from seriesmill.operators.joins import broadcast_if_small, stored_lookup
 from seriesmill.scratch import materialize
 
 TILE_ROWS = 1024
+# The grid is fitted to about this many points. It decides where points meet, never whether they do.
+_SAMPLE_ROWS = 20_000
+# A cell number has 63 bits.
+_MAX_HALVINGS = 60
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Slabs along random orthonormal axes. `edges` has the slab bounds of each axis, from -inf to inf."""
+    """Slabs along orthonormal axes. `edges` has the slab bounds of each axis, from -inf to inf."""
 
     axes: np.ndarray
     edges: Sequence[np.ndarray]
 
     @classmethod
-    def for_points(cls, n_points: int, n_dimensions: int, cell_rows: int) -> "Grid":
-        # Points join more cells the finer the grid is; the factor makes up for that.
-        n_halvings = min(60, max(4, math.ceil(1.35 * math.log2(max(n_points, 1) / cell_rows))))
-        n_axes = min(n_halvings, n_dimensions)
-        axes, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(n_dimensions, n_axes)))
-        coordinate = NormalDist(sigma=n_dimensions**-0.5)
-        slab_counts = (2 ** len(range(axis, n_halvings, n_axes)) for axis in range(n_axes))
-        edges = [np.array([-np.inf, *(coordinate.inv_cdf(i / n) for i in range(1, n)), np.inf]) for n in slab_counts]
-        return cls(axes, edges)
+    def of_size(cls, sample: np.ndarray, n_halvings: int) -> "Grid":
+        """Halve the slabs of whichever principal axis has the widest, again and again, at measured quantiles."""
+        variances, axes = np.linalg.eigh(np.atleast_2d(np.cov(sample.T, bias=True)))
+        n_slabs = np.ones(len(variances), int)
+        for _ in range(n_halvings):
+            n_slabs[np.argmax((variances + 1e-9) / n_slabs**2.0)] *= 2
+        axes, n_slabs = axes[:, n_slabs > 1], n_slabs[n_slabs > 1]
+        # An edge is moved a little, so that no midpoint of equal points lies on it.
+        cuts = (np.quantile(places, np.arange(1, n) / n) for places, n in zip((sample @ axes).T, n_slabs))
+        return cls(axes, [np.array([-np.inf, *np.unique(inner) + 1e-6, np.inf]) for inner in cuts])
+
+    @classmethod
+    def for_points(cls, sample: np.ndarray, n_points: int, reach: float, cell_rows: int) -> "Grid":
+        """The grid at which a typical point's cells hold about `cell_rows` of all `n_points`.
+
+        The sample shows this until its own cells are nearly empty, and the rest is extrapolated. Refining
+        stops where it would only copy a mass of near copies into more and more cells.
+        """
+        for n_halvings in range(4, _MAX_HALVINGS + 1):
+            near = cls.of_size(sample, n_halvings).cells_near(sample, reach)
+            _, cell, sizes = np.unique(np.concatenate(near), return_inverse=True, return_counts=True)
+            n_mates = np.median(sizes[cell]) - 1
+            excess = n_mates * n_points / len(sample) / cell_rows
+            if excess <= 1 or len(cell) / len(sample) > max(8, n_points**0.3):
+                break
+            if n_mates <= 4:
+                # Points join more cells the finer the grid is; the factor makes up for that.
+                return cls.of_size(sample, min(_MAX_HALVINGS, n_halvings + math.ceil(1.35 * math.log2(excess))))
+        return cls.of_size(sample, n_halvings)
 
     def cells_near(self, vectors: np.ndarray, reach: float) -> list[np.ndarray]:
         """For each vector, the cells that come within `reach` of it."""
@@ -65,9 +89,20 @@ def _cosine(left: str, right: str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
 
+def _reach(min_cosine: float) -> float:
+    return math.sqrt(2 - 2 * min_cosine) / 2 + 1e-7
+
+
+def _fitted_grid(points: DataFrame, n_dimensions: int, min_cosine: float, tile_rows: int) -> Grid:
+    n_points = points.count()
+    drawn = points.where(F.pmod(F.xxhash64("id"), F.lit(n_points // _SAMPLE_ROWS + 1)) == 0).toArrow().sort_by("id")
+    sample = np.array(drawn["vector"].to_pylist() or [[0.0] * n_dimensions])
+    return Grid.for_points(sample, n_points, _reach(min_cosine), tile_rows // 4)
+
+
 def _placed(points: DataFrame, grid: Grid, min_cosine: float) -> DataFrame:
     """The points with the array of their `cells`."""
-    reach = math.sqrt(2 - 2 * min_cosine) / 2 + 1e-7
+    reach = _reach(min_cosine)
 
     @F.pandas_udf("array<bigint>")
     def cells(vectors: pd.Series) -> pd.Series:
@@ -123,7 +158,7 @@ def _as_stars(first: np.ndarray, second: np.ndarray, n_nodes: int) -> np.ndarray
 def close_pairs(points: DataFrame, n_dimensions: int, min_cosine: float, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every pair of points, `a` below `b`, whose `cosine` is at least `min_cosine`, exactly once."""
     points = materialize(points)
-    grid = Grid.for_points(points.count(), n_dimensions, tile_rows // 2)
+    grid = _fitted_grid(points, n_dimensions, min_cosine, tile_rows)
     members = _members(_placed(points, grid, min_cosine))
     sizes = members.groupBy("cell").agg(F.count("*").alias("n_open"), F.lit(0).alias("n_settled"))
 
@@ -146,7 +181,8 @@ def _around_leaders(placed: DataFrame, min_cosine: float, tile_rows: int) -> Dat
     crowded = materialize(cells.where(F.col("n_members") > tile_rows))
     if crowded.isEmpty():
         return placed
-    followers = members.join(crowded, "cell").where(_cosine("vector", "leader.vector") >= min_cosine)
+    followers = members.join(broadcast_if_small(crowded), "cell")
+    followers = followers.where(_cosine("vector", "leader.vector") >= min_cosine)
     return merge_labels(placed, "group", followers.select(F.col("id").alias("a"), F.col("leader.id").alias("b")))
 
 
@@ -180,9 +216,10 @@ def close_groups(points: DataFrame, n_dimensions: int, min_cosine: float, tile_r
     count as one point, leaders tie near copies together in linear time, and a tile reports only enough
     links to connect what it found.
     """
-    points = materialize(points)
-    grid = Grid.for_points(points.count(), n_dimensions, tile_rows // 2)
-    placed = _placed(points.groupBy("vector").agg(F.min("id").alias("id")), grid, min_cosine)
+    points = materialize(points.withColumn("digest", F.unhex(F.md5(F.col("vector").cast("string")))))
+    distinct = materialize(points.groupBy("digest", "vector").agg(F.min("id").alias("id")))
+    placed = _placed(distinct, _fitted_grid(distinct, n_dimensions, min_cosine, tile_rows), min_cosine)
     grouped = _around_leaders(placed.withColumn("group", F.col("id")), min_cosine, tile_rows)
-    grouped = merge_labels(grouped, "group", _links_between_groups(_members(grouped), min_cosine, tile_rows))
-    return points.join(grouped.select("vector", "group"), "vector").select("id", "group")
+    links = _links_between_groups(_members(grouped.drop("digest")), min_cosine, tile_rows)
+    groups = stored_lookup(merge_labels(grouped.select("digest", "group"), "group", links))
+    return points.join(groups, "digest").select("id", "group")

@@ -107,18 +107,31 @@ def test_groups_are_the_components_of_the_close_pairs(spark, crowded_vectors, ti
 
 @pytest.mark.parametrize("n_points", [10**3, 10**6, 10**10])
 def test_close_points_share_their_midpoint_cell_in_a_grid_of_any_size(crowded_vectors, n_points):
-    grid = Grid.for_points(n_points, 24, 512)
+    grid = Grid.for_points(crowded_vectors, n_points, 0.071, 256)
     cells = [set(near.tolist()) for near in grid.cells_near(crowded_vectors, np.sqrt(2 - 2 * MIN_COSINE) / 2)]
     first, second = np.transpose(brute_force_pairs(crowded_vectors))
     meetings = zip(first, second, grid.midpoint_cells(crowded_vectors, first, second).tolist())
     assert all(cell in cells[a] and cell in cells[b] for a, b, cell in meetings)
 
 
+def cell_sizes(vectors: np.ndarray, fitted_to: np.ndarray) -> list[int]:
+    grid = Grid.for_points(fitted_to[:20_000], len(vectors), 0.071, 256)
+    return list(Counter(np.concatenate(grid.cells_near(vectors, 0.071)).tolist()).values())
+
+
 def test_cells_stay_small_as_points_get_more():
     for n_points in (5_000, 200_000):
         vectors = unit(np.random.default_rng(2).normal(size=(n_points, 24)))
-        sizes = Counter(np.concatenate(Grid.for_points(n_points, 24, 512).cells_near(vectors, 0.071)).tolist())
-        assert max(sizes.values()) <= 1024
+        assert max(cell_sizes(vectors, vectors)) <= 1024
+
+
+def test_a_grid_that_follows_common_factors_saves_most_comparisons():
+    dice, n_points = np.random.default_rng(5), 100_000
+    noise, factors = dice.normal(size=(n_points, 24)), unit(dice.normal(size=(3, 24)))
+    vectors = unit(dice.normal([3, 0, 0], [4, 3, 2], (n_points, 3)) @ factors + noise)
+    fitted, even = (np.square(cell_sizes(vectors, like)).sum() for like in (vectors, unit(noise)))
+    assert fitted < even / 2
+    assert max(cell_sizes(vectors, vectors)) <= 1024
 
 
 def cost_of(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
