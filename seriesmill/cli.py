@@ -32,7 +32,7 @@ from seriesmill.sinks.constraints import ConstraintViolation
 from seriesmill.sources.landing_folder import stream_landing
 from seriesmill.sources.tables import read_table, stream_table
 from seriesmill.streaming import observations, source_health
-from seriesmill.warehouse import DAILY_PAYLOADS, DAILY_STORE, HISTORY, MARTS, Warehouse
+from seriesmill.warehouse import DAILY_PAYLOADS, DAILY_STORE, EXPORTABLE, HISTORY, MARTS, Warehouse
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ _OPTIONS = {
     "--since": {"type": date.fromisoformat, "required": True, "help": "first day of fetches to merge"},
     "--with-daily": {"action": "store_true", "help": "add the daily rows that the history lacks"},
     "--layer": {"choices": list(CHECKS_BY_LAYER), "default": "all"},
-    "--tables": {"nargs": "+", "choices": list(MARTS), "default": list(MARTS)},
+    "--tables": {"nargs": "+", "choices": list(EXPORTABLE), "default": list(MARTS)},
     "--format": {"default": "parquet", "help": "a file format, 'catalog', 'jdbc' or the name of a connector"},
     "--set": {**_ASSIGNMENTS, "help": "a parameter"},
     "--model": {"required": True, "help": "folder of the trained model"},
@@ -193,7 +193,7 @@ def check(call: Call) -> object:
 
 @_command("--warehouse", "--destination", "--tables", "--format", "--set")
 def export(call: Call) -> object:
-    """Replace the exported copies of the marts; parameters go to Spark's writer."""
+    """Replace the exported copies of the marts or raw tables; parameters go to Spark's writer."""
     args = call.args
     return mart_build.export_marts(call.warehouse, args.destination, args.tables, args.format, dict(args.set))
 
@@ -262,7 +262,7 @@ def sql(call: Call) -> None:
 
 
 def _parameters(name: str) -> dict[str, object]:
-    """A query's optional parameters with their defaults, which are dates or texts."""
+    """A query's optional parameters with their defaults: dates, texts, or else whole numbers."""
     parameters = inspect.signature(QUERIES[name]).parameters.values()
     return {each.name: each.default for each in parameters if each.default is not each.empty}
 
@@ -275,7 +275,7 @@ def query(call: Call) -> None:
     for name, text in call.args.set:
         if name not in defaults:
             sys.exit(f"{call.args.query} has no parameter {name}; it takes {', '.join(defaults) or 'none'}")
-        chosen[name] = date.fromisoformat(text) if isinstance(defaults[name], date) else text
+        chosen[name] = {date: date.fromisoformat, str: str}.get(type(defaults[name]), int)(text)
     call.deliver(QUERIES[call.args.query](call.spark, call.data_dir, **chosen))
 
 

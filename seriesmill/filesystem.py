@@ -7,6 +7,9 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+# Opening a small file is mostly waiting, so a task opens several at a time.
+OPEN_FILES_PER_TASK = 16
+
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
@@ -31,6 +34,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names directly inside a folder, without hidden ones; none if the folder is missing."""
     filesystem, location = _locate(spark, folder)

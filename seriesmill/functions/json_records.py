@@ -16,8 +16,8 @@ VALUE_FIELD = "valor"
 RECORD_SCHEMA = f"struct<{DATE_FIELD}: string, {VALUE_FIELD}: string>"
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "damaged"}
-_END_MARK = "end of text"
-_BARE_VALUE = rf'"{VALUE_FIELD}"[ \t\r\n]*:[ \t\r\n]*(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_BARE_VALUE = rf'"{VALUE_FIELD}"[ \t\r\n]*:[ \t\r\n]*({_NUMBER})'
 _ANY_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -41,15 +41,32 @@ def _arrays_of_anything(framed: Column) -> Column:
     return F.zip_with(elements(framed), outlines, lambda array, outline: F.zip_with(array, outline, record))
 
 
+def _has_foreign_infinity(text: Column) -> Column:
+    """Spark's parser also takes bare +INF, -INF and +Infinity."""
+    outline = F.regexp_replace(text, _ANY_STRING, '""')
+    return (text.contains("INF") | text.contains("+I")) & outline.rlike(r"INF|\+I")
+
+
 def _only_array(text: Column) -> Column:
-    # The mark is parsed as the second array only if the text holds one array and nothing after it.
-    framed = F.concat(F.lit("["), text, F.lit(f',[{{"{DATE_FIELD}":"{_END_MARK}"}}]]'))
+    def marked(whole: Column, mark: Column) -> Column:
+        # The mark is parsed as the second array only if the text holds one array and nothing after it.
+        # It is the text's own digest, which the text cannot forge.
+        framed = F.concat(F.lit("["), whole, F.lit(f',[{{"{DATE_FIELD}":"'), mark, F.lit('"}]]'))
+
+        def unframe(arrays: Column) -> Column:
+            is_marked = F.get(F.get(arrays, 1), 0)[DATE_FIELD] == mark
+            return F.when((F.array_size(arrays) == 2) & is_marked & ~_has_foreign_infinity(whole), F.get(arrays, 0))
+
+        return bind(F.coalesce(_arrays_of_objects(framed), _arrays_of_anything(framed)), unframe)
+
+    return bind(text, lambda whole: bind(F.sha1(whole), lambda mark: marked(whole, mark)))
 
-    def unframe(arrays: Column) -> Column:
-        mark = F.get(F.get(arrays, 1), 0)[DATE_FIELD]
-        return F.when((F.array_size(arrays) == 2) & (mark == _END_MARK), F.get(arrays, 0))
 
-    return bind(F.coalesce(_arrays_of_objects(framed), _arrays_of_anything(framed)), unframe)
+def json_number(valid_value: Column) -> Column:
+    """The same digits as a JSON number, which has no spaces, plus sign, leading zeros or bare point."""
+    tidied = F.regexp_replace(F.trim(valid_value), r"\A\+|(?<![\d.])0+(?=\d)|\.(?!\d)", "")
+    is_plain = valid_value.rlike(rf"\A{_NUMBER}\z")
+    return F.when(is_plain, valid_value).otherwise(F.regexp_replace(tidied, r"(?<!\d)\.", "0."))
 
 
 def is_readable(text: Column) -> Column:

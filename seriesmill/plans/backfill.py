@@ -40,7 +40,8 @@ def run_backfill(landing_root: str, registry: DataFrame, warehouse: Warehouse) -
     """Reload the history table, with features, from raw/history and copy it to a plain dataset by year.
 
     Unreadable files and invalid records are quarantined. The table checks its not-null and key
-    constraints before the new rows become visible, and the dataset is only written after that.
+    constraints before the new rows become visible, and the dataset is only written after that. Without
+    the folder raw/history the job fails before it writes anything.
     """
 
     def reload(records: DataFrame) -> int:
@@ -48,7 +49,7 @@ def run_backfill(landing_root: str, registry: DataFrame, warehouse: Warehouse) -
         history.replace(history_rows(_in_date_order_once(records), registry))
         return replace_dataset(history.read(), warehouse.path(HISTORY_DATASET), partition_by=["ref_year"])
 
-    files = history_files(read_history(registry, landing_root))
+    files = history_files(read_history(warehouse.spark, landing_root))
     unrounded = F.when(is_valid(), F.col("value_text").try_cast(UNROUNDED))
     with staged(drop_valid_texts(file_records(files, EXACT).withColumn("unrounded_value", unrounded))) as records:
         counts = side_by_side(

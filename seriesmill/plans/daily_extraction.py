@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.concurrency import side_by_side
-from seriesmill.operators.rows import derive_once, spread
+from seriesmill.operators.rows import derive_once, last_per_key, spread
 from seriesmill.registry import registered
-from seriesmill.sinks.landing import landed, landed_records
+from seriesmill.sinks.landing import file_text, landed, payload_records
 from seriesmill.sinks.quarantine import invalid_records
 from seriesmill.sinks.table import TableSpec
 from seriesmill.sources.landing import daily_path
 from seriesmill.sources.record_lists import invalid_in, observations_in, typed
-from seriesmill.sources.responses import DAILY_REQUEST, RESPONSE_ORDER, last_good_responses, latest_responses
+from seriesmill.sources.responses import DAILY_REQUEST, RESPONSE_ORDER, good_responses, latest_responses
 from seriesmill.warehouse import DAILY_PAYLOADS, DAILY_RESPONSE_QUARANTINE, Warehouse
 
 # A day's payload is cut into batches by ranges of this many codes, which bounds the size of one batch.
@@ -38,16 +38,22 @@ def responses_of_run(responses: DataFrame, run_date: date | None) -> DataFrame:
     return latest_responses(responses)
 
 
+def typed_answers(responses: DataFrame, run_date: date | None) -> DataFrame:
+    """The good daily responses of one run date, or of all, with their `typed` records."""
+    good = good_responses(responses_of_run(responses, run_date))
+    return good.select(*DAILY_REQUEST, *RESPONSE_ORDER, typed(F.col("records")).alias("typed"))
+
+
 def _audit_copies(answers: DataFrame) -> DataFrame:
     """A file for each answer, along with its valid `records` and its `invalid` ones."""
-    copies = derive_once(answers, typed=typed(F.col("records"))).select(
+    return derive_once(answers, observations=observations_in(F.col("typed"))).select(
         *DAILY_REQUEST,
         *RESPONSE_ORDER,
-        landed_records(observations_in(F.col("typed"))).alias("records"),
+        payload_records(F.col("observations")).alias("records"),
         invalid_in(F.col("typed")).alias("invalid"),
         daily_path(F.col("run_date"), F.col("series_code")).alias("file_path"),
+        file_text(F.col("observations")).alias("file_text"),
     )
-    return copies.withColumn("file_text", F.to_json("records"))
 
 
 def _payloads(delivered: DataFrame, registry: DataFrame, run_dates: Sequence[date]) -> DataFrame:
@@ -69,19 +75,26 @@ def _payloads(delivered: DataFrame, registry: DataFrame, run_dates: Sequence[dat
 
 
 def extract_daily(
-    registry: DataFrame, responses: DataFrame, landing_root: str, run_date: date | None = None, hand_on: bool = True
+    registry: DataFrame,
+    responses: DataFrame,
+    landing_root: str,
+    run_date: date | None = None,
+    hand_on: bool = True,
+    answers: DataFrame | None = None,
 ) -> DailyExtraction:
     """Land raw/RUN_DATE/CODE.json from each series' last good response of one run date, or of all.
 
     The invalid records are stored beside the raw folder and, with `hand_on`, so are the payloads for
-    `load_batches`. A rerun touches nothing that belongs to another run date.
+    `load_batches`. A rerun touches nothing that belongs to another run date. A caller that has stored the
+    `typed_answers` passes them as `answers`, so that no body is parsed again.
     """
     reports = Warehouse(registry.sparkSession, landing_root)
     daily = responses_of_run(responses, run_date)
     n_responses = dict(daily.groupBy("run_date").count().collect())
     run_dates = [run_date] if run_date else sorted(n_responses)
-    answers = registered(last_good_responses(daily, DAILY_REQUEST), registry)
-    copies = _audit_copies(spread(answers, "series_code", sum(n_responses.values())))
+    answers = typed_answers(responses, run_date) if answers is None else answers
+    last_answers = registered(last_per_key(answers, DAILY_REQUEST, RESPONSE_ORDER), registry)
+    copies = _audit_copies(spread(last_answers, "series_code", sum(n_responses.values())))
 
     def store(spec: TableSpec, rows: DataFrame) -> int:
         return reports.table(spec).replace(rows, run_dates).n_rows

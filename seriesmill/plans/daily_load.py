@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from seriesmill.functions.parsing import EXACT
+from seriesmill.functions.parsing import EXACT, parse_value
+from seriesmill.operators.increments import in_months_of
 from seriesmill.registry import OBSERVATION_KEY, registered
 from seriesmill.scratch import staged
 from seriesmill.sinks.datasets import with_year
 from seriesmill.sinks.table import InsertCounts
 from seriesmill.sources.payloads import PAYLOAD_ORDER, distinct_batches, flatten_payloads, is_loadable
-from seriesmill.sources.records import explode_records, valid_records
-from seriesmill.sources.responses import RESPONSE_ORDER, good_responses
+from seriesmill.sources.records import is_valid
+from seriesmill.sources.responses import RESPONSE_ORDER
 from seriesmill.warehouse import DAILY_STORE, LOAD_LOG, Warehouse
 
 
@@ -67,7 +68,7 @@ def load_batches(batches: DataFrame, warehouse: Warehouse) -> LoadReport:
         offers = as_store_rows(records.where(is_record & ~F.col("is_rejected")), "run_at")
         store.insert_absent(offers, PAYLOAD_ORDER)
         totals = Observation()
-        entries = _log_entries(records, store.read(store.partitions_of(offers))).observe(
+        entries = _log_entries(records, in_months_of(store.read(), offers)).observe(
             totals,
             F.count_if(~F.col("is_rejected")).alias("n_loaded_batches"),
             F.count_if("is_rejected").alias("n_rejected_batches"),
@@ -77,14 +78,18 @@ def load_batches(batches: DataFrame, warehouse: Warehouse) -> LoadReport:
     return LoadReport(**totals.get)
 
 
-def load_responses(responses: DataFrame, registry: DataFrame, warehouse: Warehouse) -> InsertCounts:
-    """Load the valid records of all good responses for registered series; the value fetched first wins.
+def load_answers(answers: DataFrame, registry: DataFrame, warehouse: Warehouse) -> InsertCounts:
+    """Load the valid records of all `typed_answers` for registered series; the value fetched first wins.
 
-    A series may be polled all day, so its records are reduced to one per date before they meet the registry.
+    A response that was logged twice counts once. A series may be polled all day, so its records are reduced
+    to one per date before they meet the registry.
     """
     first = F.min_by(F.struct("obs_value", "fetched_at"), F.struct(*RESPONSE_ORDER, "record_no"))
     observations = (
-        valid_records(explode_records(good_responses(responses)), EXACT)
+        answers.dropDuplicates(["response_id"])
+        .select("series_code", *RESPONSE_ORDER, F.inline("typed"))
+        .where(is_valid())
+        .withColumn("obs_value", parse_value(F.col("value_text"), EXACT))
         .groupBy(*OBSERVATION_KEY)
         .agg(first.alias("first"), F.count("*").alias("n_records"))
         .select(*OBSERVATION_KEY, "first.*", "n_records")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seriesmill.concurrency import side_by_side
 from seriesmill.functions.arrays import in_order
 from seriesmill.operators.rows import derive_once
-from seriesmill.sinks.landing import landed, landed_records
+from seriesmill.sinks.landing import file_text, landed
 from seriesmill.sinks.quarantine import invalid_records
 from seriesmill.sources.fetch_windows import WINDOW_KEY, plan_windows
 from seriesmill.sources.landing import history_path
@@ -43,7 +43,7 @@ def _series_files(windows: DataFrame) -> DataFrame:
         F.count(unanswered_start).alias("n_unanswered_windows"),
         F.min(unanswered_start).alias("first_unanswered_start"),
     )
-    text = F.when(F.col("n_unanswered_windows") == 0, F.to_json(landed_records(first_per_date(F.col("observations")))))
+    text = F.when(F.col("n_unanswered_windows") == 0, file_text(first_per_date(F.col("observations"))))
     files = series.withColumns({"file_path": history_path(F.col("series_code")), "file_text": text})
     return files.drop("observations")
 

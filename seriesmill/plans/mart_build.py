@@ -12,15 +12,18 @@ from seriesmill.models.staging import register_staging_views, staging_models
 from seriesmill.models.suite import CHECKS_BY_LAYER, accepted_indicators
 from seriesmill.operators.checks import CheckReport, run_checks
 from seriesmill.sinks.exports import FILE_FORMATS, replace_copy
-from seriesmill.warehouse import DIM_DATE, FACT, HISTORY, MARTS, MONTHLY, Warehouse
+from seriesmill.warehouse import DIM_DATE, EXPORTABLE, FACT, HISTORY, MARTS, MONTHLY, Warehouse
 
 
-def build_marts(observations: DataFrame, registry: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+def build_marts(
+    observations: DataFrame, registry: DataFrame, warehouse: Warehouse, lasting: DataFrame | None = None
+) -> dict[str, int]:
     """Register the staging views, replace the three mart tables and return their row counts.
 
     Each table is built from the stored one before it. The unified layer is only a step in their plans.
+    The views outlive the call, so if the observations are only staged, pass the same rows as `lasting`.
     """
-    register_staging_views(observations)
+    register_staging_views(observations if lasting is None else lasting)
     indicators = unified(observations, registry)
     dim_date, facts, monthly = (warehouse.table(spec) for spec in (DIM_DATE, FACT, MONTHLY))
     return {
@@ -47,12 +50,12 @@ def export_marts(
     data_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
-    """Replace the copies of the named marts at a destination of `replace_copy` and return their row counts."""
+    """Replace the copies of the named marts or raw tables at a destination of `replace_copy`; return their sizes."""
     spark = warehouse.spark
     if data_format in FILE_FORMATS and qualified(spark, destination) == qualified(spark, warehouse.root):
         raise ValueError("An export into the warehouse itself would overwrite the tables that it reads.")
     copies = {
-        name: partial(replace_copy, warehouse.read(MARTS[name]), destination, name, data_format, options or {})
+        name: partial(replace_copy, warehouse.read(EXPORTABLE[name]), destination, name, data_format, options or {})
         for name in names
     }
     return side_by_side(spark, **copies)

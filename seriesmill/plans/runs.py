@@ -14,8 +14,8 @@ from seriesmill.concurrency import side_by_side
 from seriesmill.models.marts import absent_from, stack_stores
 from seriesmill.operators.checks import CheckReport
 from seriesmill.plans.backfill import Backfill, run_backfill
-from seriesmill.plans.daily_extraction import DailyExtraction, extract_daily, responses_of_run
-from seriesmill.plans.daily_load import load_responses
+from seriesmill.plans.daily_extraction import DailyExtraction, extract_daily, typed_answers
+from seriesmill.plans.daily_load import load_answers
 from seriesmill.plans.mart_build import build_marts, check_models, export_marts
 from seriesmill.plans.merges import merge_daily_rows, merge_facts, merge_monthly
 from seriesmill.scratch import staged
@@ -52,19 +52,20 @@ def run_daily(
     The audit copy keeps a day's last answer, but the load takes all of them, as if it had run after each.
     The marts show the history, by default the warehouse's own, plus the daily rows that it lacks.
     """
-    extraction = extract_daily(registry, responses, landing_root, run_date, hand_on=False)
-    load = load_responses(responses_of_run(responses, run_date), registry, warehouse)
+    with staged(typed_answers(responses, run_date)) as answers:
+        extraction = extract_daily(registry, responses, landing_root, run_date, hand_on=False, answers=answers)
+        load = load_answers(answers, registry, warehouse)
     history = warehouse.table(HISTORY).read() if history is None else history
-    with staged(absent_from(history, warehouse.read(DAILY_STORE))) as daily_only:
-        mart_rows = build_marts(stack_stores(history, daily_only), registry, warehouse)
+    daily_only = absent_from(history, warehouse.read(DAILY_STORE))
+    with staged(daily_only) as computed:
+        mart_rows = build_marts(stack_stores(history, computed), registry, warehouse, stack_stores(history, daily_only))
     return DailyRun(extraction, load, mart_rows, check_models(registry, warehouse, "marts").require_passed())
 
 
 def run_full_rebuild(landing_root: str, registry: DataFrame, warehouse: Warehouse, destination: str) -> FullRebuild:
-    """Create the raw tables, backfill, build the models and, only if all sixteen checks pass, export."""
-    for spec in (DAILY_STORE, HISTORY):
-        warehouse.table(spec)
+    """Backfill, create missing raw tables, build the models and, only if all sixteen checks pass, export."""
     backfill = run_backfill(landing_root, registry, warehouse)
+    warehouse.table(DAILY_STORE)
     mart_rows = build_marts(warehouse.read(HISTORY), registry, warehouse)
     checks = check_models(registry, warehouse).require_passed()
     return FullRebuild(backfill, mart_rows, checks, export_marts(warehouse, destination))

@@ -76,9 +76,14 @@ def first_seen_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_seen(read_table(spark, data_dir, "api_records"))
 
 
-def latest_five_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_five_observations(
+    spark: SparkSession, data_dir: str, count: int = 5, series_code: int | None = None
+) -> DataFrame:
     """The last five observations of every series with their most recently fetched values."""
-    return latest_observations(read_table(spark, data_dir, "api_records"), 5)
+    archive = read_table(spark, data_dir, "api_records")
+    if series_code is not None:
+        archive = archive.where(F.col("series_code") == series_code)
+    return latest_observations(archive, count)
 
 
 def flatten_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:

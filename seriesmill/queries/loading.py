@@ -77,12 +77,16 @@ def reload_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_range_scan(
-    spark: SparkSession, data_dir: str, start: date = date(2019, 3, 15), end: date = date(2025, 10, 1)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2019, 3, 15),
+    end: date = date(2025, 10, 1),
+    series_code: int | None = None,
 ) -> DataFrame:
     """Store the history by year and read one interval back, touching only its years."""
     history, path = read_table(spark, data_dir, "history_store"), scratch_folder(spark, "history").path
     replace_by_year(history, path)
-    return read_interval(spark, path, start, end, schema=with_year(history).schema)
+    return read_interval(spark, path, start, end, series_code, schema=with_year(history).schema)
 
 
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesmill.filesystem import make_folder
 from seriesmill.plans.daily_load import import_daily_store
 from seriesmill.registry import OBSERVATION_KEY, registered_as
 from seriesmill.scratch import scratch_folder
 from seriesmill.sinks.landing import write_files
+from seriesmill.sources.landing import HISTORY_FOLDER
 from seriesmill.sources.tables import read_table
 from seriesmill.warehouse import DAILY_STORE, Warehouse
 
@@ -45,5 +47,6 @@ def new_landing_root(spark: SparkSession) -> str:
 def restore_landing(files: DataFrame) -> str:
     """Unpack archived files into a landing zone of their own, for the jobs that read a folder."""
     root = new_landing_root(files.sparkSession)
+    make_folder(files.sparkSession, f"{root}/{HISTORY_FOLDER}")
     write_files(files, root)
     return root

@@ -4,9 +4,11 @@ A landed file is named after its series. Spark's writers choose file names thems
 write these files directly.
 """
 
+import math
 import posixpath
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from functools import cache
 
@@ -15,17 +17,31 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.filesystem import task_uri
-from seriesmill.functions.json_records import DATE_FIELD, VALUE_FIELD
+from seriesmill.filesystem import OPEN_FILES_PER_TASK, task_uri
+from seriesmill.functions.arithmetic import clipped
+from seriesmill.functions.json_records import DATE_FIELD, VALUE_FIELD, json_number
 from seriesmill.scratch import staged
 
+# The largest valid value would round up to an invalid double.
+_LARGEST_DOUBLE = math.nextafter(1e12, 0)
 
-def landed_records(observations: Column) -> Column:
-    """A list of observations as files and payloads hold it: under the source's field names, with ISO dates."""
+
+def file_text(observations: Column) -> Column:
+    """A list of observations as a JSON array under the source's field names, with ISO dates and all their digits."""
 
     def record(observation: Column) -> Column:
-        iso_date = observation["ref_date"].cast("string")
-        return F.struct(iso_date.alias(DATE_FIELD), observation["obs_value"].alias(VALUE_FIELD))
+        day, value = observation["ref_date"].cast("string"), json_number(observation["value_text"])
+        return F.concat(F.lit(f'{{"{DATE_FIELD}":"'), day, F.lit(f'","{VALUE_FIELD}":'), value, F.lit("}"))
+
+    return F.concat(F.lit("["), F.array_join(F.transform(observations, record), ","), F.lit("]"))
+
+
+def payload_records(observations: Column) -> Column:
+    """A list of observations as a payload holds it, where values are doubles."""
+
+    def record(observation: Column) -> Column:
+        value = clipped(observation["value_text"].cast("double"), _LARGEST_DOUBLE)
+        return F.struct(observation["ref_date"].cast("string").alias(DATE_FIELD), value.alias(VALUE_FIELD))
 
     return F.transform(observations, record)
 
@@ -37,18 +53,22 @@ def _writing(files: DataFrame, root: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(uri)
         ensure_folder = cache(filesystem.create_dir)
-        for batch in batches:
-            for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
-                if ".." in path.split("/"):
-                    raise ValueError(f"{path} would leave the landing zone")
-                if text.is_valid:
-                    folder = posixpath.dirname(f"{base}/{path}")
-                    ensure_folder(folder)
-                    draft = f"{folder}/.{uuid.uuid4().hex}"
-                    with filesystem.open_output_stream(draft, compression=None) as stream:
-                        stream.write(text.as_buffer())
-                    filesystem.move(draft, f"{base}/{path}")
-            yield batch.drop_columns(["file_text"])
+
+        def put(path: str, text: pa.StringScalar) -> None:
+            if ".." in path.split("/"):
+                raise ValueError(f"{path} would leave the landing zone")
+            if text.is_valid:
+                folder = posixpath.dirname(f"{base}/{path}")
+                ensure_folder(folder)
+                draft = f"{folder}/.{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(draft, compression=None) as stream:
+                    stream.write(text.as_buffer())
+                filesystem.move(draft, f"{base}/{path}")
+
+        with ThreadPoolExecutor(OPEN_FILES_PER_TASK) as pool:
+            for batch in batches:
+                list(pool.map(put, batch["file_path"].to_pylist(), batch["file_text"]))
+                yield batch.drop_columns(["file_text"])
 
     return files.mapInArrow(write, files.drop("file_text").schema)
 

@@ -2,54 +2,65 @@
 
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.filesystem import exists, list_names, qualified, task_uri
-from seriesmill.operators.rows import no_rows, spread
-from seriesmill.sources.landing import HISTORY_FOLDER, RAW_FOLDER, history_path
+from seriesmill.filesystem import OPEN_FILES_PER_TASK, exists, list_names, qualified, task_uri
+from seriesmill.operators.rows import no_rows
+from seriesmill.sources.landing import HISTORY_FOLDER, RAW_FOLDER
 from seriesmill.sources.tables import SCHEMAS
 
-MAX_LISTED_FILES = 1_000_000
-
-# Opening a small file is mostly waiting, so a task opens several at a time.
-_OPEN_FILES_PER_TASK = 16
 _FILES_PER_BATCH = 128
-_LISTING_SCHEMA = "path string, modificationTime timestamp"
-_FILE_SCHEMA = f"{_LISTING_SCHEMA}, length bigint, content binary"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _as_landing_files(files: DataFrame, root: str) -> DataFrame:
+def _as_landing_files(files: DataFrame) -> DataFrame:
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    prefix = qualified(files.sparkSession, root).rstrip("/") + "/"
     return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        F.col("path").alias("file_path"),
         F.timestamp_add("microsecond", F.unix_micros("modificationTime"), epoch).alias("written_at"),
         F.col("content").cast("string").alias("file_text"),
     )
 
 
-def _zero_length_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The files that Spark's readers skip without a word, found by one task per folder."""
-    uri, spark_root = task_uri(spark, root), qualified(spark, root).rstrip("/")
+def _listing(spark: SparkSession, uri: str, folders: Sequence[str]) -> DataFrame:
+    """The `path` and `modificationTime` of all files that are not hidden, found by one task per folder."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(uri)
         base = base.rstrip("/")
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                place = filesystem.get_file_info(f"{base}/{folders[number]}")
-                found = [place] if place.is_file else filesystem.get_file_info(FileSelector(place.path, recursive=True))
-                empty = [file for file in found if file.size == 0 and not file.base_name.startswith(("_", "."))]
-                paths = pa.array([spark_root + file.path[len(base) :] for file in empty], pa.string())
-                times = pa.array([file.mtime for file in empty], pa.timestamp("us", "UTC"))
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            place = filesystem.get_file_info(f"{base}/{folders[number]}")
+            found = [place] if place.is_file else filesystem.get_file_info(FileSelector(place.path, recursive=True))
+            for files in batched((file for file in found if file.is_file), 10_000):
+                paths = pa.array([file.path[len(base) + 1 :] for file in files], pa.string())
+                times = pa.array([file.mtime for file in files], pa.timestamp("us", "UTC"))
                 yield pa.record_batch({"path": paths, "modificationTime": times})
 
-    listing = spark.range(0, len(folders), numPartitions=len(folders)).mapInArrow(search, _LISTING_SCHEMA)
-    return listing.withColumn("content", F.lit(b""))
+    numbers = spark.range(0, len(folders), numPartitions=len(folders))
+    return numbers.mapInArrow(search, "path string, modificationTime timestamp").where(~F.col("path").rlike("/[_.]"))
+
+
+def _with_content(listing: DataFrame, uri: str) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = FileSystem.from_uri(uri)
+
+        def content_of(path: str) -> bytes:
+            with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                return stream.read()
+
+        with ThreadPoolExecutor(OPEN_FILES_PER_TASK) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _FILES_PER_BATCH):
+                    some = batch.slice(start, _FILES_PER_BATCH)
+                    contents = list(pool.map(content_of, some["path"].to_pylist()))
+                    yield some.append_column("content", pa.array(contents, pa.binary()))
+
+    return listing.mapInArrow(read, f"{listing.schema.toDDL()}, content binary")
 
 
 def landing_folders(spark: SparkSession, root: str) -> list[str]:
@@ -62,52 +73,25 @@ def daily_folders(spark: SparkSession, root: str) -> list[str]:
 
 
 def read_landing(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
-    """All files in the given folders below `root`, by default the whole zone. A missing folder has none."""
+    """All files in the given folders below `root`, by default the whole zone. A missing folder has none.
+
+    Spark's own readers would hold every name in one process and skip zero-length files. So tasks list the
+    folders, and the names are spread over the cluster before any file is opened.
+    """
     wanted = landing_folders(spark, root) if folders is None else folders
     present = [folder for folder in wanted if exists(spark, f"{root}/{folder}")]
     if not present:
         return no_rows(spark, SCHEMAS["landing_files"])
-    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    files = reader.load([f"{root}/{folder}" for folder in present]).drop("length")
-    return _as_landing_files(files.unionByName(_zero_length_files(spark, root, present)), root)
+    uri = task_uri(spark, root)
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return _as_landing_files(_with_content(_listing(spark, uri, present).repartition(n_tasks, "path"), uri))
 
 
-def _read_by_name(paths: DataFrame, root: str) -> DataFrame:
-    """The files at each `file_path` below `root` that exist, opened by the tasks themselves."""
-    uri = task_uri(paths.sparkSession, root)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = FileSystem.from_uri(uri)
-
-        def text_of(path: str) -> bytes | None:
-            try:
-                with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                    return stream.read()
-            except FileNotFoundError:
-                return None
-
-        with ThreadPoolExecutor(_OPEN_FILES_PER_TASK) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _FILES_PER_BATCH):
-                    some = batch.slice(start, _FILES_PER_BATCH)
-                    texts = list(pool.map(text_of, some["file_path"].to_pylist()))
-                    yield some.append_column("content", pa.array(texts, pa.binary()))
-
-    files = paths.mapInArrow(read, "file_path string, content binary").dropna()
-    return files.select("file_path", F.col("content").cast("string").alias("file_text"))
-
-
-def read_history(registry: DataFrame, root: str) -> DataFrame:
-    """The `file_path` and `file_text` of at least the registered series' history files.
-
-    Spark keeps the listing of a folder in one process. For more series than that can take, the names
-    are derived from the registry and nothing is listed.
-    """
-    n_series = registry.count()
-    if n_series <= MAX_LISTED_FILES:
-        return read_landing(registry.sparkSession, root, [HISTORY_FOLDER]).drop("written_at")
-    paths = registry.select(history_path(F.col("series_code")).alias("file_path"))
-    return _read_by_name(spread(paths, "file_path", n_series), root)
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """The files of the history folder. It must exist, or a mistyped root would pass for an empty history."""
+    if not exists(spark, f"{root}/{HISTORY_FOLDER}"):
+        raise FileNotFoundError(f"There is no {HISTORY_FOLDER} in {root}")
+    return read_landing(spark, root, [HISTORY_FOLDER]).drop("written_at")
 
 
 def stream_landing(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -115,4 +99,5 @@ def stream_landing(spark: SparkSession, root: str, files_per_batch: int | None =
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_landing_files(reader.load(f"{root}/{RAW_FOLDER}/????-??-??"), root)
+    below_root = F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2))
+    return _as_landing_files(reader.load(f"{root}/{RAW_FOLDER}/????-??-??").withColumn("path", below_root))

@@ -34,11 +34,11 @@ def _is_valid(record: Column) -> Column:
 
 
 def _observation(record: Column, *between: Column) -> Column:
-    return F.struct(record["ref_date"].alias("ref_date"), *between, record["obs_value"].alias("obs_value"))
+    return F.struct(record["ref_date"].alias("ref_date"), *between, record["value_text"].alias("value_text"))
 
 
 def observations_in(typed_records: Column) -> Column:
-    """The `ref_date` and `obs_value` of the valid records, in their order."""
+    """The `ref_date` and `value_text` of the valid records, in their order."""
     return F.transform(F.filter(typed_records, _is_valid), lambda record: _observation(record))
 
 

@@ -76,6 +76,7 @@ MONTHLY = TableSpec(
     partition_by="ref_year",
 )
 MARTS = {spec.name: spec for spec in (FACT, DIM_DATE, MONTHLY)}
+EXPORTABLE = MARTS | {spec.name: spec for spec in (HISTORY, DAILY_STORE)}
 
 # What the jobs set aside.
 SKIPPED_SERIES = TableSpec(

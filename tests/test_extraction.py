@@ -1,14 +1,19 @@
 """The two extractions and the landing zone. Broken bodies and files are made up for the tests."""
 
+import json
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PythonException
 
+from seriesmill.functions.json_records import is_readable
+from seriesmill.plans.backfill import run_backfill
 from seriesmill.plans.compaction import compact_daily_files
 from seriesmill.plans.daily_extraction import extract_daily
 from seriesmill.plans.daily_load import load_batches
 from seriesmill.plans.history_extraction import HistoryExtraction, extract_history
+from seriesmill.plans.runs import run_daily
 from seriesmill.sinks.landing import write_files
 from seriesmill.sources.fetch_windows import plan_windows
 from seriesmill.sources.landing_folder import read_landing
@@ -17,6 +22,7 @@ from seriesmill.warehouse import (
     DAILY_LANDING,
     DAILY_PAYLOADS,
     DAILY_RESPONSE_QUARANTINE,
+    HISTORY,
     HISTORY_RESPONSE_QUARANTINE,
     SKIPPED_SERIES,
     Warehouse,
@@ -104,6 +110,9 @@ def test_the_folder_reader_sees_zero_length_and_stray_files(spark, landing):
     files = {"raw/history/1.json": "[\n]", "raw/history/2.json": "", "raw/history/old/3 é%20.json": "x", "raw/note": ""}
     put_files(landing, files)
     assert dict(tuples(read_landing(spark, str(landing)), "file_path", "file_text")) == files
+    put_files(landing, {"raw/history/.draft": "[", "raw/history/_logs/4.json": "[]"})
+    assert read_landing(spark, str(landing)).count() == len(files)
+    assert read_landing(spark, str(landing)).inputFiles() == []
 
 
 def test_no_file_is_written_outside_the_landing_zone(spark, landing):
@@ -124,3 +133,30 @@ def test_compaction_reports_unreadable_files_and_replaces_only_its_run_dates(lan
     compact_daily_files(str(landing), warehouse, [TODAY])
     assert tuples(warehouse.read(DAILY_LANDING), "run_date", "obs_value") == [(YESTERDAY, 1), (TODAY, 2)]
     assert warehouse.read(DAILY_FILE_QUARANTINE).isEmpty()
+
+
+def test_every_digit_survives_both_extractions_and_a_backfill(spark, registry, landing, warehouse):
+    values = ["999999999999.999999", "-123456789012.123456", " +007.50 ", "-.5", "5.", "1.e02", "00", "100.001E-03"]
+    answer = (1, TODAY, 200, body(*((f"{day}/1/2020", value) for day, value in enumerate(values, 1))))
+    extract_history(registry, responses(spark, "range", answer), TODAY, str(landing))
+    extract_daily(registry, responses(spark, "latest", answer), str(landing))
+    exact = [Decimal(value) for value in values]
+    for folder in ("history", TODAY):
+        landed = json.loads((landing / f"raw/{folder}/1.json").read_text(), parse_float=Decimal)
+        assert [record["valor"] for record in landed] == exact
+    run_backfill(str(landing), registry, warehouse)
+    assert [value for _, value in tuples(warehouse.read(HISTORY), "ref_date", "obs_value")] == exact
+    assert load_batches(Warehouse(spark, str(landing)).read(DAILY_PAYLOADS), warehouse).n_inserted == len(values)
+
+
+def test_only_one_whole_array_of_known_tokens_is_readable(spark):
+    readable = ["[NaN, Infinity, -Infinity]", '[{"valor": "+INF"}]']
+    unreadable = ['[{"valor": +INF}]', "[-INF]", "[+Infinity]", '[{"data":"a","valor":1}],[{"data":"end of text"}]] junk']
+    texts = frame(spark, "text string", [(text,) for text in readable + unreadable])
+    assert tuples(texts.where(is_readable(texts.text))) == [(text,) for text in readable]
+
+
+def test_a_daily_run_counts_a_repeated_response_once_and_leaves_working_views(spark, registry, landing, warehouse):
+    answer = responses(spark, "latest", (1, TODAY, 200, body(*((f"{day}/6/2026", "1") for day in (24, 25, 26)))))
+    assert run_daily(answer.union(answer), registry, str(landing), warehouse).load == (3, 0)
+    assert [spark.table(f"stg_{code}").count() for code in (1, 11, 433)] == [3, 0, 0]

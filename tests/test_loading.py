@@ -14,7 +14,6 @@ from seriesmill.plans.runs import run_incremental
 from seriesmill.queries import loading_sql
 from seriesmill.queries.workspace import stored_daily_rows
 from seriesmill.sinks.datasets import read_interval, replace_by_year, with_year
-from seriesmill.sources import landing_folder
 from seriesmill.sources.tables import read_tables
 from seriesmill.warehouse import DAILY_STORE, HISTORY, HISTORY_FILE_QUARANTINE, LOAD_LOG, MARTS, MONTHLY, OBSERVATIONS
 from tests.support import (
@@ -53,11 +52,7 @@ def test_an_interrupted_load_ends_like_an_uninterrupted_one(
     assert_same_rows(warehouse.read(LOAD_LOG).drop("run_at"), run_sql(edge_dir, loading_sql.DAILY_LOAD_RESTART))
 
 
-@pytest.mark.parametrize("max_listed", [1000, 0], ids=["listed", "opened by name"])
-def test_a_backfill_quarantines_bad_input_and_replaces_all_earlier_output(
-    spark, stores, landing, warehouse, monkeypatch, max_listed
-):
-    monkeypatch.setattr(landing_folder, "MAX_LISTED_FILES", max_listed)
+def test_a_backfill_quarantines_bad_input_and_replaces_all_earlier_output(spark, stores, landing, warehouse):
     forty_days = [((date(2019, 12, 1) + timedelta(days=n)).isoformat(), n) for n in range(40)]
     files = {"1.json": body(*forty_days, ("x", 1)), "11.json": "", "433.json": body(*forty_days)}
     put_files(landing / "raw/history", files)
@@ -72,6 +67,13 @@ def test_a_backfill_quarantines_bad_input_and_replaces_all_earlier_output(
     assert_same_rows(spark.read.parquet(warehouse.path(HISTORY_DATASET)), warehouse.read(HISTORY))
 
 
+def test_broken_files_of_unregistered_series_are_quarantined_whatever_the_registry_size(spark, landing, warehouse):
+    put_files(landing / "raw/history", {"1.json": body(("2020-01-01", 1)), "5000000.json": "[{", "5000001.json": ""})
+    for n_series in (2, 1_100_000):
+        registry = spark.range(n_series).selectExpr("id as series_code", "'daily' as frequency")
+        assert run_backfill(str(landing), registry, warehouse) == Backfill(n_rows=1, n_quarantined=2)
+
+
 def test_an_interval_ends_today_by_default_and_skips_other_years(spark, tmp_path):
     rows = [row for code in (1, 2) for year in (2018, 2020, 9000) for row in daily_series(code, date(year, 6, 1), [1])]
     history = frame(spark, "history_store", rows)

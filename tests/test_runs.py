@@ -199,3 +199,24 @@ def test_an_existing_daily_store_is_imported_unchanged(spark, edge_dir, warehous
     assert main(["import-daily", "--data", edge_dir, "--warehouse", warehouse.root]) == 0
     original = read_table(spark, edge_dir, "daily_store")
     assert_same_rows(warehouse.read(DAILY_STORE).select(*original.columns), original)
+
+
+def test_a_mistyped_landing_zone_fails_and_leaves_tables_and_export_alone(spark, run, warehouse, tmp_path):
+    assert run("full-rebuild --data --landing --warehouse --destination") == 0
+    with pytest.raises(FileNotFoundError, match="raw/history"):
+        run(f"full-rebuild --data --landing={tmp_path}/mistyped --warehouse --destination")
+    assert warehouse.read(HISTORY).count() == 3
+    assert months(warehouse.read(MONTHLY)) == months(spark.read.parquet(str(tmp_path / "out/monthly"))) == HISTORY_MONTHS
+
+    assert run("export --warehouse --destination --tables history daily_store") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/history")), warehouse.read(HISTORY))
+
+
+def test_the_last_values_or_an_interval_of_one_series_on_request(spark, sample_dir, tmp_path):
+    def result_of(query: str, *settings: str):
+        options = [word for setting in ("series_code=11", *settings) for word in ("--set", setting)]
+        assert main(["query", query, "--data", sample_dir, *options, "--output", str(tmp_path / query)]) == 0
+        return spark.read.parquet(str(tmp_path / query))
+
+    assert tuples(result_of("latest_five_observations", "count=2"), "series_code", "recency") == [(11, 1), (11, 2)]
+    assert set(tuples(result_of("history_range_scan", "start=2025-01-01"), "series_code", "ref_year")) == {(11, 2025)}
