@@ -92,7 +92,8 @@ def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 9.0, max
     terms = store(_document_frequencies(docs).where(F.col("n").between(*band)).select("term"))
     if (n_terms := terms.count()) > max_terms:
         raise ValueError(f"The band holds {n_terms} terms. Lower max_idf or raise max_terms.")
-    return Lexicon(docs.sparkSession.sparkContext.broadcast(np.sort(terms.toArrow()["term"].to_numpy().view(np.uint64))))
+    hashes = np.sort(terms.toArrow()["term"].to_numpy().view(np.uint64))
+    return Lexicon(docs.sparkSession.sparkContext.broadcast(hashes))
 
 
 def fingerprint_documents(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
@@ -110,5 +111,8 @@ def fingerprint_likeness(a: Column, b: Column) -> Column:
     agreement = F.zip_with(
         F.split(a, _SEPARATOR), F.split(b, _SEPARATOR), lambda x, y: F.when((x != "") | (y != ""), x == y)
     )
-    share = bind(F.array_compact(agreement), lambda votes: F.try_divide(F.size(F.array_remove(votes, False)), F.size(votes)))
-    return F.when(a == b, 1.0).otherwise(share)
+
+    def share(votes: Column) -> Column:
+        return F.try_divide(F.array_size(F.array_remove(votes, False)), F.array_size(votes))
+
+    return F.when(a == b, 1.0).otherwise(bind(F.array_compact(agreement), share))

@@ -48,8 +48,9 @@ class LanguageIdentifier:
             bits, n_symbols = cross_entropies(list(shared.value.values()), order, texts)
             if not shared.value:
                 bits, n_symbols = np.zeros((len(texts), 1)), np.zeros(len(texts))
-            handicaps = (bits - bits.min(axis=1, keepdims=True)) * np.sqrt(n_symbols)[:, None]
-            fields = [languages[bits.argmin(axis=1)], bits.min(axis=1), pa.array(list(handicaps), pa.list_(pa.float64()))]
+            least = bits.min(axis=1)
+            handicaps = (bits - least[:, None]) * np.sqrt(n_symbols)[:, None]
+            fields = [languages[bits.argmin(axis=1)], least, pa.array(list(handicaps), pa.list_(pa.float64()))]
             return pa.StructArray.from_arrays(fields, ["lang", "bits", "handicaps"], mask=pa.array(n_symbols == 0))
 
         return map_texts(text, fit, _FIT)

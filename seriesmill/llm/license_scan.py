@@ -117,20 +117,22 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
     folder = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
-    described = {"folder": folder, "is_license_file": is_license_file, "text": _passages(F.col("text"), is_license_file)}
-    scanned = store_numbered(files.select("doc_id", "path", "text").withColumns(described), "file")
+    placed = files.select("doc_id", "path", "text").withColumns({"folder": folder, "is_license_file": is_license_file})
+    scanned = placed.withColumn("passages", _passages(F.col("text"), F.col("is_license_file")))
+    scanned = store_numbered(scanned.drop("text"), "file")
 
-    passages = scanned.select("file", F.explode("text").alias("text")).withColumn("digest", F.unhex(F.md5("text")))
+    passages = scanned.select("file", F.explode("passages").alias("text")).withColumn("digest", F.unhex(F.md5("text")))
     templates = common_templates(files.sparkSession) if templates is None else templates
     matched = passages.drop("text").join(_best_templates(passages, templates, min_similarity), "digest")
     own = matched.groupBy("file").agg(F.max(F.struct("overlap", "license", "similarity")).alias("own"))
-    scanned = store(scanned.drop("text").join(own, "file", "left"))
+    scanned = store(scanned.drop("passages").join(own, "file", "left"))
 
     is_own = F.col("own").isNotNull() | F.col("is_license_file")
+    own_license = F.coalesce("own.license", F.lit(UNKNOWN))
     return scanned.join(_inherited(scanned), "folder", "left").select(
         "doc_id",
         "path",
-        F.when(is_own, F.coalesce("own.license", F.lit(UNKNOWN))).otherwise(F.col("inherited.license")).alias("license"),
+        F.when(is_own, own_license).otherwise(F.col("inherited.license")).alias("license"),
         F.when(is_own, F.col("own.similarity")).otherwise(F.col("inherited.similarity")).alias("similarity"),
         F.when(is_own, "own").when(F.col("inherited").isNotNull(), "inherited").alias("origin"),
         F.when(is_own, F.col("path")).otherwise(F.col("inherited.path")).alias("stated_in"),

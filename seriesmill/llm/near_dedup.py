@@ -60,7 +60,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, followers: DataFrame, likeness
     involved = followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
     wanted = store(nodes.join(involved, "node", "left_semi").select("doc", "node", "size", "registers"))
     texts = docs.select(document_key(), "text").join(wanted, "doc").dropDuplicates(["doc"])
-    return store(texts.withColumn("shingles", hyperminhash.shingles("text", likeness.shingle_words)).drop("doc", "text"))
+    shingles = hyperminhash.shingles("text", likeness.shingle_words)
+    return store(texts.select("node", "size", "registers", shingles.alias("shingles")))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:

@@ -28,7 +28,7 @@ _CALIBRATION_FOLDS = 4
 # Intercept and slope of the probability's log-odds in log(1 + evidence), before any calibration.
 _PRIOR_CURVE = (-3.0, 2.5)
 _PASSAGE = {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
-_FINDING = "struct<evidence: double, passages: array<struct<start: long, end: long, log_odds: double, p_value: double>>>"
+_FINDING = "evidence double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
 
 
 def _features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
