@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.llm.decontamination import find_contamination
+from seriesmill.llm.fingerprints import fingerprint_documents
 from seriesmill.llm.language_id import fit_language_identifier
 from seriesmill.llm.line_dedup import deduplicate_lines
 from seriesmill.llm.mixing import Mixture, draw_mixture
@@ -98,6 +99,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents"), Likeness(shingle_words=3, threshold=0.85))
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The I-Match fingerprint of each document under the corpus' own lexicon."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and in which passages, by the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")

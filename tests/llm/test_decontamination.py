@@ -8,13 +8,14 @@ from tests.llm.support import by_id, corpus, documents, prose, sample_rows
 from tests.support import tuples
 
 # The questions are made up for these tests.
-FORM = "{} walks {} {} to school with {} every morning. Then {} turns back while {} walks on for {} {}. How far did {} go?"
+FORM = """{} walks {} {} to school with {} every morning. Then {} turns back while {} walks on for {} {}.
+How far did {} go?"""
 QUESTION = FORM.format("Alice", "3", "miles", "Bob", "Bob", "Alice", "1.5", "miles", "Alice")
 ITEMS = "item_id long, text string"
 
 
 @pytest.mark.parametrize("max_broadcast", [10**6, 0])
-def test_a_question_is_found_with_other_values_if_they_are_consistent(spark, without_python, monkeypatch, max_broadcast):
+def test_a_question_is_found_with_other_values_if_consistent(spark, without_python, monkeypatch, max_broadcast):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", max_broadcast)
     changed = FORM.format("Chloé", "twelve", "km", "Dev", "Dev", "Chloé", "2,000", "km", "Chloé")
     passages = {
@@ -51,11 +52,12 @@ def test_a_stock_phrase_counts_for_an_item_but_is_no_leak_by_itself(spark):
 def test_odd_rows_have_their_defined_results(spark):
     long_text = f"{prose(random.Random(3), 100_000)} {'1.' * 50_000} {QUESTION}"
     rows = [(None, QUESTION), (1, None), (2, ""), (3, QUESTION), (3, QUESTION), (3, "clean"), (4, long_text)]
-    docs = documents(spark, [*rows, (5, "so, name the largest ocean!"), (6, "1 2 3 4 5 6 7 8 9"), (7, "他说北京是中国的首都吗")])
-    items = [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (None, "name the largest ocean"), (4, "9 8 7 6 5 4 3 2 1")]
-    benchmark = documents(spark, [*items, (5, "北京是中国的首都吗？")], ITEMS)
-    expected = [(None, True), (1, False), (2, False), (3, False), (3, True), (3, True), (4, True), (5, True), (6, False)]
-    assert tuples(find_contamination(docs, benchmark), "doc_id", "contaminated") == [*expected, (7, True)]
+    rows += [(5, "so, name the largest ocean!"), (6, "1 2 3 4 5 6 7 8 9"), (7, "他说北京是中国的首都吗")]
+    docs = documents(spark, rows)
+    items = [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (None, "name the largest ocean")]
+    benchmark = documents(spark, [*items, (4, "9 8 7 6 5 4 3 2 1"), (5, "北京是中国的首都吗？")], ITEMS)
+    expected = [(None, True), (1, False), (2, False), (3, False), (3, True), (3, True), (4, True), (5, True)]
+    assert tuples(find_contamination(docs, benchmark), "doc_id", "contaminated") == [*expected, (6, False), (7, True)]
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "row") == [(1, "row"), (2, "row"), (3, "row"), (6, "row")]

@@ -95,5 +95,6 @@ def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
 
 def test_the_query_is_accurate_on_held_out_sample_documents(spark, sample_dir):
     found = by_id(queries.languages(spark, sample_dir))
-    right = [found[row["doc_id"]].lang_pred == row["lang"] for row in sample_rows(sample_dir) if found[row["doc_id"]].held_out]
+    held_out = [row for row in sample_rows(sample_dir) if found[row["doc_id"]].held_out]
+    right = [found[row["doc_id"]].lang_pred == row["lang"] for row in held_out]
     assert len(right) > 150 and np.mean(right) > 0.97

@@ -52,7 +52,8 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
 
 
 def test_files_inherit_from_the_nearest_licence_file_and_odd_rows_are_defined(spark):
-    long_text = prose(random.Random(1), 100_000) + "\npermission\n" * 5000 + "\n" * 9 + "Released under the ISC License."
+    long_text = prose(random.Random(1), 100_000) + "\npermission\n" * 5000
+    long_text += "\n" * 9 + "Released under the ISC License."
     rows = [
         (1, "repo/LICENSE", HEADERS["MIT"]),
         (2, "repo/src/deep/a.py", "code"),

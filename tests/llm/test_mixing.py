@@ -34,7 +34,8 @@ def test_draws_meet_each_budget_in_whole_passes_whatever_the_partitioning(spark)
     rows = [(n, "word " * rng.randint(0, 40), source) for n, source in enumerate(sources)]
     mixture = Mixture(target_entropy=0.9, max_epochs=10, budget=0.9, block_tokens=300)
     draws = draw_mixture(documents(spark, rows, SOURCED), mixture).sort("position", "doc_id").collect()
-    assert draws == draw_mixture(documents(spark, rows[::-1], SOURCED).coalesce(1), mixture).sort("position", "doc_id").collect()
+    rearranged = documents(spark, rows[::-1], SOURCED).coalesce(1)
+    assert draws == draw_mixture(rearranged, mixture).sort("position", "doc_id").collect()
 
     weights = {row.source: row.weight for row in draws}
     assert -sum(weight * np.log(weight) for weight in weights.values()) == pytest.approx(0.9 * np.log(4))
@@ -50,8 +51,8 @@ def test_draws_meet_each_budget_in_whole_passes_whatever_the_partitioning(spark)
 
 
 def test_a_natural_mixture_returns_odd_rows_as_they_are(spark):
-    rows = [(None, "a", "x"), (1, None, "x"), (2, "", None), (3, "b", "y"), (3, "b", "y"), (3, "b", "x"), (4, "c " * 10**5, "y")]
-    docs = documents(spark, rows, SOURCED)
+    rows = [(None, "a", "x"), (1, None, "x"), (2, "", None), (3, "b", "y"), (3, "b", "y"), (3, "b", "x")]
+    docs = documents(spark, [*rows, (4, "c " * 10**5, "y")], SOURCED)
     assert Counter(mix_sources(docs, Mixture(target_entropy=0, budget=2)).collect()) == Counter(docs.collect() * 2)
     sizes = draw_mixture(docs, Mixture(target_entropy=0), n_tokens=F.length("text"))
     assert [n for _, n in tuples(sizes, "doc_id", "n_tokens")] == [1] * 6 + [200_000]

@@ -24,7 +24,7 @@ def brute_force(texts: dict[int, str], likeness: Likeness) -> list[tuple]:
         return {b" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
     sets, threshold = {doc_id: shingles(text) for doc_id, text in texts.items()}, likeness.fraction
-    lowest = lowest_connected(sets, (pair for pair in combinations(sets, 2) if is_link(*map(sets.get, pair), threshold)))
+    lowest = lowest_connected(sets, ((a, b) for a, b in combinations(sets, 2) if is_link(sets[a], sets[b], threshold)))
     return [(doc_id, len(sets[doc_id]), lowest[doc_id], lowest[doc_id] == doc_id) for doc_id in sorted(sets)]
 
 
@@ -73,7 +73,8 @@ def test_the_prefix_filter_finds_all_links_without_pairing_a_crowd(spark, monkey
     sets += [{*range(100, 140), *range(1000 * n, 1000 * n + 8)} for n in range(1, 500)]
     rows = [(n, n, len(elements), sorted(elements)) for n, elements in enumerate(sets)]
     rows += [(n, -1, 31, [*range(200, 230), -n]) for n in range(1000, 1500)]
-    pairs = {tuple(sorted(row)) for row in prefix_filter.pairs_across_labels(frame(spark, SETS, rows), threshold).collect()}
+    found = prefix_filter.pairs_across_labels(frame(spark, SETS, rows), threshold).collect()
+    pairs = {tuple(sorted(row)) for row in found}
     assert pairs >= {(a, b) for a, b in combinations(range(40), 2) if is_link(sets[a], sets[b], threshold)} > set()
     assert max(b for _, b in pairs) < 40
 

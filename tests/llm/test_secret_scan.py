@@ -67,7 +67,7 @@ def test_a_kept_index_narrows_the_search_and_serves_new_rules(spark):
     found = search(index, {rule.kind: trigram_query(rule.pattern) for rule in RULES[:2]})
     assert tuples(found.select("doc.doc_id", "meets")) == [(1, ["assign"]), (2, ["assign"]), (3, ["access"])]
     tickets = by_id(scan_secrets(docs, [SecretRule("ticket", r"ticket-(\d+)", 1)], index))
-    assert {doc_id: list(map(tuple, row.spans)) for doc_id, row in tickets.items() if row.spans} == {4: [("ticket", 7, 12)]}
+    assert {doc_id: row.spans for doc_id, row in tickets.items() if row.spans} == {4: [("ticket", 7, 12)]}
     assert scan_secrets(docs, [SecretRule("digits", r"\d+")]).where("size(spans) > 0").count() == 1
 
 
@@ -88,7 +88,8 @@ def test_published_formats_are_found_with_their_exact_spans(spark, without_pytho
 
 def test_the_query_equals_a_plain_scan_on_the_sample_and_on_odd_rows(spark, sample_dir, tmp_path):
     rng = random.Random(2)
-    parts = ["token", "TOKEN: ", "api_key=", "ApiKey", "passwd", "ſecret", "toKen", "AKIA", "A" * 15, "0a" * 6, *"=:\"' \nİ😀"]
+    parts = ["token", "TOKEN: ", "api_key=", "ApiKey", "passwd", "ſecret", "toKen"]
+    parts += ["AKIA", "A" * 15, "0a" * 6, *"=:\"' \nİ😀"]
     texts = [row["text"] for row in sample_rows(sample_dir)] + ["".join(rng.choices(parts, k=40)) for _ in range(1500)]
     rows = list(enumerate([*texts, None, "", "token: token: abcdefg", "é token=abcdef " * 30_000]))
     rows += [(None, "secret=abcdef"), (5, "secret=abcdef"), (5, "secret=abcdef")]

@@ -20,7 +20,8 @@ from tests.support import tuples
 
 
 def expected_ids(name: str, texts: list[str | None]) -> list[list[int]]:
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, 1] for encoding in encodings]
 
 
@@ -41,7 +42,8 @@ def test_odd_rows_come_back_in_order_with_the_tokenizers_ids(spark, tmp_path, na
     rng = random.Random(1)
     parts = ["It's", "ΟΔΟΣ", "~", "a~b", "é", "́", "<|endoftext|>", "漢字", "😀", "12", *" \t\n\x0b\x1c\xa0 \0'"]
     rows = [(100 + n, "".join(rng.choices(parts, k=12))) for n in range(200)]
-    rows += [(None, "no id"), (7, None), (-5, ""), (3, "twice"), (3, "twice"), (3, "other"), (2**62, prose(rng, 60_000))]
+    rows += [(None, "no id"), (7, None), (-5, ""), (3, "twice"), (3, "twice"), (3, "other")]
+    rows += [(2**62, prose(rng, 60_000))]
     folder = str(tmp_path / "token files")
     write_token_files(documents(spark, rows), folder, tokenizer_file(name), end_id=1, shard_tokens=30_000)
 

@@ -57,6 +57,13 @@ def test_odd_rows_have_their_defined_results(spark, model):
     assert model.score(corpus(spark, [])).collect() == []
 
 
+def test_a_bounded_sample_of_the_labels_is_enough(spark):
+    rng = random.Random(4)
+    docs = corpus(spark, [prose(rng, 30) + " quimp" * 3 * (n % 5 == 0) for n in range(1000)])
+    labels = documents(spark, [(n, int(n % 5 == 0)) for n in range(1000)], LABELS)
+    assert [fit_toxicity(docs, labels, max_examples=n).drop_toxic(docs).count() for n in (300, 1)] == [800, 1000]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)]])
 def test_nothing_is_learned_without_both_classes(spark, labels):
     docs = corpus(spark, ["quimp quimp", "quimp ba"])
