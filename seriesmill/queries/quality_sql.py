@@ -168,7 +168,8 @@ from (
 HOLIDAY_CALENDAR = f"""
 with daily as (
     select ref_date,
-        [day::date for day in generate_series(prev_date + 1, ref_date - 1, interval 1 day) if isodow(day) <= 5] as skipped
+        [day::date for day in generate_series(prev_date + 1, ref_date - 1, interval 1 day) if isodow(day) <= 5]
+        as skipped
     from {_SPACED_DATES} where observed = 'daily')
 select ref_date, count(*) as n_running, count(*) filter (is_observed) as n_observed
 from (

@@ -151,7 +151,8 @@ def test_every_digit_survives_both_extractions_and_a_backfill(spark, registry, l
 
 def test_only_one_whole_array_of_known_tokens_is_readable(spark):
     readable = ["[NaN, Infinity, -Infinity]", '[{"valor": "+INF"}]']
-    unreadable = ['[{"valor": +INF}]', "[-INF]", "[+Infinity]", '[{"data":"a","valor":1}],[{"data":"end of text"}]] junk']
+    unreadable = ['[{"valor": +INF}]', "[-INF]", "[+Infinity]"]
+    unreadable += ['[{"data":"a","valor":1}],[{"data":"end of text"}]] junk']
     texts = frame(spark, "text string", [(text,) for text in readable + unreadable])
     assert tuples(texts.where(is_readable(texts.text))) == [(text,) for text in readable]
 

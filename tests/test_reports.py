@@ -61,7 +61,11 @@ def test_dates_from_before_the_first_fetch_have_no_publication_lag(spark):
 
 def test_rare_fetches_do_not_make_a_prompt_series_look_slow(spark):
     days = [datetime(2025, 1, 1) + timedelta(days=60 * n) for n in range(5)]
-    rows = [(n, age, 1, day, f"{day - timedelta(days=age):%d/%m/%Y}", "1") for n, day in enumerate(days) for age in range(1, 90)]
+    rows = [
+        (n, age, 1, day, f"{day - timedelta(days=age):%d/%m/%Y}", "1")
+        for n, day in enumerate(days)
+        for age in range(1, 90)
+    ]
     assert tuples(publication_lags(frame(spark, "api_records", rows))) == [(1, 4, 1, 1, 1)]
 
 
@@ -111,7 +115,8 @@ def test_a_value_is_raised_by_the_inflation_of_later_months_only(answer):
 def test_a_response_is_held_against_the_stored_dates_of_its_window(answer):
     text = body(*((f"{day}/6/2026", "1") for day in (2, 2, 4, 9)), ("3/6/2026", "n/a"))
     response = (7, 1, "range", june(2), june(5), datetime(2026, 6, 30), 1, 200, text)
-    coverage = answer("range_response_coverage", api_responses=[response], history_store=daily_series(1, june(1), [1] * 9))
+    history = daily_series(1, june(1), [1] * 9)
+    coverage = answer("range_response_coverage", api_responses=[response], history_store=history)
     assert tuples(coverage, "n_returned", "n_outside", "n_stored", "n_lost") == [(3, 1, 4, 2)]
 
 

@@ -206,7 +206,8 @@ def test_a_mistyped_landing_zone_fails_and_leaves_tables_and_export_alone(spark,
     with pytest.raises(FileNotFoundError, match="raw/history"):
         run(f"full-rebuild --data --landing={tmp_path}/mistyped --warehouse --destination")
     assert warehouse.read(HISTORY).count() == 3
-    assert months(warehouse.read(MONTHLY)) == months(spark.read.parquet(str(tmp_path / "out/monthly"))) == HISTORY_MONTHS
+    assert months(warehouse.read(MONTHLY)) == HISTORY_MONTHS
+    assert months(spark.read.parquet(str(tmp_path / "out/monthly"))) == HISTORY_MONTHS
 
     assert run("export --warehouse --destination --tables history daily_store") == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "out/history")), warehouse.read(HISTORY))

@@ -21,7 +21,8 @@ NOON = datetime(2026, 6, 30, 12)
 @pytest.fixture
 def history(spark, tmp_path):
     """Twelve years of two series. A made-up broken file fails any scan of 2016."""
-    rows = frame(spark, "history_store", [row for code in (1, 2) for row in daily_series(code, date(2015, 1, 1), [1] * 4200)])
+    days = [row for code in (1, 2) for row in daily_series(code, date(2015, 1, 1), [1] * 4200)]
+    rows = frame(spark, "history_store", days)
     replace_by_year(rows, str(tmp_path / "history"))
     (tmp_path / "history/ref_year=2016/broken.parquet").write_text("not parquet")
     return spark.read.schema(with_year(rows).schema).parquet(str(tmp_path / "history"))
