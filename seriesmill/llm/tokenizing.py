@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from seriesmill.llm.batches import binary_rows, map_texts, split_words
 
-# A worker process remembers the ids of this many words, in about 80 MB.
-_REMEMBERED_WORDS = 500_000
+# A worker process remembers the ids of this many words, in about 170 MB.
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
 
@@ -52,12 +52,13 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str], dtype: np.dtype) -> lis
 def _encode_words(tokenizer: Tokenizer, words: list[str], dtype: np.dtype) -> list[bytes]:
     """Like `_encode_each`, but many words share a call and are told apart by a separator's id."""
     separator = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
-    groups = list(batched(words, _WORDS_PER_CALL))
+    if len(separator) != 1:
+        return _encode_each(tokenizer, words, dtype)
     encoded = []
-    for group in groups:
+    for group in batched(words, _WORDS_PER_CALL):
         (ids,) = _encode_each(tokenizer, [f" {_SEPARATOR} ".join(group)], dtype)
-        cuts = (np.flatnonzero(np.isin(np.frombuffer(ids, dtype), separator)) * dtype.itemsize).tolist()
-        if len(separator) == 1 and len(cuts) == len(group) - 1:
+        cuts = (np.flatnonzero(np.frombuffer(ids, dtype) == separator[0]) * dtype.itemsize).tolist()
+        if len(cuts) == len(group) - 1:
             encoded += [ids[a + dtype.itemsize : b] for a, b in pairwise([-dtype.itemsize, *cuts, len(ids)])]
         else:
             encoded += _encode_each(tokenizer, list(group), dtype)
