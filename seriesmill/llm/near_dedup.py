@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm import hyperminhash
-from seriesmill.llm.frames import document_key, keyed, store, store_numbered, store_result
+from seriesmill.llm.frames import document_key, keyed, store, store_numbered, store_result, with_texts
 from seriesmill.llm.prefix_filter import can_link, pairs_across_labels
 from seriesmill.operators.components import merge_labels
 
@@ -59,7 +59,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, followers: DataFrame, likeness
     """Sketch and `shingles` of the nodes that share a bucket, each made from one of its documents."""
     involved = followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
     wanted = store(nodes.join(involved, "node", "left_semi").select("doc", "node", "size", "registers"))
-    texts = docs.select(document_key(), "text").join(wanted, "doc").dropDuplicates(["doc"])
+    texts = with_texts(wanted, docs).dropDuplicates(["doc"])
     shingles = hyperminhash.shingles("text", likeness.shingle_words)
     return store(texts.select("node", "size", "registers", shingles.alias("shingles")))
 
