@@ -1,33 +1,34 @@
 """Find the small part of a stored table that an update has to look at."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import groupby
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.calendar import month_number
-from seriesmill.operators.joins import broadcast_if_small, narrowed
+from seriesmill.operators.joins import broadcast_if_small, is_among, narrowed
 from seriesmill.registry import OBSERVATION_KEY
 from seriesmill.scratch import materialize
 
+# More ranges would cost more to plan and to test than they save.
+_MAX_DATE_RANGES = 4
 
-def _in_months(stored: DataFrame, months: Iterable[int]) -> Column:
-    """The months as plain ranges of `ref_date`, which skip row groups, and as years, which skip partitions."""
-    months = sorted(months)
-    if not months:
-        return F.lit(False)
-    runs = ([month for _, month in run] for _, run in groupby(enumerate(months), lambda each: each[1] - each[0]))
+
+def _in_months(stored: DataFrame, months: Sequence[int]) -> Column:
+    """A few ranges of `ref_date` around the months, which skip row groups, and their years, which skip partitions."""
 
     def first_day(month: int) -> str:
         return f"make_date({month // 12}, {month % 12 + 1}, 1)"
 
-    ranges = (f"ref_date >= {first_day(run[0])} and ref_date < {first_day(run[-1] + 1)}" for run in runs)
-    in_ranges = F.expr(" or ".join(ranges))
+    gaps = [(before + 1, after) for before, after in pairwise(sorted(months)) if after > before + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_DATE_RANGES - 1]
+    bounds = [first_day(month) for month in sorted([min(months), *chain(*widest), max(months) + 1])]
+    in_ranges = F.expr(" or ".join(f"ref_date >= {start} and ref_date < {end}" for start, end in batched(bounds, 2)))
     years = sorted({month // 12 for month in months})
-    return in_ranges & F.col("ref_year").isin(years) if "ref_year" in stored.columns else in_ranges
+    return in_ranges & is_among("ref_year", years) if "ref_year" in stored.columns else in_ranges
 
 
 def _by_month(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 from itertools import accumulate
 from operator import itemgetter
 
@@ -33,7 +32,7 @@ def stored_lookup(lookup: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(lookup))
 
 
-def _is_among(column: str, periods: Sequence[int | date]) -> Column:
+def is_among(column: str, periods: Sequence[int | date]) -> Column:
     """`isin` for a long list, which is passed to Spark as one text and not value by value."""
     literals = ", ".join(f"date'{period}'" if isinstance(period, date) else str(period) for period in periods)
     return F.expr(f"{column} in ({literals})" if periods else "false")
@@ -48,15 +47,18 @@ def narrowed(
     every series in recent periods and a few in old ones. So the periods that few rows want are filtered
     by a broadcast of counted size, the popular ones are kept whole and the rest is skipped.
 
-    A filter on a computed period cannot reach the scan; `within` then states it on the stored columns.
+    A filter on a computed period cannot reach the scan; `within` then adds a wider one that can.
     """
     demand = sorted(wanted.dropna().groupBy(period).count().collect(), key=itemgetter("count"))
     n_rare = sum(map(is_small, accumulate(row["count"] for row in demand)))
     periods = [row[period] for row in demand]
-    rare, popular, within = periods[:n_rare], periods[n_rare:], within or partial(_is_among, period)
-    rarely_wanted = F.broadcast(wanted.where(_is_among(period, rare)))
-    of_rare = rows.where(within(rare)).join(rarely_wanted, wanted.columns, "left_semi")
-    return rows.where(within(popular)).unionByName(of_rare)
+    rare, popular = periods[:n_rare], periods[n_rare:]
+
+    def rows_of(some: Sequence) -> DataFrame:
+        return (rows.where(within(some)) if within and some else rows).where(is_among(period, some))
+
+    of_rare = rows_of(rare).join(F.broadcast(wanted.where(is_among(period, rare))), wanted.columns, "left_semi")
+    return rows_of(popular).unionByName(of_rare)
 
 
 def join_as_of(rows: DataFrame, row_time: Column, timeline: DataFrame, step_time: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.parsing import EXACT, parse_value
-from seriesmill.operators.increments import in_months_of
+from seriesmill.operators.joins import is_among
 from seriesmill.registry import OBSERVATION_KEY, registered
 from seriesmill.scratch import staged
 from seriesmill.sinks.datasets import with_year
@@ -68,7 +68,9 @@ def load_batches(batches: DataFrame, warehouse: Warehouse) -> LoadReport:
         offers = as_store_rows(records.where(is_record & ~F.col("is_rejected")), "run_at")
         store.insert_absent(offers, PAYLOAD_ORDER)
         totals = Observation()
-        entries = _log_entries(records, in_months_of(store.read(), offers)).observe(
+        days = [row.ref_date for row in offers.select("ref_date").distinct().collect()]
+        same_days = store.read({day.year for day in days}).where(is_among("ref_date", days))
+        entries = _log_entries(records, same_days).observe(
             totals,
             F.count_if(~F.col("is_rejected")).alias("n_loaded_batches"),
             F.count_if("is_rejected").alias("n_rejected_batches"),
