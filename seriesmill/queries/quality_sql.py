@@ -163,7 +163,9 @@ _SPACED_DATES = """(
 select *, case when gap <= 4 then 'daily' when gap between 28 and 31 then 'monthly' end as observed
 from (
     select *, quantile_disc(ref_date - prev_date, 0.5) over (partition by series_code) as gap
-    from (select *, lag(ref_date) over (partition by series_code order by ref_date) as prev_date from history_store)))"""
+    from (
+        select *, lag(ref_date) over (partition by series_code order by ref_date) as prev_date
+        from history_store)))"""
 
 HOLIDAY_CALENDAR = f"""
 with daily as (
