@@ -27,7 +27,8 @@ class LeakRule:
     """A passage must cover `min_coverage` of an item's tokens, or `enough_tokens` of a long item.
 
     It is matched in windows of `window` tokens, or whole if it is shorter. A window needs `min_words`
-    that are not slots, since a row of numbers would match any table.
+    that are not slots, since a row of numbers would match any table. With fewer it matches only word for
+    word, and without any letter not at all.
     """
 
     window: int = 8
@@ -49,12 +50,16 @@ def _windows(texts: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The windows of each item's template. A second one keeps names as words, for copies all in one case."""
+    """The windows of each item's template, of one that keeps names as words, and of its plain words.
+
+    The second finds copies all in one case. The third finds copies in Title Case, which read as rows of
+    names, and items that are nearly all numbers.
+    """
     items = with_words(store_numbered(benchmark.select("item_id", "text").distinct(), "item"))
-    variants = F.array(template(F.col("tokens"), F.col("words")), template(F.col("words"), F.col("words")))
+    variants = F.array(template(F.col("tokens"), F.col("words")), template(F.col("words"), F.col("words")), "words")
     sizes = {"n_tokens": F.size("words"), "width": F.least(F.size("words"), F.lit(rule.window))}
     windows = _windows(items.withColumn("template", F.explode(variants)).drop("tokens").withColumns(sizes))
-    windows = store(windows.distinct())
+    windows = store(windows.distinct()).where(F.exists("words", lambda word: word.rlike(r"\p{L}")))
     return windows.where(F.size(F.filter("template", lambda element: ~element.isin(*SLOTS))) >= rule.min_words)
 
 
@@ -66,7 +71,8 @@ def _hits(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     texts = with_words(docs.select(document_key(), "text"))
     texts = derive_once(texts, template=template(F.col("tokens"), F.col("words"))).drop("tokens")
     windows = _windows(texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
-    hits = windows.select("doc", "hash", F.col("position").alias("doc_position"), F.col("words").alias("doc_words"))
+    either = F.explode(F.array("hash", F.nullif(F.xxhash64("words"), "hash"))).alias("hash")
+    hits = windows.select("doc", either, F.col("position").alias("doc_position"), F.col("words").alias("doc_words"))
     return store(hits.join(known, "hash", "left_semi"))
 
 
@@ -138,7 +144,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = L
 
     A leak is an item's best passage: `item_id`, `coverage`, slot `consistency`, whether the slots are filled
     `verbatim`, and the passage's `first_token`, from 0. Of equally good passages the last is reported.
-    Punctuation and white space never matter.
+    Punctuation and white space never matter, nor does case in a verbatim copy.
 
     Null and empty texts match nothing, on either side, and texts of any length are searched whole. Repeated
     rows get the same result, and repeated items count once. Null ids are reported as they are. An empty

@@ -21,6 +21,7 @@ def test_a_question_is_found_with_other_values_if_consistent(spark, without_pyth
     passages = {
         "verbatim": QUESTION,
         "lower case": QUESTION.lower(),
+        "title case": QUESTION.title(),
         "upper case with noise": QUESTION.upper().replace(" ", " ### \n"),
         "changed": changed,
         "changed twice": changed + FORM.format("Eli", 5, "metres", "Flo", "Flo", "Eli", 6, "metres", "Eli"),
@@ -34,13 +35,20 @@ def test_a_question_is_found_with_other_values_if_consistent(spark, without_pyth
     found = by_id(without_python(find_contamination(docs, documents(spark, [(7, QUESTION)], ITEMS))))
     leaks = {name: [(leak.item_id, leak.verbatim) for leak in found[n].leaks] for n, name in enumerate(passages)}
     assert leaks == {
-        **dict.fromkeys(["verbatim", "lower case", "upper case with noise"], [(7, True)]),
+        **dict.fromkeys(["verbatim", "lower case", "title case", "upper case with noise"], [(7, True)]),
         **dict.fromkeys(["changed", "changed twice", "with an inserted word"], [(7, False)]),
         **dict.fromkeys(["crossed", "a short overlap", "clean"], []),
     }
     assert tuple(found[0].leaks[0]) == (7, 1.0, 1.0, True, 5)
 
 
+def test_an_item_of_numbers_is_found_verbatim_but_not_in_other_rows_of_numbers(spark):
+    items = [(1, "Compute 12 + 7 * 3 - 40 / 8 + 19 - 6 * 2"), (2, "Continue: 1, 2, 3, 4, 5, 6, 7, 8, 9")]
+    texts = ["Now compute 12+7*3-40/8+19-6*2.", "compute 5 1 9 44 8 2 7 3", "Pages 1 2 3 4 5 6 7 8 9 10"]
+    found = find_contamination(corpus(spark, texts), documents(spark, items, ITEMS))
+    assert tuples(found, "doc_id", "contaminated") == [(0, True), (1, False), (2, False)]
+
+
 def test_a_stock_phrase_counts_for_an_item_but_is_no_leak_by_itself(spark):
     rng, phrase = random.Random(2), "which of the following statements is true about the"
     items = [(n, f"{phrase} {prose(rng, 15)}") for n in range(30)] + [(30, f"{phrase} sun")]
