@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Work arrays are some tens of times the size of their text.
 PIECE_BYTES = 2 << 20
-_BYTES_PER_ROW = 256
+BYTES_PER_ROW = 256
 
 
 def whole_text(name: str | Column = "text") -> Column:
@@ -28,7 +28,7 @@ def row_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def pieces(texts: pa.Array) -> Iterator[pa.Array]:
-    sizes = pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW
+    sizes = pc.binary_length(texts).to_numpy() + BYTES_PER_ROW
     return (texts[rows] for rows in row_ranges(sizes, PIECE_BYTES))
 
 

@@ -14,14 +14,13 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.arrays import bind
 from seriesmill.llm import batches
 from seriesmill.llm.frames import store
-from seriesmill.scratch import scratch_scope
+from seriesmill.llm.model_table import ModelTable
 
 # The share of the lexicon in each subset: all of it, and then three subsets of each size from 1/2 to 1/512.
 SUBSET_SHARES = (1.0, *(0.5**halvings for halvings in range(1, 10) for _ in range(3)))
@@ -35,6 +34,14 @@ def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return hashes, *batches.distinct_per_text(words.owners, ranks[words.codes])
 
 
+def _term_keys(texts: pa.Array) -> pa.Array:
+    return pa.array(batches.hash_strings(batches.split_words(batches.bare_terms(texts)).vocabulary).view(np.int64))
+
+
+def _sorted_terms(rows: pa.Table) -> np.ndarray:
+    return np.sort(rows["key"].to_numpy().view(np.uint64))
+
+
 def _document_frequencies(docs: DataFrame) -> DataFrame:
     def count(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in chain.from_iterable(batches.pieces(batch["text"]) for batch in arriving):
@@ -54,19 +61,25 @@ def _signatures(terms: np.ndarray, owners: np.ndarray, n_texts: int) -> list[str
 class Lexicon:
     """The sorted hashes of the terms within the band."""
 
-    terms: Broadcast
+    terms: ModelTable[np.ndarray]
 
-    def fingerprint(self, text: str | Column, shares: Sequence[float] = SUBSET_SHARES, min_terms: int = 5) -> Column:
-        """One signature for each subset, joined by hyphens; it is empty where the text has no term of the subset.
+    def with_fingerprint(
+        self,
+        docs: DataFrame,
+        name: str = "fingerprint",
+        text: str = "text",
+        shares: Sequence[float] = SUBSET_SHARES,
+        min_terms: int = 5,
+    ) -> DataFrame:
+        """Add the column `name`: a signature of `text` for each subset, empty without a term of it, joined by hyphens.
 
         Terms are runs of letters and digits in lower case. A text with fewer than `min_terms` in the lexicon
         is signed by all its terms, so that short or foreign texts do not all look alike.
         """
-        shared = self.terms
 
-        def sign(texts: pa.Array) -> pa.Array:
+        def sign(listed: np.ndarray, texts: pa.Array) -> pa.Array:
             hashes, owners, terms = _distinct_terms(texts)
-            is_listed = (batches.look_up(shared.value, shared.value, hashes, 0) == hashes)[terms]
+            is_listed = (batches.look_up(listed, listed, hashes, 0) == hashes)[terms]
             is_poor = np.bincount(owners[is_listed], minlength=len(texts)) < min_terms
             counts = is_listed | is_poor[owners]
             terms, owners = hashes[terms[counts]], owners[counts]
@@ -76,24 +89,22 @@ class Lexicon:
                 signatures.append(_signatures(terms[in_subset], owners[in_subset], len(texts)))
             return pa.array(map(_SEPARATOR.join, zip(*signatures)), pa.string())
 
-        return batches.map_texts(text, sign, "string")
+        return self.terms.with_column(docs, name, text, sign, "string")
 
 
-@scratch_scope()
-def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 9.0, max_terms: int = 25_000_000) -> Lexicon:
+def fit_lexicon(
+    docs: DataFrame, min_idf: float = 2.0, max_idf: float = 9.0, max_broadcast_rows: int = 25_000_000
+) -> Lexicon:
     """The terms of two or more rows whose inverse document frequency, ln(rows / rows with it), is within the band.
 
     Frequencies are counted over all rows and whole texts. The lexicon does not grow with the corpus: it has at
-    most exp(`max_idf`) times the distinct terms of an average text. It is counted before it is broadcast,
-    and a band with more than `max_terms` is refused.
+    most exp(`max_idf`) times the distinct terms of an average text. Up to `max_broadcast_rows` terms, at 8 bytes
+    each, are broadcast; more are joined to the texts.
     """
     n_docs = docs.count()
     band = max(2, n_docs * math.exp(-max_idf)), n_docs * math.exp(-min_idf)
-    terms = store(_document_frequencies(docs).where(F.col("n").between(*band)).select("term"))
-    if (n_terms := terms.count()) > max_terms:
-        raise ValueError(f"The band holds {n_terms} terms. Lower max_idf or raise max_terms.")
-    hashes = np.sort(terms.toArrow()["term"].to_numpy().view(np.uint64))
-    return Lexicon(docs.sparkSession.sparkContext.broadcast(hashes))
+    terms = store(_document_frequencies(docs).where(F.col("n").between(*band)).select(F.col("term").alias("key")))
+    return Lexicon(ModelTable(terms, _term_keys, _sorted_terms, max_broadcast_rows))
 
 
 def fingerprint_documents(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
@@ -103,7 +114,7 @@ def fingerprint_documents(docs: DataFrame, lexicon: Lexicon | None = None) -> Da
     and empty texts and those without a term share the fingerprint whose signatures are all empty. Long texts
     are used whole. Null ids are kept, an empty table gives no rows, and other columns are ignored.
     """
-    return docs.select("doc_id", (lexicon or fit_lexicon(docs)).fingerprint("text").alias("fingerprint"))
+    return (lexicon or fit_lexicon(docs)).with_fingerprint(docs.select("doc_id", "text")).drop("text")
 
 
 def fingerprint_likeness(a: Column, b: Column) -> Column:

@@ -5,8 +5,7 @@ letter and the space that ends each word. It is four arrays: the sorted hashes o
 discounted probabilities, and the sorted hashes of its contexts with the weight left for the next lower order.
 """
 
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +51,10 @@ def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray
         yield windows[examples], codes, np.searchsorted(predicted, starts - first)
 
 
+def _as_strings(grams: np.ndarray) -> pa.Array:
+    return pa.array(grams.ravel().view(f"<U{grams.shape[1]}"), pa.string())
+
+
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """The count `n` of every `gram` in all of `text`, for each value of the other columns."""
     groups = texts.drop("text")
@@ -65,7 +68,7 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
                 for piece in pieces(group["text"]):
                     for grams, codes, _ in _grams(piece, order):
                         counts = group.select(keys).take(np.zeros(len(grams), np.int64))
-                        counts = counts.append_column("gram", pa.array(grams.ravel().view(f"<U{order}"), pa.string()))
+                        counts = counts.append_column("gram", _as_strings(grams))
                         yield counts.append_column("n", pa.array(np.bincount(codes)))
 
     schema = groups.select("*", F.lit("").alias("gram"), F.lit(0).cast("long").alias("n")).schema
@@ -81,41 +84,50 @@ def _all_orders(counts: DataFrame, order: int) -> DataFrame:
     return levels
 
 
-def _least_count(grams: DataFrame, max_grams: int) -> int:
-    """The count that an n-gram must exceed for all to fit. A total of N allows only sqrt(2N) different counts."""
-    histogram = sorted(grams.groupBy("n").count().collect(), reverse=True)
-    sizes = accumulate(n_grams for _, n_grams in histogram)
-    return next((n for (n, _), size in zip(histogram, sizes) if size > max_grams), 0)
-
-
-def _as_arrays(grams: pa.Table, order: int) -> Model:
-    lengths = pc.utf8_length(grams["gram"]).to_numpy()
-    symbols = grams["gram"].to_numpy().astype(f"<U{order}").view("<u4").reshape(-1, order)
-    hashes, context_hashes = np.empty((2, len(grams)), np.uint64)
-    for length in range(1, order + 1):
-        rows = lengths == length
-        hashes[rows], context_hashes[rows] = _hash_rows(symbols[rows, :length]), _hash_rows(symbols[rows, : length - 1])
-    by_hash = np.argsort(hashes)
-    weights = grams["weight"].to_numpy()[by_hash]
-    contexts, context_of = np.unique(context_hashes[by_hash], return_inverse=True)
-    return hashes[by_hash], weights, contexts, 1 - np.bincount(context_of, weights)
-
-
-def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Model]:
-    """The model of each `lang` from the counts of its longest n-grams.
+def estimate(counts: DataFrame, order: int) -> DataFrame:
+    """The models as a table, from the counts of each language's longest n-grams. No n-gram is pruned.
 
-    Continuation counts, discounts and context totals are computed by Spark from all counts. The models
-    hold `max_grams` in all. Beyond that the rarest leave their probability to the next lower order.
+    A row gives for a `lang` and a string `key` its `weight` as an n-gram or, if `is_context`, the weight that
+    it leaves to the next lower order.
     """
     grams = store(_all_orders(counts, order).withColumn("length", F.length("gram")))
     once, twice = F.count_if(F.col("n") == 1) + 1, F.count_if(F.col("n") == 2) + 1
     discounts = store(grams.groupBy("lang", "length").agg((once / (once + 2 * twice)).alias("discount")))
+    grams = grams.join(discounts, ["lang", "length"]).withColumn("context", F.left("gram", F.col("length") - 1))
     # The alphabet bounds the size of this window.
-    total = F.sum("n").over(Window.partitionBy("lang", F.left("gram", F.col("length") - 1)))
-    weighted = grams.join(discounts, ["lang", "length"]).withColumn("weight", (F.col("n") - F.col("discount")) / total)
-    kept = weighted.where(F.col("n") > _least_count(grams, max_grams)).select("lang", "gram", "weight").toArrow()
-    languages = sorted(pc.unique(kept["lang"]).to_pylist())
-    return {lang: _as_arrays(kept.filter(pc.equal(kept["lang"], lang)), order) for lang in languages}
+    weight = (F.col("n") - F.col("discount")) / F.sum("n").over(Window.partitionBy("lang", "context"))
+    left_over = F.max("discount") * F.count("*") / F.sum("n")
+    of_contexts = grams.groupBy("lang", "context").agg(left_over, F.lit(True))
+    of_grams = grams.select("lang", "gram", weight, F.lit(False))
+    return of_grams.union(of_contexts).toDF("lang", "key", "weight", "is_context")
+
+
+def keys_of(texts: pa.Array, order: int) -> pa.Array:
+    """The n-grams and contexts, of all lengths, that are looked up to score the texts."""
+    keys = [pa.array([""])]
+    for grams, _, _ in _grams(texts, order):
+        longest = _as_strings(grams)
+        for stop in (order - 1, order):
+            keys += [pc.unique(pc.utf8_slice_codeunits(longest, start, stop)) for start in range(stop)]
+    return pc.unique(pa.chunked_array(keys))
+
+
+def as_models(rows: pa.Table, languages: Sequence[str], order: int) -> list[Model]:
+    """The sorted arrays of each language, from rows of `estimate`."""
+    lengths = pc.utf8_length(rows["key"]).to_numpy()
+    symbols = rows["key"].to_numpy().astype(f"<U{order}").view("<u4").reshape(-1, order)
+    hashes = np.empty(len(rows), np.uint64)
+    for length in range(order + 1):
+        hashes[lengths == length] = _hash_rows(symbols[lengths == length, :length])
+    weights, is_context = rows["weight"].to_numpy(), rows["is_context"].to_numpy()
+    language_nos = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
+
+    def by_hash(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.flatnonzero(wanted)[np.argsort(hashes[wanted])]
+        return hashes[places], weights[places]
+
+    of_languages = (language_nos == n for n in range(len(languages)))
+    return [(*by_hash(is_own & ~is_context), *by_hash(is_own & is_context)) for is_own in of_languages]
 
 
 def probabilities(model: Model, grams: np.ndarray) -> np.ndarray:

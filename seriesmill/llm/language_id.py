@@ -1,18 +1,19 @@
 """Name the language whose character model needs the fewest bits for a text, or reject the text."""
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.llm.batches import map_texts, whole_text
-from seriesmill.llm.frames import in_fold, store
-from seriesmill.llm.kneser_ney import count_grams, cross_entropies, estimate
-from seriesmill.scratch import scratch_scope
+from seriesmill.llm.batches import whole_text
+from seriesmill.llm.frames import in_fold, store, store_result
+from seriesmill.llm.kneser_ney import Model, as_models, count_grams, cross_entropies, estimate, keys_of
+from seriesmill.llm.model_table import ModelTable
+from seriesmill.scratch import scratch_scope, staged
 
 # The ISO 639 code for an undetermined language.
 UNDETERMINED = "und"
@@ -31,36 +32,36 @@ def _confidence(handicaps: Column, sharpness: float) -> Column:
 class LanguageIdentifier:
     """The models, the `sharpness` that turns their differences into a probability, and each language's `max_bits`."""
 
-    models: Broadcast
+    models: ModelTable[list[Model]]
+    languages: list[str]
     order: int
     sharpness: float = 1.0
     max_bits: dict[str, float] = field(default_factory=dict)
 
-    def _best_fit(self, text: str) -> Column:
-        """The best `lang`, its `bits` per character, and how far each language lags; null without letters or models.
+    def _with_fit(self, docs: DataFrame) -> DataFrame:
+        """Add `fit`: the best `lang`, its `bits` per character and each language's lag; null without letters or models.
 
         A lag in bits per character is multiplied by the root of the length, by which its noise shrinks.
         """
-        shared, order = self.models, self.order
+        languages, order = np.array(self.languages or [UNDETERMINED]), self.order
 
-        def fit(texts: pa.Array) -> pa.Array:
-            languages = np.array(list(shared.value) or [UNDETERMINED])
-            bits, n_symbols = cross_entropies(list(shared.value.values()), order, texts)
-            if not shared.value:
+        def fit(models: list[Model], texts: pa.Array) -> pa.Array:
+            bits, n_symbols = cross_entropies(models, order, texts)
+            if not models:
                 bits, n_symbols = np.zeros((len(texts), 1)), np.zeros(len(texts))
             least = bits.min(axis=1)
             handicaps = (bits - least[:, None]) * np.sqrt(n_symbols)[:, None]
             fields = [languages[bits.argmin(axis=1)], least, pa.array(list(handicaps), pa.list_(pa.float64()))]
             return pa.StructArray.from_arrays(fields, ["lang", "bits", "handicaps"], mask=pa.array(n_symbols == 0))
 
-        return map_texts(text, fit, _FIT)
+        return self.models.with_column(docs, "fit", "text", fit, _FIT)
 
     def calibration(self, unseen: DataFrame, false_rejections: float) -> tuple[float, dict[str, float]]:
         """From labelled texts that the models have not seen: the sharpness with the least log loss, and `max_bits`.
 
         A language with few such texts gets the highest limit of the others, if there is any.
         """
-        fits = unseen.select(F.col("lang").alias("label"), self._best_fit("text").alias("fit"))
+        fits = self._with_fit(unseen).select(F.col("lang").alias("label"), "fit")
         fits = store(fits).where(F.col("fit").isNotNull()).select("label", "fit.*")
         is_right = F.col("label") == F.col("lang")
 
@@ -82,9 +83,9 @@ class LanguageIdentifier:
         an unknown language do. Null and empty texts and those without a letter are 'und' with score 0 and
         rejected, and so is everything if nothing was learned. Ties go to the first language in alphabetical
         order. Long texts are read whole, in chunks. Repeated rows and null ids each get their row, an empty
-        table gives none, and other columns are ignored. Nothing is shuffled.
+        table gives none, and other columns are ignored. With broadcast models nothing is shuffled.
         """
-        fits = docs.select("doc_id", self._best_fit("text").alias("fit"))
+        fits = self._with_fit(docs.select("doc_id", "text"))
         limits = F.map_from_arrays(F.lit([UNDETERMINED, *self.max_bits]), F.lit([0.0, *self.max_bits.values()]))
         limit = F.coalesce(F.try_element_at(limits, "fit.lang"), F.lit(max(self.max_bits.values(), default=math.inf)))
         return fits.select(
@@ -96,24 +97,30 @@ class LanguageIdentifier:
         )
 
 
-@scratch_scope()
+def _uncalibrated(counts: DataFrame, order: int, max_broadcast_rows: int) -> LanguageIdentifier:
+    rows = store_result(counts.sparkSession, lambda: estimate(counts, order))
+    languages = sorted(row.lang for row in rows.where(F.col("key") == "").select("lang").collect())
+    build = partial(as_models, languages=languages, order=order)
+    models = ModelTable(rows, partial(keys_of, order=order), build, max_broadcast_rows)
+    return LanguageIdentifier(models, languages, order)
+
+
 def fit_language_identifier(
-    labelled: DataFrame, order: int = 4, max_grams: int = 4_000_000, false_rejections: float = 0.01
+    labelled: DataFrame, order: int = 4, false_rejections: float = 0.01, max_broadcast_rows: int = 4_000_000
 ) -> LanguageIdentifier:
     """Learn from the whole `text` of every row whose `lang` is neither null nor 'und'; repeated rows count again.
 
-    Tasks count n-grams and only the counts are shuffled, so a dominant language is no hot key. The models
-    are broadcast: they take at most 32 bytes for each of `max_grams`. For calibration, models are first
-    estimated without a tenth of the texts, of which they may then reject the share `false_rejections`.
+    Tasks count n-grams and only the counts are shuffled, so a dominant language is no hot key. The models keep
+    every n-gram and context. Up to `max_broadcast_rows` of them, at 16 bytes each, are broadcast; more are
+    joined to the texts. For calibration, models are first estimated without a tenth of the texts, of which
+    they may then reject the share `false_rejections`.
     """
     if order < 2:
         raise ValueError("order must be at least 2.")
     texts = labelled.where(F.col("lang") != UNDETERMINED).select("lang", whole_text().alias("text"))
     texts = texts.withColumn("calibrates", in_fold(F.col("text"), _CALIBRATION_FOLDS))
-    counts = store(count_grams(texts, order))
-
-    def models(of: DataFrame) -> Broadcast:
-        return labelled.sparkSession.sparkContext.broadcast(estimate(of, order, max_grams))
-
-    trial = LanguageIdentifier(models(counts.where(~F.col("calibrates"))), order)
-    return LanguageIdentifier(models(counts), order, *trial.calibration(texts.where("calibrates"), false_rejections))
+    with staged(count_grams(texts, order)) as counts:
+        with scratch_scope():
+            trial = _uncalibrated(counts.where(~F.col("calibrates")), order, max_broadcast_rows)
+            sharpness, max_bits = trial.calibration(texts.where("calibrates"), false_rejections)
+        return replace(_uncalibrated(counts, order, max_broadcast_rows), sharpness=sharpness, max_bits=max_bits)

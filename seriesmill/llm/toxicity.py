@@ -13,14 +13,17 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm import batches
 from seriesmill.llm.frames import in_fold, store
+from seriesmill.llm.model_table import ModelTable
 from seriesmill.llm.segments import maximal_segments
-from seriesmill.scratch import scratch_scope
+from seriesmill.scratch import scratch_scope, staged
+
+# Sorted features and their log-odds.
+Scores = tuple[np.ndarray, np.ndarray]
 
 # A token without a score of its own takes that of its first characters, which covers inflected forms.
 _STEM_LENGTH = 5
@@ -28,7 +31,7 @@ _CALIBRATION_FOLDS = 4
 # Intercept and slope of the probability's log-odds in log(1 + evidence), before any calibration.
 _PRIOR_CURVE = (-3.0, 2.5)
 _PASSAGE = {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
-_FINDING = "evidence double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
+_FINDING = "struct<evidence double, passages array<struct<start long, end long, log_odds double, p_value double>>>"
 
 
 def _features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,6 +41,15 @@ def _features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (batches.hash_strings(vocabulary) << 1).view(np.int64), (stem_hashes | 1).view(np.int64)
 
 
+def _feature_keys(texts: pa.Array) -> pa.Array:
+    return pa.array(np.concatenate(_features(batches.split_words(batches.bare_terms(texts)).vocabulary)))
+
+
+def _sorted_scores(rows: pa.Table) -> Scores:
+    rows = rows.sort_by("key")
+    return rows["key"].to_numpy(), rows["log_odds"].to_numpy()
+
+
 def _count_features(examples: DataFrame) -> DataFrame:
     """In how many `toxic` and `clean` texts each `feature` occurs, apart for the texts that calibrate."""
 
@@ -56,19 +68,19 @@ def _count_features(examples: DataFrame) -> DataFrame:
     columns = ["clean", "toxic", "clean_held", "toxic_held"]
     grouped = examples.select("text", (F.col("toxic") + 2 * F.col("calibrates").cast("long")).alias("group"))
     partial = grouped.mapInArrow(count, ", ".join(f"{name} long" for name in ["feature", *columns]))
-    return store(partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in columns)))
+    return partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in columns))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Sorted features with their log-odds, the `harmless` score of all other tokens, and the calibration `curve`."""
 
-    log_odds: Broadcast
+    log_odds: ModelTable[Scores]
     harmless: float
     curve: tuple[float, float] = _PRIOR_CURVE
 
-    def _finding(self, text: str, max_p_value: float) -> Column:
-        shared, harmless = self.log_odds, self.harmless
+    def _with_finding(self, docs: DataFrame, text: str = "text", max_p_value: float = 0.0) -> DataFrame:
+        harmless = self.harmless
 
         def examine(scores: np.ndarray, terms: pa.StringScalar) -> dict:
             # Log-odds make the scale of the extreme-value law 1, and its K is the loss per harmless token.
@@ -81,17 +93,17 @@ class ToxicityModel:
                 passages = [(starts[first], ends[stop - 1], *rating) for first, stop, *rating in passages]
             return {"evidence": sum(score - chance for *_, score in segments), "passages": passages}
 
-        def search(texts: pa.Array) -> pa.Array:
+        def search(log_odds: Scores, texts: pa.Array) -> pa.Array:
             terms = batches.bare_terms(texts)
             words = batches.split_words(terms)
-            of_word, of_stem = (batches.look_up(*shared.value, keys, harmless) for keys in _features(words.vocabulary))
+            of_word, of_stem = (batches.look_up(*log_odds, keys, harmless) for keys in _features(words.vocabulary))
             scores = np.where(of_word > 0, of_word, of_stem)[words.codes]
             findings = [{"evidence": 0.0, "passages": []}] * len(texts)
             for n in np.unique(words.owners[scores > 0]).tolist():
                 findings[n] = examine(scores[words.offsets[n] : words.offsets[n + 1]], terms[n])
             return pa.array(findings, pa.struct({"evidence": pa.float64(), "passages": pa.list_(pa.struct(_PASSAGE))}))
 
-        return batches.map_texts(text, search, _FINDING)
+        return self.log_odds.with_column(docs, "finding", text, search, _FINDING)
 
     def _probability(self, evidence: Column) -> Column:
         return 1 / (1 + F.exp(-self.curve[0] - self.curve[1] * F.log1p(evidence)))
@@ -101,8 +113,8 @@ class ToxicityModel:
 
         A weak prior holds it near the default where the texts are few or perfectly separated.
         """
-        level = F.round(F.log1p(self._finding("text", 0.0)["evidence"]), 1)
-        bins = unseen.select(level.alias("level"), "toxic").groupBy("level").agg(F.sum("toxic"), F.count("*"))
+        level = F.round(F.log1p("finding.evidence"), 1).alias("level")
+        bins = self._with_finding(unseen).select(level, "toxic").groupBy("level").agg(F.sum("toxic"), F.count("*"))
         levels, n_toxic, n_texts = np.array(sorted(bins.collect()), float).reshape(-1, 3).T
         design, prior = np.column_stack([np.ones_like(levels), levels]), np.array(_PRIOR_CURVE)
         # The curvature of the logistic loss is at most 1/4, so steps by this bound never overshoot.
@@ -120,17 +132,18 @@ class ToxicityModel:
         a segment in a clean text of that length. Of segments with equal scores the shortest is reported.
         Null and empty texts get the score of any text without evidence, and long ones are searched whole.
         Repeated rows and null ids each get their row, an empty table gives none, and other columns are
-        ignored. Nothing is shuffled.
+        ignored. With broadcast scores nothing is shuffled.
         """
-        found = docs.select("doc_id", self._finding("text", max_p_value).alias("finding"))
+        found = self._with_finding(docs.select("doc_id", "text"), max_p_value=max_p_value)
         return found.select("doc_id", self._probability(F.col("finding.evidence")).alias("score"), "finding.passages")
 
     def drop_toxic(self, docs: DataFrame, max_score: float = 0.5) -> DataFrame:
         """The rows, with all their columns, whose score is below `max_score`."""
-        return docs.where(self._probability(self._finding("text", 0.0)["evidence"]) < max_score)
+        found = self._with_finding(docs.select(F.struct("*").alias("row")), "row.text")
+        return found.where(self._probability(F.col("finding.evidence")) < max_score).select("row.*")
 
 
-def _estimate(counts: DataFrame, prior: float, max_features: int) -> ToxicityModel:
+def _estimate(counts: DataFrame, prior: float, max_broadcast_rows: int) -> ToxicityModel:
     """Score the features that are too common in toxic texts for chance, given how many were tested.
 
     The Dirichlet prior adds `prior` occurrences to each feature, shared as the classes share all occurrences.
@@ -145,12 +158,11 @@ def _estimate(counts: DataFrame, prior: float, max_features: int) -> ToxicityMod
 
     log_odds = (F.log(toxic / share + prior) - F.log(clean / (1 - share) + prior)).alias("log_odds")
     is_significant = surprise(toxic, share) + surprise(clean, 1 - share) > math.log(n_tested)
-    telling = store(counts.where(is_significant & (log_odds > 2) & (toxic > 1)).select("feature", log_odds, toxic))
-    if (n_features := telling.count()) > max_features:
-        raise ValueError(f"{n_features} words and stems mark toxic texts. Raise prior or max_features.")
-    features, scores, occurrences = (column.to_numpy() for column in telling.toArrow().sort_by("feature").columns)
-    harmless = math.log1p(-max(1, occurrences[features % 2 == 0].sum()) / (n_toxic + 1))
-    return ToxicityModel(counts.sparkSession.sparkContext.broadcast((features, scores)), harmless)
+    telling = counts.where(is_significant & (log_odds > 2) & (toxic > 1))
+    n_telling = telling.where(is_word).agg(F.sum(toxic)).first()[0] or 1
+    rows = store(telling.select(F.col("feature").alias("key"), log_odds))
+    harmless = math.log1p(-n_telling / (n_toxic + 1))
+    return ToxicityModel(ModelTable(rows, _feature_keys, _sorted_scores, max_broadcast_rows), harmless)
 
 
 def _verdicts(labels: DataFrame, max_examples: int) -> DataFrame:
@@ -164,13 +176,12 @@ def _verdicts(labels: DataFrame, max_examples: int) -> DataFrame:
     return verdicts
 
 
-@scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     prior: float = 1.0,
     max_examples: int = 5_000_000,
-    max_features: int = 5_000_000,
+    max_broadcast_rows: int = 5_000_000,
 ) -> ToxicityModel:
     """Learn from the whole texts of up to `max_examples` ids to which `labels` (`doc_id`, `toxic`) gives a 0 or a 1.
 
@@ -178,13 +189,14 @@ def fit_toxicity(
     Without toxic examples no token is toxic. The curve is fitted on a quarter of the texts, under scores
     learned from the others; the final scores are learned from all.
 
-    The bound lets the labels be broadcast, so no text is shuffled. The scores are counted before they are
-    broadcast, and more than `max_features` are refused.
+    The bound lets the labels be broadcast, so no text is shuffled. Up to `max_broadcast_rows` scores, at 16
+    bytes each, are broadcast too; more are joined to the texts.
     """
     examples = docs.select("doc_id", "text").join(F.broadcast(_verdicts(labels, max_examples)), "doc_id")
     calibrates = in_fold(F.col("text"), _CALIBRATION_FOLDS).alias("calibrates")
     examples = examples.select(batches.whole_text().alias("text"), "toxic", calibrates)
-    counts = _count_features(examples)
-    curve = _estimate(counts, prior, max_features).fitted_curve(examples.where("calibrates"))
-    everything = counts.withColumns({name: F.col(name) + F.col(f"{name}_held") for name in ("toxic", "clean")})
-    return replace(_estimate(everything, prior, max_features), curve=curve)
+    with staged(_count_features(examples)) as counts:
+        with scratch_scope():
+            curve = _estimate(counts, prior, max_broadcast_rows).fitted_curve(examples.where("calibrates"))
+        everything = counts.withColumns({name: F.col(name) + F.col(f"{name}_held") for name in ("toxic", "clean")})
+        return replace(_estimate(everything, prior, max_broadcast_rows), curve=curve)

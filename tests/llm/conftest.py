@@ -2,10 +2,16 @@ import re
 
 import pytest
 
-from seriesmill.llm import frames
+from seriesmill.llm import frames, model_table
 from tests.support import physical_plan
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Let even a few texts fill several blocks, so that each sees only a part of a joined model."""
+    monkeypatch.setattr(model_table, "BLOCK_BYTES", 500)
+
+
 @pytest.fixture
 def without_python(monkeypatch):
     """Fail if an intermediate result, or a frame passed to the fixture, needs Python in its tasks."""

@@ -37,8 +37,9 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
         words, others = text.split(), other.split()
         rows.append((0, text, ", ".join(reversed(words * 2)).upper() + " the typpo"))
         rows += [(n, text, " ".join(others[:n] + words[n:])) for n in (5, 30, 100, 202)]
-    likeness = fingerprint_likeness(lexicon.fingerprint("a"), lexicon.fingerprint("b"))
-    pairs = documents(spark, rows, "n long, a string, b string").select("n", likeness.alias("likeness"))
+    pairs = documents(spark, rows, "n long, a string, b string")
+    pairs = lexicon.with_fingerprint(lexicon.with_fingerprint(pairs, "of_a", "a"), "of_b", "b")
+    pairs = pairs.select("n", fingerprint_likeness(F.col("of_a"), F.col("of_b")).alias("likeness"))
     same, slight, some, half, other = (mean for _, mean in tuples(pairs.groupBy("n").agg(F.avg("likeness"))))
     assert same == 1 and slight > 0.5 and slight > some > half > 5 * other
 
@@ -53,7 +54,11 @@ def test_odd_rows_have_their_defined_results(spark, lexicon):
     assert tuple(spark.range(1).select(*likenesses).first()) == (0.0, 1.0)
 
 
-def test_an_oversized_lexicon_is_refused_and_an_empty_table_is_not(spark):
-    with pytest.raises(ValueError, match="max_terms"):
-        fit_lexicon(corpus(spark, TEXTS), max_terms=10)
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, lexicon, small_blocks):
+    joined = fit_lexicon(corpus(spark, TEXTS), max_broadcast_rows=10)
+    docs = corpus(spark, [*TEXTS[:40], TEXTS[0], None, "", "unknown words"])
+    assert tuples(fingerprint_documents(docs, joined)) == tuples(fingerprint_documents(docs, lexicon))
+
+
+def test_an_empty_table_has_no_fingerprints(spark):
     assert fingerprint_documents(corpus(spark, [])).collect() == []

@@ -32,9 +32,10 @@ def textbook_probability(counts: Counter, gram: str) -> float:
     return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
-def small_model(spark, max_grams: int) -> kneser_ney.Model:
+@pytest.fixture(scope="module")
+def model(spark) -> kneser_ney.Model:
     counts = kneser_ney.count_grams(frame(spark, LABELLED, [("x", text) for text in TRAINING]), 3)
-    return kneser_ney.estimate(counts, 3, max_grams)["x"]
+    return kneser_ney.as_models(kneser_ney.estimate(counts, 3).toArrow(), ["x"], 3)[0]
 
 
 def text_in(rng: random.Random, lang: str, n_words: int) -> str:
@@ -49,8 +50,8 @@ def identifier(spark):
     return fit_language_identifier(documents(spark, rows, LABELLED), false_rejections=0.05)
 
 
-def test_cross_entropy_follows_the_textbook_formula_across_chunks(spark, monkeypatch):
-    model, texts = small_model(spark, 10**6), ["That cat; a new hat", "", "12", "thé"]
+def test_cross_entropy_follows_the_textbook_formula_across_chunks(model, monkeypatch):
+    texts = ["That cat; a new hat", "", "12", "thé"]
     counts = Counter(gram for text in TRAINING for gram in trigrams(text))
     monkeypatch.setattr(kneser_ney, "_CHUNK_CHARACTERS", 7)
     bits, n_symbols = kneser_ney.cross_entropies([model], 3, pa.array(texts))
@@ -59,14 +60,21 @@ def test_cross_entropy_follows_the_textbook_formula_across_chunks(spark, monkeyp
     assert (bits[:, 0] * n_symbols).tolist() == pytest.approx(expected)
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(spark):
-    model = small_model(spark, 20)
-    assert 0 < len(model[0]) <= 20
+def test_the_probabilities_after_any_context_sum_to_one(model):
     for context in ("th", " a", "zz"):
         grams = np.array([[*map(ord, context), last] for last in range(65536)], "<u4")
         assert kneser_ney.probabilities(model, grams).sum() == pytest.approx(1)
 
 
+def test_models_too_large_to_broadcast_give_the_same_answers(spark, small_blocks):
+    rng = random.Random(4)
+    labelled = documents(spark, [(lang, text_in(rng, lang, 8)) for lang in ("aa", "bb") * 300], LABELLED)
+    docs = corpus(spark, [None, "", "12", *(text_in(rng, lang, 8) for lang in [*SYLLABLES] * 10)])
+    joined, broadcast = (fit_language_identifier(labelled, max_broadcast_rows=n) for n in (10, 10**6))
+    assert joined.max_bits == broadcast.max_bits != {}
+    assert tuples(joined.identify(docs)) == tuples(broadcast.identify(docs))
+
+
 def test_an_unknown_language_is_rejected_and_known_ones_at_the_calibrated_rate(spark, identifier):
     rng, langs = random.Random(2), [*SYLLABLES] * 300
     found = by_id(identifier.identify(corpus(spark, (text_in(rng, lang, 30) for lang in langs))))

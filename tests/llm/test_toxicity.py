@@ -23,11 +23,16 @@ def best_segments(scores: list[int], start: int, stop: int) -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def examples(spark):
     rng = random.Random(1)
     texts = [" ".join(made_up_words(rng, 60) + rng.choices(INSULTS, k=3 * (n % 5 == 0))) for n in range(1000)]
     labels = [(n, int(n % 5 == 0)) for n in range(1001)] + [(0, 0), (0, 1), (1, None), (None, 1), (5000, 1)]
-    return fit_toxicity(corpus(spark, [*texts, None]), documents(spark, labels, LABELS))
+    return corpus(spark, [*texts, None]), documents(spark, labels, LABELS)
+
+
+@pytest.fixture(scope="module")
+def model(examples):
+    return fit_toxicity(*examples)
 
 
 @given(st.lists(st.integers(-4, 4), max_size=25))
@@ -57,6 +62,14 @@ def test_odd_rows_have_their_defined_results(spark, model):
     assert model.score(corpus(spark, [])).collect() == []
 
 
+def test_scores_too_many_to_broadcast_give_the_same_findings(spark, examples, model, small_blocks):
+    joined, rng = fit_toxicity(*examples, max_broadcast_rows=1), random.Random(5)
+    docs = corpus(spark, [None, "", *(prose(rng, 40) + " quimp grawlixes" * (n % 2) for n in range(20))])
+    assert joined.curve == model.curve
+    assert by_id(joined.score(docs)) == by_id(model.score(docs))
+    assert by_id(joined.drop_toxic(docs)) == by_id(model.drop_toxic(docs))
+
+
 def test_a_bounded_sample_of_the_labels_is_enough(spark):
     rng = random.Random(4)
     docs = corpus(spark, [prose(rng, 30) + " quimp" * 3 * (n % 5 == 0) for n in range(1000)])
