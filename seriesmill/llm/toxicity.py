@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seriesmill.llm import batches
 from seriesmill.llm.frames import in_fold, store
@@ -28,6 +29,7 @@ Scores = tuple[np.ndarray, np.ndarray]
 # A token without a score of its own takes that of its first characters, which covers inflected forms.
 _STEM_LENGTH = 5
 _CALIBRATION_FOLDS = 4
+_COUNTS = ("clean", "toxic", "toxic_texts")
 # Intercept and slope of the probability's log-odds in log(1 + evidence), before any calibration.
 _PRIOR_CURVE = (-3.0, 2.5)
 _PASSAGE = {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
@@ -50,25 +52,42 @@ def _sorted_scores(rows: pa.Table) -> Scores:
     return rows["key"].to_numpy(), rows["log_odds"].to_numpy()
 
 
+def _tally(texts: pa.Array, toxic: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For the words of labelled texts, and then for their stems: the features and each of their `_COUNTS`."""
+    words = batches.split_words(batches.bare_terms(texts))
+    owners, codes = batches.distinct_per_text(words.owners, words.codes)
+    in_toxic = toxic[owners] == 1
+    for hashes in _features(words.vocabulary):
+        features, feature_of = np.unique(hashes, return_inverse=True)
+        used = feature_of[codes]
+        _, once_a_text = batches.distinct_per_text(owners[in_toxic], used[in_toxic])
+        uses = used[~in_toxic], used[in_toxic], once_a_text
+        yield features, *(np.bincount(use, minlength=len(features)) for use in uses)
+
+
 def _count_features(examples: DataFrame) -> DataFrame:
-    """In how many `toxic` and `clean` texts each `feature` occurs, apart for the texts that calibrate."""
+    """Each `feature` with its uses in `clean` and `toxic` texts and its `toxic_texts`, apart for those that calibrate.
+
+    A text uses a word once however often it repeats it, and a stem once for each of its different words. So a
+    family of insults is learned from a few texts, in which each single member is rare.
+    """
 
     def count(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arriving:
-            done = 0
-            for texts in batches.pieces(batch["text"]):
-                groups, done = batch["group"].to_numpy()[done : done + len(texts)], done + len(texts)
-                words = batches.split_words(batches.bare_terms(texts))
-                for hashes in _features(words.vocabulary):
-                    features, codes = np.unique(hashes, return_inverse=True)
-                    owners, codes = batches.distinct_per_text(words.owners, codes[words.codes])
-                    counts = np.bincount(groups[owners] * len(features) + codes, minlength=4 * len(features))
-                    yield pa.record_batch([features, *counts.reshape(4, -1)], ["feature", *columns])
-
-    columns = ["clean", "toxic", "clean_held", "toxic_held"]
-    grouped = examples.select("text", (F.col("toxic") + 2 * F.col("calibrates").cast("long")).alias("group"))
-    partial = grouped.mapInArrow(count, ", ".join(f"{name} long" for name in ["feature", *columns]))
-    return partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in columns))
+            for calibrates in (False, True):
+                fold = batch.filter(pc.equal(batch["calibrates"], calibrates))
+                toxic = fold["toxic"].to_numpy()
+                for texts in batches.pieces(fold["text"]):
+                    for features, *counts in _tally(texts, toxic):
+                        yield pa.record_batch([np.full(len(features), calibrates), features, *counts], schema.names)
+                    toxic = toxic[len(texts) :]
+
+    schema = StructType.fromDDL(f"calibrates boolean, feature long, {', '.join(f'{name} long' for name in _COUNTS)}")
+    return _summed(examples.mapInArrow(count, schema), "calibrates")
+
+
+def _summed(counts: DataFrame, *apart: str) -> DataFrame:
+    return counts.groupBy("feature", *apart).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
 @dataclass(frozen=True)
@@ -149,7 +168,8 @@ def _estimate(counts: DataFrame, prior: float, max_broadcast_rows: int) -> Toxic
     The Dirichlet prior adds `prior` occurrences to each feature, shared as the classes share all occurrences.
     """
     toxic, clean, is_word = F.col("toxic"), F.col("clean"), F.col("feature") % 2 == 0
-    totals = counts.agg(F.sum(F.when(is_word, toxic)), F.sum(F.when(is_word, clean)), F.count_if(toxic > 1)).first()
+    recurs = F.col("toxic_texts") > 1
+    totals = counts.agg(F.sum(F.when(is_word, toxic)), F.sum(F.when(is_word, clean)), F.count_if(recurs)).first()
     n_toxic, n_clean, n_tested = ((total or 0) + 1 for total in totals)
     share = n_toxic / (n_toxic + n_clean)
 
@@ -158,7 +178,7 @@ def _estimate(counts: DataFrame, prior: float, max_broadcast_rows: int) -> Toxic
 
     log_odds = (F.log(toxic / share + prior) - F.log(clean / (1 - share) + prior)).alias("log_odds")
     is_significant = surprise(toxic, share) + surprise(clean, 1 - share) > math.log(n_tested)
-    telling = counts.where(is_significant & (log_odds > 2) & (toxic > 1))
+    telling = counts.where(is_significant & (log_odds > 2) & recurs)
     n_telling = telling.where(is_word).agg(F.sum(toxic)).first()[0] or 1
     rows = store(telling.select(F.col("feature").alias("key"), log_odds))
     harmless = math.log1p(-n_telling / (n_toxic + 1))
@@ -197,6 +217,6 @@ def fit_toxicity(
     examples = examples.select(batches.whole_text().alias("text"), "toxic", calibrates)
     with staged(_count_features(examples)) as counts:
         with scratch_scope():
-            curve = _estimate(counts, prior, max_broadcast_rows).fitted_curve(examples.where("calibrates"))
-        everything = counts.withColumns({name: F.col(name) + F.col(f"{name}_held") for name in ("toxic", "clean")})
-        return replace(_estimate(everything, prior, max_broadcast_rows), curve=curve)
+            trial = _estimate(counts.where(~F.col("calibrates")), prior, max_broadcast_rows)
+            curve = trial.fitted_curve(examples.where("calibrates"))
+        return replace(_estimate(_summed(counts), prior, max_broadcast_rows), curve=curve)

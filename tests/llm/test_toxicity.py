@@ -70,6 +70,15 @@ def test_scores_too_many_to_broadcast_give_the_same_findings(spark, examples, mo
     assert by_id(joined.drop_toxic(docs)) == by_id(model.drop_toxic(docs))
 
 
+def test_a_family_of_insults_is_learned_from_two_texts_but_not_from_one(spark):
+    rng, endings = random.Random(6), ["a", "ed", "er", "ing", "ish", "ous"]
+    texts = [f"{prose(rng, 60)} {' '.join(stem + end for end in endings)}" for stem in ("grawl", "grawl", "nittl")]
+    texts += [prose(rng, 60) + " quimp" * 3 * (n < 40) for n in range(3, 200)]
+    labels = documents(spark, [(n, int(n < 40)) for n in range(200)], LABELS)
+    unseen = corpus(spark, [f"{prose(rng, 30)} {stem}ful ba {stem}ness {stem}y" for stem in ("grawl", "nittl")])
+    assert tuples(fit_toxicity(corpus(spark, texts), labels).drop_toxic(unseen), "doc_id") == [(1,)]
+
+
 def test_a_bounded_sample_of_the_labels_is_enough(spark):
     rng = random.Random(4)
     docs = corpus(spark, [prose(rng, 30) + " quimp" * 3 * (n % 5 == 0) for n in range(1000)])
