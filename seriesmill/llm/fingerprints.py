@@ -22,8 +22,9 @@ from seriesmill.llm import batches
 from seriesmill.llm.frames import store
 from seriesmill.llm.model_table import ModelTable
 
-# The share of the lexicon in each subset: all of it, and then three subsets of each size from 1/2 to 1/512.
-SUBSET_SHARES = (1.0, *(0.5**halvings for halvings in range(1, 10) for _ in range(3)))
+# The share of the lexicon in each subset: all of it, and then eight subsets of each size from 1/2 to 1/4096.
+# Texts whose terms have a Jaccard similarity J then share some signature with a probability near 1 - (1 - J) ** 11.
+SUBSET_SHARES = (1.0, *(0.5**halvings for halvings in range(1, 13) for _ in range(8)))
 _SEPARATOR = "-"
 
 
@@ -52,9 +53,11 @@ def _document_frequencies(docs: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def _signatures(terms: np.ndarray, owners: np.ndarray, n_texts: int) -> list[str]:
+def _signatures(terms: np.ndarray, owners: np.ndarray, n_texts: int, is_whole: bool) -> list[str]:
+    """The whole lexicon's signature has 64 bits, to group a corpus by. Those of subsets only vote, and have 32."""
+    digest = xxhash.xxh3_64_hexdigest if is_whole else xxhash.xxh32_hexdigest
     spans = pairwise(batches.offsets_of(owners, n_texts).tolist())
-    return [xxhash.xxh3_64_hexdigest(terms[start:stop]) if start < stop else "" for start, stop in spans]
+    return [digest(terms[start:stop]) if start < stop else "" for start, stop in spans]
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,7 @@ class Lexicon:
             signatures = []
             for multiplier, share in zip(batches.scramble(np.arange(1, len(shares) + 1, dtype=np.uint64)) | 1, shares):
                 in_subset = np.flatnonzero(terms * multiplier <= np.uint64(int(share * 2**64) - 1))
-                signatures.append(_signatures(terms[in_subset], owners[in_subset], len(texts)))
+                signatures.append(_signatures(terms[in_subset], owners[in_subset], len(texts), share == 1))
             return pa.array(map(_SEPARATOR.join, zip(*signatures)), pa.string())
 
         return self.terms.with_column(docs, name, text, sign, "string")

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -44,6 +45,15 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert same == 1 and slight > 0.5 and slight > some > half > 5 * other
 
 
+def test_a_text_that_keeps_half_its_words_is_nearly_always_closer_than_a_stranger(spark, lexicon):
+    rows = [(text, " ".join(text.split()[:100] + other.split()[:100]), other) for text, other in pairwise(TEXTS)]
+    texts = documents(spark, rows, "own string, half string, other string")
+    for name in ("own", "half", "other"):
+        texts = lexicon.with_fingerprint(texts, name, name)
+    to_half, to_other = (fingerprint_likeness(F.col("own"), F.col(name)) for name in ("half", "other"))
+    assert texts.agg(F.avg((to_half > to_other).cast("int"))).first()[0] > 0.95
+
+
 def test_odd_rows_have_their_defined_results(spark, lexicon):
     long_text = f"{TEXTS[0]} " * 2000
     rows = [(None, "one"), (1, None), (2, ""), (3, "?!"), (4, "One."), (4, "One."), (5, "two")]
