@@ -20,6 +20,7 @@ from seriesmill.plans import (
     compaction,
     daily_extraction,
     daily_load,
+    delivery,
     history_extraction,
     mart_build,
     merges,
@@ -30,6 +31,7 @@ from seriesmill.scratch import scratch_scope
 from seriesmill.session import build_session
 from seriesmill.sinks.constraints import ConstraintViolation
 from seriesmill.sources.landing_folder import stream_landing
+from seriesmill.sources.series_requests import answer_request
 from seriesmill.sources.tables import read_table, stream_table
 from seriesmill.streaming import observations, source_health
 from seriesmill.warehouse import DAILY_PAYLOADS, DAILY_STORE, EXPORTABLE, HISTORY, MARTS, Warehouse
@@ -95,6 +97,11 @@ _OPTIONS = {
     "--today": {"type": date.fromisoformat, "help": "last day to request (default: today)"},
     "--run-date": {"type": date.fromisoformat, "help": "one run date (default: all)"},
     "--since": {"type": date.fromisoformat, "required": True, "help": "first day of fetches to merge"},
+    "--require": {"type": int, "nargs": "+", "default": [], "metavar": "CODE", "help": "stop without these series"},
+    "--delivery-no": {"type": int, "required": True, "help": "number that the delivered rows store"},
+    "--start": {"type": date.fromisoformat, "help": "first day of the interval"},
+    "--end": {"type": date.fromisoformat, "help": "last day (default: today)"},
+    "--latest": {"type": int, "default": 0, "metavar": "N", "help": "the newest N values, in place of an interval"},
     "--with-daily": {"action": "store_true", "help": "add the daily rows that the history lacks"},
     "--layer": {"choices": list(CHECKS_BY_LAYER), "default": "all"},
     "--tables": {"nargs": "+", "choices": list(EXPORTABLE), "default": list(MARTS)},
@@ -105,6 +112,7 @@ _OPTIONS = {
     "--interval": {"help": "keep running with this pause, such as '5 minutes' (default: catch up and stop)"},
     "--files-per-batch": {"type": int, "help": "upper limit for one micro-batch"},
     "--output": {"help": "new Parquet folder for the whole result (default: print its first rows)"},
+    "code": {"type": int, "help": "code of a series"},
     "stream": {"choices": list(_STREAMS)},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "see the command 'queries'"},
     "statement": {"help": "Spark SQL"},
@@ -156,10 +164,10 @@ def compact_daily(call: Call) -> object:
     return compaction.compact_daily_files(call.args.landing, call.warehouse, run_dates)
 
 
-@_command("--data", "--landing", "--warehouse")
+@_command("--data", "--landing", "--warehouse", "--require")
 def backfill_history(call: Call) -> object:
     """Reload the history and its features from the landed files."""
-    return backfill.run_backfill(call.args.landing, call.registry, call.warehouse)
+    return backfill.run_backfill(call.args.landing, call.registry, call.warehouse, call.args.require)
 
 
 @_command("--data", "--warehouse")
@@ -198,6 +206,22 @@ def export(call: Call) -> object:
     return mart_build.export_marts(call.warehouse, args.destination, args.tables, args.format, dict(args.set))
 
 
+@_command("--warehouse", "--destination", "--delivery-no")
+def deliver_raw(call: Call) -> object:
+    """Replace an outside store's history and add the daily rows that it lacks."""
+    history, daily = call.warehouse.read(HISTORY), call.warehouse.read(DAILY_STORE)
+    return delivery.deliver_raw_tables(history, daily, call.args.destination, call.args.delivery_no)
+
+
+@_command("code", "--warehouse", "--start", "--end", "--latest", "--output")
+def series(call: Call) -> None:
+    """Give a date interval, or the newest values, of one stored series."""
+    args, wanted = call.args, f"series_code = {call.args.code}"
+    history, daily = (call.warehouse.read(spec).where(wanted) for spec in (HISTORY, DAILY_STORE))
+    stored = stack_stores(history, absent_from(history, daily))
+    call.deliver(answer_request(stored, args.code, args.start, args.end, args.latest))
+
+
 @_command("--data", "--landing", "--warehouse", "--run-date")
 def daily_run(call: Call) -> object:
     """Extract, load, rebuild the marts and check them."""
@@ -205,10 +229,11 @@ def daily_run(call: Call) -> object:
     return runs.run_daily(responses, call.registry, call.args.landing, call.warehouse, call.args.run_date)
 
 
-@_command("--data", "--landing", "--warehouse", "--destination")
+@_command("--data", "--landing", "--warehouse", "--destination", "--require")
 def full_rebuild(call: Call) -> object:
     """Backfill, build, check and export, starting from no tables if need be."""
-    return runs.run_full_rebuild(call.args.landing, call.registry, call.warehouse, call.args.destination)
+    args = call.args
+    return runs.run_full_rebuild(args.landing, call.registry, call.warehouse, args.destination, args.require)
 
 
 @_command("--landing", "--warehouse", "--interval", "--files-per-batch")

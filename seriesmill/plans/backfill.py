@@ -1,6 +1,7 @@
 """Rebuild the history from the landed files, and preview or rehearse such a reload."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -29,6 +30,22 @@ class Backfill:
     n_quarantined: int
 
 
+class MissingInput(FileNotFoundError):
+    """A backfill stopped before its first write. `series` are the required ones that offered nothing."""
+
+    def __init__(self, problem: str, series: Collection[int]):
+        super().__init__(problem)
+        self.series = sorted(series)
+
+
+def _without_offer(required: Collection[int], records: DataFrame, registry: DataFrame) -> list[int]:
+    """Those of the required series that are not registered or have no valid record."""
+    if not required:
+        return []
+    offering = records.where(is_valid() & F.col("series_code").isin(*required)).select("series_code").distinct()
+    return sorted(set(required) - {row.series_code for row in offering.join(registry, "series_code", "semi").collect()})
+
+
 def _in_date_order_once(records: DataFrame) -> DataFrame:
     """Per series and date, the first valid record. A series is one file, and the features reuse this sort."""
     date_before = F.lag("ref_date").over(Window.partitionBy("series_code").orderBy("ref_date", "record_no"))
@@ -36,12 +53,15 @@ def _in_date_order_once(records: DataFrame) -> DataFrame:
     return records.where(is_valid()).withColumn("is_first", is_first).where("is_first")
 
 
-def run_backfill(landing_root: str, registry: DataFrame, warehouse: Warehouse) -> Backfill:
+def run_backfill(
+    landing_root: str, registry: DataFrame, warehouse: Warehouse, required: Collection[int] = ()
+) -> Backfill:
     """Reload the history table, with features, from raw/history and copy it to a plain dataset by year.
 
     Unreadable files and invalid records are quarantined. The table checks its not-null and key
     constraints before the new rows become visible, and the dataset is only written after that. Without
-    the folder raw/history the job fails before it writes anything.
+    the folder raw/history, or without a valid record of every `required` series, the job raises
+    `MissingInput` before it writes anything.
     """
 
     def reload(records: DataFrame) -> int:
@@ -49,9 +69,14 @@ def run_backfill(landing_root: str, registry: DataFrame, warehouse: Warehouse) -
         history.replace(history_rows(_in_date_order_once(records), registry))
         return replace_dataset(history.read(), warehouse.path(HISTORY_DATASET), partition_by=["ref_year"])
 
-    files = history_files(read_history(warehouse.spark, landing_root))
+    try:
+        files = history_files(read_history(warehouse.spark, landing_root))
+    except FileNotFoundError as absence:
+        raise MissingInput(str(absence), required) from absence
     unrounded = F.when(is_valid(), F.col("value_text").try_cast(UNROUNDED))
     with staged(drop_valid_texts(file_records(files, EXACT).withColumn("unrounded_value", unrounded))) as records:
+        if missing := _without_offer(required, records, registry):
+            raise MissingInput(f"{landing_root} offers nothing for the required series {missing}", missing)
         counts = side_by_side(
             warehouse.spark,
             n_rows=lambda: reload(records),

@@ -4,7 +4,7 @@ Every stage either changes its table completely or not at all, and gives the sam
 A run that stopped anywhere is therefore simply started again; a failing stage or check raises.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -62,9 +62,14 @@ def run_daily(
     return DailyRun(extraction, load, mart_rows, check_models(registry, warehouse, "marts").require_passed())
 
 
-def run_full_rebuild(landing_root: str, registry: DataFrame, warehouse: Warehouse, destination: str) -> FullRebuild:
-    """Backfill, create missing raw tables, build the models and, only if all sixteen checks pass, export."""
-    backfill = run_backfill(landing_root, registry, warehouse)
+def run_full_rebuild(
+    landing_root: str, registry: DataFrame, warehouse: Warehouse, destination: str, required: Collection[int] = ()
+) -> FullRebuild:
+    """Backfill, create missing raw tables, build the models and, only if all sixteen checks pass, export.
+
+    Nothing changes if the landed history, or that of a `required` series, is absent.
+    """
+    backfill = run_backfill(landing_root, registry, warehouse, required)
     warehouse.table(DAILY_STORE)
     mart_rows = build_marts(warehouse.read(HISTORY), registry, warehouse)
     checks = check_models(registry, warehouse).require_passed()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.functions.parsing import UNROUNDED
+from seriesmill.models.marts import absent_from, stack_stores
 from seriesmill.plans.compaction import compact_daily_files
 from seriesmill.plans.daily_extraction import extract_daily
 from seriesmill.plans.history_extraction import extract_history
@@ -15,6 +16,7 @@ from seriesmill.sources.landing import daily_files, file_records, identify_files
 from seriesmill.sources.landing_folder import read_landing
 from seriesmill.sources.payloads import distinct_batches, flatten_payloads
 from seriesmill.sources.records import first_seen, is_valid, latest_observations, malformed_records, valid_records
+from seriesmill.sources.series_requests import answer_requests, invalid_requests
 from seriesmill.sources.tables import read_table, read_tables
 from seriesmill.warehouse import ARCHIVE_QUARANTINE, DAILY_LANDING
 
@@ -86,6 +88,24 @@ def latest_five_observations(
     return latest_observations(archive, count)
 
 
+def answer_series_requests(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Every logged request for an interval or the newest values, answered from the history and the daily store."""
+    responses, history, daily = read_tables(spark, data_dir, "api_responses", "history_store", "daily_store")
+    requests = responses.select(
+        F.col("response_id").alias("request_id"),
+        "series_code",
+        F.col("fetched_at").cast("date").alias("today"),
+        "request_kind",
+        "window_start",
+        "window_end",
+        F.lit(count).alias("n_latest"),
+    )
+    for reason, n_requests in invalid_requests(requests).groupBy("reason").count().collect():
+        log.warning("%d requests are invalid: %s", n_requests, reason)
+    observations = stack_stores(history, absent_from(history, daily))
+    return answer_requests(requests, observations).withColumnRenamed("request_id", "response_id")
+
+
 def flatten_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily payloads as typed rows; a series that failed shows as record number -1."""
     rows = flatten_payloads(distinct_batches(read_table(spark, data_dir, "daily_batches")), UNROUNDED)

@@ -69,6 +69,22 @@ from (
     from {VALID_ARCHIVE} group by 1, 2)
 qualify recency <= 5"""
 
+ANSWER_SERIES_REQUESTS = """
+with requests as (
+    select distinct response_id, series_code, request_kind, window_start, window_end, fetched_at::date as today
+    from api_responses),
+observations as (
+    select series_code, ref_date, coalesce(h.obs_value, d.obs_value) as obs_value
+    from history_store h full join daily_store d using (series_code, ref_date)),
+answers as (
+    select * from requests join observations using (series_code)
+    where (request_kind = 'range' and ref_date between window_start and coalesce(window_end, today))
+        or (request_kind = 'latest' and ref_date <= today)
+    qualify request_kind = 'range' or row_number() over (partition by response_id order by ref_date desc) <= 5)
+select response_id, (row_number() over (partition by response_id order by ref_date) - 1)::int as record_no,
+    series_code, ref_date, obs_value
+from answers"""
+
 FLATTEN_DAILY_BATCHES = f"""
 select batch_id, entry_no, record_no, series_code, ref_date, unrounded_value as obs_value from {PAYLOAD_RECORDS}
 union all

@@ -1,5 +1,7 @@
 """The model layers, their checks, and the runs that build and export them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from seriesmill.models.suite import CHECKS_BY_LAYER, accepted_indicators
 from seriesmill.operators.checks import CheckReport, evaluate_checks
 from seriesmill.operators.rows import union_all
 from seriesmill.plans import mart_build
+from seriesmill.plans.backfill import MissingInput
+from seriesmill.plans.delivery import DELIVERED_DAILY, DELIVERED_HISTORY, deliver_raw_tables
 from seriesmill.plans.merges import merge_monthly
 from seriesmill.plans.runs import run_daily, run_full_rebuild
 from seriesmill.queries.workspace import (
@@ -18,12 +22,13 @@ from seriesmill.queries.workspace import (
     restore_landing,
     warehouse_with_daily_store,
 )
-from seriesmill.registry import CORE_SERIES
+from seriesmill.registry import CORE_SERIES, OBSERVATION_KEY
 from seriesmill.scratch import materialize, scratch_folder, staged
 from seriesmill.sinks.datasets import with_year
-from seriesmill.sources.landing import history_files, uncleaned_history
+from seriesmill.sinks.landing import write_files
+from seriesmill.sources.landing import history_files, other_files, uncleaned_history
 from seriesmill.sources.tables import read_table, read_tables
-from seriesmill.warehouse import MARTS, MONTHLY
+from seriesmill.warehouse import DIM_DATE, FACT, HISTORY, MARTS, MONTHLY
 
 
 def _indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +113,18 @@ def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return years.agg(F.count("*").alias("n_rows"), F.sum("value").alias("value_sum"))
 
 
+def export_raw_tables(spark: SparkSession, data_dir: str, first_delivery: date = date(2026, 4, 1)) -> DataFrame:
+    """What an outside store holds after two deliveries of the raw tables, an earlier one and one in full."""
+    history, daily = read_tables(spark, data_dir, "history_store", "daily_store")
+    outside = new_warehouse(spark)
+    for delivery_no, sent in enumerate([daily.where(F.col("loaded_at").cast("date") < first_delivery), daily], 1):
+        log.info("Delivery %d: %s", delivery_no, deliver_raw_tables(history, sent, outside.root, delivery_no))
+    arrived = union_all(
+        outside.read(spec).withColumn("table_name", F.lit(spec.name)) for spec in (DELIVERED_DAILY, DELIVERED_HISTORY)
+    )
+    return arrived.select("table_name", *OBSERVATION_KEY, "obs_value", "loaded_at", "delivery_no")
+
+
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mart after the whole daily job: extract, load, build and check."""
     responses, registry, history = read_tables(spark, data_dir, "api_responses", "series_registry", "history_store")
@@ -122,3 +139,37 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     destination = scratch_folder(spark, "export").path
     log.info(run_full_rebuild(restore_landing(history_files(files)), registry, new_warehouse(spark), destination))
     return _exported(spark, destination, MONTHLY.name).drop("ref_year")
+
+
+def rebuild_missing_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History and export after rebuilds from a wrong path, a zone without history files and a complete one."""
+    files, registry, history = read_tables(spark, data_dir, "landing_files", "series_registry", "history_store")
+    warehouse, destination = new_warehouse(spark), scratch_folder(spark, "export").path
+    derived = {"unrounded_value": F.col("obs_value"), "rolling_mean_30": F.lit(None), "pct_change": F.lit(None)}
+    warehouse.table(HISTORY).replace(with_year(history).withColumns(derived))
+    mart_build.build_marts(warehouse.read(HISTORY), registry, warehouse)
+    mart_build.export_marts(warehouse, destination)
+
+    def attempt(attempt_no: int, landing_root: str) -> DataFrame:
+        missing = []
+        try:
+            log.info(run_full_rebuild(landing_root, registry, warehouse, destination, required=list(CORE_SERIES)))
+        except MissingInput as stop:
+            log.warning("Attempt %d stopped: %s", attempt_no, stop)
+            missing = stop.series
+        state = warehouse.read(HISTORY).agg(
+            F.lit(attempt_no).alias("attempt_no"),
+            F.lit(len(missing)).alias("n_missing"),
+            F.lit(not missing).alias("is_rebuilt"),
+            F.count("*").alias("history_rows"),
+            F.coalesce(F.sum(F.col("obs_value").cast("decimal(38,6)")), F.lit(0)).alias("history_value_sum"),
+        )
+        for column, mart in {"fact_rows": FACT, "date_rows": DIM_DATE, "monthly_rows": MONTHLY}.items():
+            state = state.withColumn(column, _exported(spark, destination, mart.name).agg(F.count("*")).scalar())
+        return materialize(state)
+
+    from_nowhere = attempt(1, new_landing_root(spark))
+    root = restore_landing(other_files(files))
+    without_history = attempt(2, root)
+    write_files(history_files(files), root)
+    return union_all([from_nowhere, without_history, attempt(3, root)])

@@ -93,3 +93,30 @@ _FACTS_AFTER_LOAD = f"""(
 DAILY_RUN = f"select * from {monthly_mart(_FACTS_AFTER_LOAD)}"
 
 FULL_REBUILD = f"select * from {monthly_mart(LANDED_HISTORY)}"
+
+EXPORT_RAW_TABLES = """
+select 'daily' as table_name, series_code, ref_date, obs_value, loaded_at,
+    case when loaded_at < timestamp '2026-04-01' then 1 else 2 end as delivery_no
+from daily_store
+union all
+select 'history', series_code, ref_date, obs_value, null, 2 from history_store"""
+
+REBUILD_MISSING_INPUT = f"""
+with offer as materialized (select * from {LANDED_HISTORY} semi join series_registry using (series_code)),
+attempts as (
+    select *, n_missing = 0 as is_rebuilt
+    from (
+        select 3 as attempt_no, (3 - count(distinct series_code))::int as n_missing
+        from offer where series_code in (1, 11, 433)
+        union all select 1, 3
+        union all select 2, 3)),
+held as (
+    select attempt_no, series_code, ref_date, obs_value from attempts join history_store on not is_rebuilt
+    union all
+    select attempt_no, series_code, ref_date, obs_value from attempts join offer on is_rebuilt)
+select attempt_no, n_missing, is_rebuilt, count(ref_date) as history_rows,
+    coalesce(sum(obs_value), 0)::decimal(38, 6) as history_value_sum, count(indicator_name) as fact_rows,
+    count(distinct ref_date) filter (indicator_name is not null) as date_rows,
+    count(distinct (series_code, strftime(ref_date, '%Y-%m'))) filter (indicator_name is not null) as monthly_rows
+from attempts left join held using (attempt_no) left join series_registry using (series_code)
+group by 1, 2, 3"""

@@ -49,6 +49,12 @@ def daily_files(files: DataFrame) -> DataFrame:
     return identify_files(files).where(F.col("file_kind") == "daily").drop("file_kind")
 
 
+def other_files(files: DataFrame) -> DataFrame:
+    """The daily and stray files, but for paths that could leave the zone's folders or stand for another file."""
+    in_a_folder = files.where(F.col("file_path").rlike(rf"\A{RAW_FOLDER}/[\w-]{{1,200}}/\w[\w .()-]{{0,200}}\z"))
+    return identify_files(in_a_folder).where(F.col("file_kind") != "history").drop("file_kind")
+
+
 def file_records(files: DataFrame, value_type: str) -> DataFrame:
     """One typed row per record, valid or not. An empty or unreadable file keeps a row without `record_no`."""
     parsed = derive_once(files, records=parse_records(F.col("file_text"))).drop("file_text")
