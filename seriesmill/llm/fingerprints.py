@@ -56,8 +56,8 @@ def _document_frequencies(docs: DataFrame) -> DataFrame:
 def _signatures(terms: np.ndarray, owners: np.ndarray, n_texts: int, is_whole: bool) -> list[str]:
     """The whole lexicon's signature has 64 bits, to group a corpus by. Those of subsets only vote, and have 32."""
     digest = xxhash.xxh3_64_hexdigest if is_whole else xxhash.xxh32_hexdigest
-    spans = pairwise(batches.offsets_of(owners, n_texts).tolist())
-    return [digest(terms[start:stop]) if start < stop else "" for start, stop in spans]
+    packed, spans = terms.tobytes(), pairwise((batches.offsets_of(owners, n_texts) * terms.itemsize).tolist())
+    return [digest(packed[start:stop]) if start < stop else "" for start, stop in spans]
 
 
 @dataclass(frozen=True)
