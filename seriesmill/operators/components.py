@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.operators.joins import stored_lookup
-from seriesmill.scratch import materialize
+from seriesmill.scratch import Succession
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    """Each link once, from its higher `node` to the lower `parent`."""
+    oriented = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
+    return oriented.where(F.col("node") != F.col("parent")).distinct()
 
 
 def _lowest_parents(edges: DataFrame, node_name: str) -> DataFrame:
@@ -24,6 +30,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 
+def _step(edges: DataFrame) -> DataFrame:
+    return _small_star(_large_star(edges))
+
+
 def _has_only_stars(edges: DataFrame) -> bool:
     """True once every node that has a parent has no other edge."""
     ends = edges.select(F.posexplode(F.array("node", "parent")).alias("end", "node"))
@@ -36,11 +46,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Those lowest nodes have no row of their own. The number of steps grows with the logarithm of the
     longest chain, no step adds edges, and each is written out so that a lost executor costs only that step.
+    Its files go when the next is complete.
     """
-    oriented = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    edges = materialize(oriented.where(F.col("node") != F.col("parent")).distinct())
+    states = Succession(links.sparkSession)
+    edges = states.advance(_edges, links)
     while not _has_only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = states.advance(_step, edges)
     return edges.withColumnRenamed("parent", "component")
 
 

@@ -49,11 +49,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_through(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+class Succession:
+    """Stored results of which each replaces the one before, so that a loop holds two at most."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._latest: NewFolder | None = None
+
+    def advance(self, compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """`materialize` what `compute` makes of the arguments. Only then is the previous result removed."""
+        folder = scratch_folder(self._spark, "rows")
+        with scratch_scope():
+            rows = _write_through(compute(*arguments), folder)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return rows
+
+
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` what `compute` returns, and remove the intermediate results that it stored on the way."""
-    folder = scratch_folder(spark, "rows")
-    with scratch_scope():
-        return _write_through(compute(), folder)
+    return Succession(spark).advance(compute)
 
 
 @contextmanager

@@ -58,6 +58,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def scratch(tmp_path, monkeypatch) -> Path:
+    """The folder that holds the intermediate results of this test alone."""
+    monkeypatch.setattr("seriesmill.scratch._shared_root", lambda spark: str(tmp_path / "shared"))
+    return tmp_path / "shared" / "seriesmill"
+
+
 @pytest.fixture
 def landing(tmp_path) -> Path:
     return tmp_path / "landing zone"
