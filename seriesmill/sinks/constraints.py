@@ -49,6 +49,22 @@ def null_counters(required: Sequence[str]) -> list[Column]:
     return [F.count(F.lit(1)).alias("n_rows"), F.count_if(any_null).alias("null_rows"), *per_column]
 
 
+def _are_unique(keys: DataFrame, day: str) -> bool:
+    """Mark each key's day in a bitmap of 64 days. A bitmap with fewer marks than rows holds a repeat."""
+    day_no = F.unix_date(day)
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), day_no.bitwiseAND(63))
+    bitmaps = keys.groupBy(*keys.drop(day).columns, F.shiftright(day_no, 6))
+    return bitmaps.agg((F.bit_count(F.bit_or(mark)) < F.count("*")).alias("repeats")).where("repeats").isEmpty()
+
+
 def count_repeated_keys(rows: DataFrame, key: Sequence[str]) -> int:
-    """How many keys occur more than once. As in SQL, a key with a null part equals no other."""
-    return rows.dropna(subset=list(key)).groupBy(*key).count().where(F.col("count") > 1).count()
+    """How many keys occur more than once. As in SQL, a key with a null part equals no other.
+
+    Where the key has a date, tasks fold 64 days into one row before the shuffle. The keys themselves are
+    then shuffled only to count the repeats of a load that fails anyway.
+    """
+    keys = rows.select(*key).dropna()
+    days = [name for name, kind in keys.dtypes if kind == "date"]
+    if days and _are_unique(keys, days[-1]):
+        return 0
+    return keys.groupBy(*key).count().where(F.col("count") > 1).count()

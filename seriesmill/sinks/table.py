@@ -31,7 +31,7 @@ from seriesmill.sinks.datasets import clustered
 class TableSpec:
     """What a table holds. Columns declared `not null` are enforced on every write.
 
-    With `enforce_key` the key of the written rows is checked too, at the price of one more shuffle.
+    With `enforce_key` the key of the written rows is checked too, at the price of reading it back.
     `dated_by` names a date column that follows from the key; inserts then look only at their own days.
     The rows of a table that `is_sparse` are rare finds in a large input and are gathered into few files.
     """

@@ -1,13 +1,14 @@
 """Stored tables change completely or not at all."""
 
 from dataclasses import replace
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from seriesmill.sinks import table as table_module
-from seriesmill.sinks.constraints import ConstraintViolation
+from seriesmill.sinks.constraints import ConstraintViolation, count_repeated_keys
 from seriesmill.sinks.table import TableSpec
 from tests.support import Interrupted, frame, physical_plan, tuples
 
@@ -49,6 +50,17 @@ def test_a_violation_names_its_constraints_and_leaves_nothing_behind(table, rows
     assert table.unused_folders() == []
 
 
+@pytest.mark.parametrize("repeated", [[], [-65], [-1], [0], [63], [64], [5, 5, 6, 127]])
+def test_repeated_days_are_counted_on_either_side_of_a_bitmap_s_bounds(spark, repeated):
+    def key(code: int | None, day_no: int) -> tuple:
+        return code, date(1970, 1, 1) + timedelta(days=day_no)
+
+    keys = [key(code, day_no) for code in (1, 2) for day_no in range(-130, 130)]
+    keys += [key(1, day_no) for day_no in repeated] + [key(None, 0), (1, None)] * 2
+    rows = frame(spark, "code bigint, day date", keys).repartition(3)
+    assert count_repeated_keys(rows, ["code", "day"]) == len(set(repeated))
+
+
 def test_a_write_that_fails_midway_keeps_the_old_rows(spark, table):
     failing = spark.range(100).select("id", F.expr("1 div (id - 99) as price"), F.lit(2020).alias("year"))
     with pytest.raises(PySparkException):
