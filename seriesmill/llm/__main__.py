@@ -15,6 +15,7 @@ REPORTS = (
     queries.near_duplicates,
     queries.deduplicated_lines,
     queries.benchmark_leaks,
+    queries.licenses,
     queries.secret_spans,
     queries.languages,
     queries.fingerprints,

@@ -1,4 +1,4 @@
-"""The corpus operators as queries of `(spark, data_dir)` on the tables `documents`, `labels` and `benchmark`."""
+"""The corpus operators as queries of `(spark, data_dir)` on the Parquet tables that `SCHEMAS` lists."""
 
 import os
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriesmill.llm.decontamination import find_contamination
 from seriesmill.llm.fingerprints import fingerprint_documents
 from seriesmill.llm.language_id import fit_language_identifier
+from seriesmill.llm.license_scan import scan_licenses
 from seriesmill.llm.line_dedup import deduplicate_lines
 from seriesmill.llm.mixing import Mixture, draw_mixture
 from seriesmill.llm.near_dedup import Likeness, find_near_duplicates
@@ -20,6 +21,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "files": "doc_id bigint, path string, text string",
 }
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -64,6 +66,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of each row of `files`, from its own notice or the nearest licence file above it."""
+    return scan_licenses(read_table(spark, data_dir, "files"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of the generic kinds, and all spans as kind:start:end."""
 

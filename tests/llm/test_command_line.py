@@ -1,4 +1,5 @@
 from seriesmill.llm.__main__ import main
+from seriesmill.llm.queries import SCHEMAS
 from seriesmill.llm.token_files import read_token_files
 from tests.llm.support import DOCS, tokenizer_file
 from tests.support import frame, tuples
@@ -12,3 +13,10 @@ def test_a_report_and_token_files_are_written_where_asked(spark, tmp_path):
     options = [f"--tokenizer={tokenizer_file()}", "--end-id=1"]
     main(["token_files", f"--data={tmp_path}", f"--output={tmp_path}/tokens", *options])
     assert tuples(read_token_files(spark, f"{tmp_path}/tokens"), "start", "n_tokens") == [(0, 3), (3, 4)]
+
+
+def test_licences_are_reported_for_a_table_of_files(spark, tmp_path):
+    files = [(1, "repo/LICENSE", "MIT License"), (2, "repo/src/a.py", "code"), (3, "other/b.py", "code")]
+    frame(spark, SCHEMAS["files"], files).write.parquet(str(tmp_path / "files.parquet"))
+    main(["licenses", f"--data={tmp_path}", f"--output={tmp_path}/report"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/report"), "doc_id", "license") == [(1, "MIT"), (2, "MIT"), (3, None)]
