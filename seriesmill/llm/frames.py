@@ -1,12 +1,12 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.scratch import materialize_result
+from seriesmill.scratch import Succession, materialize_result
 
 _MAX_BITMAP_WORDS = 1 << 23
 _STORE_SETTINGS = {
@@ -43,6 +43,15 @@ def store(rows: DataFrame) -> DataFrame:
     return store_result(rows.sparkSession, lambda: rows)
 
 
+def store_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """`store` what each step makes of the result before it, whose files are then removed. `rows` stay as they are."""
+    results = Succession(rows.sparkSession)
+    with _store_settings(rows.sparkSession):
+        for step in steps:
+            rows = results.advance(step, rows)
+    return rows
+
+
 def store_numbered(rows: DataFrame, name: str) -> DataFrame:
     """`store` with a unique number for each row. Being stored, the numbers survive any later retry."""
     return store(rows.withColumn(name, F.monotonically_increasing_id()))

@@ -79,6 +79,16 @@ def _write_shards(ordered: DataFrame, folder: str, rank_of_id: np.ndarray, dtype
     return shards.toArrow().sort_by("file").to_pylist()
 
 
+def check_token_output(spark: SparkSession, folder: str, tokenizer_file: str, end_id: int) -> TextEncoder:
+    """Raise what `write_token_files` would for these arguments, or return its encoder. A long job can ask first."""
+    encoder = TextEncoder(spark, tokenizer_file)
+    if not 0 <= end_id < encoder.n_ids:
+        raise ValueError(f"The tokenizer has no id {end_id}.")
+    if list_names(spark, folder):
+        raise FileExistsError(folder)
+    return encoder
+
+
 @scratch_scope()
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 25
@@ -93,11 +103,7 @@ def write_token_files(
     about `shard_tokens`; the ranges also split a mass of equal rows.
     """
     spark = docs.sparkSession
-    encoder = TextEncoder(spark, tokenizer_file)
-    if not 0 <= end_id < encoder.n_ids:
-        raise ValueError(f"The tokenizer has no id {end_id}.")
-    if list_names(spark, folder):
-        raise FileExistsError(folder)
+    encoder = check_token_output(spark, folder, tokenizer_file, end_id)
     ids = F.concat(encoder.ids("text"), F.lit(np.array(end_id, encoder.dtype).tobytes()))
     encoded = store_numbered(docs.select(F.col("doc_id").cast("long"), ids.alias("ids")), "row_no")
     counts = _id_counts(encoded, encoder.n_ids, encoder.dtype)
