@@ -4,13 +4,21 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds the tables `label
 on all that the stage before it kept. All but the last return the columns of `documents`.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill.llm.decontamination import drop_contaminated
-from seriesmill.llm.frames import store
+from seriesmill.llm.frames import store, store_in_turn
 from seriesmill.llm.mixing import mix_sources
 from seriesmill.llm.near_dedup import Likeness, drop_near_duplicates
 from seriesmill.llm.queries import TRAINING_MIXTURE, audit_token_files, read_table, toxicity_model
+from seriesmill.llm.token_files import check_token_output, write_token_files
+from seriesmill.scratch import scratch_scope
+from seriesmill.session import build_session
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,13 +55,43 @@ STAGES = [
 ]
 
 
+def training_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What all stages but the last make of `documents`.
+
+    A stage's table is removed when the next one's is complete, so the run never holds more than two of them.
+    """
+
+    def as_step(stage: Stage) -> Callable[[DataFrame], DataFrame]:
+        return lambda docs: stage(spark, docs, sf_dir)
+
+    return store_in_turn(read_table(spark, sf_dir, "documents"), [as_step(stage) for _, stage in STAGES[:-1]])
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet under `spark.checkpoint.dir` and reread.
 
     No stage cuts a long text, an empty table passes through all of them, and further columns are carried
     along until the last.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    _, last_stage = STAGES[-1]
+    return store(last_stage(spark, training_documents(spark, sf_dir), sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn raw documents into token files in a new folder, and leave nothing else behind."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="such as local[*] (default: what spark-submit was given)")
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    parser.add_argument("--tokenizer", required=True, help="a JSON file of the tokenizers library")
+    parser.add_argument("--end-id", required=True, type=int, help="the id that ends each document")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    check_token_output(spark, args.output, args.tokenizer, args.end_id)
+    with scratch_scope():
+        write_token_files(training_documents(spark, args.data), args.output, args.tokenizer, args.end_id)
+
+
+if __name__ == "__main__":
+    main()
