@@ -1,9 +1,12 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from seriesmill.llm.queries import SCHEMAS
+from seriesmill.llm.token_files import read_token_files
 from seriesmill.scratch import materialize
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, prose, tokenizer_file
 from tests.support import frame
 
 
@@ -34,8 +37,25 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert ids["token_files"] == ids["mixing"]
 
 
-def test_empty_tables_pass_through_all_stages(spark, tmp_path):
+def test_empty_tables_pass_through_all_stages_and_only_the_last_two_tables_stay(spark, tmp_path, scratch):
     for name in SCHEMAS:
         write_table(spark, tmp_path, name, [])
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.collect() == []
+    assert sorted(folder.name.partition("-")[0] for folder in scratch.iterdir()) == ["rows", "rows", "tokens"]
+
+
+def test_the_command_writes_token_files_to_a_new_folder_and_nothing_else(spark, tmp_path, scratch):
+    rng = random.Random(2)
+    texts = [prose(rng, 40) for _ in range(20)]
+    write_table(spark, tmp_path, "documents", [(n, text, None, "web", None) for n, text in enumerate(texts * 2)])
+    write_table(spark, tmp_path, "labels", [])
+    write_table(spark, tmp_path, "benchmark", [])
+    output = ["--output", str(tmp_path / "tokens"), "--tokenizer", tokenizer_file(), "--end-id", "1"]
+
+    corpus_pipeline.main(["--data", str(tmp_path), *output])
+    ids = [row.doc_id for row in read_token_files(spark, str(tmp_path / "tokens")).collect()]
+    assert len(ids) == 16 and set(ids) < set(range(20))
+    assert list(scratch.iterdir()) == []
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(["--data", str(tmp_path / "never read"), *output])
