@@ -5,21 +5,23 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.arrays import bind
 from seriesmill.llm.frames import store, store_numbered
-from seriesmill.llm.license_templates import common_templates
+from seriesmill.llm.license_templates import RESERVED, common_templates
 from seriesmill.operators.joins import stored_lookup
 
 # The SPDX word for a licence that is there but was not recognised.
 UNKNOWN = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser))?$"
-_CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|distribut|warrant|gpl"
+_CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|distribut|warrant|gpl|\bcc(0\b|[ -]by)"
 _SENTENCE_END = r"\n|(?<=[.!?]) +(?=\p{Lu})"
 # A notice goes on across this many lines or sentences without a cue.
 _MAX_GAP = 4
+# A passage of this many characters spells out its terms; a shorter one only names them.
+_FULL_TERMS = 300
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """What may state a licence, anywhere in the text: sentences with a cue, runs of them, and a whole licence file."""
+    """What may state a licence, anywhere in the text: a whole licence file, runs of sentences with a cue, and each."""
 
     def around(sentences: Column, cues: Column) -> Column:
         def run_ends(side: int) -> Column:
@@ -31,14 +33,14 @@ def _passages(text: Column, is_license_file: Column) -> Column:
         def run(first: Column, last: Column) -> Column:
             return F.array_join(F.transform(F.sequence(first, last), lambda place: sentences[place]), " ")
 
-        return F.concat(F.transform(cues, lambda place: sentences[place]), F.zip_with(run_ends(-1), run_ends(1), run))
+        return F.concat(F.zip_with(run_ends(-1), run_ends(1), run), F.transform(cues, lambda place: sentences[place]))
 
     def among(sentences: Column) -> Column:
         cues = F.array_compact(F.transform(sentences, lambda sentence, place: F.when(sentence.rlike(_CUE), place)))
         return bind(cues, lambda places: around(sentences, places))
 
     notices = F.when(text.rlike(_CUE), bind(F.split(text, _SENTENCE_END), among)).otherwise(F.array())
-    return F.array_distinct(F.array_compact(F.array_append(notices, F.when(is_license_file, text))))
+    return F.array_distinct(F.array_compact(F.array_prepend(notices, F.when(is_license_file, text))))
 
 
 def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
@@ -86,6 +88,7 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
 def _inherited(files: DataFrame) -> DataFrame:
     """For each `folder`, what the nearest licence file in it or above it says."""
     says = F.struct(
+        F.col("own.grants"),
         F.col("own.overlap"),
         F.coalesce("own.license", F.lit(UNKNOWN)).alias("license"),
         F.col("own.similarity"),
@@ -104,8 +107,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     `origin` is 'own' for a notice in the file and 'inherited' for the nearest LICENSE or COPYING file in its
     folder or above, and `stated_in` is that file's path. A licence file that matches nothing passes on
     NOASSERTION, so that foreign code does not get the licence around it. Without either, all four are null.
-    `templates` has a `license` and a `text`, and defaults to `common_templates`. Of several notices or
-    licence files the one with most matching text wins, and of equals the last licence in alphabetical order.
+    `templates` has a `license` and a `text`, and defaults to `common_templates`.
+
+    Within a file the first passage that spells out its terms wins, since bundled licences follow a project's
+    own. Otherwise, and among a folder's licence files, the one with most matching text does, and of equals the
+    last licence in alphabetical order. "All rights reserved" counts only where no licence is granted.
 
     Paths are split at slashes, and empty and "." parts are skipped. A null path inherits nothing. A null or
     empty text can only inherit, and a long one is searched whole. Repeated rows and paths each get their row.
@@ -121,10 +127,13 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     scanned = placed.withColumn("passages", _passages(F.col("text"), F.col("is_license_file")))
     scanned = store_numbered(scanned.drop("text"), "file")
 
-    passages = scanned.select("file", F.explode("passages").alias("text")).withColumn("digest", F.unhex(F.md5("text")))
+    passages = scanned.select("file", F.posexplode("passages").alias("place", "text"))
+    precedence = F.when(F.length("text") >= _FULL_TERMS, -F.col("place"))
+    passages = passages.withColumns({"digest": F.unhex(F.md5("text")), "precedence": precedence})
     templates = common_templates(files.sparkSession) if templates is None else templates
     matched = passages.drop("text").join(_best_templates(passages, templates, min_similarity), "digest")
-    own = matched.groupBy("file").agg(F.max(F.struct("overlap", "license", "similarity")).alias("own"))
+    claim = F.struct((F.col("license") != RESERVED).alias("grants"), "precedence", "overlap", "license", "similarity")
+    own = matched.groupBy("file").agg(F.max(claim).alias("own"))
     scanned = store(scanned.drop("passages").join(own, "file", "left"))
 
     is_own = F.col("own").isNotNull() | F.col("is_license_file")

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What a text is under that reserves all rights and grants none.
+RESERVED = "LicenseRef-Proprietary"
+
 # The names under which short notices cite each licence.
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL v3"],
@@ -15,13 +18,16 @@ NAMES = {
     "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
     "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication", "CC0 1.0 Universal"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPL v3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL v3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
     "Unlicense": [],
 }
@@ -53,14 +59,16 @@ HEADERS = {
         """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
         promote products derived from this software without specific prior written permission."""
     ),
+    "GPL-1.0": _GNU.format("", 1),
     "GPL-2.0": _GNU.format("", 2),
     "GPL-3.0": _GNU.format("", 3),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
         is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
         THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE.""",
+    "LGPL-2.0": _GNU.format("Library", 2),
     "LGPL-2.1": _GNU.format("Lesser", 2.1),
     "LGPL-3.0": _GNU.format("Lesser", 3),
-    "LicenseRef-Proprietary": "All rights reserved.",
+    RESERVED: "All rights reserved.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
@@ -69,6 +77,11 @@ HEADERS = {
         or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
         EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
         PURPOSE AND NONINFRINGEMENT.""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+        you may not use this file except in compliance with the License. You may obtain a copy of the License at
+        https://www.mozilla.org/MPL/ Software distributed under the License is distributed on an "AS IS" basis,
+        WITHOUT WARRANTY OF ANY KIND, either express or implied. See the License for the specific language governing
+        rights and limitations under the License.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
         the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",

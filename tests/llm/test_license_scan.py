@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from seriesmill.llm.license_scan import UNKNOWN, scan_licenses
-from seriesmill.llm.license_templates import HEADERS
+from seriesmill.llm.license_templates import HEADERS, RESERVED
 from tests.llm.support import by_id, documents, prose
 from tests.support import tuples
 
@@ -25,6 +25,7 @@ def test_wrapped_headers_and_short_notices_are_recognised(spark, without_python)
         ("All rights reserved.\nLicensed under the Apache License, Version 2.0.", "Apache-2.0"),
         ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
         ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("Legal Code\n\nCC0 1.0 Universal", "CC0-1.0"),
         ("Distributed under the GNU General Public License, version 2.", "GPL-2.0"),
         ("You need a driving licence and the owner's permission.", None),
     ]
@@ -32,6 +33,20 @@ def test_wrapped_headers_and_short_notices_are_recognised(spark, without_python)
     assert tuples(without_python(scan_licenses(files)), "doc_id", "license") == list(enumerate(c[1] for c in cases))
 
 
+def test_a_grant_beats_reserved_rights_and_a_project_s_own_terms_beat_bundled_ones(spark):
+    bundle = f"{HEADERS['ISC']}\n{'other words\n' * 6}{HEADERS['MIT']}\n{prose(random.Random(2), 3000)}"
+    rows = [
+        (1, "a.py", "# Copyright (c) Made Up Ltd. All rights reserved.\n# Licensed under the MIT License."),
+        (2, "b.py", "# Copyright (c) Made Up Ltd. All rights reserved."),
+        (3, "bundle/LICENSE", bundle),
+        (4, "two/COPYING", "All rights reserved."),
+        (5, "two/LICENSE", "MIT License"),
+        (6, "two/c.py", "code"),
+    ]
+    found = by_id(scan_licenses(documents(spark, rows, FILES)))
+    assert [found[n].license for n in range(1, 7)] == ["MIT", RESERVED, "ISC", RESERVED, "MIT", "MIT"]
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"A": "license to share and to change", "B": "license to read only", "C": "no copying"}
     text = "license to share and to print"
