@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.functions.arrays import bind
 from seriesmill.llm.frames import document_key, keyed, store, store_numbered, store_result
 from seriesmill.llm.templates import SLOTS, template, with_words
 from seriesmill.operators.rows import derive_once
@@ -76,10 +77,10 @@ def _hits(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     return store(hits.join(known, "hash", "left_semi"))
 
 
-def _n_covered() -> Column:
-    """Aggregate: how many of an item's tokens lie in at least one of the windows."""
-    spans = F.transform(F.collect_set("position"), lambda start: F.sequence(start, start + F.col("width") - 1))
-    return F.size(F.array_distinct(F.flatten(spans)))
+def _covered(position: Column) -> Column:
+    """Aggregate: the sorted positions of an item's tokens that lie in at least one of the windows."""
+    spans = F.transform(F.collect_set(position), lambda start: F.sequence(start, start + F.col("width") - 1))
+    return F.sort_array(F.array_distinct(F.flatten(spans)))
 
 
 def _suspects(hits: DataFrame, item_windows: DataFrame, rule: LeakRule) -> DataFrame:
@@ -91,27 +92,65 @@ def _suspects(hits: DataFrame, item_windows: DataFrame, rule: LeakRule) -> DataF
     shared = item_windows.groupBy("hash").agg(F.count_distinct("item").alias("n_items"))
     stock = store(shared.where(F.col("n_items") > STOCK_PHRASE_ITEMS).select("hash"))
     of_stock = item_windows.join(stock, "hash").groupBy("item", "n_tokens", "width")
-    of_stock = of_stock.agg(_n_covered().alias("n_covered"), F.collect_set("hash").alias("hashes"))
-    of_stock = of_stock.where(rule.is_enough(F.col("n_covered"), F.col("n_tokens")))
+    of_stock = of_stock.agg(_covered(F.col("position")).alias("covered"), F.collect_set("hash").alias("hashes"))
+    of_stock = of_stock.where(rule.is_enough(F.size("covered"), F.col("n_tokens")))
     rare = item_windows.join(stock, "hash", "left_anti").select("item", "hash").distinct()
     telling = store(rare.union(of_stock.select("item", F.explode("hashes"))))
     return hits.join(telling, "hash").select("doc", "item").distinct()
 
 
-def _passages(matches: DataFrame) -> DataFrame:
-    """Gather the windows that line up. Two staggered grids of offsets keep a passage whole in one of them."""
-    cell_size = F.least(F.col("n_tokens"), F.lit(2 * _DRIFT))
-    offset = (F.col("doc_position") - F.col("position")) / cell_size
-    cells = F.array(F.floor(offset), F.floor(offset + 0.5))
-    slots = F.filter(F.arrays_zip("template", "words", "doc_words"), lambda token: token["template"].isin(*SLOTS))
-    aligned = matches.withColumn("slots", slots).select("*", F.posexplode(cells).alias("grid", "cell"))
-    return aligned.groupBy("doc", "item", "item_id", "n_tokens", "width", "grid", "cell").agg(
-        _n_covered().alias("n_covered"),
-        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("fillings"),
-        (F.min("doc_position") - 1).alias("first_token"),
+def _alignments(matches: DataFrame) -> DataFrame:
+    """For each exact `offset` of an item in a document, the item's `covered` positions and the `slots` among them."""
+    places = F.sequence("position", F.col("position") + F.col("width") - 1)
+    placed = matches.withColumns({"offset": F.col("doc_position") - F.col("position"), "place": places})
+    tokens = F.arrays_zip("place", "template", "words", "doc_words")
+    placed = placed.withColumn("slots", F.filter(tokens, lambda token: token["template"].isin(*SLOTS)))
+    return placed.groupBy("doc", "item", "item_id", "n_tokens", "width", "offset").agg(
+        _covered(F.col("position")).alias("covered"),
+        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
     )
 
 
+def _passage(alignment: Column, places: Column) -> Column:
+    """What an alignment matches at some of the item's positions."""
+    slots = F.filter(alignment["slots"], lambda slot: F.array_contains(places, slot["place"]))
+    return F.struct(
+        places.alias("places"),
+        F.transform(places, lambda place: place + alignment["offset"]).alias("doc_places"),
+        F.array_distinct(F.transform(slots, lambda slot: slot.dropFields("place"))).alias("fillings"),
+    )
+
+
+def _extended(passage: Column, alignment: Column) -> Column:
+    """Add the alignment's tokens that the passage has matched neither in the item nor in the document."""
+
+    def joined(more: Column) -> Column:
+        names = ("places", "doc_places", "fillings")
+        return F.struct(*(F.array_union(passage[name], more[name]).alias(name) for name in names))
+
+    taken = F.concat(passage["places"], F.transform(passage["doc_places"], lambda place: place - alignment["offset"]))
+    return bind(F.array_except(alignment["covered"], taken), lambda free: bind(_passage(alignment, free), joined))
+
+
+def _passages(alignments: DataFrame) -> DataFrame:
+    """Each alignment by itself, and with its gaps filled from those at nearby offsets, the longest first.
+
+    Two staggered grids of offsets keep a passage whole in one of them.
+    """
+    offset = F.col("offset") / F.least(F.col("n_tokens"), F.lit(2 * _DRIFT))
+    cells = alignments.select("*", F.posexplode(F.array(F.floor(offset), F.floor(offset + 0.5))).alias("grid", "cell"))
+    alignment = F.struct(F.size("covered").alias("length"), "offset", "covered", "slots")
+    cells = cells.groupBy("doc", "item", "item_id", "n_tokens", "grid", "cell")
+    cells = cells.agg(F.sort_array(F.collect_list(alignment), asc=False).alias("nearby"))
+
+    def with_filled(alone: Column) -> Column:
+        return F.array_distinct(F.array(alone, F.aggregate("nearby", alone, _extended)))
+
+    both = bind(_passage(F.col("anchor"), F.col("anchor.covered")), with_filled)
+    passages = cells.withColumn("anchor", F.explode("nearby")).select("*", F.inline(both))
+    return passages.withColumns({"n_covered": F.size("places"), "first_token": F.array_min("doc_places") - 1})
+
+
 def _consistency(fillings: Column) -> Column:
     """1 if the item's slot values and the passage's correspond one to one, and less the more they cross."""
 
@@ -125,7 +164,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     item_windows = _item_windows(benchmark, rule)
     hits = _hits(docs, item_windows)
     matches = _suspects(hits, item_windows, rule).join(item_windows, "item").join(hits, ["doc", "hash"])
-    passages = _passages(matches).withColumn("consistency", _consistency(F.col("fillings")))
+    passages = _passages(_alignments(matches)).withColumn("consistency", _consistency(F.col("fillings")))
     is_enough = rule.is_enough(F.col("n_covered"), F.col("n_tokens"))
     leak = F.struct(
         "item_id",

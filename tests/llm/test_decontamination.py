@@ -42,6 +42,24 @@ def test_a_question_is_found_with_other_values_if_consistent(spark, without_pyth
     assert tuple(found[0].leaks[0]) == (7, 1.0, 1.0, True, 5)
 
 
+def test_an_item_whose_template_repeats_is_found_wherever_it_stands(spark):
+    # The question is made up for this test.
+    form = "{} has {} apples. " * 3 + "How many apples do the children have when they put them together?"
+    item, changed = form.format("Alice", 3, "Bob", 5, "Carol", 7), form.format("Dev", 2, "Eli", 9, "Flo", 4)
+    passages = {
+        item: [(1, 1.0, 1.0, True)],
+        item.replace("How", "So how"): [(1, 1.0, 1.0, True)],
+        changed: [(1, 1.0, 1.0, False)],
+        changed.replace("Flo", "And Flo"): [(1, 1.0, 1.0, False)],
+        form.format("Dev", 2, "Dev", 2, "Dev", 2).replace("together", "away"): [],
+    }
+    cases = [(start, text) for start in range(16) for text in passages]
+    docs = corpus(spark, ("word " * start + text for start, text in cases))
+    found = by_id(find_contamination(docs, documents(spark, [(1, item)], ITEMS)))
+    for n, (start, text) in enumerate(cases):
+        assert [tuple(leak) for leak in found[n].leaks] == [(*leak, start) for leak in passages[text]]
+
+
 def test_an_item_of_numbers_is_found_verbatim_but_not_in_other_rows_of_numbers(spark):
     items = [(1, "Compute 12 + 7 * 3 - 40 / 8 + 19 - 6 * 2"), (2, "Continue: 1, 2, 3, 4, 5, 6, 7, 8, 9")]
     texts = ["Now compute 12+7*3-40/8+19-6*2.", "compute 5 1 9 44 8 2 7 3", "Pages 1 2 3 4 5 6 7 8 9 10"]
