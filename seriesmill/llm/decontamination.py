@@ -3,6 +3,7 @@
 Both sides become templates, and their windows are joined by hash. Windows that line up form a passage. A
 passage is a leak if it covers enough of the item and fills the item's slots consistently: where the item
 repeats a value the passage repeats one too, and where the item's values differ so do the passage's.
+A shorter passage is a leak too if it holds an excerpt, which is an unbroken run of the item's very words.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from seriesmill.operators.rows import derive_once
 
 # Up to this many window hashes, some hundred megabytes, are broadcast. More are joined by a shuffle.
 MAX_BROADCAST_WINDOWS = 10_000_000
-# A window that more items than this share is a stock phrase. That changes the plan, not the result.
+# A window that more items than this share is a stock phrase. Stock phrases alone make no excerpt.
 STOCK_PHRASE_ITEMS = 8
 # Windows of one passage may be out of line by this many inserted or deleted tokens.
 _DRIFT = 8
@@ -30,6 +31,8 @@ class LeakRule:
     It is matched in windows of `window` tokens, or whole if it is shorter. A window needs `min_words`
     that are not slots, since a row of numbers would match any table. With fewer it matches only word for
     word, and without any letter not at all.
+
+    `excerpt_tokens` in a row that match word for word are enough in any item, unless they are all stock phrases.
     """
 
     window: int = 8
@@ -37,6 +40,7 @@ class LeakRule:
     min_coverage: float = 0.5
     enough_tokens: int = 20
     min_consistency: float = 0.8
+    excerpt_tokens: int = 13
 
     def is_enough(self, n_covered: Column, n_tokens: Column) -> Column:
         return n_covered >= F.least(self.min_coverage * n_tokens, F.lit(self.enough_tokens))
@@ -64,6 +68,13 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     return windows.where(F.size(F.filter("template", lambda element: ~element.isin(*SLOTS))) >= rule.min_words)
 
 
+def _with_stock_marks(item_windows: DataFrame) -> DataFrame:
+    """Add to each window whether it `is_stock`."""
+    shared = item_windows.groupBy("hash").agg(F.count_distinct("item").alias("n_items"))
+    stock = store(shared.where(F.col("n_items") > STOCK_PHRASE_ITEMS))
+    return item_windows.join(stock, "hash", "left").withColumn("is_stock", F.isnotnull("n_items")).drop("n_items")
+
+
 def _hits(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     """The windows of the corpus that occur in the benchmark. All others are dropped where they are made."""
     hashes = store(item_windows.select("hash", "width").distinct())
@@ -89,26 +100,35 @@ def _suspects(hits: DataFrame, item_windows: DataFrame, rule: LeakRule) -> DataF
     A stock phrase would pair many documents with many items, so it names an item only if stock phrases
     alone could make it a leak. Any other leak includes a rarer window.
     """
-    shared = item_windows.groupBy("hash").agg(F.count_distinct("item").alias("n_items"))
-    stock = store(shared.where(F.col("n_items") > STOCK_PHRASE_ITEMS).select("hash"))
-    of_stock = item_windows.join(stock, "hash").groupBy("item", "n_tokens", "width")
+    of_stock = item_windows.where("is_stock").groupBy("item", "n_tokens", "width")
     of_stock = of_stock.agg(_covered(F.col("position")).alias("covered"), F.collect_set("hash").alias("hashes"))
     of_stock = of_stock.where(rule.is_enough(F.size("covered"), F.col("n_tokens")))
-    rare = item_windows.join(stock, "hash", "left_anti").select("item", "hash").distinct()
+    rare = item_windows.where(~F.col("is_stock")).select("item", "hash").distinct()
     telling = store(rare.union(of_stock.select("item", F.explode("hashes"))))
     return hits.join(telling, "hash").select("doc", "item").distinct()
 
 
-def _alignments(matches: DataFrame) -> DataFrame:
+def _has_excerpt(quoted: Column, rare_starts: Column, rule: LeakRule) -> Column:
+    """Whether the sorted `quoted` positions have a long enough run around a window that is no stock phrase."""
+    last, room = rule.excerpt_tokens - 1, max(rule.excerpt_tokens - rule.window, 0)
+    runs = F.filter(quoted, lambda place, n: F.get(quoted, n + last) == place + last)
+    return F.exists(runs, lambda run: F.exists(rare_starts, lambda start: start.between(run, run + room)))
+
+
+def _alignments(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """For each exact `offset` of an item in a document, the item's `covered` positions and the `slots` among them."""
     places = F.sequence("position", F.col("position") + F.col("width") - 1)
     placed = matches.withColumns({"offset": F.col("doc_position") - F.col("position"), "place": places})
     tokens = F.arrays_zip("place", "template", "words", "doc_words")
     placed = placed.withColumn("slots", F.filter(tokens, lambda token: token["template"].isin(*SLOTS)))
-    return placed.groupBy("doc", "item", "item_id", "n_tokens", "width", "offset").agg(
+    quote = F.when(F.col("words") == F.col("doc_words"), F.col("position"))
+    alignments = placed.groupBy("doc", "item", "item_id", "n_tokens", "width", "offset").agg(
         _covered(F.col("position")).alias("covered"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
+        _covered(quote).alias("quoted"),
+        F.collect_set(F.when(~F.col("is_stock"), quote)).alias("rare_starts"),
     )
+    return alignments.withColumn("has_excerpt", _has_excerpt(F.col("quoted"), F.col("rare_starts"), rule))
 
 
 def _passage(alignment: Column, places: Column) -> Column:
@@ -139,7 +159,7 @@ def _passages(alignments: DataFrame) -> DataFrame:
     """
     offset = F.col("offset") / F.least(F.col("n_tokens"), F.lit(2 * _DRIFT))
     cells = alignments.select("*", F.posexplode(F.array(F.floor(offset), F.floor(offset + 0.5))).alias("grid", "cell"))
-    alignment = F.struct(F.size("covered").alias("length"), "offset", "covered", "slots")
+    alignment = F.struct(F.size("covered").alias("length"), "offset", "covered", "slots", "has_excerpt")
     cells = cells.groupBy("doc", "item", "item_id", "n_tokens", "grid", "cell")
     cells = cells.agg(F.sort_array(F.collect_list(alignment), asc=False).alias("nearby"))
 
@@ -161,10 +181,10 @@ def _consistency(fillings: Column) -> Column:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    item_windows = _item_windows(benchmark, rule)
+    item_windows = _with_stock_marks(_item_windows(benchmark, rule))
     hits = _hits(docs, item_windows)
     matches = _suspects(hits, item_windows, rule).join(item_windows, "item").join(hits, ["doc", "hash"])
-    passages = _passages(_alignments(matches)).withColumn("consistency", _consistency(F.col("fillings")))
+    passages = _passages(_alignments(matches, rule)).withColumn("consistency", _consistency(F.col("fillings")))
     is_enough = rule.is_enough(F.col("n_covered"), F.col("n_tokens"))
     leak = F.struct(
         "item_id",
@@ -173,7 +193,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         F.forall("fillings", lambda slot: slot["words"] == slot["doc_words"]).alias("verbatim"),
         "first_token",
     )
-    leaks = passages.where(is_enough & (F.col("consistency") >= rule.min_consistency))
+    leaks = passages.where((is_enough & (F.col("consistency") >= rule.min_consistency)) | F.col("anchor.has_excerpt"))
     best = leaks.groupBy("doc", "item_id").agg(F.max(leak).alias("leak"))
     return best.groupBy("doc").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
 

@@ -75,6 +75,26 @@ def test_a_stock_phrase_counts_for_an_item_but_is_no_leak_by_itself(spark):
     assert [(leak.item_id, leak.coverage) for leak in found[1].leaks] == [(4, 1.0), (30, 0.9)]
 
 
+def test_an_unbroken_verbatim_excerpt_of_a_long_item_is_a_leak_unless_it_is_a_stock_phrase(spark):
+    rng = random.Random(4)
+    phrase, words = prose(rng, 15), prose(rng, 50).split()
+    words[16] = "7"
+    items = [(0, " ".join(words))] + [(n, f"{phrase} {prose(rng, 35)}") for n in range(1, 12)]
+    passages = [
+        (words[10:23], [(0, 13 / 50, 1.0, True, 1)]),
+        (words[31:], [(0, 19 / 50, 1.0, True, 1)]),
+        (items[3][1].split()[6:19], [(3, 13 / 50, 1.0, True, 1)]),
+        (words[10:22], []),
+        ([*words[10:16], "8", *words[17:23]], []),
+        ([*words[20:28], "other", *words[29:37]], []),
+        (phrase.split(), []),
+    ]
+    docs = corpus(spark, (" ".join(["before", *passage, "after"]) for passage, _ in passages))
+    found = by_id(find_contamination(docs, documents(spark, items, ITEMS)))
+    for n, (_, leaks) in enumerate(passages):
+        assert [tuple(leak) for leak in found[n].leaks] == leaks
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long_text = f"{prose(random.Random(3), 100_000)} {'1.' * 50_000} {QUESTION}"
     rows = [(None, QUESTION), (1, None), (2, ""), (3, QUESTION), (3, QUESTION), (3, "clean"), (4, long_text)]
