@@ -25,8 +25,8 @@ SCHEMAS = {
 }
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-# Nearly even sources in four fifths of the corpus' size, which spares most small sources a second pass.
-TRAINING_MIXTURE = Mixture(target_entropy=0.98, max_epochs=2.0, budget=0.8)
+# Nearly even sources at the corpus' full size, so documents are left out only where the weights require it.
+TRAINING_MIXTURE = Mixture(target_entropy=0.98, max_epochs=2.0, budget=1.0)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

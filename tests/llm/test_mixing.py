@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seriesmill.llm import queries
 from seriesmill.llm.mixing import Mixture, choose_exponent, draw_mixture, mix_sources
 from tests.llm.support import documents
-from tests.support import tuples
+from tests.support import frame, tuples
 
 SOURCED = "doc_id long, text string, source string"
 SIZES, N_SOURCES = np.array([1e3, 1e4, 1e6]), np.array([3.0, 2.0, 1.0])
@@ -58,5 +59,11 @@ def test_a_natural_mixture_returns_odd_rows_as_they_are(spark):
     assert [n for _, n in tuples(sizes, "doc_id", "n_tokens")] == [1] * 6 + [200_000]
 
 
+def test_the_query_draws_each_document_once_if_the_sources_are_even_enough(spark, tmp_path):
+    rows = [(n, "word " * (n % 7), None, ["web", "books", "code"][n % 3], None) for n in range(100)]
+    frame(spark, queries.SCHEMAS["documents"], rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(queries.source_mixture(spark, str(tmp_path)), "doc_id", "epoch") == [(n, 0) for n in range(100)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert draw_mixture(documents(spark, [], SOURCED)).collect() == []

@@ -55,7 +55,7 @@ def test_the_command_writes_token_files_to_a_new_folder_and_nothing_else(spark,
 
     corpus_pipeline.main(["--data", str(tmp_path), *output])
     ids = [row.doc_id for row in read_token_files(spark, str(tmp_path / "tokens")).collect()]
-    assert len(ids) == 16 and set(ids) < set(range(20))
+    assert sorted(ids) == list(range(20))
     assert list(scratch.iterdir()) == []
     with pytest.raises(FileExistsError):
         corpus_pipeline.main(["--data", str(tmp_path / "never read"), *output])
