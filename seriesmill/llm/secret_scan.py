@@ -15,18 +15,26 @@ from seriesmill.llm.trigram_index import ANYTHING, build_index, search, trigram_
 class SecretRule:
     """The secret is `group` of each leftmost, non-overlapping match of `pattern`, if it has `min_length`.
 
-    A match must not be empty, and the group must end it; use a look-ahead for what follows.
+    A match must not be empty, and the group must end it; use a look-ahead for what follows. The reported
+    span is that of the secret or, with `spans_match`, that of the whole match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    spans_match: bool = False
 
 
-# Values assigned to telling names, cloud access keys, and long hexadecimal strings.
+# Assignments to telling names, cloud access keys, and long hexadecimal strings.
 GENERIC_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 6),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+        spans_match=True,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
@@ -57,12 +65,15 @@ def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
     matches, secrets = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
     steps = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
 
-    def span(secret: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(secret), "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
-        found = F.struct(*(value.alias(name) for name, value in fields.items()))
-        return F.when(F.length(secret) >= rule.min_length, found)
+    def reported_length(match: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, F.length(match if rule.spans_match else secret))
 
-    return F.array_compact(F.zip_with(secrets, bind(steps, _running_totals), span))
+    def span(length: Column, end: Column) -> Column:
+        fields = {"start": end - length, "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
+        return F.when(length.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
+
+    lengths = F.zip_with(matches, secrets, reported_length)
+    return F.array_compact(F.zip_with(lengths, bind(steps, _running_totals), span))
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:

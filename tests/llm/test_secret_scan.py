@@ -22,7 +22,7 @@ PLAIN_RULES = [
 
 def plain_report(text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -86,6 +86,13 @@ def test_published_formats_are_found_with_their_exact_spans(spark, without_pytho
     assert [list(map(tuple, found[n].spans)) for n in range(len(texts))] == expected
 
 
+def test_an_assignment_spans_its_name_but_is_measured_by_its_value(spark):
+    texts = ['😀 Token = "abcdef"', "password: abcde", f"secret={'0a' * 12}"]
+    found = by_id(scan_secrets(corpus(spark, texts)))
+    expected = [[("assign", 2, 17)], [], [("assign", 0, 31), ("hex", 7, 31)]]
+    assert [list(map(tuple, found[n].spans)) for n in range(len(texts))] == expected
+
+
 def test_the_query_equals_a_plain_scan_on_the_sample_and_on_odd_rows(spark, sample_dir, tmp_path):
     rng = random.Random(2)
     parts = ["token", "TOKEN: ", "api_key=", "ApiKey", "passwd", "ſecret", "toKen"]
