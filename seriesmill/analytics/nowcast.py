@@ -12,9 +12,13 @@ predicts that change from
 Changes are measured in steps, a step being the series' median move of the past year. The regression learns
 from first releases. Its sums are running totals over the days of publication, so every day has its own
 model, no model sees the future, and nothing is fitted twice.
+
+Between two pieces of news about a series only the daily signals move. Such a stretch of days stays one row
+until its model is fitted, so the single days are never sorted, shuffled or sent to Python.
 """
 
 from datetime import date
+from itertools import combinations_with_replacement
 from statistics import NormalDist
 
 import numpy as np
@@ -24,10 +28,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmill.functions.arithmetic import clipped, ratio
-from seriesmill.functions.arrays import array_median
+from seriesmill.functions.arrays import array_median, in_order
 from seriesmill.functions.calendar import month_label, month_number, month_start
 from seriesmill.functions.parsing import EXACT
-from seriesmill.operators.joins import stored_lookup
 from seriesmill.operators.rows import derive_once, last_per_key, spread
 from seriesmill.registry import EXCHANGE_RATE, OBSERVATION_KEY, POLICY_RATE, registered
 from seriesmill.scratch import materialize
@@ -38,8 +41,14 @@ OVERDUE_AFTER_DAYS = 120
 COVERAGE = 0.8
 
 _SIGNALS = ["exchange_signal", "policy_signal", "market_signal"]
-# The columns of a case that its estimate keeps.
-_CARRIED = ["series_code", "month_no", "day", "anchor", "step", "previous_value", "months_ahead", "has_enough_past"]
+# The columns of a case that only the fit needs.
+_FITTED_ON = ["outcome", "reversion", *_SIGNALS]
+_RELEASE = ["released", "released_on"]
+# Within a stretch the change is linear in 1 and the signals, and its variance in the products of two of these.
+_CHANGE_TERMS = {f"change_{i}": i for i in range(len(_SIGNALS) + 1)}
+_VARIANCE_TERMS = {f"variance_{i}_{j}": (i, j) for i, j in combinations_with_replacement(_CHANGE_TERMS.values(), 2)}
+# The signals of this many days take some tens of megabytes.
+_MAX_BROADCAST_DAYS = 2_000_000
 _N_LAGS = 13
 # The model learns only from months of which this many predecessors in a row were known.
 _ENOUGH_PAST = 4
@@ -123,21 +132,44 @@ def _daily_signals(means: DataFrame, last_day: date) -> DataFrame:
     )
 
 
+def _signal_timelines(means: DataFrame, last_day: date) -> DataFrame:
+    """Per month, each signal as an array over the days from `signals_from` on. It grows with the calendar alone."""
+    signals = _daily_signals(means.where(F.col("frequency") == "daily"), last_day).fillna(0.0, _SIGNALS)
+    arrays = (in_order("day", name).alias(name) for name in _SIGNALS)
+    timelines = materialize(signals.groupBy("month_no").agg(F.min("day").alias("signals_from"), *arrays))
+    n_days = timelines.agg(F.sum(F.array_size(_SIGNALS[0]))).first()[0] or 0
+    return F.broadcast(timelines) if n_days <= _MAX_BROADCAST_DAYS else timelines
+
+
+def _signals_on(day: str) -> dict[str, Column]:
+    """The signals of one day, for rows that are joined to their month's timelines."""
+    return {name: F.coalesce(F.get(name, F.datediff(day, "signals_from")), F.lit(0.0)) for name in _SIGNALS}
+
+
 def _cases(means: DataFrame, last_day: date) -> DataFrame:
-    """A row with an `outcome` on the day of each first release, and one without for each day to estimate."""
+    """A row with an `outcome` on the `day` of each first release, and one without for each stretch to estimate.
+
+    A stretch lasts from `day` to `until`. `released` and `released_on` look ahead and serve only for scoring.
+    """
+    means = means.where(F.col("frequency") == "monthly")
     month = _as_learnt("series_code", "month_no")
+    in_hindsight = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     published, start = F.col("known")[0], month_start(F.col("month_no"))
     open_until = F.least(F.lead("day").over(month) - 1, F.lit(last_day))
-    days = F.when(published.isNull(), _days(F.greatest("day", start), open_until)).when(
-        F.lag(published).over(month).isNull(), F.array("day")
-    )
+    is_release = F.lag(published).over(month).isNull()
+    timing = {
+        "day": F.when(published.isNull(), F.greatest("day", start)).otherwise(F.col("day")),
+        "until": F.when(published.isNull(), open_until).when(is_release, F.col("day")),
+        "released": F.first(published, ignorenulls=True).over(in_hindsight),
+        "released_on": F.min(F.when(published.isNotNull(), F.col("day"))).over(in_hindsight),
+    }
     past = F.slice("known", 2, _N_LAGS)
     moves = F.zip_with(past, F.slice("known", 3, _N_LAGS), lambda later, earlier: F.abs(later - earlier))
     states = (
         # Shuffled once, before the lags multiply the rows; the model later finds each series in one place.
-        _with_earlier_months(spread(means, "series_code", means.count()), _N_LAGS)
-        .withColumns({"days": days, "has_enough_past": F.forall(F.slice("known", 2, _ENOUGH_PAST), F.isnotnull)})
-        .where(F.isnotnull("days") & (published.isNull() | F.col("has_enough_past")))
+        _with_earlier_months(spread(means, "series_code", means.count(), growth=_N_LAGS + 1), _N_LAGS)
+        .withColumns({**timing, "has_enough_past": F.forall(F.slice("known", 2, _ENOUGH_PAST), F.isnotnull)})
+        .where((F.col("day") <= F.col("until")) & (published.isNull() | F.col("has_enough_past")))
     )
     step = F.coalesce(array_median(F.filter(moves, lambda size: size > 0)), F.lit(0.0))
     states = derive_once(
@@ -153,10 +185,12 @@ def _cases(means: DataFrame, last_day: date) -> DataFrame:
 
     # The previous value is the starting point, unless it is a spike.
     anchor = F.col("recent") + clipped(F.col("previous_value") - F.col("recent"), F.col("step") * _MAX_STEPS)
-    featured = states.select(
+    return states.select(
         "series_code",
         "month_no",
-        "days",
+        "day",
+        "until",
+        *_RELEASE,
         "step",
         anchor.alias("anchor"),
         "previous_value",
@@ -165,7 +199,6 @@ def _cases(means: DataFrame, last_day: date) -> DataFrame:
         in_steps(array_median(F.array_compact(past)) - anchor).alias("reversion"),
         F.when(published.isNotNull(), in_steps(published - anchor)).alias("outcome"),
     )
-    return featured.withColumn("day", F.explode("days")).drop("days")
 
 
 def _totals_so_far(terms: np.ndarray) -> np.ndarray:
@@ -181,17 +214,32 @@ def _features(cases: pa.Table, lessons: pa.Table, n_lessons: np.ndarray) -> np.n
     return np.column_stack([season, *(cases[name] for name in ["reversion", *_SIGNALS])])
 
 
-def _predict_changes(cases: pa.Table) -> pa.Table:
-    """For one series, the `change` to expect on each open day and its `spread`, both in steps.
+def _cut_at(stretches: pa.Table, turns: np.ndarray) -> pa.Table:
+    """Cut the stretches so that a new one begins on each of the sorted days `turns`."""
+    first, last = stretches["day"].to_numpy(), stretches["until"].to_numpy()
+    n_before = np.searchsorted(turns, first, side="right")
+    n_pieces = np.searchsorted(turns, last, side="right") - n_before + 1
+    whole = np.repeat(np.arange(len(stretches)), n_pieces)
+    piece_no = np.arange(len(whole)) - (n_pieces.cumsum() - n_pieces)[whole]
+    first, last, later = first[whole], last[whole], np.flatnonzero(piece_no)
+    first[later] = turns[(n_before[whole] + piece_no - 1)[later]]
+    last[later - 1] = first[later] - np.timedelta64(1, "D")
+    pieces = stretches.drop_columns(["day", "until"]).take(whole)
+    return pieces.append_column("day", pa.array(first)).append_column("until", pa.array(last))
+
+
+def _fit(cases: pa.Table) -> pa.Table:
+    """For one series, the open stretches, cut where the model changes, with the terms of change and variance in steps.
 
     A series has one lesson per published month and at most one case per month and day.
     """
     is_open = cases["outcome"].is_null()
-    days = cases.filter(is_open)
     lessons = cases.filter(pc.invert(is_open)).sort_by([("day", "ascending"), ("month_no", "ascending")])
-    n_lessons = np.searchsorted(lessons["day"].to_numpy(), days["day"].to_numpy(), side="right")
+    lesson_days = lessons["day"].to_numpy()
+    stretches = _cut_at(cases.filter(is_open), np.unique(lesson_days))
+    n_lessons = np.searchsorted(lesson_days, stretches["day"].to_numpy(), side="right")
     seen = np.column_stack([_features(lessons, lessons, np.arange(len(lessons))), lessons["outcome"]])
-    features = _features(days, lessons, n_lessons)
+    features = _features(stretches, lessons, n_lessons)
 
     # One model for every number of lessons that some day had behind it.
     sizes, model = np.unique(n_lessons, return_inverse=True)
@@ -201,42 +249,61 @@ def _predict_changes(cases: pa.Table) -> pa.Table:
     unexplained = moments[:, k, k] - (coefficients * with_outcome).sum(axis=1)
     variance = (unexplained + _PRIOR_MONTHS * _PRIOR_VARIANCE) / (sizes + _PRIOR_MONTHS)
 
-    leverage = np.einsum("ni,nij,nj->n", features, inverse[model], features)
-    predictions = {
-        "change": (coefficients[model] * features).sum(axis=1),
-        "spread": np.sqrt(variance[model] * (1 + leverage)),
-        "n_training_months": n_lessons,
-    }
-    return pa.table({name: days[name] for name in _CARRIED} | predictions)
+    # The features of a day are (1, signals) @ basis.
+    n_own = k - len(_SIGNALS)
+    basis = np.zeros((len(stretches), len(_CHANGE_TERMS), k))
+    basis[:, 0, :n_own], basis[:, 1:, n_own:] = features[:, :n_own], np.eye(len(_SIGNALS))
+    change = np.einsum("nij,nj->in", basis, coefficients[model])
+    inflation = basis @ inverse[model] @ basis.mT
+    inflation[:, 0, 0] += 1
+    products = (inflation * (2 - np.eye(len(_CHANGE_TERMS)))).T * variance[model]
+    return pa.table(
+        {name: stretches[name] for name in cases.column_names if name not in _FITTED_ON}
+        | {"n_training_months": n_lessons}
+        | {name: change[term] for name, term in _CHANGE_TERMS.items()}
+        | {name: products[term] for name, term in _VARIANCE_TERMS.items()}
+    )
 
 
-def _estimates(means: DataFrame, last_day: date, coverage: float) -> DataFrame:
-    signals = stored_lookup(_daily_signals(means.where(F.col("frequency") == "daily"), last_day))
-    cases = (
-        _cases(means.where(F.col("frequency") == "monthly"), last_day)
-        .join(signals, ["month_no", "day"], "left")
-        .fillna(0.0, _SIGNALS)
+def _estimates(cases: DataFrame, timelines: DataFrame, coverage: float) -> DataFrame:
+    terms = ", ".join(f"{name} double" for name in [*_CHANGE_TERMS, *_VARIANCE_TERMS])
+    fitted = (
+        cases.join(timelines, "month_no", "left")
+        .withColumns(_signals_on("day"))
+        .select(*cases.columns, *_SIGNALS)
+        .groupBy("series_code")
+        .applyInArrow(_fit, f"{cases.drop(*_FITTED_ON).schema.toDDL()}, n_training_months bigint, {terms}")
     )
-    schema = f"{cases.select(*_CARRIED).schema.toDDL()}, change double, spread double, n_training_months bigint"
-    estimate = F.col("anchor") + F.col("step") * F.col("change")
+    stretches = derive_once(
+        fitted.join(timelines, "month_no", "left"),
+        year_month=month_label(F.col("month_no")),
+        due_on=month_start(F.col("month_no")) + OVERDUE_AFTER_DAYS,
+    )
+    days = stretches.withColumn("as_of_date", F.explode(F.sequence("day", "until")))
+    factors = [F.lit(1.0), *map(F.col, _SIGNALS)]
+    change = sum(F.col(name) * factors[i] for name, i in _CHANGE_TERMS.items())
+    variance = sum(F.col(name) * factors[i] * factors[j] for name, (i, j) in _VARIANCE_TERMS.items())
     scale = F.nullif("step", F.lit(0.0)) * F.sqrt("months_ahead")
-    margin = scale * F.col("spread") * NormalDist().inv_cdf((1 + coverage) / 2)
+    band = {
+        "estimate": F.col("anchor") + F.col("step") * change,
+        "margin": scale * F.sqrt(variance) * NormalDist().inv_cdf((1 + coverage) / 2),
+    }
     return (
-        cases.groupBy("series_code")
-        .applyInArrow(_predict_changes, schema)
+        days.withColumns(_signals_on("as_of_date"))
+        .withColumns(band)
         .select(
             "series_code",
-            "month_no",
-            month_label(F.col("month_no")).alias("year_month"),
-            F.col("day").alias("as_of_date"),
-            estimate.alias("estimate"),
-            (estimate - margin).alias("lower_bound"),
-            (estimate + margin).alias("upper_bound"),
+            "year_month",
+            "as_of_date",
+            "estimate",
+            (F.col("estimate") - F.col("margin")).alias("lower_bound"),
+            (F.col("estimate") + F.col("margin")).alias("upper_bound"),
             "previous_value",
             "months_ahead",
             "n_training_months",
             "has_enough_past",
-            (F.col("day") > month_start(F.col("month_no")) + OVERDUE_AFTER_DAYS).alias("is_overdue"),
+            (F.col("as_of_date") > F.col("due_on")).alias("is_overdue"),
+            *(name for name in _RELEASE if name in cases.columns),
         )
     )
 
@@ -253,7 +320,8 @@ def nowcast(archive: DataFrame, registry: DataFrame, coverage: float = COVERAGE)
     `previous_value` lies `months_ahead` back, and the band widens with that distance. It is null for a series
     that has not moved within a year. `has_enough_past` tells whether the four months before were all known.
     """
-    return _estimates(*_replay(archive, registry), coverage).drop("month_no")
+    means, last_day = _replay(archive, registry)
+    return _estimates(_cases(means, last_day).drop(*_RELEASE), _signal_timelines(means, last_day), coverage)
 
 
 def backtest(archive: DataFrame, registry: DataFrame, coverage: float = COVERAGE) -> DataFrame:
@@ -262,8 +330,7 @@ def backtest(archive: DataFrame, registry: DataFrame, coverage: float = COVERAGE
     The `final_` figures are those of each month's last nowcast alone.
     """
     means, last_day = _replay(archive, registry)
-    month = ["series_code", "month_no"]
-    releases = means.groupBy(*month).agg(F.min_by("mean", "day").alias("released"), F.min("day").alias("released_on"))
+    scorable = _cases(means, last_day).where(F.isnotnull("released_on"))
     is_inside = F.col("released").between(F.col("lower_bound"), F.col("upper_bound"))
 
     def figures(prefix: str, counts: Column) -> list[Column]:
@@ -276,8 +343,7 @@ def backtest(archive: DataFrame, registry: DataFrame, coverage: float = COVERAGE
 
     is_final = F.col("as_of_date") == F.col("released_on") - 1
     return (
-        _estimates(means, last_day, coverage)
-        .join(releases, month)
+        _estimates(scorable, _signal_timelines(means, last_day), coverage)
         .groupBy("series_code")
         .agg(
             F.count_if(is_final).alias("n_months"),

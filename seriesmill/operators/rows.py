@@ -1,5 +1,6 @@
 """General row operations: stacking, spreading, picking one row per key and deriving costly columns."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _COSTLY_ROWS_PER_TASK = 10_000
+# Grouping and sorting this many narrow rows takes a few hundred megabytes.
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -21,11 +24,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Shuffle about `n_rows` small but costly rows by key over all cores; by their size, Spark would merge them."""
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks for each to get a bounded share of `n_rows`, however few shuffle partitions the session has."""
+    n_cores_worth_using = min(n_rows // _COSTLY_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    return max(math.ceil(n_rows / MAX_ROWS_PER_TASK), n_cores_worth_using, 1)
+
+
+def spread(rows: DataFrame, key: str, n_rows: int, growth: int = 1) -> DataFrame:
+    """Shuffle about `n_rows` small but costly rows by key over all cores; by their size, Spark would merge them.
+
+    Tasks have room for each row to turn into `growth` rows.
+    """
     spark = rows.sparkSession
     n_tasks = min(n_rows // _COSTLY_ROWS_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), key)
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism, tasks_for(spark, n_rows * growth)), key)
 
 
 def derive_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from statistics import pvariance
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from seriesmill.analytics import forecast, nowcast
@@ -322,3 +323,46 @@ def test_a_month_published_very_late_is_estimated_and_scored_on_every_open_day(s
     assert tuples(august, "months_ahead", "has_enough_past") == [(3, False)] * 2
     scored = nowcast.backtest(archive, registry)
     assert tuples(scored, "series_code", "n_months", "n_nowcasts", "n_bands") == [(7, 1, 200, 200), (8, 1, 200, 0)]
+
+
+@pytest.fixture
+def quiet_series(spark):
+    """Three years known on 2020-01-01 but for June 2017, which comes on the 20th. January follows a year later."""
+    arrivals = {5: datetime(2020, 1, 20), 36: datetime(2021, 1, 1)}
+    fetches = [
+        (n, 0, 7, arrivals.get(n, datetime(2020, 1, 1)), f"{nth_month(2017, n):%d/%m/%Y}", str(n * n % 11))
+        for n in range(37)
+    ]
+    series = [(7, "A", "monthly", "index", date(2017, 1, 1))]
+    return frame(spark, "api_records", fetches), frame(spark, "series_registry", series)
+
+
+def test_days_without_news_reach_the_model_as_one_row(quiet_series, monkeypatch):
+    n_grouped, apply_in_arrow = [], GroupedData.applyInArrow
+
+    def counting(groups, *arguments):
+        n_grouped.extend(row["count"] for row in groups.count().collect())
+        return apply_in_arrow(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    (scored,) = nowcast.backtest(*quiet_series).collect()
+    assert (scored.n_months, scored.n_nowcasts) == (2, 19 + 366)
+    n_lessons, n_stretches = 29, 2
+    assert n_grouped == [n_lessons + n_stretches]
+
+
+def test_the_release_of_a_distant_month_changes_the_model_on_its_day(quiet_series):
+    january = nowcast.nowcast(*quiet_series).where("year_month = '2020-01'")
+    days = january.groupBy("n_training_months").agg(F.min("as_of_date").alias("first"), F.count("*").alias("n_days"))
+    assert tuples(days) == [(27, date(2020, 1, 1), 19), (28, date(2020, 1, 20), 347)]
+
+
+def test_nowcasts_stay_the_same_when_the_signals_outgrow_a_broadcast(spark, sample_dir, monkeypatch):
+    tables = read_tables(spark, sample_dir, "api_records", "series_registry")
+    broadcast = nowcast.backtest(*tables).toArrow()
+    monkeypatch.setattr(nowcast, "_MAX_BROADCAST_DAYS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same_rows(nowcast.backtest(*tables), broadcast)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
