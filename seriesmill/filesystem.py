@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # Opening a small file is mostly waiting, so a task opens several at a time.
 OPEN_FILES_PER_TASK = 16
+# A task holds files of this many bytes at a time, and one file more at most.
+FILE_BYTES_PER_BATCH = 2 << 20
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 

@@ -1,8 +1,12 @@
-"""The Spark session that the command line uses. No result depends on these settings."""
+"""The Spark session that the command line uses, and limits for single steps. No result depends on these settings."""
 
 import os
+import re
 import sys
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +41,10 @@ ONE_MACHINE_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
+_caps_lock = Lock()
+_n_caps: Counter[tuple[SparkSession, str]] = Counter()
+_uncapped: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without `master`, spark-submit or the cluster's defaults decide where it runs."""
@@ -44,3 +52,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master).config(map=ONE_MACHINE_SETTINGS if master.startswith("local") else {})
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+@contextmanager
+def size_capped(spark: SparkSession, setting: str, n_bytes: int) -> Iterator[None]:
+    """Hold a size setting at `n_bytes` at most. Blocks in several threads may overlap; the last one restores it."""
+    key = spark, setting
+    with _caps_lock:
+        if not _n_caps[key]:
+            _uncapped[key] = spark.conf.get(setting, None)
+        spark.conf.set(setting, min(n_bytes, _in_bytes(spark.conf.get(setting))))
+        _n_caps[key] += 1
+    try:
+        yield
+    finally:
+        with _caps_lock:
+            _n_caps[key] -= 1
+            if not _n_caps[key]:
+                del _n_caps[key]
+                if (before := _uncapped.pop(key)) is None:
+                    spark.conf.unset(setting)
+                else:
+                    spark.conf.set(setting, before)

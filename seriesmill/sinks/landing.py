@@ -9,7 +9,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import cache
 
 import pyarrow as pa
@@ -17,10 +17,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.filesystem import OPEN_FILES_PER_TASK, task_uri
+from seriesmill.filesystem import FILE_BYTES_PER_BATCH, OPEN_FILES_PER_TASK, task_uri
 from seriesmill.functions.arithmetic import clipped
 from seriesmill.functions.json_records import DATE_FIELD, VALUE_FIELD, json_number
 from seriesmill.scratch import staged
+from seriesmill.session import size_capped
 
 # The largest valid value would round up to an invalid double.
 _LARGEST_DOUBLE = math.nextafter(1e12, 0)
@@ -73,18 +74,28 @@ def _writing(files: DataFrame, root: str) -> DataFrame:
     return files.mapInArrow(write, files.drop("file_text").schema)
 
 
+def _small_batches(files: DataFrame) -> AbstractContextManager[None]:
+    """Spark's usual batch suits short rows. Of whole files, it would hand Python thousands at once."""
+    return size_capped(files.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", FILE_BYTES_PER_BATCH)
+
+
 def write_files(files: DataFrame, root: str) -> int:
     """Store each `file_text` at its `file_path` below `root` and return the number of files.
 
     A file is written under a hidden name and then renamed. Readers never see half of one, a repeated
     task does no harm, and files that are not named stay as they are.
     """
-    return _writing(files.select("file_path", "file_text").dropna(), root).count()
+    with _small_batches(files):
+        return _writing(files.select("file_path", "file_text").dropna(), root).count()
 
 
-def landed(files: DataFrame, root: str) -> AbstractContextManager[DataFrame]:
+@contextmanager
+def landed(files: DataFrame, root: str) -> Iterator[DataFrame]:
     """Like `write_files`, but keep the rows' other columns for the block; a null text writes no file.
 
     A job can thus land its files and note what it has to report in a single pass over the responses.
     """
-    return staged(_writing(files, root))
+    with ExitStack() as block:
+        with _small_batches(files):
+            others = block.enter_context(staged(_writing(files, root)))
+        yield others

@@ -9,12 +9,11 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.filesystem import OPEN_FILES_PER_TASK, exists, list_names, qualified, task_uri
+from seriesmill.filesystem import FILE_BYTES_PER_BATCH, OPEN_FILES_PER_TASK, exists, list_names, qualified, task_uri
 from seriesmill.operators.rows import no_rows
 from seriesmill.sources.landing import HISTORY_FOLDER, RAW_FOLDER
 from seriesmill.sources.tables import SCHEMAS
 
-_FILES_PER_BATCH = 128
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -28,7 +27,7 @@ def _as_landing_files(files: DataFrame) -> DataFrame:
 
 
 def _listing(spark: SparkSession, uri: str, folders: Sequence[str]) -> DataFrame:
-    """The `path` and `modificationTime` of all files that are not hidden, found by one task per folder."""
+    """The `path`, `modificationTime` and `length` of all files that are not hidden, found by one task per folder."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(uri)
@@ -39,10 +38,22 @@ def _listing(spark: SparkSession, uri: str, folders: Sequence[str]) -> DataFrame
             for files in batched((file for file in found if file.is_file), 10_000):
                 paths = pa.array([file.path[len(base) + 1 :] for file in files], pa.string())
                 times = pa.array([file.mtime for file in files], pa.timestamp("us", "UTC"))
-                yield pa.record_batch({"path": paths, "modificationTime": times})
+                lengths = pa.array([file.size for file in files], pa.int64())
+                yield pa.record_batch({"path": paths, "modificationTime": times, "length": lengths})
 
     numbers = spark.range(0, len(folders), numPartitions=len(folders))
-    return numbers.mapInArrow(search, "path string, modificationTime timestamp").where(~F.col("path").rlike("/[_.]"))
+    found = numbers.mapInArrow(search, "path string, modificationTime timestamp, length bigint")
+    return found.where(~F.col("path").rlike("/[_.]"))
+
+
+def _by_size(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut listed files into batches that end with the file that fills them."""
+    start = n_bytes = 0
+    for end, length in enumerate(files["length"].to_pylist(), 1):
+        n_bytes += length
+        if n_bytes >= FILE_BYTES_PER_BATCH or end == len(files):
+            yield files[start:end]
+            start, n_bytes = end, 0
 
 
 def _with_content(listing: DataFrame, uri: str) -> DataFrame:
@@ -55,8 +66,7 @@ def _with_content(listing: DataFrame, uri: str) -> DataFrame:
 
         with ThreadPoolExecutor(OPEN_FILES_PER_TASK) as pool:
             for batch in batches:
-                for start in range(0, len(batch), _FILES_PER_BATCH):
-                    some = batch.slice(start, _FILES_PER_BATCH)
+                for some in _by_size(batch):
                     contents = list(pool.map(content_of, some["path"].to_pylist()))
                     yield some.append_column("content", pa.array(contents, pa.binary()))
 
