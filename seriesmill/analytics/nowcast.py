@@ -31,7 +31,7 @@ from seriesmill.functions.arithmetic import clipped, ratio
 from seriesmill.functions.arrays import array_median, in_order
 from seriesmill.functions.calendar import month_label, month_number, month_start
 from seriesmill.functions.parsing import EXACT
-from seriesmill.operators.rows import derive_once, last_per_key, spread
+from seriesmill.operators.rows import derive_once, last_per_key, spread, tasks_for
 from seriesmill.registry import EXCHANGE_RATE, OBSERVATION_KEY, POLICY_RATE, registered
 from seriesmill.scratch import materialize
 from seriesmill.sources.records import FETCH_ORDER, valid_records
@@ -68,12 +68,15 @@ def _as_learnt(*key: str) -> WindowSpec:
 def known_monthly_means(archive: DataFrame) -> DataFrame:
     """Each series' `mean` of a month as known at the end of every `day` that changed it."""
     records = valid_records(archive, EXACT).withColumn("day", F.col("fetched_at").cast("date"))
-    before = F.lag("obs_value").over(_as_learnt(*OBSERVATION_KEY))
+    before = F.lag("obs_value").over(_as_learnt("series_code", "month_no", "ref_date"))
     news = (
         last_per_key(records, [*OBSERVATION_KEY, "day"], FETCH_ORDER)
+        .select(*OBSERVATION_KEY, month_number("ref_date").alias("month_no"), "day", "obs_value")
+        # The calendar now bounds the rows of a month, and one shuffle serves all further steps.
+        .repartition(tasks_for(archive.sparkSession, archive.count()), "series_code", "month_no")
         .withColumns({"is_first": before.isNull(), "added": F.col("obs_value") - F.coalesce(before, F.lit(0))})
         .where(F.col("is_first") | (F.col("added") != 0))
-        .groupBy("series_code", month_number("ref_date").alias("month_no"), "day")
+        .groupBy("series_code", "month_no", "day")
         .agg(F.sum("added").alias("added"), F.count_if("is_first").alias("n_added"))
     )
     month = _as_learnt("series_code", "month_no")

@@ -20,7 +20,17 @@ from seriesmill.analytics.sketches import busiest_series
 from seriesmill.queries import shared_sql, statistics
 from seriesmill.queries.workspace import history_of
 from seriesmill.sources.tables import read_tables
-from tests.support import arrow_table, assert_same_rows, exact, frame, monthly_series, nth_month, run_sql, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    exact,
+    frame,
+    monthly_series,
+    nth_month,
+    physical_plan,
+    run_sql,
+    tuples,
+)
 
 
 @pytest.fixture(params=["sample_dir", "edge_dir"])
@@ -366,3 +376,8 @@ def test_nowcasts_stay_the_same_when_the_signals_outgrow_a_broadcast(spark, samp
         assert_same_rows(nowcast.backtest(*tables), broadcast)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_the_replay_shuffles_once_for_the_last_fetches_and_once_for_the_months(spark, sample_dir):
+    means = nowcast.known_monthly_means(*read_tables(spark, sample_dir, "api_records"))
+    assert physical_plan(means).count(") Exchange") == 2
