@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.operators.joins import stored_lookup
+from seriesmill.operators.rows import tasks_for
 
 # A group counts as hot from about this many rows on.
 HOT_ROWS = 100_000
@@ -27,12 +28,12 @@ def per_group(source: DataFrame, prepare: Step, key: Sequence[str], reduce: Step
     """
     probe = prepare(source.sample(min(1.0, _PROBED_ROWS / HOT_ROWS), seed=0))
     hot_keys = probe.groupBy(*key).count().where(F.col("count") >= _PROBED_ROWS).drop("count")
-    rows = prepare(source)
+    rows, n_tasks = prepare(source), tasks_for(source.sparkSession, source.count())
     if hot_keys.isEmpty():
-        return reduce(rows.repartition(*key))
+        return reduce(rows.repartition(n_tasks, *key))
     hot_keys = stored_lookup(hot_keys)
     ordinary = rows.join(hot_keys, list(key), "left_anti")
     # The part of the key that the source already has spares most rows from being prepared a second time.
     known = [name for name in key if name in source.columns]
     hot = prepare(source.join(hot_keys, known, "left_semi") if known else source).join(hot_keys, list(key), "left_semi")
-    return reduce(ordinary.repartition(*key)).unionByName(reduce_hot(hot))
+    return reduce(ordinary.repartition(n_tasks, *key)).unionByName(reduce_hot(hot))
