@@ -1,6 +1,7 @@
 """Plain Parquet datasets, for copies that other tools read and that a rerun can rebuild."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,7 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmill.filesystem import list_names
+from seriesmill.operators.rows import tasks_for
 from seriesmill.registry import OBSERVATION_KEY
+from seriesmill.session import size_capped
+
+# Spark sizes a task by its compressed shuffle bytes, and sorting narrow rows takes about ten times as many.
+SHUFFLED_BYTES_PER_SORT = 16 << 20
 
 
 def with_year(rows: DataFrame) -> DataFrame:
@@ -20,6 +26,11 @@ def clustered(rows: DataFrame, partition_by: str, order: Sequence[str], rebalanc
     return (rows.hint("rebalance", partition_by) if rebalance else rows).sortWithinPartitions(partition_by, *order)
 
 
+def bounded_sorts(spark: SparkSession) -> AbstractContextManager[None]:
+    """The block in which to write `clustered` rows whose number is not known beforehand."""
+    return size_capped(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLED_BYTES_PER_SORT)
+
+
 def replace_dataset(
     rows: DataFrame, path: str, data_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
 ) -> int:
@@ -37,8 +48,13 @@ def replace_dataset(
 
 
 def replace_by_year(observations: DataFrame, path: str) -> int:
-    """Write observations as a dataset partitioned by `ref_year`, the layout that `read_interval` expects."""
-    rows = clustered(with_year(observations), "ref_year", OBSERVATION_KEY)
+    """Write observations as a dataset partitioned by `ref_year`, the layout that `read_interval` expects.
+
+    Each task sorts a range of bounded size, however unevenly the years are filled or lie in the input.
+    """
+    n_tasks = tasks_for(observations.sparkSession, observations.count())
+    ranges = with_year(observations).repartitionByRange(n_tasks, "ref_year", *OBSERVATION_KEY)
+    rows = clustered(ranges, "ref_year", OBSERVATION_KEY, rebalance=False)
     return replace_dataset(rows, path, partition_by=["ref_year"])
 
 

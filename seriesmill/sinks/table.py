@@ -13,6 +13,7 @@ import json
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ from seriesmill.filesystem import NewFolder, exists, list_names, publish_text, r
 from seriesmill.operators.joins import broadcast_if_small, is_small, narrowed
 from seriesmill.operators.rows import first_per_key, no_rows
 from seriesmill.sinks.constraints import Audit, ConstraintViolation, count_repeated_keys, null_counters
-from seriesmill.sinks.datasets import clustered
+from seriesmill.sinks.datasets import bounded_sorts, clustered
 
 
 @dataclass(frozen=True)
@@ -250,7 +251,8 @@ class Table:
         counters = Observation()
         load = NewFolder(self.spark, self._data, "load=")
         try:
-            rows.observe(counters, *null_counters(required)).write.partitionBy(*partition_by).parquet(load.path)
+            with bounded_sorts(self.spark) if partition_by else nullcontext():
+                rows.observe(counters, *null_counters(required)).write.partitionBy(*partition_by).parquet(load.path)
             written = self._folders_of(load.name)
             repeated = count_repeated_keys(self._scan(written), self.spec.key) if check_key else 0
             audit = Audit.of(counters.get, repeated)

@@ -1,10 +1,14 @@
 """More rows make more tasks, not larger ones."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from seriesmill.analytics.vintages import observation_versions
+from seriesmill.sinks import datasets
+from seriesmill.warehouse import OBSERVATIONS
 from tests.support import frame
 
 ROWS_PER_TASK = 500
@@ -21,3 +25,26 @@ def test_versions_are_made_in_tasks_of_bounded_size(spark):
     sizes = versions.rdd.glom().map(len).collect()
     assert sum(sizes) == len(records)
     assert max(sizes) < 1.5 * ROWS_PER_TASK
+
+
+@pytest.fixture
+def crowded_year(spark):
+    ids = spark.range(20 * ROWS_PER_TASK, numPartitions=20)
+    return ids.selectExpr("id as series_code", "date'2025-01-01' as ref_date", "cast(id as decimal(18,6)) as obs_value")
+
+
+def assert_bounded_files(folder: Path) -> None:
+    sizes = [pq.read_metadata(file).num_rows for file in folder.rglob("ref_year=2025/*.parquet")]
+    assert sum(sizes) == 20 * ROWS_PER_TASK
+    assert max(sizes) < 1.5 * ROWS_PER_TASK
+
+
+def test_a_year_that_lies_in_one_input_partition_is_sorted_in_parts(crowded_year, tmp_path):
+    datasets.replace_by_year(crowded_year.coalesce(1), str(tmp_path))
+    assert_bounded_files(tmp_path)
+
+
+def test_a_crowded_partition_of_a_table_is_sorted_in_parts(crowded_year, warehouse, monkeypatch):
+    monkeypatch.setattr(datasets, "SHUFFLED_BYTES_PER_SORT", 1000)
+    warehouse.table(OBSERVATIONS).replace(datasets.with_year(crowded_year))
+    assert_bounded_files(Path(warehouse.root))
