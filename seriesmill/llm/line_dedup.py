@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.edit_distance import bounded_edit_distance
 from seriesmill.llm.frames import document_key, largest_where, store, store_numbered, store_result, with_texts
+from seriesmill.llm.parity_sketch import sketch_texts
 from seriesmill.llm.segment_join import SegmentJoin
 from seriesmill.operators.components import connected_components
 from seriesmill.operators.rows import union_all
@@ -41,16 +42,12 @@ def _texts(docs: DataFrame, distinct: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, distinct: DataFrame, join: SegmentJoin) -> DataFrame:
     """Pairs (`a`, `b`) of different lines within reach, enough of them to connect every class."""
-    pairs, crowded = join.pair_small_buckets(join.entries(distinct))
-    pairs = store(pairs.distinct())
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    if crowded is None:
-        texts = _texts(docs, distinct, ids)
-    else:
-        crowded = store(crowded)
-        texts = _texts(docs, distinct, ids.union(crowded.select("id")))
-        pairs = union_all([pairs, *join.pair_crowded_buckets(crowded.join(texts, "id"))]).distinct()
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    entries = join.in_company(join.entries(distinct))
+    texts = _texts(docs, distinct, entries.select("id"))
+    pairs, crowded = join.pair_small_buckets(store(entries.join(sketch_texts(texts), "id")))
+    if crowded is not None:
+        pairs = union_all([pairs, *join.pair_crowded_buckets(crowded.join(texts, "id"))])
+    both = pairs.distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     distance = bounded_edit_distance(F.col("text_a"), F.col("text_b"), join.max_edits)
     return both.where(distance <= join.max_edits).select("a", "b")
 

@@ -7,6 +7,9 @@ or a little shorter. A bucket is a length, a segment number and the segment's te
 Boilerplate fills some buckets with very many strings. These are not paired. The edits of a true pair lie
 outside its intact segment, so what the bucket's strings share is cut out and the rest is partitioned
 again, until the buckets are small.
+
+Variants of one string share most segments, yet few are within reach of each other. Entries that carry a
+`sketch` are therefore paired only where that allows so few edits. No true pair fails this test.
 """
 
 from collections.abc import Iterator
@@ -17,12 +20,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.edit_distance import shared_length
 from seriesmill.llm.frames import store
-
-
-def _pairs(index: DataFrame, probes: DataFrame) -> DataFrame:
-    indexed = index.select("bucket", F.col("id").alias("other")).hint("shuffle_hash")
-    met = probes.select("bucket", "id").join(indexed, "bucket").where(F.col("id") != F.col("other"))
-    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+from seriesmill.llm.parity_sketch import may_be_within
 
 
 @dataclass(frozen=True)
@@ -71,13 +69,32 @@ class SegmentJoin:
         probes = strings.select("id", F.posexplode("buckets").alias("probe", "bucket"))
         return probes.withColumn("indexed", (surplus == 0) & (shift == 0))
 
+    @staticmethod
+    def in_company(entries: DataFrame) -> DataFrame:
+        """The entries that meet another string. Each is looked up in a count per bucket, so no pair is made."""
+        buckets = entries.where("indexed").groupBy("bucket")
+        hosts = buckets.agg(F.count("*").alias("n_indexed"), F.min("id").alias("host"), F.min("probe").alias("segment"))
+        met = entries.join(store(hosts).hint("shuffle_hash"), "bucket")
+        met = store(met.where((F.col("n_indexed") > 1) | (F.col("id") != F.col("host"))))
+        as_host = {"id": F.col("host"), "probe": F.col("segment"), "indexed": F.lit(True)}
+        visited = met.where("n_indexed = 1").withColumns(as_host).select(*entries.columns).distinct()
+        return met.select(*entries.columns).union(visited)
+
+    def _pairs(self, index: DataFrame, probes: DataFrame) -> DataFrame:
+        indexed = index.withColumnsRenamed({name: f"other_{name}" for name in index.columns if name != "bucket"})
+        met = probes.join(indexed.hint("shuffle_hash"), "bucket").where(F.col("id") != F.col("other_id"))
+        if "sketch" in index.columns:
+            met = met.where(may_be_within(F.col("sketch"), F.col("other_sketch"), self.max_edits))
+        return met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
+
     def pair_small_buckets(self, entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The pairs of ids (`a`, `b`) that meet in small buckets, and the entries of crowded ones, if any."""
         index = entries.where("indexed")
         crowded = store(index.groupBy("bucket").count().where(F.col("count") > self.crowd).select("bucket"))
         if crowded.isEmpty():
-            return _pairs(index, entries), None
-        return _pairs(index.join(crowded, "bucket", "left_anti"), entries), entries.join(crowded, "bucket", "left_semi")
+            return self._pairs(index, entries), None
+        small = index.join(crowded, "bucket", "left_anti")
+        return self._pairs(small, entries), entries.join(crowded, "bucket", "left_semi")
 
     def pair_crowded_buckets(self, entries: DataFrame | None) -> Iterator[DataFrame]:
         """Pairs that connect all that is within reach in crowded buckets, for entries with their `text`.
@@ -110,7 +127,7 @@ class SegmentJoin:
         ends = extremes.withColumn("head", common("forward", F.col("length")))
         ends = store(ends.select("bucket", head, common("backward", F.col("length") - head).alias("tail")))
         core = F.substring(text, head + 1, F.length(text) - head - tail)
-        return store(rests.join(ends, "bucket").select("bucket", "id", "indexed", "surplus", core.alias("text")))
+        return store(rests.join(ends, "bucket").withColumn("text", core).drop("probe", "head", "tail"))
 
     def _partition_again(self, rests: DataFrame) -> DataFrame:
         surplus, _, shift = self._probe(F.col("probe"))
@@ -119,12 +136,11 @@ class SegmentJoin:
         deeper = {"bucket": bucket, "indexed": F.col("indexed") & (shift == 0)}
         return probes.where(F.col("surplus") == surplus).withColumns(deeper).drop("surplus")
 
-    @staticmethod
-    def _pair_remnants(rests: DataFrame) -> DataFrame:
+    def _pair_remnants(self, rests: DataFrame) -> DataFrame:
         """Equally long strings with at most `max_edits` characters left are all within reach, so a star connects them.
 
         The longer ones meet every indexed string, and by now the alphabet bounds the number of those.
         """
         index = rests.where("indexed")
-        stars = _pairs(index.groupBy("bucket").agg(F.min("id").alias("id")), rests.where("surplus = 0"))
-        return stars.unionByName(_pairs(index, rests.where("surplus > 0")))
+        stars = self._pairs(index.groupBy("bucket").agg(F.min("id").alias("id")), rests.where("surplus = 0"))
+        return stars.unionByName(self._pairs(index, rests.where("surplus > 0")))

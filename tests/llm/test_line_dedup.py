@@ -1,4 +1,5 @@
 import random
+from string import ascii_lowercase
 
 import duckdb
 import pyarrow as pa
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.edit_distance import bounded_edit_distance
 from seriesmill.llm.line_dedup import deduplicate_lines
+from seriesmill.llm.parity_sketch import may_be_within, sketch_texts
 from seriesmill.llm.segment_join import SegmentJoin
 from seriesmill.operators.rows import union_all
 from tests.llm.support import by_id, corpus, documents, lowest_connected, prose
@@ -69,6 +71,32 @@ def test_lines_from_one_template_are_not_all_paired(spark):
     assert union_all([pairs, *join.pair_crowded_buckets(crowded.join(lines, "id"))]).count() < 2 * n_lines
 
 
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 5])
+def test_sketches_never_rule_out_a_pair_within_reach(spark, max_edits):
+    rng, alphabet = random.Random(max_edits), "abcdefgh é😀"
+    strings = ["".join(rng.choices(alphabet, k=rng.randint(6, 40))) for _ in range(1500)]
+    variants = [edited(rng, text, max_edits, alphabet) for text in strings]
+    a, b = (sketch_texts(frame(spark, "id long, text string", list(enumerate(side)))) for side in (strings, variants))
+    both = a.toDF("id", "a").join(b.toDF("id", "b"), "id")
+    assert both.where(may_be_within(F.col("a"), F.col("b"), max_edits)).count() == len(strings)
+
+
+def test_variants_of_one_line_that_differ_by_words_are_rarely_paired(spark, monkeypatch):
+    rng, n_pairs, pair_small_buckets = random.Random(3), [], SegmentJoin.pair_small_buckets
+
+    def counting(join, entries):
+        pairs, crowded = pair_small_buckets(join, entries)
+        n_pairs.append(pairs.count())
+        return pairs, crowded
+
+    monkeypatch.setattr(SegmentJoin, "pair_small_buckets", counting)
+    names = ["".join(rng.choices(ascii_lowercase, k=8 + n % 10)) for n in range(300)]
+    lines = [f"This page was generated by a server that keeps no records, for {name}" for name in names]
+    result = deduplicate_lines(corpus(spark, [*lines, f"{lines[0]}!"]))
+    assert tuples(result, "doc_id", "text") == list(enumerate([*lines, ""]))
+    assert sum(n_pairs) < len(lines)
+
+
 def test_odd_rows_have_their_defined_results(spark):
     line, long_line = "a line that is long enough to be near", prose(random.Random(1), 50_000)
     rows = [
